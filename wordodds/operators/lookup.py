@@ -71,7 +71,7 @@ def lookup_table(rows: DataFrame, key: str, width: int) -> LookupTable:
     return measure(rows, key, width)[0]
 
 
-def _frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> DataFrame:
+def frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> DataFrame:
     """The table's rows for the keys that ``source`` looks up most, with nulls for such keys as the table lacks.
 
     A key is taken if its share of the lookups is at least its share of the broadcast limit. The first shares add up
@@ -92,7 +92,7 @@ def lookup(source: DataFrame, table: LookupTable, unnest: Unnest = lambda rows:
     rows = unnest(source)
     if table.fits_broadcast():
         return rows.join(F.broadcast(table.rows), table.key, "left")
-    frequent = F.broadcast(_frequent_part(table, source, unnest))
+    frequent = F.broadcast(frequent_part(table, source, unnest))
     rare = rows.join(frequent, table.key, "left_anti").join(table.rows, table.key, "left")
     return rows.join(frequent, table.key).unionByName(rare)
 
@@ -110,7 +110,7 @@ def sum_token_weights(documents: DataFrame, table: LookupTable, unnest: Unnest =
         return weighted.groupBy(*document).agg(F.expr("count(*) AS n_tokens"), sums)
 
     # In one pass over the text, a document's frequent tokens fold into one row and its rare tokens into one row each.
-    frequent = _frequent_part(table, documents, unnest).withColumn("is_frequent", F.lit(True))
+    frequent = frequent_part(table, documents, unnest).withColumn("is_frequent", F.lit(True))
     folded = (
         rows.join(F.broadcast(frequent), "token", "left")
         .groupBy(*document, F.expr("if(is_frequent, NULL, token) AS rare_token"))

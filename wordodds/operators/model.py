@@ -62,12 +62,11 @@ class Statistics:
 
     def log_likelihoods(self) -> Column:
         """The log-likelihood in each class of a token whose ``counts`` the row holds."""
-        self.require_usable()
         width = len(self.classes)
         return elementwise(
             "ln((counts[{i}] + {pseudo_count}) / {smoothed_tokens})",
             width,
-            pseudo_count=[self.smoothing / self.vocab_size] * width,
+            pseudo_count=[self.smoothing / max(self.vocab_size, 1)] * width,
             smoothed_tokens=[tokens + self.smoothing for tokens in self.class_tokens],
         )
 
@@ -186,6 +185,7 @@ def compare_counts(before: Model, after: Model) -> DataFrame:
 
 def likelihood_table(model: Model) -> DataFrame:
     """``n`` and ``loglik`` of every ``class`` and vocabulary ``token``. The empty token stands for unseen ones."""
+    model.statistics.require_usable()
     rows = model.table.rows
     unseen = local_table(rows.sparkSession, [("", [0] * len(model.classes))], "token string, counts array<bigint>")
     estimated = rows.select("token", "counts").union(unseen).withColumn("logliks", model.statistics.log_likelihoods())

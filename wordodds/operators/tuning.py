@@ -72,8 +72,7 @@ def pruning_sweep(model: Model, documents: DataFrame, min_counts: Sequence[int])
         pruned = replace(model.statistics, class_tokens=class_tokens, vocab_size=vocab_size)
         members.append(pruned)
         model_rows.append(sum(class_vocab))
-        is_kept = F.col("total") >= min_count
-        weights.append(F.when(is_kept, pruned.log_likelihoods()).otherwise(ignored) if vocab_size else ignored)
+        weights.append(F.when(F.col("total") >= min_count, pruned.log_likelihoods()).otherwise(ignored))
 
     bias = [prior for member in members for prior in member.log_priors()]
     table = model.table.select(F.concat(*weights).alias("weights"), width=len(bias))

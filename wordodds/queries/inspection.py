@@ -11,7 +11,7 @@ from wordodds.queries.inputs import Inputs
 
 def top_class_tokens(spark: SparkSession, sf_dir: str, k: int = 50) -> DataFrame:
     """The tokens that speak most strongly for each class."""
-    return inspection.top_class_tokens(Inputs(spark, sf_dir).model(), k)
+    return inspection.top_class_tokens(Inputs(spark, sf_dir).model(allow_empty=True), k)
 
 
 TOP_CLASS_TOKENS_SQL = f"""

@@ -19,6 +19,7 @@ from wordodds.operators.lookup import LookupTable
 from wordodds.operators.model import Model, Statistics, model_from_counts
 from wordodds.sources.layouts import Parsed, count_line, parse_count_lines
 from wordodds.sources.text import read_lines, write_lines
+from wordodds.storage import files
 from wordodds.storage.batches import KEPT_VERSIONS, BatchLog
 from wordodds.storage.local import local_table
 
@@ -65,9 +66,9 @@ def save_counts_as_model(counts: DataFrame, classes: Sequence[str], path: str, a
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a saved model. Only its statistics are fetched; the counts stay a table."""
-    corpus = spark.read.schema(CORPUS_STATISTICS_SCHEMA).parquet(f"{path}/corpus_statistics").first()
-    if corpus is None:
-        raise FileNotFoundError(f"the model in {path} was not saved completely")
+    if not files.Matches(spark, f"{path}/corpus_statistics/part-*"):
+        raise FileNotFoundError(f"{path} holds no completely saved model")
+    [corpus] = spark.read.schema(CORPUS_STATISTICS_SCHEMA).parquet(f"{path}/corpus_statistics").collect()
     by_class = sorted(spark.read.schema(CLASS_STATISTICS_SCHEMA).parquet(f"{path}/class_statistics").collect())
     classes, class_docs, class_tokens = zip(*by_class)
     rows = _read_counts(spark, path, classes)

@@ -147,3 +147,13 @@ def write_lines(
     """Write one ``line`` per row into a new folder, or into one sub-folder per value of ``folder_column``."""
     folders = [folder_column] if folder_column else []
     in_files(rows.select(line, *folders), num_files).write.partitionBy(*folders).text(path)
+    if num_files is not None:
+        names = files.Matches(rows.sparkSession, f"{path}/{folder_column}=*") if folder_column else ["."]
+        for name in names:
+            _fill_up(rows.sparkSession, f"{path}/{name}", num_files)
+
+
+def _fill_up(spark: SparkSession, folder: str, num_files: int) -> None:
+    """Spark writes no file for a partition without rows, so add empty ones up to the chosen number."""
+    for number in range(len(files.Matches(spark, f"{folder}/part-*")), num_files):
+        files.write_text(spark, f"{folder}/part-empty-{number:05d}.txt", "")
