@@ -9,7 +9,7 @@ from tests.comparison import assert_rows
 from tests.helpers import contents, corpus_of, documents_of
 from wordodds import ModelStore, tokenize, train
 from wordodds.operators.feed import distinct_stories
-from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, correct_model
+from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, add_new_documents, correct_model
 from wordodds.sources import models
 from wordodds.sources.tables import LABEL_CHANGES_SCHEMA, read_table
 from wordodds.storage.local import local_table
@@ -44,6 +44,13 @@ def test_batches_add_up_to_training_at_once_despite_stops_and_repeats(spark, tmp
     assert contents(store.load()) == contents(news_model)
 
 
+def test_a_document_that_comes_again_in_another_batch_counts_once(spark, tmp_path, news_model):
+    store = ModelStore(spark, str(tmp_path))
+    add_new_documents(store, "first", corpus_of(spark, samples.TRAINING[:5]))
+    add_new_documents(store, "second", corpus_of(spark, samples.TRAINING[2:]))
+    assert contents(store.load()) == contents(news_model)
+
+
 def test_counts_cannot_be_added_to_other_classes_or_to_a_partial_vocabulary(spark, tmp_path, news_model):
     corpus = corpus_of(spark, samples.TRAINING)
     store = ModelStore(spark, str(tmp_path))
@@ -81,7 +88,10 @@ def test_a_refresh_upserts_by_document(spark, tmp_path, news_model):
     newer = train(documents_of(spark, [(1, "GCAT", "stocks up US TOMCAT zzz")]))
     refreshed = [stored.refresh("new model", corpus_of(spark, samples.TEST[1:4]), newer) for _ in range(2)]
     assert refreshed == [True, False]
-    assert_rows(
-        stored.read().drop("score"),
-        [(101, None, "CCAT", False), (102, "MCAT", "GCAT", True), (103, "GCAT", "GCAT", False), (104, None, "GCAT", False)],
-    )
+    expected = [
+        (101, None, "CCAT", False),
+        (102, "MCAT", "GCAT", True),
+        (103, "GCAT", "GCAT", False),
+        (104, None, "GCAT", False),
+    ]
+    assert_rows(stored.read().drop("score"), expected)

@@ -102,7 +102,8 @@ def test_exported_tables_are_enough_to_score(spark, tmp_path, news_model):
 @pytest.mark.parametrize("file_format", ["text", "parquet"])
 def test_saved_scores_lose_nothing(spark, tmp_path, file_format):
     path = str(tmp_path / "scores")
-    write_scores(local_table(spark, SCORES, "labels string, doc_id string, class string, score double"), path, file_format)
+    scores = local_table(spark, SCORES, "labels string, doc_id string, class string, score double")
+    write_scores(scores, path, file_format)
     assert sorted(read_scores(spark, path, NEWS_CLASSES, file_format).collect()) == sorted(SCORES)
 
 
@@ -137,7 +138,7 @@ def test_loading_scores_names_a_single_run_after_its_folder(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/rejected")), [("nightly", "part-0", "cut")])
 
 
-def test_each_late_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
+def test_token_scores_add_up_with_the_prior_once(spark, tmp_path):
     token_scores = {
         "part-0": "<labels>GCAT<id>0\tGCAT -1\n<labels>GCAT<id>0\tCCAT -4\n<labels>ECAT<id>0\tCCAT -1\n",
         "part-1": "<labels>GCAT<id>0\tGCAT -1\n<labels>GCAT<id>0\tCCAT -4\ncut\n",
@@ -145,13 +146,21 @@ def test_each_late_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys
     counters = counters_table(spark, TOTALDOCUMENTS=3, CCAT=2)
     scores = saved_runs.finish_token_scores(write_files(tmp_path / "in", token_scores), counters, f"{tmp_path}/4")
     ccat, gcat = math.log(2.25 / 4), math.log(0.25 / 4)
-    assert_rows(
-        scores, [("GCAT", "0", "GCAT", 2, gcat - 2), ("GCAT", "0", "CCAT", 2, ccat - 8), ("ECAT", "0", "CCAT", 1, ccat - 1)]
-    )
+    first_document = [("GCAT", "0", "GCAT", 2, gcat - 2), ("GCAT", "0", "CCAT", 2, ccat - 8)]
+    assert_rows(scores, [*first_document, ("ECAT", "0", "CCAT", 1, ccat - 1)])
+
+
+def test_each_stage_reads_the_text_files_of_the_one_before(spark, tmp_path, capsys):
+    stages.save_term_counts(corpus_of(spark, samples.TRAINING), f"{tmp_path}/1")
+    counters = spark.read.parquet(f"{tmp_path}/1/counters")
+    model = saved_runs.load_text_model(f"{tmp_path}/1/counts", counters, f"{tmp_path}/2")
+    stages.save_token_score_lines(corpus_of(spark, samples.TEST), model, f"{tmp_path}/3")
+    scores = saved_runs.finish_token_scores(f"{tmp_path}/3", counters, f"{tmp_path}/4")
+    assert [row.score for row in sorted(scores.where("doc_id = 101").collect())] == pytest.approx(samples.SCORES[101])
     saved_runs.pick_best_classes(spark, f"{tmp_path}/4/scores", f"{tmp_path}/5", num_files=3)
     assert len(part_files(tmp_path / "5/predictions/run_name=scores")) == 3
     saved_runs.evaluate_predictions(spark, f"{tmp_path}/5/predictions", f"{tmp_path}/6")
-    assert capsys.readouterr().out == "scores: Percent correct: 1/2 = 50.0%\n"
+    assert capsys.readouterr().out == f"scores: {samples.REPORT}\n"
 
 
 def test_negative_document_counters_fail(spark, tmp_path):

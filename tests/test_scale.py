@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from wordodds.operators.lookup import (
 from wordodds.operators.model import count_by_class
 from wordodds.operators.ordering import descending_totals, top_per_group
 from wordodds.queries import classification
+from wordodds.sources import tables
 from wordodds.sources.layouts import parse_corpus_lines
-from wordodds.sources.tables import read_table
 from wordodds.storage.local import local_table
 
 N_DOCS = 20000
@@ -49,7 +51,8 @@ def weights(spark):
 
 @pytest.fixture
 def documents(spark, small_tables):
-    return tokenize(parse_corpus_lines(read_table(spark, small_tables, "train_lines")).valid.drop("file_name"))
+    lines = tables.read_table(spark, small_tables, "train_lines")
+    return tokenize(parse_corpus_lines(lines).valid.drop("file_name"))
 
 
 def test_a_table_is_measured_as_it_is_stored(weights):
@@ -111,6 +114,16 @@ def test_term_frequencies_need_no_shuffle(documents):
     assert [plan.count(step) for step in ("array_remove(", "Exchange")] == [1, 0]
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_spread"), [(N_DOCS, True), (20, False)])
+def test_a_table_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, monkeypatch, rows_per_group, is_spread):
+    path = str(tmp_path / "corpus.parquet")
+    pq.write_table(pa.table({"doc_id": range(N_DOCS)}), path, row_group_size=rows_per_group)
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 100)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "100"}):
+        corpus = spark.read.parquet(path)
+        assert (tables.spread_if_narrow(corpus, path) is not corpus) == is_spread
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 3000, numPartitions=7).selectExpr("id % 3 AS class", "id")
     top = top_per_group(rows, "class", [F.desc("id")], 2)

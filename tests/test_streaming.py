@@ -80,7 +80,8 @@ def test_label_checks_do_not_depend_on_which_side_arrives_first(spark, tmp_path,
     job = DelayedLabelCheck(news_model, str(tmp_path / "out"))
 
     def start():
-        return job.start(read_feed(spark, f"{tmp_path}/feed_docs"), read_label_changes(spark, f"{tmp_path}/label_changes"))
+        feed = read_feed(spark, f"{tmp_path}/feed_docs")
+        return job.start(feed, read_label_changes(spark, f"{tmp_path}/label_changes"))
 
     def deliver(table):
         odd_rows.write_table(table, odd_rows.TABLES[table], tmp_path / table / "rows.parquet")

@@ -45,11 +45,18 @@ def test_numbers_and_offsets_do_not_depend_on_how_files_are_split(spark, tmp_pat
 
 
 def test_the_parts_of_a_file_are_numbered_as_one(spark, tmp_path):
-    parts = {"file_name=007/part-1": "GCAT\tc\n", "file_name=007/part-0": "CCAT\té\nno tab\n", "file_name=b/part-0": "\t"}
-    assert_rows(
-        read_document_positions(spark, write_files(tmp_path, parts)),
-        [("007", 1, 0, "007:0", "CCAT"), ("007", 2, 8, "007:8", None), ("007", 3, 15, "007:15", "GCAT"), ("b", 1, 0, "b:0", "")],
-    )
+    parts = {
+        "file_name=007/part-1": "GCAT\tc\n",
+        "file_name=007/part-0": "CCAT\té\nno tab\n",
+        "file_name=b/part-0": "\t",
+    }
+    expected = [
+        ("007", 1, 0, "007:0", "CCAT"),
+        ("007", 2, 8, "007:8", None),
+        ("007", 3, 15, "007:15", "GCAT"),
+        ("b", 1, 0, "b:0", ""),
+    ]
+    assert_rows(read_document_positions(spark, write_files(tmp_path, parts)), expected)
 
 
 def test_identical_lines_in_identical_files_get_their_own_ids(spark, tmp_path):
@@ -66,10 +73,13 @@ def test_hidden_files_are_ignored_and_compressed_ones_read(spark, tmp_path):
 
 def test_ingesting_sets_malformed_lines_aside(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a": "CCAT\ta\tb\n\nno tab\r\n\t"})
-    assert_rows(
-        ingest_corpus(spark, f"{folder}/a", str(tmp_path / "out")),
-        [("a", 1, "ok", "CCAT", "a\tb"), ("a", 2, "malformed", None, None), ("a", 3, "malformed", None, None), ("a", 4, "ok", "", "")],
-    )
+    expected = [
+        ("a", 1, "ok", "CCAT", "a\tb"),
+        ("a", 2, "malformed", None, None),
+        ("a", 3, "malformed", None, None),
+        ("a", 4, "ok", "", ""),
+    ]
+    assert_rows(ingest_corpus(spark, f"{folder}/a", str(tmp_path / "out")), expected)
     assert_rows(spark.read.parquet(str(tmp_path / "out/malformed")), [("a", 2, ""), ("a", 3, "no tab")])
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         ingest_corpus(spark, folder, str(tmp_path / "out"))

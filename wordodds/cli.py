@@ -54,14 +54,14 @@ def _parser() -> ArgumentParser:
     classes = ArgumentParser(add_help=False)
     classes.add_argument("--classes", nargs="+", default=NEWS_CLASSES, help="class names (default: %(default)s)")
     lenient = ArgumentParser(add_help=False)
-    lenient.add_argument("--set-aside-malformed", action="store_true", help="keep lines without a tab instead of failing")
+    lenient.add_argument("--set-aside-malformed", action="store_true", help="do not fail on lines without a tab")
     reading = ArgumentParser(add_help=False, parents=[lenient])
     reading.add_argument("--input-format", choices=FILE_FORMATS, default="text")
 
     parser = ArgumentParser(prog="wordodds", description="Text classification by word counts, on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[classes, reading], help="train, classify and evaluate, or resume doing so")
+    run = commands.add_parser("run", parents=[classes, reading], help="train, classify and evaluate, or resume")
     run.add_argument("train", help="training corpus: a file or a folder")
     run.add_argument("test", help="test corpus: a file or a folder")
     run.add_argument("base", help="folder for everything the run writes")

@@ -1,4 +1,4 @@
-"""Time spans."""
+"""Times as whole microseconds, which need no time zone and which Parquet can filter on while it reads."""
 
 from datetime import timedelta
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def interval_of(span: timedelta) -> Column:
-    """A constant day-time interval, exact to the microsecond."""
-    return F.expr(f"make_dt_interval({span.days}, 0, 0, {span.seconds}.{span.microseconds:06d})")
+def epoch_micros(name: str) -> Column:
+    """The microseconds since 1970 of the named column, a timestamp without a zone."""
+    return F.expr(f"({name} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
+
+
+def micros(span: timedelta) -> int:
+    """The microseconds in a span of time."""
+    return span // timedelta(microseconds=1)

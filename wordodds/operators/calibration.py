@@ -62,7 +62,7 @@ class _LogLoss:
         return f"avg({scale!r}D * deficit + log1p({self._moment(f'{scale!r}D', 0)}))"
 
     def derivatives(self, scales: Sequence[float]) -> list[Row]:
-        """The ``slope`` and ``curvature`` at each ``scale``, in ascending order, from one pass. None without documents."""
+        """The ``slope`` and ``curvature`` at each ``scale``, in ascending order. No rows without documents."""
         odds, first, second = (self._moment("scale", power) for power in range(3))
         return sorted(
             self.documents.withColumn("scale", F.explode(numbers(scales)))

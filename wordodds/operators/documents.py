@@ -30,15 +30,13 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
 
     The repeats are counted as runs in each document's sorted tokens, which needs no shuffle.
     """
-    run_edges = "filter(sequence(0, size(tokens)), i -> NOT get(tokens, i - 1) <=> get(tokens, i))"
-    runs = """transform(
-        slice(edges, 2, size(edges)),
-        (edge, run) -> struct(tokens[edge - 1] AS token, bigint(edge - edges[run]) AS tf))"""
+    run_edges = "filter(sequence(0, size(tokens)), i -> i = 0 OR NOT get(tokens, i - 1) <=> get(tokens, i))"
+    runs = "arrays_zip(array_distinct(tokens), slice(edges, 1, size(edges) - 1), slice(edges, 2, size(edges)))"
     return (
         documents.withColumn("tokens", F.sort_array("tokens"))
         .selectExpr("*", f"{run_edges} AS edges")
-        .selectExpr("*", f"inline({runs})")
-        .drop("tokens", "edges")
+        .selectExpr("*", f"inline({runs}) AS (token, run_start, run_end)")
+        .selectExpr("* EXCEPT (tokens, edges, run_start, run_end)", "bigint(run_end - run_start) AS tf")
     )
 
 

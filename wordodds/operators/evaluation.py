@@ -42,8 +42,8 @@ def with_report(totals: DataFrame) -> DataFrame:
 
 def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total``, ``correct`` and ``accuracy``, overall or for each value of ``by``."""
-    totals = mark_correct(predictions).groupBy(*by).agg(F.expr("count(*) total"), F.expr("count_if(is_correct) correct"))
-    return with_accuracy(totals)
+    groups = mark_correct(predictions).groupBy(*by)
+    return with_accuracy(groups.agg(F.expr("count(*) AS total"), F.expr("count_if(is_correct) AS correct")))
 
 
 def accuracy_by_length(predictions: DataFrame) -> DataFrame:

@@ -54,5 +54,6 @@ def count_corrections(relabelled: DataFrame, classes: Sequence[str]) -> DataFram
 
     Counts are negative where a document left a class. Totals are 0, since no document enters or leaves the corpus.
     """
-    moves = F.zip_with(membership("labels", classes), membership("previous_labels", classes), lambda new, old: new - old)
+    now, before = membership("labels", classes), membership("previous_labels", classes)
+    moves = F.zip_with(now, before, lambda new, old: new - old)
     return count_tokens(tokenize(relabelled), moves, len(classes)).withColumn("total", F.expr("0L"))

@@ -16,7 +16,8 @@ from wordodds.operators.scoring import lookup_counts, score
 
 
 def _strongest_first(value: str) -> list[Column]:
-    return [F.round(value, SCORE_DECIMALS).desc(), F.asc("token")]
+    # Scaling sorts like rounding to decimals, at a fraction of the cost, which matters with one row per token.
+    return [F.rint(F.col(value) * 10**SCORE_DECIMALS).desc(), F.asc("token")]
 
 
 def top_class_tokens(model: Model, k: int) -> DataFrame:
@@ -82,7 +83,7 @@ def explain_predictions(corpus: DataFrame, model: Model, k: int) -> DataFrame:
     contributions = (
         lookup_counts(documents, model)
         .withColumn("logliks", model.statistics.log_likelihoods())
-        .selectExpr("doc_id", "prediction", "runner_up", "token", "tf * (logliks[first] - logliks[second]) contribution")
+        .withColumn("contribution", F.expr("tf * (logliks[first] - logliks[second])"))
     )
     strongest = first_rows(contributions, ["doc_id"], _strongest_first("contribution"), k)
     return strongest.select("doc_id", "place", "prediction", "runner_up", "token", "contribution")

@@ -73,8 +73,9 @@ class Statistics:
 
 def per_class(rows: DataFrame, classes: Sequence[str], **values: str) -> DataFrame:
     """Unnest arrays with one element per class: add ``class`` and, under each keyword, that array's element."""
-    zipped = F.arrays_zip(class_names(classes), *values.values())
-    return rows.select("*", F.inline(zipped).alias("class", *values))
+    unnested = rows.select("*", F.posexplode(class_names(classes)).alias("position", "class"))
+    elements = (f"{array}[position] AS {name}" for name, array in values.items())
+    return unnested.selectExpr("* EXCEPT (position)", *elements)
 
 
 @dataclass(frozen=True)
@@ -176,11 +177,8 @@ def describe(model: Model) -> DataFrame:
 def compare_counts(before: Model, after: Model) -> DataFrame:
     """``n_before`` and ``n_after`` for every ``class`` and every ``token`` of either model, 0 where it is absent."""
     old, new = before.table.rows.selectExpr("token", "counts old"), after.table.rows.selectExpr("token", "counts new")
-    return (
-        old.join(new, "token", "full")
-        .select("*", F.posexplode(class_names(after.classes)).alias("position", "class"))
-        .selectExpr("class", "token", "nvl(old[position], 0) AS n_before", "nvl(new[position], 0) AS n_after")
-    )
+    paired = per_class(old.join(new, "token", "full"), after.classes, n_before="old", n_after="new")
+    return paired.select("class", "token", "n_before", "n_after").fillna(0)
 
 
 def likelihood_table(model: Model) -> DataFrame:

@@ -64,6 +64,11 @@ def counters_of(statistics: Statistics) -> dict[str, int]:
     }
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """Saved counts with one row per model, class and token whose sum is positive."""
+    return counts.groupBy("model_name", "class", "token").agg(F.sum("n").alias("n")).where("n > 0")
+
+
 def _by_position(value: str, width: int) -> Column:
     return elementwise(f"sum(if(position = {{i}}, {value}, 0))", width)
 
@@ -99,9 +104,9 @@ class MergedModel(Model):
 def merge_models(counts: DataFrame, counters: DataFrame, classes: Sequence[str]) -> MergedModel:
     """Merge models of separate corpora. Vocabularies overlap, so the merged one is counted again instead of added."""
     width = len(classes)
-    per_model = counts.groupBy("model_name", "class", "token").agg(F.sum("n").alias("n"))
+    sources = _by_position("1", width).alias("sources")
     table, totals = measure(
-        _count_table(per_model, class_position("class", classes), width, _by_position("1", width).alias("sources")),
+        _count_table(summed_counts(counts), class_position("class", classes), width, sources),
         "token",
         2 * width + 1,
         class_tokens=elementwise("nvl(sum(counts[{i}]), 0)", width),
@@ -129,21 +134,22 @@ def check_models(counts: DataFrame, rejected: DataFrame, counters: DataFrame, cl
     models = counted.join(rejected.groupBy("model_name").count(), "model_name", "full").join(
         counters.groupBy("model_name").agg(*_counter_totals(classes)), "model_name", "full"
     )
-    agrees = "counted_tokens = declared_tokens AND repeated_tokens = 0 AND declared_vocab >= greatest(distinct_tokens, 1)"
+    counts_agree = F.expr("counted_tokens = declared_tokens AND repeated_tokens = 0")
+    vocabulary_fits = F.expr("declared_vocab > 0 AND declared_vocab >= distinct_tokens")
     return (
-        models.select("*", F.posexplode(class_names(classes)).alias("position", "class"))
+        per_class(models, classes, counted_tokens="counted", declared_tokens="class_tokens", repeated_tokens="repeated")
         .selectExpr(
             "model_name",
             "class",
-            "counted[position] AS counted_tokens",
-            "class_tokens[position] AS declared_tokens",
-            "repeated[position] AS repeated_tokens",
+            "counted_tokens",
+            "declared_tokens",
+            "repeated_tokens",
             "count AS rejected_lines",
             "distinct_tokens",
             "vocab_size AS declared_vocab",
         )
         .fillna(0)
-        .withColumn("is_consistent", F.expr(agrees))
+        .withColumn("is_consistent", counts_agree & vocabulary_fits)
     )
 
 
@@ -154,50 +160,42 @@ def model_drift(counts: DataFrame, model_names: DataFrame, baseline: str, classe
     the shared tokens are joined and the rest follows from the totals.
     """
     is_baseline = F.col("model_name") == baseline
-    width = len(classes)
-    tokens = materialize(
-        counts.withColumn("position", class_position("class", classes))
-        .groupBy("model_name", "token")
-        .agg(_by_position("n", width).alias("counts"))
+    cell = F.concat_ws(" ", "class", "model_name").alias("cell")
+    present = materialize(summed_counts(counts))
+    totals = present.groupBy("model_name", "class").agg(F.count("*").alias("size"), F.sum("n").alias("mass"))
+    main_totals = totals.where(is_baseline).selectExpr("class", "size AS main_size", "mass AS main_mass")
+    cells = lookup_table(
+        per_class(model_names.select("model_name").where(~is_baseline).distinct(), classes)
+        .join(totals, ["model_name", "class"], "left")
+        .join(main_totals, "class", "left")
+        .select(cell, "model_name", "class", "size", "mass", "main_size", "main_mass"),
+        "cell",
+        width=4,
     )
-    mass = elementwise("double(nvl(sum(counts[{i}]), 0))", width).alias("mass")
-    size = elementwise("count_if(counts[{i}] > 0)", width).alias("size")
-    main = tokens.where(is_baseline).agg(mass, size).first()
-    others = tokens.where(~is_baseline)
-    listed = others.unionByName(model_names.select("model_name").where(~is_baseline), allowMissingColumns=True)
-    models = lookup_table(listed.groupBy("model_name").agg(mass, size), "model_name", 2 * width)
-
-    def by_class(rows: DataFrame) -> DataFrame:
-        sides = elementwise("struct({mass} AS mass, {size} AS size)", width, mass=main.mass, size=main.size)
-        return rows.select("*", F.posexplode(sides).alias("position", "main"))
-
-    paired = lookup(others.join(tokens.where(is_baseline).selectExpr("token", "counts AS main_counts"), "token"), models)
+    main = present.where(is_baseline).selectExpr("class", "token", "n AS main_n")
+    pairs = present.where(~is_baseline).join(main, ["class", "token"]).select(cell, "n", "main_n")
     shared = (
-        by_class(paired)
-        .selectExpr("*", "main_counts[position] AS main_n", "counts[position] AS n")
-        .where("main_n > 0 AND n > 0")
-        .selectExpr("*", "main_n / main.mass AS p", "n / mass[position] AS q")
-        .groupBy("model_name", "position")
+        lookup(pairs, cells.select("mass", "main_mass", width=2))
+        .selectExpr("*", "main_n / main_mass AS p", "n / mass AS q")
+        .groupBy("cell")
         .agg(
             F.expr("count(*) AS shared_tokens"),
-            F.expr("sum(main_n) AS main_n"),
-            F.expr("sum(n) AS n"),
+            F.expr("sum(main_n) AS shared_main_mass"),
+            F.expr("sum(n) AS shared_mass"),
             F.expr("sum(p * log2(2 * p / (p + q)) + q * log2(2 * q / (p + q))) AS bits"),
         )
     )
-    unshared = "try_divide(main.mass - main_n, main.mass) + try_divide(mass[position] - n, mass[position])"
+    divergence = "(bits + (main_mass - shared_main_mass) / main_mass + (mass - shared_mass) / mass) / 2"
     return (
-        by_class(models.rows)
-        .join(shared, ["model_name", "position"], "left")
+        cells.rows.join(shared, "cell", "left")
         .fillna(0)
-        .withColumn("divergence", F.expr(f"(bits + {unshared}) / 2"))
-        .select(
+        .selectExpr(
             "model_name",
-            F.get(class_names(classes), "position").alias("class"),
+            "class",
             "shared_tokens",
-            F.expr("main.size - shared_tokens AS only_main"),
-            F.expr("size[position] - shared_tokens AS only_model"),
-            F.expr("nvl2(divergence, least(greatest(divergence, 0D), 1D), NULL) AS divergence"),
+            "main_size - shared_tokens AS only_main",
+            "size - shared_tokens AS only_model",
+            f"if(mass > 0 AND main_mass > 0, least(greatest({divergence}, 0D), 1D), NULL) AS divergence",
         )
     )
 

@@ -28,7 +28,7 @@ def sum_token_scores(token_scores: DataFrame, statistics: Statistics) -> DataFra
 
 
 def run_accuracy(predictions: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per ``run_name``: ``correct`` and ``total`` saved predictions, ``rejected`` lines, ``accuracy`` and ``report``."""
+    """Per ``run_name``: ``correct`` and ``total`` predictions, ``rejected`` lines, ``accuracy`` and ``report``."""
     outcomes = predictions.select("run_name", has_class("labels", "class").alias("is_correct"))
     totals = (
         outcomes.unionByName(rejected.select("run_name"), allowMissingColumns=True)

@@ -116,5 +116,5 @@ def token_log_likelihoods(documents: DataFrame, model: Model) -> DataFrame:
     model.statistics.require_usable()
     paired = per_class(lookup_counts(documents, model), model.classes, n="counts")
     return model.with_estimates(paired).select(
-        "doc_id", "token", "class", "tf", "n", "class_tokens", "vocab_size", "loglik"
+        *documents.drop("tokens").columns, "token", "class", "tf", "n", "class_tokens", "vocab_size", "loglik"
     )

@@ -14,6 +14,7 @@ from wordodds.operators.lookup import lookup, measure
 from wordodds.operators.model import Model, per_class
 from wordodds.operators.ordering import merge_shard
 from wordodds.operators.scoring import classify
+from wordodds.storage.local import local_table
 from wordodds.storage.scratch import materialize, materialize_with_totals
 
 # The scope that covers every document.
@@ -26,25 +27,24 @@ def estimate_vocabulary(documents: DataFrame, classes: Sequence[str], log2_entri
     Theta sketches keep the ``2 ** log2_entries`` smallest token hashes; the default has a standard error of 0.8%. Their
     union depends only on the set of tokens, not on repeats or on the order of reading.
     """
-    scopes = [*classes, ALL_DOCUMENTS]
-    width = len(scopes)
-    flagged = documents.select(F.array_append(membership("labels", classes), F.expr("1L")).alias("within"), "tokens")
-    totals = (
-        occurrences(flagged)
+    # Each token enters one sketch, that of its document's combination of classes. A scope is a union of combinations.
+    scopes = F.concat_ws(" ", F.lit(ALL_DOCUMENTS), classes_of("labels", classes)).alias("scopes")
+    by_combination = (
+        occurrences(documents.select(scopes, "tokens"))
         .select("*", merge_shard())
-        .groupBy("shard")
-        .agg(
-            elementwise("sum(within[{i}])", width).alias("tokens"),
-            elementwise(f"theta_sketch_agg(if(within[{{i}}] = 1, token, NULL), {log2_entries})", width).alias("sets"),
-        )
+        .groupBy("scopes", "shard")
+        .agg(F.expr("count(*) AS n_tokens"), F.theta_sketch_agg("token", log2_entries).alias("sketch"))
+    )
+    every_scope = local_table(documents.sparkSession, [(scope,) for scope in (*classes, ALL_DOCUMENTS)], "scope string")
+    return (
+        by_combination.selectExpr("explode(split(scopes, ' ')) AS scope", "n_tokens", "sketch")
+        .unionByName(every_scope, allowMissingColumns=True)
+        .groupBy("scope")
         .agg(
-            elementwise("nvl(sum(tokens[{i}]), 0)", width).alias("tokens"),
-            elementwise(f"theta_sketch_estimate(theta_union_agg(sets[{{i}}], {log2_entries}))", width).alias("sizes"),
+            F.expr("nvl(sum(n_tokens), 0) AS n_tokens"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", log2_entries)).alias("vocab_estimate"),
         )
     )
-    return per_class(totals, scopes, n_tokens="tokens", vocab_estimate="sizes").selectExpr(
-        "class AS scope", "n_tokens", "vocab_estimate"
-    )
 
 
 def frequent_tokens(documents: DataFrame, classes: Sequence[str], share: float = 0.001) -> DataFrame:
@@ -114,12 +114,10 @@ def margin_quantiles(predictions: DataFrame, percents: Sequence[int], rank_error
     shares = numbers([percent / 100 for percent in percents])
     return (
         predictions.withColumn("descending", F.sort_array("scores", asc=False))
+        .withColumn("margin", F.expr("descending[0] - get(descending, 1)"))
         .groupBy("prediction")
-        .agg(
-            F.expr("count(*) AS n_docs"),
-            F.percentile_approx(F.expr("descending[0] - get(descending, 1)"), shares, round(1 / rank_error)).alias("at"),
-        )
-        .select("*", F.inline(F.arrays_zip(numbers(percents), "at")).alias("pct", "margin"))
+        .agg(F.count("*").alias("n_docs"), F.percentile_approx("margin", shares, round(1 / rank_error)).alias("values"))
+        .select("*", F.inline(F.arrays_zip(numbers(percents), "values")).alias("pct", "margin"))
         .selectExpr("prediction", "int(pct) AS pct", "n_docs", "margin")
     )
 

@@ -4,14 +4,16 @@ Every iteration ends in a written table, so plans stay short and a lost executor
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordodds.functions.arrays import elementwise, numbers
 from wordodds.functions.labels import classes_of, is_labelled
 from wordodds.functions.scores import SCORE_DECIMALS, best_position, softmax
-from wordodds.operators.counting import Tally, count_tokens, tally
+from wordodds.operators.counting import Tally, add_counts, count_tokens, tally
 from wordodds.operators.documents import distinct_tokens, occurrences
 from wordodds.operators.lookup import lookup
 from wordodds.operators.model import Model, model_from_counts, train
@@ -23,19 +25,37 @@ from wordodds.storage.scratch import materialize, materialize_with_totals
 CLUSTER_PSEUDO_COUNT = 0.3
 
 
+def _soft_counts(unlabelled: DataFrame, model: Model) -> DataFrame:
+    """What documents add to each class, weighted by its probability. They are in the model's totals already."""
+    beliefs = score(unlabelled, model).select("doc_id", softmax("scores").alias("belief"))
+    counts = count_tokens(unlabelled.join(beliefs, "doc_id"), F.col("belief"), len(model.classes))
+    return counts.withColumn("total", F.lit(0))
+
+
 def train_with_unlabelled(documents: DataFrame, classes: Sequence[str], iterations: int = 5) -> Model:
     """Train a model to which the unlabelled documents contribute too (Nigam et al., Machine Learning 39, 2000).
 
     In each iteration they count in every class with the probability that the previous model gave them. They are part
     of the document total and the vocabulary from the start, so those do not change.
     """
-    start = model = train(documents, classes)
+    start = train(documents, classes)
+    if iterations < 1:
+        return start
+    width = len(start.classes)
     unlabelled = materialize(documents.where(~is_labelled("labels")).select("doc_id", "tokens"))
-    for _ in range(iterations):
-        beliefs = score(unlabelled, model).select("doc_id", softmax("scores").alias("belief"))
-        soft_counts = count_tokens(unlabelled.join(beliefs, "doc_id"), F.col("belief"), len(start.classes))
-        model = model_from_counts(start.counts_plus(soft_counts.withColumn("total", F.lit(0))), start.classes)
-    return model
+    # Until the last iteration, only the counts of the unlabelled documents' own tokens are needed.
+    own_tokens = occurrences(unlabelled.select("tokens")).distinct()
+    needed = tally(start.table.rows.join(own_tokens, "token", "left_semi"), width)
+    soft_counts = _soft_counts(unlabelled, Model(needed.table, start.statistics))
+    for _ in range(iterations - 1):
+        summed = tally(add_counts([needed.table.rows, soft_counts], width), width)
+        statistics = replace(
+            start.statistics,
+            class_docs=np.add(start.statistics.class_docs, summed.group_docs),
+            class_tokens=np.subtract(start.statistics.class_tokens, needed.group_tokens) + summed.group_tokens,
+        )
+        soft_counts = _soft_counts(unlabelled, Model(summed.table, statistics))
+    return model_from_counts(start.counts_plus(soft_counts), start.classes)
 
 
 def _reassign(members: DataFrame, mixture: Tally, n_clusters: int) -> DataFrame:

@@ -54,7 +54,9 @@ def classify_token_presence(training: DataFrame, documents: DataFrame, classes:
     return predict(scorer.score(distinct_tokens(documents)), model.classes).drop("n_tokens", "scores")
 
 
-def classify_hashed_tokens(training: DataFrame, documents: DataFrame, classes: Sequence[str], buckets: int) -> DataFrame:
+def classify_hashed_tokens(
+    training: DataFrame, documents: DataFrame, classes: Sequence[str], buckets: int
+) -> DataFrame:
     """Classify with tokens folded into ``buckets``, which bounds the model however large the vocabulary grows."""
     folded = hashed_tokens("tokens", buckets)
     return classify(documents.withColumn("tokens", folded), train(training.withColumn("tokens", folded), classes))

@@ -32,6 +32,14 @@ def add_documents(store: ModelStore, batch: str, corpus: DataFrame) -> bool:
     return store.add_counts(batch, count_by_class(tokenize(corpus), store.classes))
 
 
+def add_new_documents(store: ModelStore, batch: str, corpus: DataFrame) -> bool:
+    """`add_documents` for a source that may deliver a document again: a ``doc_id`` counts only the first time."""
+    ids = AppendTable(store.spark, f"{store.path}/document_ids", corpus.select("doc_id").schema.toDDL())
+    new = corpus.join(ids.read(without=batch), "doc_id", "left_anti")
+    ids.append(batch, new.select("doc_id"))
+    return add_documents(store, batch, new)
+
+
 class StoredCorpus:
     """A corpus whose labels editors can change.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.operators.model import Model
-from wordodds.operators.saved_models import model_from_saved, statistics_from_counters
+from wordodds.operators.saved_models import model_from_saved, statistics_from_counters, summed_counts
 from wordodds.operators.saved_scores import run_accuracy, sum_token_scores
 from wordodds.operators.scoring import best_class
 from wordodds.sources.models import read_count_lines
@@ -23,8 +23,7 @@ SCORES_SCHEMA = "run_name string, file_name string, labels string, doc_id string
 def load_counts(spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES) -> DataFrame:
     """Load count lines into the table ``counts``, with one positive sum per model, class and token."""
     lines = read_count_lines(spark, path, classes).accept(f"{output}/rejected")
-    summed = lines.groupBy("model_name", "class", "token").sum("n").withColumnRenamed("sum(n)", "n")
-    summed.where("n > 0").write.parquet(f"{output}/counts")
+    summed_counts(lines).write.parquet(f"{output}/counts")
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{output}/counts")
 
 
@@ -62,7 +61,9 @@ def pick_best_classes(
     return predictions
 
 
-def evaluate_predictions(spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES) -> DataFrame:
+def evaluate_predictions(
+    spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES
+) -> DataFrame:
     """Write each run's accuracy to the table ``evaluation``, and print its report."""
     predictions, rejected = read_runs(spark, path, classes)
     runs = write_table(run_accuracy(predictions, write_table(rejected, f"{output}/rejected")), f"{output}/evaluation")

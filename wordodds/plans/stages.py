@@ -1,4 +1,4 @@
-"""The single steps of a run as jobs of their own. Each writes below an output folder and returns what it wrote."""
+"""The single steps of a run as jobs of their own. Each writes into a new folder, and most return what they wrote."""
 
 import logging
 from collections.abc import Sequence
@@ -49,6 +49,13 @@ def save_token_scores(corpus: DataFrame, model: Model, path: str, num_files: int
     return write_table(in_files(token_log_likelihoods(documents, model), num_files), path)
 
 
+def save_token_score_lines(corpus: DataFrame, model: Model, path: str, num_files: int | None = None) -> None:
+    """Write one score line per token occurrence and class, which `saved_runs.finish_token_scores` can add up."""
+    documents = tokenize(corpus.select("doc_id", "labels", "body"))
+    each_occurrence = F.expr("explode(array_repeat(loglik, int(tf)))")
+    write_scores(token_log_likelihoods(documents, model).withColumn("score", each_occurrence), path, "text", num_files)
+
+
 def _write_and_read(scores: DataFrame, model: Model, path: str, file_format: str, num_files: int | None) -> DataFrame:
     spark = scores.sparkSession
     write_scores(scores, path, file_format, num_files)

@@ -55,8 +55,7 @@ def token_log_likelihoods(
 
 
 TOKEN_LOG_LIKELIHOODS_SQL = f"""
-WITH {sql.TRAINED}, {sql.TEST},
-frequencies AS (SELECT doc_id, token, count(*) AS tf FROM (SELECT doc_id, unnest(tokens) AS token FROM test) GROUP BY ALL)
+WITH {sql.TRAINED}, {sql.TEST}, {sql.FREQUENCIES}
 SELECT doc_id, token, class, tf, coalesce(n, 0) AS n, class_tokens, vocab_size, {sql.LOGLIK} AS loglik
 FROM (SELECT * FROM frequencies, model) LEFT JOIN model_counts USING (class, token)"""
 
@@ -114,7 +113,8 @@ WITH rated AS (
     FROM documents LEFT JOIN (SELECT *, true AS is_rated FROM labels) USING (doc_id)),
 corpus(member, doc_id, labels, tokens) AS (
     SELECT 'lang', doc_id, lang, tokens FROM rated
-    UNION ALL SELECT 'multi', doc_id, lang || if(quality = 0, ',lowq', '') || if(toxic = 1, ',toxic', ''), tokens FROM rated
+    UNION ALL SELECT 'multi', doc_id, lang || if(quality = 0, ',lowq', '') || if(toxic = 1, ',toxic', ''), tokens
+        FROM rated
     UNION ALL SELECT 'quality', doc_id, if(quality = 1, 'good', 'bad'), tokens FROM rated WHERE is_rated
     UNION ALL SELECT 'toxic', doc_id, if(toxic = 1, 'toxic', 'clean'), tokens FROM rated WHERE is_rated),
 tasks(member, names) AS (VALUES

@@ -49,9 +49,7 @@ def term_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.term_frequencies(Inputs(spark, sf_dir).test().drop("labels"))
 
 
-TERM_FREQUENCIES_SQL = f"""
-WITH {sql.TEST}
-SELECT doc_id, token, count(*) AS tf FROM (SELECT doc_id, unnest(tokens) AS token FROM test) GROUP BY ALL"""
+TERM_FREQUENCIES_SQL = f"WITH {sql.TEST}, {sql.FREQUENCIES} FROM frequencies"
 
 
 def assign_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

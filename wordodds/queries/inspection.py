@@ -57,8 +57,7 @@ _CALLS = """calls AS (
     SELECT doc_id, prediction, next.class AS runner_up, round(predictions.score - next.score, 4) AS margin
     FROM predictions JOIN (FROM scores WHERE place = 2) next USING (doc_id))"""
 EXPLANATIONS_SQL = f"""
-WITH {sql.CLASSIFIED}, {_CALLS},
-frequencies AS (SELECT doc_id, token, count(*) AS tf FROM (SELECT doc_id, unnest(tokens) AS token FROM test) GROUP BY ALL),
+WITH {sql.CLASSIFIED}, {_CALLS}, {sql.FREQUENCIES},
 contributions AS (
     SELECT doc_id, prediction, runner_up, token, tf * sum(if(class = prediction, 1, -1) * {sql.LOGLIK}) AS contribution
     FROM (SELECT *, unnest([prediction, runner_up]) AS class FROM frequencies JOIN calls USING (doc_id))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordodds.functions.times import epoch_micros
 from wordodds.operators.feed import distinct_stories
 from wordodds.operators.model import compare_counts
-from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, correct_model
+from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, add_new_documents, correct_model
 from wordodds.queries import sql
 from wordodds.queries.inputs import Inputs, output_folder
 from wordodds.sources.models import ModelStore
@@ -24,12 +25,12 @@ _CURRENT_LABELS = """relabelled AS (
 
 def _earlier_and_later(inputs: Inputs) -> dict[str, DataFrame]:
     """All labelled stories, as two batches that meet in the middle of the time that the feed covers."""
-    middle = "string(min(received_at) + (max(received_at) - min(received_at)) / 2)"
-    boundary = inputs.table("feed_docs").selectExpr(middle).first()[0]
-    is_earlier = F.col("received_at") < F.lit(boundary).cast("timestamp_ntz")
+    received = epoch_micros("received_at")
+    n_rows, middle = inputs.table("feed_docs").agg(F.count("*"), (F.min(received) + F.max(received)) / 2).first()
+    is_earlier = received < F.lit(middle)
     return {
-        f"received before {boundary}": inputs.labelled_stories(is_earlier),
-        f"received from {boundary}": inputs.labelled_stories(~is_earlier),
+        f"earlier part of {n_rows} deliveries": inputs.labelled_stories(is_earlier),
+        f"later part of {n_rows} deliveries": inputs.labelled_stories(~is_earlier),
     }
 
 
@@ -37,8 +38,9 @@ def update_model_with_new_documents(spark: SparkSession, sf_dir: str, output: st
     """Store the model, add the feed's labelled stories to it in batches, and return the counts before and after."""
     inputs = Inputs(spark, sf_dir)
     store = ModelStore(spark, f"{output_folder(spark, output)}/model")
-    for batch, corpus in {"training corpus": inputs.corpus("train_lines"), **_earlier_and_later(inputs)}.items():
-        add_documents(store, batch, corpus)
+    add_documents(store, "training corpus", inputs.corpus("train_lines"))
+    for batch, stories in _earlier_and_later(inputs).items():
+        add_new_documents(store, batch, stories)
     updated = store.load()
     counts = compare_counts(store.load("training corpus"), updated).withColumnRenamed("n_after", "n")
     return updated.with_statistics(counts.where("n > 0"))

@@ -22,7 +22,8 @@ WITH {sql.CLASSES}, {sql.SAVED_COUNTS}, {sql.DECLARED},
 cells AS (SELECT * FROM (SELECT model_name FROM count_lines UNION SELECT model_name FROM model_counters), classes),
 counted AS (
     SELECT model_name, class, sum(n) AS n, count(*) FILTER (n_lines > 1) AS repeated
-    FROM (SELECT model_name, class, token, sum(n) AS n, count(*) AS n_lines FROM saved_counts GROUP BY ALL) GROUP BY ALL),
+    FROM (SELECT model_name, class, token, sum(n) AS n, count(*) AS n_lines FROM saved_counts GROUP BY ALL)
+    GROUP BY ALL),
 checks AS (
     SELECT model_name, class, coalesce(n, 0)::BIGINT AS counted_tokens, coalesce(class_tokens, 0) AS declared_tokens,
         coalesce(repeated, 0) AS repeated_tokens,
@@ -60,7 +61,8 @@ FROM merged LEFT JOIN summed USING (class)"""
 def compare_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank all usable saved models by their accuracy on the test corpus."""
     inputs = Inputs(spark, sf_dir)
-    return saved_models.compare_models(inputs.saved_counts(), inputs.table("model_counters"), inputs.test(), NEWS_CLASSES)
+    counters = inputs.table("model_counters")
+    return saved_models.compare_models(inputs.saved_counts(), counters, inputs.test(), NEWS_CLASSES)
 
 
 MODEL_RANKING_SQL = f"""

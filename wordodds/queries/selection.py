@@ -77,7 +77,8 @@ members AS (SELECT DISTINCT day AS member FROM feed),
 {sql.model("fixed")}, {sql.scores("fixed_scores", "SELECT 0 AS member, * FROM feed", of="fixed")},
 {sql.model(training=_KNOWN_BY_DAY, classes=_CLASSES_OF_MEMBERS)},
 {sql.scores(documents="SELECT day AS member, * FROM feed")}, {sql.PREDICTIONS},
-fixed_hits AS (SELECT day FROM fixed_scores JOIN feed USING (doc_id, labels) WHERE place = 1 AND contains(labels, class))
+fixed_hits AS (
+    SELECT day FROM fixed_scores JOIN feed USING (doc_id, labels) WHERE place = 1 AND contains(labels, class))
 SELECT member AS received_day, train_docs, vocab_size, total,
     (SELECT count(*) FROM fixed_hits WHERE day = member) AS correct_fixed, correct AS correct_retrained
 FROM ({_MEMBER_ACCURACY})"""

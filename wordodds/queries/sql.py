@@ -21,6 +21,8 @@ def _documents(table: str) -> str:
 CLASSES = "classes(class) AS (VALUES ('CCAT'), ('ECAT'), ('GCAT'), ('MCAT'))"
 TRAIN = f"train AS ({_documents('train_lines')})"
 TEST = f"test AS ({_documents('test_lines')})"
+FREQUENCIES = """frequencies AS (
+    SELECT doc_id, token, count(*) AS tf FROM (SELECT doc_id, unnest(tokens) AS token FROM test) GROUP BY ALL)"""
 STORIES = f"""stories AS (
     SELECT doc_id, wire, published_at, received_at, label_text AS labels, {tokens("body")} AS tokens
     FROM (SELECT DISTINCT * FROM feed_docs))"""
@@ -41,10 +43,10 @@ def model(
         FROM {name}_tokens JOIN {name}_classes USING (member) WHERE contains(labels, class) GROUP BY ALL),
     {name} AS MATERIALIZED (
         SELECT member, class, 1 AS m, count(*) OVER (PARTITION BY member) AS k,
-            (SELECT count(*) FROM {name}_training t WHERE t.member = c.member AND contains(labels, class)) AS class_docs,
-            (SELECT count(*) FROM {name}_tokens t WHERE t.member = c.member AND contains(labels, class)) AS class_tokens,
-            (SELECT count(*) FROM {name}_training t WHERE t.member = c.member) AS n_docs,
-            (SELECT count(DISTINCT token) FROM {name}_tokens t WHERE t.member = c.member) AS vocab_size
+            (SELECT count(*) FROM {name}_training WHERE member = c.member AND contains(labels, class)) AS class_docs,
+            (SELECT count(*) FROM {name}_tokens WHERE member = c.member AND contains(labels, class)) AS class_tokens,
+            (SELECT count(*) FROM {name}_training WHERE member = c.member) AS n_docs,
+            (SELECT count(DISTINCT token) FROM {name}_tokens WHERE member = c.member) AS vocab_size
         FROM {name}_classes c)"""
 
 
@@ -67,7 +69,8 @@ def scores(name: str = "scores", documents: str = "SELECT 0 AS member, * FROM te
 
 TRAINED = f"{CLASSES}, {TRAIN}, {model()}"
 PREDICTIONS = """predictions AS (
-    SELECT member, doc_id, labels, n_tokens, class AS prediction, score, coalesce(contains(labels, class), false) AS is_correct
+    SELECT member, doc_id, labels, n_tokens, class AS prediction, score,
+        coalesce(contains(labels, class), false) AS is_correct
     FROM scores WHERE place = 1)"""
 CLASSIFIED = f"{TRAINED}, {TEST}, {scores()}, {PREDICTIONS}"
 ACCURACY = """count(is_correct) AS total, count(*) FILTER (is_correct) AS correct,
@@ -77,8 +80,8 @@ REPORT = "'Percent correct: ' || correct || '/' || total || ' = ' || (accuracy *
 SAVED_COUNTS = r"""
     count_fields AS (
         SELECT model_name, fields,
-            coalesce(len(fields) = 3 AND fields[1] IN (FROM classes) AND regexp_full_match(fields[3], '[0-9]{1,15}'), false)
-                AS is_valid
+            coalesce(len(fields) = 3 AND fields[1] IN (FROM classes)
+                AND regexp_full_match(fields[3], '[0-9]{1,15}'), false) AS is_valid
         FROM (SELECT model_name, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS fields FROM count_lines)),
     saved_counts AS (
         SELECT model_name, fields[1] AS class, fields[2] AS token, try_cast(fields[3] AS BIGINT) AS n
@@ -106,6 +109,8 @@ def saved_scores(table: str) -> str:
     pattern = r"^<labels>([^\t]*)<id>([^\t]*)\t([CEGM]CAT) (-?[0-9]+(?:\.[0-9]+)?(?:[Ee][+-]?[0-9]+)?)$"
     return f"""
     saved_scores AS (
-        SELECT * EXCLUDE (line, fields), fields.labels, fields.doc_id, fields.class, try_cast(fields.number AS DOUBLE) AS score
-        FROM (SELECT *, regexp_extract(line, '{pattern}', ['labels', 'doc_id', 'class', 'number']) AS fields FROM {table})
+        SELECT * EXCLUDE (line, fields), fields.labels, fields.doc_id, fields.class,
+            try_cast(fields.number AS DOUBLE) AS score
+        FROM (SELECT *, regexp_extract(line, '{pattern}', ['labels', 'doc_id', 'class', 'number']) AS fields
+              FROM {table})
         WHERE isfinite(try_cast(fields.number AS DOUBLE)))"""

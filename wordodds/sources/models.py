@@ -30,7 +30,8 @@ CORPUS_STATISTICS_SCHEMA = "n_docs bigint, vocab_size bigint, smoothing double,
 
 
 def _read_counts(spark: SparkSession, path: str, classes: Sequence[str]) -> DataFrame:
-    dense = F.transform(class_names(classes), lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)))
+    sparse, zero = F.col("counts"), F.lit(0)
+    dense = F.array(*(F.coalesce(sparse[name], zero) for name in classes))
     return spark.read.schema(TERM_COUNTS_SCHEMA).parquet(f"{path}/term_counts").withColumn("counts", dense)
 
 

@@ -24,7 +24,9 @@ def write_scores(scores: DataFrame, path: str, file_format: str = "text", num_fi
         in_files(scores.select(*SCORE_COLUMNS, *runs), num_files).write.partitionBy(*runs).parquet(path)
 
 
-def write_predictions(predictions: DataFrame, path: str, file_format: str = "text", num_files: int | None = None) -> None:
+def write_predictions(
+    predictions: DataFrame, path: str, file_format: str = "text", num_files: int | None = None
+) -> None:
     """Write predictions as scores whose class is the predicted one."""
     write_scores(predictions.withColumnRenamed("prediction", "class"), path, file_format, num_files)
 

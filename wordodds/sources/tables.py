@@ -1,6 +1,7 @@
 """The Parquet tables that the jobs know, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordodds.storage import files
 
@@ -27,8 +28,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 
-# Below this size per core, a Parquet table may have fewer row groups than the cluster has cores.
-NARROW_BYTES_PER_CORE = 16 * 1024 * 1024
+# By default Spark makes no split smaller than the first size, and Parquet writers no row group larger than the second.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,9 +43,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
+    bytes_per_core = files.size_in_bytes(spark, path) / cores
+    if not SMALLEST_SPLIT_BYTES <= bytes_per_core < LARGEST_ROW_GROUP_BYTES:
+        return bytes_per_core < SMALLEST_SPLIT_BYTES
+    # In between it depends on the row groups, which cannot be split. Finding the tasks that get any reads no column.
+    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count() <= cores / 2
+
+
 def spread_if_narrow(corpus: DataFrame, path: str) -> DataFrame:
-    """Spread a corpus read from a small table over all cores before it is tokenized. A large one is not shuffled."""
+    """Spread a corpus over all cores if only a few tasks read the table at ``path``. A large one is not shuffled."""
     cores = corpus.sparkSession.sparkContext.defaultParallelism
-    if files.size_in_bytes(corpus.sparkSession, path) < cores * NARROW_BYTES_PER_CORE:
-        return corpus.repartition(cores, "doc_id")
-    return corpus
+    return corpus.repartition(cores, "doc_id") if _leaves_cores_idle(corpus.sparkSession, path, cores) else corpus

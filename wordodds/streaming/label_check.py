@@ -2,34 +2,33 @@
 
 A story and its changes may arrive in either order and arbitrarily late. A stream-to-stream join without a watermark
 would keep every body in its state for good. Instead, each batch's predictions and changes go into narrow tables, and a
-pair is checked by the batch in which its second half arrives. Only the part of those tables that is near the batch in
-time is read.
+pair is checked by the batch in which its second half arrives. A batch skips the row groups of those tables that are too
+far from it in time.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordodds.functions.labels import has_class, is_labelled
-from wordodds.functions.times import interval_of
+from wordodds.functions.times import epoch_micros, micros
 from wordodds.operators.documents import tokenize
 from wordodds.operators.lookup import lookup, lookup_table
 from wordodds.operators.model import Model
 from wordodds.operators.scoring import classify
-from wordodds.sources.tables import LABEL_CHANGES_SCHEMA
 from wordodds.storage.batches import AppendTable
 from wordodds.streaming.runner import start_without_copies
 
-PREDICTIONS_SCHEMA = "doc_id bigint, received_at timestamp_ntz, prediction string"
+# The times are microseconds since 1970.
+PREDICTIONS_SCHEMA = "doc_id bigint, received bigint, prediction string"
+CHANGES_SCHEMA = "change_id bigint, doc_id bigint, changed bigint, label_text string"
 CHECKS_SCHEMA = "change_id bigint, doc_id bigint, prediction string, is_correct boolean, delay_seconds bigint"
 
 
-def _time_spans(events: DataFrame) -> list[Column]:
-    """The first and last ``received_at`` and the first and last ``changed_at`` of a batch, as constants."""
-    bounds = (f"string({bound}({time}))" for time in ("received_at", "changed_at") for bound in ("min", "max"))
-    return [F.lit(time).cast("timestamp_ntz") for time in events.selectExpr(*bounds).first()]
+def _flag_new(earlier: DataFrame, new: DataFrame, flag: str) -> DataFrame:
+    return earlier.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
 
 
 class DelayedLabelCheck:
@@ -39,51 +38,49 @@ class DelayedLabelCheck:
         spark = model.table.rows.sparkSession
         self.model = model
         self.output = output
-        self._window = interval_of(window)
+        self._window = micros(window)
         self._predictions = AppendTable(spark, f"{output}/predictions", PREDICTIONS_SCHEMA)
-        self._changes = AppendTable(spark, f"{output}/changes", LABEL_CHANGES_SCHEMA)
+        self._changes = AppendTable(spark, f"{output}/changes", CHANGES_SCHEMA)
         self._checks = AppendTable(spark, f"{output}/checks", CHECKS_SCHEMA)
 
     def start(self, feed: DataFrame, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of stories and a stream of label changes."""
-        events = feed.select("doc_id", "received_at", "body").unionByName(
-            changes.where(is_labelled("label_text")), allowMissingColumns=True
+        stories = feed.select("doc_id", epoch_micros("received_at").alias("received"), "body")
+        labelled = changes.where(is_labelled("label_text")).select(
+            "change_id", "doc_id", epoch_micros("changed_at").alias("changed"), "label_text"
         )
+        events = stories.unionByName(labelled, allowMissingColumns=True)
         return start_without_copies(events, ["doc_id", "change_id"], self.output, self.handle, interval)
 
     def handle(self, batch: str, events: DataFrame) -> None:
         """Apply one batch of new events: changes, and stories, which have no ``change_id``."""
-        stories = events.where("change_id IS NULL").select("doc_id", "received_at", "body")
-        new_changes = events.where("change_id IS NOT NULL").drop("received_at", "body")
+        stories = events.where("change_id IS NULL").select("doc_id", "received", "body")
+        new_changes = events.where("change_id IS NOT NULL").drop("received", "body")
         self._predictions.append(batch, classify(tokenize(stories), self.model).drop("score"))
         self._changes.append(batch, new_changes)
 
-        first_received, last_received, first_changed, last_changed = _time_spans(events)
+        spans = events.selectExpr("min(received)", "max(received)", "min(changed)", "max(changed)").first()
+        first_received, last_received, first_changed, last_changed = map(F.lit, spans)
         earlier_predictions = (
             self._predictions.read(without=batch)
-            .where(F.col("received_at").between(first_changed - self._window, last_changed))
+            .where(F.col("received").between(first_changed - self._window, last_changed))
             .join(new_changes.select("doc_id").distinct(), "doc_id", "left_semi")
         )
         earlier_changes = self._changes.read(without=batch).where(
-            F.col("changed_at").between(first_received, last_received + self._window)
+            F.col("changed").between(first_received, last_received + self._window)
         )
-        predictions = earlier_predictions.unionByName(
-            self._predictions.read_batch(batch).withColumn("is_new_story", F.lit(True)), allowMissingColumns=True
-        )
-        changes = earlier_changes.unionByName(
-            new_changes.withColumn("is_new_change", F.lit(True)), allowMissingColumns=True
-        )
-        pairs = lookup(changes, lookup_table(predictions, "doc_id", width=4)).where("is_new_story OR is_new_change")
-        self._checks.append(batch, self._check(pairs))
-
-    def _check(self, pairs: DataFrame) -> DataFrame:
-        received_at = F.col("received_at")
-        return pairs.where(F.col("changed_at").between(received_at, received_at + self._window)).select(
-            "change_id",
-            "doc_id",
-            "prediction",
-            has_class("label_text", "prediction").alias("is_correct"),
-            F.expr("(changed_at - received_at) DIV INTERVAL '1' SECOND AS delay_seconds"),
+        predictions = _flag_new(earlier_predictions, self._predictions.read_batch(batch), "is_new_story")
+        pairs = lookup(_flag_new(earlier_changes, new_changes, "is_new_change"), lookup_table(predictions, "doc_id", 4))
+        checks = pairs.where(f"(is_new_story OR is_new_change) AND changed - received BETWEEN 0 AND {self._window}")
+        self._checks.append(
+            batch,
+            checks.select(
+                "change_id",
+                "doc_id",
+                "prediction",
+                has_class("label_text", "prediction").alias("is_correct"),
+                F.expr("(changed - received) DIV 1000000 AS delay_seconds"),
+            ),
         )
 
     def read(self) -> DataFrame:

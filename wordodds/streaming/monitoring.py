@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordodds.functions.labels import has_class, is_labelled
-from wordodds.functions.times import interval_of
+from wordodds.functions.times import epoch_micros, micros
 from wordodds.operators.documents import occurrences, tokenize
 from wordodds.operators.feed import as_corpus
 from wordodds.operators.inspection import vocabulary
@@ -24,7 +24,9 @@ from wordodds.storage.batches import AppendTable, VersionedTable
 from wordodds.streaming.runner import start_without_copies
 
 PREDICTIONS_SCHEMA = "doc_id bigint, wire string, prediction string, score double"
-REPORT_SCHEMA = "published_day date, prediction string, n_docs bigint, late_docs bigint, labelled bigint, correct bigint"
+REPORT_SCHEMA = (
+    "published_day date, prediction string, n_docs bigint, late_docs bigint, labelled bigint, correct bigint"
+)
 UNSEEN_SCHEMA = "token string, n bigint, n_docs bigint, first_day date, last_day date"
 
 
@@ -78,7 +80,7 @@ class DailyClassReport(FeedJob):
             "doc_id",
             "labels",
             F.expr("date(published_at) AS published_day"),
-            (F.expr("received_at - published_at") > interval_of(self.late_after)).alias("is_late"),
+            (epoch_micros("received_at") - epoch_micros("published_at") > micros(self.late_after)).alias("is_late"),
             "body",
         )
         flags = (F.lit(True), F.col("is_late"), is_labelled("labels"), has_class("labels", "prediction"))

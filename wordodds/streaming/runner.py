@@ -47,7 +47,8 @@ def read_arriving_lines(spark: SparkSession, path: str, files_per_batch: int | N
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, give those settings a value that the session has not set. A stream keeps them once started."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -71,7 +72,7 @@ def start(stream: DataFrame, output: str, handle: BatchHandler, interval: str |
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", f"{output}/checkpoint")
-    with _default_settings(spark, STATE_STORE_SETTINGS):
+    with default_settings(spark, STATE_STORE_SETTINGS):
         return writer.trigger(**trigger).start()
 
 
@@ -90,4 +91,8 @@ def start_without_copies(
         .dropDuplicates(list(key))
         .drop("shard")
     )
-    return start(first_deliveries, output, lambda batch, rows: handle(batch, scratch.materialize(rows, spark)), interval)
+
+    def handle_stored(batch: str, rows: DataFrame) -> None:
+        handle(batch, scratch.materialize(rows, reader=spark))
+
+    return start(first_deliveries, output, handle_stored, interval)
