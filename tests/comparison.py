@@ -1,11 +1,13 @@
 """Comparing a Spark result with a DuckDB statement or with expected rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.sources.tables import SCHEMAS, table_path
 
@@ -46,3 +48,20 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     expected = run_sql(statement, folder)
     assert result.columns == expected.columns, f"found {result.columns}, expected {expected.columns}"
     assert_rows(result, expected.fetchall())
+
+
+def compare_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, folder: str, statements: Mapping[Callable, str]
+) -> dict[Callable, Future]:
+    """Compare the ``query`` of every selected test that uses the requesting fixture; each future holds one outcome.
+
+    Jobs on tiny tables spend their time planning on one core, so several are run at once.
+    """
+
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, folder), statements[query], folder)
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}

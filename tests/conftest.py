@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows, samples
-from tests.helpers import corpus_of, settings
+from tests.helpers import NO_WHOLE_BROADCASTS, corpus_of, settings
 from wordodds import tokenize, train
-from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +51,7 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def without_whole_broadcasts(spark):
-    """Make every lookup take the route meant for tables that are too large to broadcast."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_WHOLE_BROADCASTS):
         yield
 
 

@@ -7,8 +7,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wordodds import Model, tokenize
+from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordodds.storage.local import local_table
 
+# Settings under which every lookup takes the route meant for tables that are too large to broadcast.
+NO_WHOLE_BROADCASTS = {BROADCAST_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def corpus_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, rows, "doc_id bigint, labels string, body string")

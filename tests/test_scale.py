@@ -18,6 +18,7 @@ from wordodds.operators.lookup import (
     frequent_part,
     lookup,
     lookup_table,
+    restrict,
     sum_token_weights,
 )
 from wordodds.operators.model import count_by_class
@@ -84,6 +85,14 @@ def test_a_large_table_gives_every_document_its_sums(skewed, weights):
     assert_rows(sum_token_weights(skewed, weights), expected)
 
 
+@pytest.mark.usefixtures("small_limit")
+def test_a_few_documents_need_only_a_part_of_a_large_table(skewed, weights):
+    part = restrict(weights, occurrences(skewed.limit(3)))
+    assert part.fits_broadcast()
+    assert_rows(part.rows, [("t0", [1.0, -1.0]), ("t2", [3.0, -1.0])])
+    assert restrict(weights, occurrences(skewed)) is weights
+
+
 def test_predictions_do_not_depend_on_the_route(spark, medium_tables):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         predictions = classification.classify_corpus(spark, medium_tables)

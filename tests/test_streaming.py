@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows, samples
 from tests.comparison import assert_rows
-from tests.helpers import contents, corpus_text, documents_of, write_files
+from tests.helpers import contents, corpus_text, documents_of, settings, write_files
 from wordodds import ModelStore, classify
 from wordodds.streaming.label_check import DelayedLabelCheck
 from wordodds.streaming.monitoring import DailyClassReport, FeedClassifier, UnseenTokens
@@ -18,6 +18,12 @@ from wordodds.streaming.training import ContinuousTraining
 DELIVERIES = odd_rows.FEED_DOCS[6:], odd_rows.FEED_DOCS[:6]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def crash_after_next_batch(job, start) -> None:
     """Stop the job when a batch's tables are written but Spark has not recorded the batch, so that it is replayed."""
     handle = job.handle

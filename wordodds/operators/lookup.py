@@ -71,6 +71,19 @@ def lookup_table(rows: DataFrame, key: str, width: int) -> LookupTable:
     return measure(rows, key, width)[0]
 
 
+def restrict(table: LookupTable, rows: DataFrame) -> LookupTable:
+    """Cut a large table down to the keys of a few ``rows``, so that it is scanned for them instead of shuffled.
+
+    The table is returned as it is if it can be broadcast anyway, or if the keys cannot.
+    """
+    if table.fits_broadcast():
+        return table
+    keys = lookup_table(rows.select(table.key).distinct(), table.key, width=0)
+    if not keys.fits_broadcast():
+        return table
+    return lookup_table(table.rows.join(F.broadcast(keys.rows), table.key, "left_semi"), table.key, table.width)
+
+
 def frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> DataFrame:
     """The table's rows for the keys that ``source`` looks up most, with nulls for such keys as the table lacks.
 

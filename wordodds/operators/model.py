@@ -11,7 +11,7 @@ and a document in no class still adds to N and V. So the priors need not sum to
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.functions.arrays import elementwise, numbers
 from wordodds.functions.labels import class_names, class_position, membership
 from wordodds.operators.counting import DOCUMENT_MARK, add_counts, count_tokens, tally
-from wordodds.operators.lookup import LookupTable
+from wordodds.operators.documents import occurrences
+from wordodds.operators.lookup import LookupTable, restrict
 from wordodds.storage.local import local_table
 from wordodds.storage.scratch import Store, materialize
 
@@ -90,6 +91,10 @@ class Model:
         """The class names, in byte order."""
         return self.statistics.classes
 
+    def for_documents(self, documents: DataFrame) -> "Model":
+        """The same model for these documents only. Worth it when they are few and the vocabulary is large."""
+        return replace(self, table=restrict(self.table, occurrences(documents)))
+
     def term_counts(self) -> DataFrame:
         """One row per ``class`` and ``token`` that occurs in it, with the occurrences ``n``."""
         return per_class(self.table.rows, self.classes, n="counts").where("n > 0").select("class", "token", "n")

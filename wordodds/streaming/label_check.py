@@ -14,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordodds.functions.labels import has_class, is_labelled
 from wordodds.functions.times import epoch_micros, micros
-from wordodds.operators.documents import tokenize
 from wordodds.operators.lookup import lookup, lookup_table
 from wordodds.operators.model import Model
-from wordodds.operators.scoring import classify
 from wordodds.storage.batches import AppendTable
+from wordodds.streaming.monitoring import classify_batch
 from wordodds.streaming.runner import start_without_copies
 
 # The times are microseconds since 1970.
@@ -56,7 +55,7 @@ class DelayedLabelCheck:
         """Apply one batch of new events: changes, and stories, which have no ``change_id``."""
         stories = events.where("change_id IS NULL").select("doc_id", "received", "body")
         new_changes = events.where("change_id IS NOT NULL").drop("received", "body")
-        self._predictions.append(batch, classify(tokenize(stories), self.model).drop("score"))
+        self._predictions.append(batch, classify_batch(stories, self.model).drop("score"))
         self._changes.append(batch, new_changes)
 
         spans = events.selectExpr("min(received)", "max(received)", "min(changed)", "max(changed)").first()

@@ -30,6 +30,12 @@ REPORT_SCHEMA = (
 UNSEEN_SCHEMA = "token string, n bigint, n_docs bigint, first_day date, last_day date"
 
 
+def classify_batch(corpus: DataFrame, model: Model) -> DataFrame:
+    """Classify one micro-batch, which is usually far smaller than the model."""
+    documents = tokenize(corpus)
+    return classify(documents, model.for_documents(documents))
+
+
 class FeedJob(ABC):
     """A job that sees each story of a feed once and keeps its tables below ``output``."""
 
@@ -59,7 +65,7 @@ class FeedClassifier(FeedJob):
         self._predictions = AppendTable(self.spark, f"{output}/predictions", PREDICTIONS_SCHEMA)
 
     def handle(self, batch: str, stories: DataFrame) -> None:
-        self._predictions.append(batch, classify(tokenize(stories.select("doc_id", "wire", "body")), self.model))
+        self._predictions.append(batch, classify_batch(stories.select("doc_id", "wire", "body"), self.model))
 
     def read(self) -> DataFrame:
         return self._predictions.read()
@@ -84,7 +90,7 @@ class DailyClassReport(FeedJob):
             "body",
         )
         flags = (F.lit(True), F.col("is_late"), is_labelled("labels"), has_class("labels", "prediction"))
-        counted = classify(tokenize(dated), self.model).select(
+        counted = classify_batch(dated, self.model).select(
             "published_day", "prediction", *(flag.cast("bigint") for flag in flags)
         )
 
@@ -107,7 +113,7 @@ class UnseenTokens(FeedJob):
     def handle(self, batch: str, stories: DataFrame) -> None:
         documents = tokenize(stories.selectExpr("doc_id", "date(received_at) AS day", "body"))
         unseen = (
-            lookup(documents, vocabulary(self.model), occurrences)
+            lookup(documents, vocabulary(self.model.for_documents(documents)), occurrences)
             .where("is_known IS NULL")
             .groupBy("token", "doc_id", "day")
             .count()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ COPY_SHARDS = 32
 # Takes the name of a batch, which is the same when the batch is replayed, and its rows.
 BatchHandler = Callable[[str, DataFrame], object]
 
+# Streams may be started from several threads, and one must not take back settings that another is starting with.
+_settings_lock = RLock()
+
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -49,14 +53,15 @@ def read_arriving_lines(spark: SparkSession, path: str, files_per_batch: int | N
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within the block, give those settings a value that the session has not set. A stream keeps them once started."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def start(stream: DataFrame, output: str, handle: BatchHandler, interval: str | None = None) -> StreamingQuery:
