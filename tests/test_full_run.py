@@ -50,7 +50,7 @@ def test_a_run_writes_model_and_predictions_and_is_not_repeated(spark, tmp_path,
     assert written_lines(base / "output")[0].startswith("<labels>CCAT<id>test.txt:1\tCCAT -5.13872")
 
     finished = modification_times(base)
-    with pytest.raises(FileExistsError, match="already finished"):
+    with pytest.raises(SystemExit, match="already finished"):
         main(command)
     assert modification_times(base) == finished
 

@@ -71,7 +71,7 @@ def test_hot_keys_are_broadcast_even_if_the_table_lacks_them(skewed, weights):
 def test_the_broadcast_part_stays_within_the_limit_with_long_keys(spark, weights):
     long_tokens = spark.range(N_DOCS).selectExpr("transform(sequence(1, 20), i -> repeat('x', i * i * i)) AS tokens")
     keys = [row.token for row in frequent_part(weights, long_tokens, occurrences).collect()]
-    assert 0 < sum(len(key) + weights.value_bytes for key in keys) <= LIMIT
+    assert 0 < sum(2 * len(key) + weights.value_bytes for key in keys) <= LIMIT
 
 
 @pytest.mark.usefixtures("small_limit")

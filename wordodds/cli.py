@@ -94,6 +94,9 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Unusable input or arguments end it with a message and a failure status."""
     options = _parser().parse_args(arguments)
-    options.job(SparkSession.builder.getOrCreate(), options)
+    try:
+        options.job(SparkSession.builder.getOrCreate(), options)
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"wordodds: {error}") from error

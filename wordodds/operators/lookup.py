@@ -18,9 +18,9 @@ from wordodds.operators.documents import occurrences
 from wordodds.storage.scratch import Store, materialize, materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.wordodds.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# What a row takes in a broadcast hash table besides its key and its 8-byte values.
-ROW_OVERHEAD_BYTES = 64
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# A row of a broadcast hash table takes this much, plus two copies of its key and 8 bytes per value.
+ROW_OVERHEAD_BYTES = 128
 # The share of rows sampled to find the frequent keys. The sample picks a key's route, never its result.
 ROUTING_SAMPLE = 0.01
 
@@ -49,7 +49,7 @@ class LookupTable:
 
     def fits_broadcast(self) -> bool:
         """Whether the whole table is within the broadcast limit."""
-        return self.key_bytes + self.n_rows * self.value_bytes <= broadcast_limit(self.rows.sparkSession)
+        return 2 * self.key_bytes + self.n_rows * self.value_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *values: ColumnOrName, width: int) -> "LookupTable":
         """The same keys with other values."""
@@ -94,7 +94,7 @@ def frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> Data
     sampled, totals = materialize_with_totals(
         unnest(source.sample(ROUTING_SAMPLE, seed=0)).groupBy(key).count(), lookups=F.expr("nvl(sum(count), 0)")
     )
-    row_bytes = F.expr(f"octet_length(string({key}))") + table.value_bytes
+    row_bytes = F.expr(f"2L * octet_length(string({key}))") + table.value_bytes
     limit = float(broadcast_limit(source.sparkSession))
     keys = sampled.where(F.col("count") * limit >= row_bytes * float(totals["lookups"])).select(key)
     return materialize(keys.join(table.rows.join(F.broadcast(keys), key, "left_semi"), key, "left"))

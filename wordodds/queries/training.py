@@ -1,5 +1,7 @@
 """Jobs that train the model on the training corpus and publish it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES
@@ -9,10 +11,12 @@ from wordodds.queries import sql
 from wordodds.queries.inputs import Inputs, Workspace, output_folder
 
 
-def train_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def train_model(
+    spark: SparkSession, sf_dir: str, output: str | None = None, classes: Sequence[str] = NEWS_CLASSES
+) -> DataFrame:
     """Train and save the model, and return its counts and statistics as read back."""
     workspace = Workspace(spark, sf_dir, output)
-    return model.describe(stages.train_and_save(workspace.corpus("train_lines"), f"{workspace.output}/model"))
+    return model.describe(stages.train_and_save(workspace.corpus("train_lines"), f"{workspace.output}/model", classes))
 
 
 MODEL_SQL = f"""

@@ -69,9 +69,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """Read a saved model. Only its statistics are fetched; the counts stay a table."""
     if not files.Matches(spark, f"{path}/corpus_statistics/part-*"):
         raise FileNotFoundError(f"{path} holds no completely saved model")
-    [corpus] = spark.read.schema(CORPUS_STATISTICS_SCHEMA).parquet(f"{path}/corpus_statistics").collect()
-    by_class = sorted(spark.read.schema(CLASS_STATISTICS_SCHEMA).parquet(f"{path}/class_statistics").collect())
-    classes, class_docs, class_tokens = zip(*by_class)
+    # Both small tables are fetched in one job. A row has nulls in the columns of the other table.
+    both = spark.read.schema(f"{CLASS_STATISTICS_SCHEMA}, {CORPUS_STATISTICS_SCHEMA}")
+    statistics = both.parquet(f"{path}/class_statistics", f"{path}/corpus_statistics").collect()
+    [corpus] = [row for row in statistics if row["class"] is None]
+    classes, class_docs, class_tokens = zip(*sorted(row[:3] for row in statistics if row is not corpus))
     rows = _read_counts(spark, path, classes)
     return Model(
         LookupTable(rows, "token", len(classes) + 1, corpus.token_rows, corpus.token_bytes),

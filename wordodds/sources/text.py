@@ -69,9 +69,10 @@ def _measure_splits(stamped: DataFrame, *also: Column) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with each line's ``line_number``, from 1 in its file. The text is not shuffled.
+    """`read_lines` with each line's ``line_number``, from 1 in its file.
 
-    The lines are stored once as they are read, because a second scan might divide the files differently.
+    The lines are stored once as they are read, because a second scan might divide the files differently. They are
+    shuffled only if the table of splits is too large to broadcast.
     """
     stamped = materialize(_scan(spark, path).selectExpr("file_name", "line", *_STAMP))
     splits = lookup_table(_measure_splits(stamped).select("split", "row_shift"), "split", width=1)
