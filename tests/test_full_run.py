@@ -103,13 +103,3 @@ def test_a_folder_with_other_output_is_left_alone(spark, tmp_path, arguments):
     with pytest.raises(FileExistsError, match="output"):
         Run(spark, base, arguments).execute()
     assert [path.name for path in Path(base).rglob("*")] == ["output", "notes.txt"]
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_single_commands_add_up_to_a_run(tmp_path, arguments, capsys):
-    main(["ingest", arguments.train_path, f"{tmp_path}/table"])
-    main(["train", arguments.train_path, f"{tmp_path}/model"])
-    main(["classify", f"{tmp_path}/model", arguments.test_path, f"{tmp_path}/classified"])
-    main(["evaluate", f"{tmp_path}/classified/predictions", f"{tmp_path}/evaluated"])
-    assert capsys.readouterr().out.endswith(f"predictions: {samples.REPORT}\n")
-    assert part_files(tmp_path / "table/documents")

@@ -101,6 +101,11 @@ def test_training_without_tokens_fails(spark, rows):
         train(documents_of(spark, rows))
 
 
+def test_scoring_without_ids_fails(spark, news_model):
+    with pytest.raises(ValueError, match="doc_id"):
+        classify(documents_of(spark, samples.TEST).drop("doc_id"), news_model)
+
+
 def test_probabilities_of_very_low_scores(spark):
     scores = local_table(spark, [([-1e7, -1e7 + math.log(3), -2e7],)], "scores array<double>")
     assert scores.select(softmax("scores")).first()[0] == pytest.approx([0.25, 0.75, 0.0])

@@ -1,17 +1,65 @@
 """The command line. Master, memory and other settings come from ``spark-submit`` or the Spark configuration."""
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+import inspect
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES
+from wordodds.plans import saved_runs, stages
 from wordodds.plans.full_run import train_and_evaluate
 from wordodds.plans.ingest import ingest_corpus
-from wordodds.plans.saved_runs import evaluate_predictions
-from wordodds.plans.stages import save_predictions, train_and_save
+from wordodds.plans.maintenance import add_documents
+from wordodds.queries.catalog import ready_made_jobs
 from wordodds.sources.corpus import FILE_FORMATS, read_corpus
-from wordodds.sources.models import load_model
+from wordodds.sources.models import ModelStore, load_model
+from wordodds.streaming.label_check import DelayedLabelCheck
+from wordodds.streaming.monitoring import DailyClassReport, FeedClassifier, UnseenTokens
+from wordodds.streaming.runner import read_arriving_lines, read_feed, read_label_changes
+from wordodds.streaming.training import ContinuousTraining
+
+FEED_JOBS = {"classify": FeedClassifier, "daily-report": DailyClassReport, "unseen-tokens": UnseenTokens}
+
+ARGUMENTS = {
+    "train": {"help": "training corpus: a file or a folder"},
+    "test": {"help": "test corpus: a file or a folder"},
+    "corpus": {"help": "a corpus file or a folder of them"},
+    "model": {"help": "folder of a saved model or of a model store"},
+    "store": {"help": "folder of a model store, which is started if need be"},
+    "batch": {"help": "name of this batch; a name that was applied before is skipped"},
+    "saved": {"help": "folder of saved text lines, or a folder of run_name=NAME or model_name=NAME folders"},
+    "counters": {"help": "Parquet table of the model's counter_name and amount"},
+    "feed": {"help": "folder in which Parquet files of stories arrive"},
+    "changes": {"help": "folder in which Parquet files of label changes arrive"},
+    "feed_job": {"choices": FEED_JOBS},
+    "job": {"choices": ready_made_jobs(), "metavar": "job", "help": "one of the jobs below"},
+    "tables": {"help": "folder of Parquet tables"},
+    "output": {"help": "folder for everything that the command writes"},
+    "num_files": {"nargs": "?", "type": int, "help": "number of output files (default: one per task)"},
+    "--num-files": {"type": int, "help": "number of output files (default: one per task)"},
+    "--classes": {"nargs": "+", "default": NEWS_CLASSES, "help": f"class names (default: {' '.join(NEWS_CLASSES)})"},
+    "--input-format": {"choices": FILE_FORMATS, "default": "text"},
+    "--output-format": {"choices": FILE_FORMATS, "default": "text"},
+    "--set-aside-malformed": {"action": "store_true", "help": "do not fail on lines without a tab"},
+    "--interval": {"help": "keep running, with a batch this often, such as '5 minutes' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that have arrived)"},
+}
+READING = ("--input-format", "--set-aside-malformed")
+STREAMING = ("--interval", "--files-per-batch")
+
+Command = Callable[[SparkSession, Namespace], None]
+_commands: dict[Command, Sequence[str]] = {}
+
+
+def _takes(*arguments: str) -> Callable[[Command], Command]:
+    """Make a function a command, under its own name, with the named `ARGUMENTS`."""
+
+    def register(command: Command) -> Command:
+        _commands[command] = arguments
+        return command
+
+    return register
 
 
 def _corpus(spark: SparkSession, options: Namespace, with_ids: bool) -> DataFrame:
@@ -19,12 +67,14 @@ def _corpus(spark: SparkSession, options: Namespace, with_ids: bool) -> DataFram
     return read_corpus(spark, options.corpus, options.input_format, set_aside, with_ids)
 
 
-def _run(spark: SparkSession, options: Namespace) -> None:
+@_takes("train", "test", "output", "num_files", "--classes", *READING)
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Train, classify and evaluate, or resume doing so."""
     train_and_evaluate(
         spark,
         options.train,
         options.test,
-        options.base,
+        options.output,
         options.num_files,
         classes=options.classes,
         input_format=options.input_format,
@@ -32,64 +82,111 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     )
 
 
-def _train(spark: SparkSession, options: Namespace) -> None:
-    print(train_and_save(_corpus(spark, options, with_ids=False), options.output, options.classes).statistics)
+@_takes("corpus", "output", "--classes", *READING)
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Train a model and save it."""
+    print(stages.train_and_save(_corpus(spark, options, with_ids=False), options.output, options.classes).statistics)
 
 
-def _classify(spark: SparkSession, options: Namespace) -> None:
+@_takes("model", "corpus", "output", "--num-files", "--output-format", *READING)
+def classify(spark: SparkSession, options: Namespace) -> None:
+    """Classify a corpus with a saved model."""
     model = load_model(spark, options.model)
     corpus = _corpus(spark, options, with_ids=True)
-    save_predictions(corpus, model, f"{options.output}/predictions", options.output_format, options.num_files)
+    stages.save_predictions(corpus, model, f"{options.output}/predictions", options.output_format, options.num_files)
 
 
-def _evaluate(spark: SparkSession, options: Namespace) -> None:
-    evaluate_predictions(spark, options.predictions, options.output, options.classes)
+@_takes("saved", "output", "--classes")
+def evaluate(spark: SparkSession, options: Namespace) -> None:
+    """Report the accuracy of saved prediction lines."""
+    saved_runs.evaluate_predictions(spark, options.saved, options.output, options.classes)
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> None:
+@_takes("corpus", "output", "--set-aside-malformed")
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load corpus files into a table."""
     ingest_corpus(spark, options.corpus, options.output, strict=not options.set_aside_malformed)
 
 
-def _parser() -> ArgumentParser:
-    classes = ArgumentParser(add_help=False)
-    classes.add_argument("--classes", nargs="+", default=NEWS_CLASSES, help="class names (default: %(default)s)")
-    lenient = ArgumentParser(add_help=False)
-    lenient.add_argument("--set-aside-malformed", action="store_true", help="do not fail on lines without a tab")
-    reading = ArgumentParser(add_help=False, parents=[lenient])
-    reading.add_argument("--input-format", choices=FILE_FORMATS, default="text")
+@_takes("saved", "output", "--classes")
+def load_counts(spark: SparkSession, options: Namespace) -> None:
+    """Load saved count lines into a table."""
+    saved_runs.load_counts(spark, options.saved, options.output, options.classes)
+
+
+@_takes("saved", "output", "--classes")
+def load_scores(spark: SparkSession, options: Namespace) -> None:
+    """Load saved score lines into a table."""
+    saved_runs.load_scores(spark, options.saved, options.output, options.classes)
+
+
+@_takes("saved", "counters", "output", "--classes", "--num-files")
+def sum_token_scores(spark: SparkSession, options: Namespace) -> None:
+    """Add saved token scores up to document scores."""
+    counters = spark.read.parquet(options.counters)
+    saved_runs.finish_token_scores(options.saved, counters, options.output, options.classes, options.num_files)
+
+
+@_takes("saved", "output", "--classes", "--num-files")
+def pick_best(spark: SparkSession, options: Namespace) -> None:
+    """Reduce saved document scores to predictions."""
+    saved_runs.pick_best_classes(spark, options.saved, options.output, options.classes, options.num_files)
+
+
+@_takes("store", "batch", "corpus", "--classes", "--input-format")
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Add a corpus to a stored model, once."""
+    corpus = read_corpus(spark, options.corpus, options.input_format, with_ids=False)
+    applied = add_documents(ModelStore(spark, options.store, options.classes), options.batch, corpus)
+    print(f"{options.batch}: {'applied' if applied else 'applied before, skipped'}")
+
 
+@_takes("corpus", "store", "--classes", *STREAMING)
+def stream_train(spark: SparkSession, options: Namespace) -> None:
+    """Add the corpus files that arrive in a folder to a stored model."""
+    job = ContinuousTraining(ModelStore(spark, options.store, options.classes))
+    job.start(read_arriving_lines(spark, options.corpus, options.files_per_batch), options.interval).awaitTermination()
+
+
+@_takes("feed_job", "model", "feed", "output", *STREAMING)
+def stream_feed(spark: SparkSession, options: Namespace) -> None:
+    """Classify or monitor the stories that arrive in a folder."""
+    job = FEED_JOBS[options.feed_job](load_model(spark, options.model), options.output)
+    job.start(read_feed(spark, options.feed, options.files_per_batch), options.interval).awaitTermination()
+
+
+@_takes("model", "feed", "changes", "output", *STREAMING)
+def stream_label_check(spark: SparkSession, options: Namespace) -> None:
+    """Check the predictions for arriving stories against the label changes that follow."""
+    feed = read_feed(spark, options.feed, options.files_per_batch)
+    changes = read_label_changes(spark, options.changes, options.files_per_batch)
+    job = DelayedLabelCheck(load_model(spark, options.model), options.output)
+    job.start(feed, changes, options.interval).awaitTermination()
+
+
+@_takes("job", "tables", "output")
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made job on a folder of tables, and write its rows to the table 'result'."""
+    job = ready_made_jobs()[options.job]
+    own_files = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
+    job(spark, options.tables, **own_files).write.parquet(f"{options.output}/result")
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wordodds", description="Text classification by word counts, on Spark.")
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", parents=[classes, reading], help="train, classify and evaluate, or resume")
-    run.add_argument("train", help="training corpus: a file or a folder")
-    run.add_argument("test", help="test corpus: a file or a folder")
-    run.add_argument("base", help="folder for everything the run writes")
-    run.add_argument("num_files", nargs="?", type=int, help="number of prediction files (default: one per task)")
-    run.set_defaults(job=_run)
-
-    train = commands.add_parser("train", parents=[classes, reading], help="train and save a model")
-    train.add_argument("corpus", help="training corpus: a file or a folder")
-    train.add_argument("output", help="folder for the model")
-    train.set_defaults(job=_train)
-
-    classify = commands.add_parser("classify", parents=[reading], help="classify a corpus with a saved model")
-    classify.add_argument("model", help="folder of a saved model")
-    classify.add_argument("corpus", help="corpus to classify: a file or a folder")
-    classify.add_argument("output", help="folder for the predictions")
-    classify.add_argument("--num-files", type=int, help="number of prediction files (default: one per task)")
-    classify.add_argument("--output-format", choices=FILE_FORMATS, default="text")
-    classify.set_defaults(job=_classify)
-
-    evaluate = commands.add_parser("evaluate", parents=[classes], help="report the accuracy of saved prediction lines")
-    evaluate.add_argument("predictions", help="one run's folder, or a folder of run_name=NAME folders")
-    evaluate.add_argument("output", help="folder for the evaluation and the rejected lines")
-    evaluate.set_defaults(job=_evaluate)
-
-    ingest = commands.add_parser("ingest", parents=[lenient], help="load corpus files into a table")
-    ingest.add_argument("corpus", help="a text file or a folder of them")
-    ingest.add_argument("output", help="folder for the tables")
-    ingest.set_defaults(job=_ingest)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    jobs = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in ready_made_jobs().items())
+    for command, arguments in _commands.items():
+        subparser = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=jobs if command is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(command=command)
+        for name in arguments:
+            subparser.add_argument(name, **ARGUMENTS[name])
     return parser
 
 
@@ -97,6 +194,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unusable input or arguments end it with a message and a failure status."""
     options = _parser().parse_args(arguments)
     try:
-        options.job(SparkSession.builder.getOrCreate(), options)
+        options.command(SparkSession.builder.getOrCreate(), options)
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"wordodds: {error}") from error

@@ -62,20 +62,24 @@ class Tally:
     group_vocab: Sequence[int]
 
 
-def tally(counts: DataFrame, width: int, store: Store = materialize) -> Tally:
-    """Store a count table and, in the same pass, count the documents, tokens and distinct tokens of each group."""
+def tally(counts: DataFrame, width: int, store: Store = materialize, n_vocabularies: int = 0) -> Tally:
+    """Store a count table and, in the same pass, count the documents and tokens of each group.
+
+    The first ``n_vocabularies`` groups also get their distinct tokens counted.
+    """
     table, totals = measure(
         counts,
         "token",
         width + 1,
         lambda rows: store(rows.where(IS_TOKEN)),
-        marks=F.expr(f"count_if({IS_MARK})"),
-        n_docs=F.expr(f"nvl(sum(if({IS_MARK}, total, 0)), 0)"),
-        group_docs=elementwise(f"nvl(sum(if({IS_MARK}, counts[{{i}}], 0)), 0)", width),
+        n_docs=F.expr(f"max(if({IS_MARK}, total, NULL))"),
+        group_docs=F.expr(f"max(if({IS_MARK}, counts, NULL))"),
         group_tokens=elementwise(f"nvl(sum(if({IS_TOKEN}, counts[{{i}}], 0)), 0)", width),
-        group_vocab=elementwise(f"nvl(sum(if({IS_TOKEN} AND counts[{{i}}] > 0, 1, 0)), 0)", width),
+        group_vocab=elementwise(f"nvl(sum(if({IS_TOKEN} AND counts[{{i}}] > 0, 1, 0)), 0)", n_vocabularies),
     )
-    return Tally(replace(table, n_rows=table.n_rows - totals.pop("marks")), **totals)
+    if totals["group_docs"] is None:
+        return Tally(table, **totals | {"n_docs": 0, "group_docs": [0] * width})
+    return Tally(replace(table, n_rows=table.n_rows - 1), **totals)
 
 
 def corpus_size(documents: DataFrame) -> DataFrame:

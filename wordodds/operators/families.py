@@ -72,7 +72,7 @@ def train_family(documents: DataFrame, specs: Sequence[MemberSpec]) -> ModelFami
         ),
     )
     edges = list(accumulate(map(len, class_lists), initial=len(specs)))
-    totals = tally(count_tokens(documents, weights, edges[-1]), edges[-1])
+    totals = tally(count_tokens(documents, weights, edges[-1]), edges[-1], n_vocabularies=len(specs))
     members = [
         Statistics(
             classes,

@@ -115,6 +115,8 @@ def sum_token_weights(documents: DataFrame, table: LookupTable, unnest: Unnest =
 
     Tokens that the table lacks add nothing. Documents without tokens give no row.
     """
+    if "doc_id" not in documents.columns:
+        raise ValueError("documents need a unique doc_id to be scored")
     rows = unnest(documents)
     document = [name for name in rows.columns if name != "token"]
     sums = elementwise("nvl(sum(weights[{i}]), 0D)", table.width).alias("sums")

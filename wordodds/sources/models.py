@@ -66,8 +66,10 @@ def save_counts_as_model(counts: DataFrame, classes: Sequence[str], path: str, a
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Read a saved model. Only its statistics are fetched; the counts stay a table."""
+    """Read a saved model, or the latest one of a `ModelStore`. The statistics are fetched; the counts stay a table."""
     if not files.Matches(spark, f"{path}/corpus_statistics/part-*"):
+        if latest := BatchLog(spark, path).find():
+            return load_model(spark, latest)
         raise FileNotFoundError(f"{path} holds no completely saved model")
     # Both small tables are fetched in one job. A row has nulls in the columns of the other table.
     both = spark.read.schema(f"{CLASS_STATISTICS_SCHEMA}, {CORPUS_STATISTICS_SCHEMA}")

@@ -4,7 +4,7 @@ A path is one file or a folder of them, and names that start with ``_`` or ``.``
 parallel may be a folder ``file_name=NAME`` of parts, which count as one file in the order of their names.
 
 Large files are read in splits. To number their lines, each split is measured, the small table of splits gives every
-split its starting point, and the lines look that up. No task ever handles more than one split of a file.
+split its starting point, and the lines look that up. So no group of lines is larger than a split.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,7 @@ from wordodds.storage.scratch import materialize
 BYTE_ORDER_MARK_BYTES = 3
 
 _EARLIER_SPLITS = "OVER (PARTITION BY file_name ORDER BY path, start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+# Where a line was read. Within a split, rows are numbered consecutively in the order of the file.
 _STAMP = (
     "_metadata.file_path AS path",
     "_metadata.file_block_start AS start",
@@ -34,6 +35,8 @@ def stored_file_name() -> Column:
 
 
 def _scan(spark: SparkSession, path: str, folder_column: str | None = None, **options: str) -> DataFrame:
+    """`read_lines`, with the files' ``_metadata``."""
+    # Names taken from folders are declared as text, or Spark would read the name 007 as the number 7.
     named = [folder_column] if folder_column and files.Matches(spark, f"{path}/{folder_column}=*") else []
     if files.Matches(spark, f"{path}{'/*' * len(named)}/file_name=*"):
         named.append("file_name")
@@ -88,20 +91,16 @@ def read_positioned_lines(
     are needed, so that only those are shuffled.
     """
     # Only LF ends a record here, so that the bytes of the other endings can still be seen and counted.
-    with_endings = r"""if(
+    lines_of_record = r"""if(
         contains(line, '\r'),
-        regexp_extract_all(line || '\n', '[^\r\n]*(?:\r\n|\r|\n)', 0),
-        array(line || '\n'))"""
+        transform(
+            regexp_extract_all(line || '\n', '[^\r\n]*(?:\r\n|\r|\n)', 0),
+            ended -> struct(trim(TRAILING '\r\n' FROM ended) AS line, octet_length(ended) AS n_bytes)),
+        array(struct(line, octet_length(line) + 1 AS n_bytes)))"""
     lines = (
         _scan(spark, path, lineSep="\n")
-        .selectExpr("file_name", "_metadata", f"explode({with_endings}) AS raw")
-        .selectExpr(
-            "file_name",
-            r"trim(TRAILING '\r\n' FROM raw) AS line",
-            "bigint(octet_length(raw)) AS n_bytes",
-            "_metadata.file_size",
-            *_STAMP,
-        )
+        .selectExpr("file_name", "_metadata", f"inline({lines_of_record})")
+        .selectExpr("file_name", "line", "n_bytes", "_metadata.file_size", *_STAMP)
     )
     stamped = materialize(extract(lines))
     content = [name for name in stamped.columns if name == "line" or name not in lines.columns]
