@@ -112,9 +112,9 @@ def test_a_small_model_shuffles_one_row_per_document(documents, news_model):
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
 
 
-@pytest.mark.usefixtures("without_whole_broadcasts")
-def test_a_large_model_still_tokenizes_once(documents, news_model):
-    plan = physical_plan(score(documents, news_model))
+def test_a_large_model_is_not_broadcast_whole_and_still_tokenizes_once(spark, documents, news_model):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "100"}):
+        plan = physical_plan(score(documents, news_model))
     assert [plan.count(step) for step in ("array_remove(", "BroadcastHashJoin", "SortMergeJoin")] == [1, 1, 1]
 
 

@@ -15,6 +15,7 @@ from wordodds.sources.corpus import read_document_positions
 from wordodds.sources.text import read_lines, read_numbered_lines, read_positioned_lines
 
 MARK = "\N{BYTE ORDER MARK}"
+SPLIT_BYTES = 300
 
 
 def positions(name: str, text: str) -> list[tuple]:
@@ -31,10 +32,20 @@ def texts() -> dict[str, str]:
     draw = random.Random(0)
     pieces = ["CCAT\t", "word ", "é中😀", "\x85\N{LINE SEPARATOR}", "\n", "\r", "\r\n", "x" * 90]
     mixed = {f"{i}.txt": MARK * (i % 2) + "".join(draw.choices(pieces, k=60)) for i in range(6)}
-    return mixed | {"twin a+b%.txt": mixed["1.txt"], "empty": "", "mark": MARK, "blank": MARK + "\n", "cr": "a\rb\r"}
+    return mixed | {
+        "twin a+b%.txt": mixed["1.txt"],
+        "empty": "",
+        "mark": MARK,
+        "blank": MARK + "\n",
+        "cr": "a\rb\r",
+        "split inside crlf": "x" * (SPLIT_BYTES - 1) + "\r\nnext\n",
+        "split after ending": "x" * (SPLIT_BYTES - 1) + "\n\nnext",
+        "split inside character": "x" * (SPLIT_BYTES - 1) + "中\nnext",
+        "line across splits": MARK + "x" * (3 * SPLIT_BYTES) + "\nnext",
+    }
 
 
-@pytest.mark.parametrize("split_bytes", [37, 2**20])
+@pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 2**20])
 def test_numbers_and_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, texts, split_bytes):
     folder = write_files(tmp_path, texts)
     expected = [row for name, text in texts.items() for row in positions(name, text)]

@@ -23,9 +23,14 @@ def elementwise(template: str, width: int, **constants: Sequence[float]) -> Colu
     return F.expr(f"array({', '.join(elements)})")
 
 
+def array_literal(values: Sequence[float]) -> str:
+    """The SQL for a constant array: of bigints if all values are integers, else of doubles."""
+    return f"array({', '.join(map(_literal, values))})"
+
+
 def numbers(values: Sequence[float]) -> Column:
-    """A constant array: of bigints if all values are integers, else of doubles."""
-    return elementwise("{value}", len(values), value=values)
+    """`array_literal` as a column."""
+    return F.expr(array_literal(values))
 
 
 def array_sum(values: Column) -> Column:

@@ -51,6 +51,10 @@ class LookupTable:
         """Whether the whole table is within the broadcast limit."""
         return 2 * self.key_bytes + self.n_rows * self.value_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast or a shuffle join. Left alone, Spark would go by their compressed size."""
+        return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
+
     def select(self, *values: ColumnOrName, width: int) -> "LookupTable":
         """The same keys with other values."""
         return replace(self, rows=self.rows.select(self.key, *values), width=width)
@@ -104,9 +108,9 @@ def lookup(source: DataFrame, table: LookupTable, unnest: Unnest = lambda rows:
     """Add the table's values to each row of ``unnest(source)``; they are null where the table lacks the key."""
     rows = unnest(source)
     if table.fits_broadcast():
-        return rows.join(F.broadcast(table.rows), table.key, "left")
+        return rows.join(table.hinted(), table.key, "left")
     frequent = F.broadcast(frequent_part(table, source, unnest))
-    rare = rows.join(frequent, table.key, "left_anti").join(table.rows, table.key, "left")
+    rare = rows.join(frequent, table.key, "left_anti").join(table.hinted(), table.key, "left")
     return rows.join(frequent, table.key).unionByName(rare)
 
 
@@ -121,7 +125,7 @@ def sum_token_weights(documents: DataFrame, table: LookupTable, unnest: Unnest =
     document = [name for name in rows.columns if name != "token"]
     sums = elementwise("nvl(sum(weights[{i}]), 0D)", table.width).alias("sums")
     if table.fits_broadcast():
-        weighted = rows.join(F.broadcast(table.rows), "token", "left")
+        weighted = rows.join(table.hinted(), "token", "left")
         return weighted.groupBy(*document).agg(F.expr("count(*) AS n_tokens"), sums)
 
     # In one pass over the text, a document's frequent tokens fold into one row and its rare tokens into one row each.
@@ -139,7 +143,7 @@ def sum_token_weights(documents: DataFrame, table: LookupTable, unnest: Unnest =
         F.expr("if(rare_token IS NULL, sums, NULL) AS summed"),
     )
     return (
-        keyed.join(table.rows, "token", "left")
+        keyed.join(table.hinted(), "token", "left")
         .groupBy(*document)
         .agg(
             F.sum("tf").alias("n_tokens"),

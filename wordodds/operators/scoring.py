@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordodds.functions.arrays import elementwise
+from wordodds.functions.arrays import array_literal, elementwise
 from wordodds.functions.labels import class_names, class_position
 from wordodds.functions.scores import best_position, ranking, softmax
 from wordodds.operators.documents import term_frequencies
@@ -34,9 +34,8 @@ class LinearScorer:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``n_tokens`` and ``scores``. Documents without tokens give no row."""
-        scores = elementwise(
-            "{bias} + n_tokens * {per_token} + sums[{i}]", len(self.bias), bias=self.bias, per_token=self.per_token
-        )
+        bias, per_token = array_literal(self.bias), array_literal(self.per_token)
+        scores = F.expr(f"transform(sums, (weight, i) -> {bias}[i] + n_tokens * {per_token}[i] + weight)")
         return sum_token_weights(documents, self.weights).withColumn("scores", scores).drop("sums")
 
 
@@ -45,7 +44,8 @@ def word_count_scorer(table: LookupTable, models: Sequence[Statistics]) -> Linea
     per_token = [value for model in models for value in model.unseen_log_likelihoods()]
     bias = [value for model in models for value in model.log_priors()]
     scale = [model.vocab_size / model.smoothing for model in models for _ in model.classes]
-    weights = elementwise("log1p(counts[{i}] * {scale})", len(scale), scale=scale)
+    # Most counts are 0, and skipping their logarithms saves most of the work.
+    weights = F.expr(f"transform(counts, (n, i) -> if(n = 0, 0D, log1p(n * {array_literal(scale)}[i])))")
     return LinearScorer(table.select(weights.alias("weights"), width=len(scale)), per_token, bias)
 
 
