@@ -18,6 +18,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Hundreds of tiny jobs end before the optimizing compiler could pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # Some tests lose shuffle output on purpose, more often than Spark would otherwise put up with.
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -51,6 +51,13 @@ def test_a_document_that_comes_again_in_another_batch_counts_once(spark, tmp_pat
     assert contents(store.load()) == contents(news_model)
 
 
+def test_a_tuned_smoothing_strength_survives_updates(spark, tmp_path, news_model):
+    store = ModelStore(spark, str(tmp_path))
+    store.put("tuned", train(documents_of(spark, samples.TRAINING[:3])).with_smoothing(100))
+    add_documents(store, "more", corpus_of(spark, samples.TRAINING[3:]))
+    assert contents(store.load()) == contents(news_model.with_smoothing(100))
+
+
 def test_counts_cannot_be_added_to_other_classes_or_to_a_partial_vocabulary(spark, tmp_path, news_model):
     corpus = corpus_of(spark, samples.TRAINING)
     store = ModelStore(spark, str(tmp_path))

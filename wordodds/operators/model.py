@@ -91,6 +91,12 @@ class Model:
         """The class names, in byte order."""
         return self.statistics.classes
 
+    def with_smoothing(self, strength: float) -> "Model":
+        """The same counts under another smoothing strength, such as the best one of a sweep."""
+        if strength <= 0:
+            raise ValueError(f"the smoothing strength must be positive, not {strength}")
+        return replace(self, statistics=replace(self.statistics, smoothing=float(strength)))
+
     def for_documents(self, documents: DataFrame) -> "Model":
         """The same model for these documents only. Worth it when they are few and the vocabulary is large."""
         return replace(self, table=restrict(self.table, occurrences(documents)))

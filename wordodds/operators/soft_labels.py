@@ -36,7 +36,8 @@ def train_with_unlabelled(documents: DataFrame, classes: Sequence[str], iteratio
     """Train a model to which the unlabelled documents contribute too (Nigam et al., Machine Learning 39, 2000).
 
     In each iteration they count in every class with the probability that the previous model gave them. They are part
-    of the document total and the vocabulary from the start, so those do not change.
+    of the document total and the vocabulary from the start, so those do not change. The counts are fractional, so the
+    model can score but not be saved.
     """
     start = train(documents, classes)
     if iterations < 1:

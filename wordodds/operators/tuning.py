@@ -25,7 +25,7 @@ def smoothing_sweep(model: Model, documents: DataFrame, strengths: Sequence[floa
     repeated = F.flatten(F.array_repeat("counts", len(strengths))).alias("counts")
     family = ModelFamily(
         model.table.select(repeated, width=len(strengths) * len(model.classes)),
-        [replace(model.statistics, smoothing=strength) for strength in strengths],
+        [model.with_smoothing(strength).statistics for strength in strengths],
     )
     results = member_accuracy(family, family.predict_each(family.score(documents)))
     return (

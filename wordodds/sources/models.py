@@ -57,11 +57,15 @@ def save_model(model: Model, path: str) -> None:
     _store_statistics(model, path)
 
 
-def save_counts_as_model(counts: DataFrame, classes: Sequence[str], path: str, allow_empty: bool = False) -> None:
-    """Write a count table straight into a model folder. One without tokens fails, unfinished, unless allowed."""
-    model = model_from_counts(counts, classes, partial(_store_counts, path, classes))
-    if not allow_empty:
-        model.statistics.require_usable()
+def _model_in(path: str, counts: DataFrame, classes: Sequence[str]) -> Model:
+    """The model of a count table, which is written straight to its place in a model folder."""
+    return model_from_counts(counts, classes, partial(_store_counts, path, classes))
+
+
+def save_counts_as_model(counts: DataFrame, classes: Sequence[str], path: str) -> None:
+    """Save the model of a count table without an intermediate copy. Without tokens it fails and stays unfinished."""
+    model = _model_in(path, counts, classes)
+    model.statistics.require_usable()
     _store_statistics(model, path)
 
 
@@ -107,8 +111,12 @@ class ModelStore:
         """Add a count table to the latest version. Returns False, and adds nothing, if the batch was applied before."""
 
         def write(folder: str) -> None:
-            merged = self.load().counts_plus(counts) if self._log.find() else counts
-            save_counts_as_model(merged, self.classes, folder, allow_empty=True)
+            if self._log.find():
+                latest = self.load()
+                model = _model_in(folder, latest.counts_plus(counts), self.classes)
+                _store_statistics(model.with_smoothing(latest.statistics.smoothing), folder)
+            else:
+                _store_statistics(_model_in(folder, counts, self.classes), folder)
 
         return self._log.apply(batch, write)
 

@@ -136,9 +136,15 @@ def check_num_files(num_files: int | None) -> None:
 
 
 def in_files(rows: DataFrame, num_files: int | None) -> DataFrame:
-    """Spread rows evenly over ``num_files`` partitions. Without a number, every task writes its own file."""
+    """Spread rows over ``num_files`` partitions. Without a number, every task writes its own file.
+
+    A row's partition follows from its exact columns alone. A sum of doubles may differ in its last digit when it is
+    computed again after a failure, and a row that then changed partition could be written twice or not at all.
+    """
     check_num_files(num_files)
-    return rows if num_files is None else rows.repartition(num_files)
+    if num_files is None:
+        return rows
+    return rows.repartition(num_files, *(name for name, kind in rows.dtypes if kind != "double"))
 
 
 def write_lines(
@@ -146,7 +152,7 @@ def write_lines(
 ) -> None:
     """Write one ``line`` per row into a new folder, or into one sub-folder per value of ``folder_column``."""
     folders = [folder_column] if folder_column else []
-    in_files(rows.select(line, *folders), num_files).write.partitionBy(*folders).text(path)
+    in_files(rows, num_files).select(line, *folders).write.partitionBy(*folders).text(path)
     if num_files is not None:
         names = files.Matches(rows.sparkSession, f"{path}/{folder_column}=*") if folder_column else ["."]
         for name in names:
