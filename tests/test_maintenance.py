@@ -5,11 +5,12 @@ from dataclasses import replace
 import pytest
 
 from tests import odd_rows, samples
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.helpers import contents, corpus_of, documents_of
 from wordodds import ModelStore, tokenize, train
 from wordodds.operators.feed import distinct_stories
 from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, add_new_documents, correct_model
+from wordodds.queries import maintenance
 from wordodds.sources import models
 from wordodds.sources.tables import LABEL_CHANGES_SCHEMA, read_table
 from wordodds.storage.local import local_table
@@ -51,6 +52,16 @@ def test_a_document_that_comes_again_in_another_batch_counts_once(spark, tmp_pat
     assert contents(store.load()) == contents(news_model)
 
 
+def test_running_the_update_again_adds_only_what_the_feed_has_gained(spark, tmp_path):
+    output = str(tmp_path / "output")
+    tables = odd_rows.write_tables(tmp_path, feed_docs=odd_rows.FEED_DOCS[:3])
+    maintenance.update_model_with_new_documents(spark, tables, output)
+    odd_rows.write_tables(tmp_path)
+    for _ in range(2):
+        updated = maintenance.update_model_with_new_documents(spark, tables, output)
+        assert_matches_sql(updated, maintenance.UPDATED_MODEL_SQL, tables)
+
+
 def test_a_tuned_smoothing_strength_survives_updates(spark, tmp_path, news_model):
     store = ModelStore(spark, str(tmp_path))
     store.put("tuned", train(documents_of(spark, samples.TRAINING[:3])).with_smoothing(100))

@@ -116,6 +116,13 @@ def test_predictions_are_written_in_the_chosen_number_of_files(spark, tmp_path,
     assert_rows(written.selectExpr("bigint(doc_id)", "prediction"), samples.PREDICTIONS.items())
 
 
+@pytest.mark.parametrize("key", [("CCAT\tGCAT", "1"), ("CCAT", "1\n"), ("CCAT", "1<id>2")])
+def test_a_key_that_could_not_be_read_back_is_not_written(spark, tmp_path, key):
+    scores = local_table(spark, [(*key, "CCAT", -1.0)], "labels string, doc_id string, class string, score double")
+    with pytest.raises(Exception, match="cannot hold the key"):
+        write_scores(scores, str(tmp_path / "scores"))
+
+
 def test_a_damaged_score_line_is_an_error_by_default(spark, tmp_path):
     with pytest.raises(MalformedLineError, match="NaN"):
         read_scores(spark, write_files(tmp_path, {"part": "<labels><id>1\tCCAT NaN\n"}), NEWS_CLASSES)
@@ -160,7 +167,10 @@ def test_each_stage_reads_the_text_files_of_the_one_before(spark, tmp_path, caps
     saved_runs.pick_best_classes(spark, f"{tmp_path}/4/scores", f"{tmp_path}/5", num_files=3)
     assert len(part_files(tmp_path / "5/predictions/run_name=scores")) == 3
     saved_runs.evaluate_predictions(spark, f"{tmp_path}/5/predictions", f"{tmp_path}/6")
-    assert capsys.readouterr().out == f"scores: {samples.REPORT}\n"
+    assert capsys.readouterr().out.splitlines() == [
+        "TOTALDOCUMENTS=7 UNIQUEWORDS=9 CCAT=3 ECAT=1 GCAT=1 MCAT=3 CCATWORDS=6 ECATWORDS=2 GCATWORDS=2 MCATWORDS=5",
+        f"scores: {samples.REPORT}",
+    ]
 
 
 def test_negative_document_counters_fail(spark, tmp_path):

@@ -138,7 +138,7 @@ def sum_token_weights(documents: DataFrame, table: LookupTable, unnest: Unnest =
     # The rows that are already summed cross the join under keys that spread evenly and that no token can equal.
     keyed = folded.select(
         *document,
-        F.coalesce("rare_token", F.concat(F.lit("#"), F.xxhash64(*document).cast("string"))).alias("token"),
+        F.coalesce("rare_token", F.concat(F.lit(" "), F.xxhash64(*document).cast("string"))).alias("token"),
         "tf",
         F.expr("if(rare_token IS NULL, sums, NULL) AS summed"),
     )

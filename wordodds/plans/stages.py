@@ -1,6 +1,5 @@
 """The single steps of a run as jobs of their own. Each writes into a new folder, and most return what they wrote."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,8 +17,6 @@ from wordodds.sources.text import in_files, read_lines
 from wordodds.storage.local import local_table
 from wordodds.storage.scratch import write_table
 
-logger = logging.getLogger(__name__)
-
 
 def train_and_save(corpus: DataFrame, path: str, classes: Sequence[str] = NEWS_CLASSES) -> Model:
     """Train on a corpus, save the model in ``path`` and return it as read back."""
@@ -31,14 +28,17 @@ def train_and_save(corpus: DataFrame, path: str, classes: Sequence[str] = NEWS_C
 def save_term_counts(
     corpus: DataFrame, output: str, classes: Sequence[str] = NEWS_CLASSES, num_files: int | None = None
 ) -> DataFrame:
-    """Write a corpus's count lines to ``counts`` and its totals to ``counters``. Together they are a complete model."""
+    """Write a corpus's count lines to ``counts``, and print its totals and write them to ``counters``.
+
+    The two folders together are a complete model, which `saved_runs.load_text_model` can load.
+    """
     spark = corpus.sparkSession
     model = train(tokenize(corpus), classes, allow_empty=True)
     write_count_lines(model, f"{output}/counts", num_files)
     counters = counters_of(model.statistics)
     totals = local_table(spark, counters.items(), "counter_name string, amount bigint")
     totals.coalesce(1).write.parquet(f"{output}/counters")
-    logger.info("counted %s", counters)
+    print(" ".join(f"{name}={amount}" for name, amount in counters.items()))
     written = read_lines(spark, f"{output}/counts").withColumn("text", F.col("line"))
     return parse_count_lines(written, model.classes).valid.selectExpr("class", "token", "n", "text AS line")
 

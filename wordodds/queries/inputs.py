@@ -10,6 +10,7 @@ from wordodds.operators.model import Model, train
 from wordodds.operators.scoring import predict, score
 from wordodds.sources.layouts import Parsed, parse_corpus_lines, parse_count_lines
 from wordodds.sources.tables import read_table, spread_if_narrow, table_path
+from wordodds.storage import files
 from wordodds.storage.scratch import new_path
 
 
@@ -29,6 +30,10 @@ class Inputs:
         """One table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
+    def version(self, *names: str) -> str:
+        """A name for what the tables hold now. It changes when one of them grows, so it can name a batch."""
+        return ", ".join(f"{name} {files.size_in_bytes(self.spark, table_path(self.folder, name))}" for name in names)
+
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Rows made from the named table, spread over all cores if that table is small."""
         return spread_if_narrow(rows, table_path(self.folder, name))

@@ -1,4 +1,7 @@
-"""Jobs that bring a stored model, corpus or table of predictions up to date with the feed."""
+"""Jobs that bring a stored model, corpus or table of predictions up to date with the feed.
+
+Run again with the same ``output``, a job applies only what the feed and its label changes have gained since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +29,11 @@ _CURRENT_LABELS = """relabelled AS (
 def _earlier_and_later(inputs: Inputs) -> dict[str, DataFrame]:
     """All labelled stories, as two batches that meet in the middle of the time that the feed covers."""
     received = epoch_micros("received_at")
-    n_rows, middle = inputs.table("feed_docs").agg(F.count("*"), (F.min(received) + F.max(received)) / 2).first()
+    [middle] = inputs.table("feed_docs").agg((F.min(received) + F.max(received)) / 2).first()
     is_earlier = received < F.lit(middle)
     return {
-        f"earlier part of {n_rows} deliveries": inputs.labelled_stories(is_earlier),
-        f"later part of {n_rows} deliveries": inputs.labelled_stories(~is_earlier),
+        f"earlier part of {inputs.version('feed_docs')}": inputs.labelled_stories(is_earlier),
+        f"later part of {inputs.version('feed_docs')}": inputs.labelled_stories(~is_earlier),
     }
 
 
@@ -59,9 +62,11 @@ def rescore_after_model_update(spark: SparkSession, sf_dir: str, output: str | N
     output = output_folder(spark, output)
     store, predictions = ModelStore(spark, f"{output}/model"), StoredPredictions(spark, f"{output}/predictions")
     test = inputs.corpus("test_lines")
-    for batch, corpus in {"training corpus": inputs.corpus("train_lines"), "feed": inputs.labelled_stories()}.items():
-        add_documents(store, batch, corpus)
-        predictions.refresh(batch, test, store.load(batch))
+    add_documents(store, "training corpus", inputs.corpus("train_lines"))
+    predictions.refresh("training corpus", test, store.load("training corpus"))
+    feed = inputs.version("feed_docs")
+    add_new_documents(store, feed, inputs.labelled_stories())
+    predictions.refresh(feed, test, store.load(feed))
     return predictions.read()
 
 
@@ -76,8 +81,8 @@ def merge_label_changes(spark: SparkSession, sf_dir: str, output: str | None = N
     """Store the feed's stories, apply the editors' changes to their labels, and return the current labels."""
     inputs = Inputs(spark, sf_dir)
     corpus = StoredCorpus(spark, f"{output_folder(spark, output)}/corpus")
-    corpus.add("feed", distinct_stories(inputs.table("feed_docs")))
-    corpus.merge_changes("label changes", inputs.table("label_changes"))
+    corpus.add(inputs.version("feed_docs"), distinct_stories(inputs.table("feed_docs")))
+    corpus.merge_changes(inputs.version("feed_docs", "label_changes"), inputs.table("label_changes"))
     return corpus.labels().select("doc_id", "change_id", "labels", "classes_changed")
 
 
@@ -93,9 +98,10 @@ def correct_model_for_label_changes(spark: SparkSession, sf_dir: str, output: st
     inputs = Inputs(spark, sf_dir)
     output = output_folder(spark, output)
     store, corpus = ModelStore(spark, f"{output}/model"), StoredCorpus(spark, f"{output}/corpus")
-    add_documents(store, "feed", corpus.add("feed", distinct_stories(inputs.table("feed_docs"))))
-    correct_model(store, corpus, "label changes", inputs.table("label_changes"))
-    return compare_counts(store.load("feed"), store.load()).where("n_before <> n_after")
+    feed = inputs.version("feed_docs")
+    add_documents(store, feed, corpus.add(feed, distinct_stories(inputs.table("feed_docs"))))
+    correct_model(store, corpus, inputs.version("feed_docs", "label_changes"), inputs.table("label_changes"))
+    return compare_counts(store.load(feed), store.load()).where("n_before <> n_after")
 
 
 CORRECTED_COUNTS_SQL = f"""

@@ -97,6 +97,11 @@ def parse_score_lines(lines: DataFrame, classes: Sequence[str]) -> Parsed:
 
 
 def score_line(class_name: ColumnOrName) -> Column:
-    """The score line of a row with ``labels``, ``doc_id`` and ``score``. Reading it back loses no digit."""
+    """The score line of a row with ``labels``, ``doc_id`` and ``score``. Reading it back loses no digit.
+
+    A key that could not be read back fails the job: one with a tab or line ending, or with the id tag in its id.
+    """
     key = F.concat_ws("", F.lit(LABELS_TAG), "labels", F.lit(ID_TAG), "doc_id")
-    return F.concat_ws("\t", key, F.concat_ws(" ", class_name, "score"))
+    is_unreadable = key.rlike(r"[\t\n\r]") | F.col("doc_id").cast("string").contains(ID_TAG)
+    refusal = F.raise_error(F.concat(F.lit("a score line cannot hold the key "), key))
+    return F.when(is_unreadable, refusal).otherwise(F.concat_ws("\t", key, F.concat_ws(" ", class_name, "score")))
