@@ -20,6 +20,7 @@ from wordodds.operators.lookup import (
     lookup_table,
     restrict,
     sum_token_weights,
+    upsert,
 )
 from wordodds.operators.model import count_by_class
 from wordodds.operators.ordering import descending_totals, top_per_group
@@ -93,6 +94,19 @@ def test_a_few_documents_need_only_a_part_of_a_large_table(skewed, weights):
     assert restrict(weights, occurrences(skewed)) is weights
 
 
+@pytest.mark.usefixtures("small_limit")
+@pytest.mark.parametrize(("n_new", "spares_the_rest"), [(4, True), (400, False)])
+def test_a_small_upsert_shuffles_only_the_rows_it_touches(spark, n_new, spares_the_rest):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = lookup_table(spark.range(0, 2000, 2).selectExpr("id", "1L AS n"), "id", width=1)
+    new = spark.range(n_new).selectExpr("id", "explode(array(10L, 100L)) AS n")
+    merged = upsert(table, new, merge)
+    assert ("LeftAnti" in physical_plan(merged)) == spares_the_rest
+    assert_rows(merged, merge(table.rows.union(new)))
+
+
 def test_predictions_do_not_depend_on_the_route(spark, medium_tables):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         predictions = classification.classify_corpus(spark, medium_tables)

@@ -7,7 +7,6 @@ even the most common token sends one row per task.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +41,10 @@ def count_tokens(
     )
 
 
-def add_counts(tables: Sequence[DataFrame], width: int) -> DataFrame:
-    """Add count tables token by token."""
-    return (
-        reduce(lambda left, right: left.unionByName(right), tables)
-        .groupBy("token")
-        .agg(F.expr("sum(total) AS total"), elementwise("sum(counts[{i}])", width).alias("counts"))
-    )
+def add_up(counts: DataFrame, width: int) -> DataFrame:
+    """Reduce the rows of several count tables to one per token."""
+    sums = elementwise("sum(counts[{i}])", width)
+    return counts.groupBy("token").agg(F.expr("sum(total) AS total"), sums.alias("counts"))
 
 
 @dataclass(frozen=True)

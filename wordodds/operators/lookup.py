@@ -88,6 +88,22 @@ def restrict(table: LookupTable, rows: DataFrame) -> LookupTable:
     return lookup_table(table.rows.join(F.broadcast(keys.rows), table.key, "left_semi"), table.key, table.width)
 
 
+def upsert(table: LookupTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table with ``rows`` added, where ``merge`` reduces all rows that share a key to one.
+
+    If the table is large and the new rows are few, only the part of the table that they touch is shuffled.
+    """
+    stored = table.rows.select(*rows.columns)
+    if table.fits_broadcast():
+        return merge(stored.union(rows))
+    new = lookup_table(merge(rows), table.key, table.width)
+    keys = new.select(width=0)
+    if not keys.fits_broadcast():
+        return merge(stored.union(new.rows))
+    touched, untouched = (stored.join(keys.hinted(), table.key, how) for how in ("left_semi", "left_anti"))
+    return merge(touched.unionByName(new.rows)).unionByName(untouched)
+
+
 def frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> DataFrame:
     """The table's rows for the keys that ``source`` looks up most, with nulls for such keys as the table lacks.
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.functions.arrays import elementwise, numbers
 from wordodds.functions.labels import class_names, class_position, membership
-from wordodds.operators.counting import DOCUMENT_MARK, add_counts, count_tokens, tally
+from wordodds.operators.counting import DOCUMENT_MARK, add_up, count_tokens, tally
 from wordodds.operators.documents import occurrences
-from wordodds.operators.lookup import LookupTable, restrict
+from wordodds.operators.lookup import LookupTable, restrict, upsert
 from wordodds.storage.local import local_table
 from wordodds.storage.scratch import Store, materialize
 
@@ -141,7 +141,7 @@ class Model:
             F.lit(self.statistics.n_docs).alias("total"),
             numbers(self.statistics.class_docs).alias("counts"),
         )
-        return add_counts([self.table.rows.select(*mark.columns), mark, more], len(self.classes))
+        return upsert(self.table, mark.unionByName(more), lambda counts: add_up(counts, len(self.classes)))
 
 
 def count_by_class(documents: DataFrame, classes: Sequence[str], **options: Sequence) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordodds.functions.arrays import elementwise, numbers
 from wordodds.functions.labels import classes_of, is_labelled
 from wordodds.functions.scores import SCORE_DECIMALS, best_position, softmax
-from wordodds.operators.counting import Tally, add_counts, count_tokens, tally
+from wordodds.operators.counting import Tally, add_up, count_tokens, tally
 from wordodds.operators.documents import distinct_tokens, occurrences
 from wordodds.operators.lookup import lookup
 from wordodds.operators.model import Model, model_from_counts, train
@@ -49,7 +49,7 @@ def train_with_unlabelled(documents: DataFrame, classes: Sequence[str], iteratio
     needed = tally(start.table.rows.join(own_tokens, "token", "left_semi"), width)
     soft_counts = _soft_counts(unlabelled, Model(needed.table, start.statistics))
     for _ in range(iterations - 1):
-        summed = tally(add_counts([needed.table.rows, soft_counts], width), width)
+        summed = tally(add_up(needed.table.rows.unionByName(soft_counts), width), width)
         statistics = replace(
             start.statistics,
             class_docs=np.add(start.statistics.class_docs, summed.group_docs),
