@@ -9,15 +9,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from wordodds.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a statement with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if Path(table_path(folder, name)).exists():
-            connection.read_parquet(table_path(folder, name)).create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(statement)
 
 

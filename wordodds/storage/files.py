@@ -21,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, scheme included, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 class Matches(Sequence[str]):
     """The sorted names that a glob pattern matches. A name is fetched from the JVM only when it is asked for."""
 
@@ -51,18 +63,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. Fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. Fails if it exists."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """`write_bytes` for a text in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     file_system, destination = _locate(spark, target)

@@ -48,6 +48,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{parent.path}/{label}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path whose content lasts until the application ends, even inside a `scope`."""
+    return f"{_application_folder(spark).path}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, so a long-running job does not pile up any."""
