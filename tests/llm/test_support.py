@@ -39,7 +39,7 @@ def test_components_of_a_chain_a_hub_and_a_loop(spark):
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, -1, id div 2)"))
-    groups = store(rows.groupBy("key").agg(group_size(), F.max("id").alias("last")).where("n_rows > 1")).rows
+    groups = rows.groupBy("key").agg(group_size(), F.max("id").alias("last")).where("n_rows > 1")
     with settings(spark, NO_WHOLE_BROADCASTS | UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "10"}):
         joined = attach(rows, groups, "key", "id").withColumn("task", F.spark_partition_id()).collect()
     assert_rows([row[:-1] for row in joined], rows.join(groups, "key", "left").select("id", "key", "n_rows", "last"))

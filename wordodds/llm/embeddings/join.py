@@ -33,7 +33,7 @@ def _compare_in_tiles(
     postings = postings.select(
         F.struct("dimensions", "table", "cell").alias("bucket"), "digest", "code", "factors", *carried
     )
-    large = scratch.materialize(postings.groupBy("bucket").agg(group_size()).where(F.col("n_rows") > block_size))
+    large = postings.groupBy("bucket").agg(group_size()).where(F.col("n_rows") > block_size)
     n_blocks = F.coalesce(F.ceil(F.col("n_rows") / block_size), F.lit(1))
     seats = (
         attach(postings, large, "bucket", "digest")
@@ -110,7 +110,7 @@ def near_duplicate_vectors(
         )
         coded = with_computed(distinct, F.col("embedding"), search.encode, CODED_SCHEMA).where("code IS NOT NULL")
         coded = scratch.materialize(coded.withColumn("dimensions", F.size("embedding")))
-        groups = scratch.materialize(_linked_groups(coded, _tile_links(coded, search, block_size)))
+        groups = _linked_groups(coded, _tile_links(coded, search, block_size))
         component = F.coalesce("component", "vec_id")
         classes = attach(rows.drop("embedding"), groups, "digest", "vec_id").select(
             "vec_id",

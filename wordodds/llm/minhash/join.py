@@ -43,14 +43,14 @@ def _copies(signed: DataFrame) -> Stored:
     """Links ``(node, other)`` from each document to the smallest id with the same set, with that set's ``digest``."""
     sets = signed.select("doc_id", "digest")
     repeated = sets.groupBy("digest").agg(group_size(), F.min("doc_id").alias("other")).where("n_rows > 1")
-    copies = attach(sets, scratch.materialize(repeated), "digest", "doc_id").where("doc_id != other")
+    copies = attach(sets, repeated, "digest", "doc_id").where("doc_id != other")
     return store(copies.select(F.col("doc_id").alias("node"), "other", "digest"))
 
 
 def _prefix_postings(representatives: DataFrame, min_matches: int) -> DataFrame:
     """``(key, doc_id, centrality)`` for the prefix keys that a document shares with any other."""
     postings = representatives.select("doc_id", F.explode("signature").alias("key"))
-    lengths = scratch.materialize(postings.groupBy("key").agg(group_size()).where("n_rows > 1"))
+    lengths = postings.groupBy("key").agg(group_size()).where("n_rows > 1")
     shared = attach(postings, lengths, "key", "doc_id").where("n_rows IS NOT NULL")
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "key")
     all_keys = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,14 +62,14 @@ def _leaders(postings: DataFrame) -> Stored:
     """``(doc_id, leader)`` for the documents that meet another on a prefix list."""
     most_central = F.max(F.struct("centrality", "doc_id")).alias("best")
     lists = postings.groupBy("key").agg(group_size(), most_central).where("n_rows > 1")
-    met = attach(postings, scratch.materialize(lists), "key", "doc_id").where("n_rows IS NOT NULL")
+    met = attach(postings, lists, "key", "doc_id").where("n_rows IS NOT NULL")
     return store(met.groupBy("doc_id").agg(F.max("best")["doc_id"].alias("leader")))
 
 
 def _in_blocks(members: DataFrame, family: str, block_weight: int) -> DataFrame:
     """Add ``n_blocks``, as many as the member's family needs, and the ``block`` that the member falls into."""
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count(F.lit(1))).alias("n_blocks")
-    large = scratch.materialize(members.groupBy(family).agg(group_size(), n_blocks).where("n_blocks > 1"))
+    large = members.groupBy(family).agg(group_size(), n_blocks).where("n_blocks > 1")
     sized = attach(members, large, family, "doc_id").drop("n_rows").fillna(1, "n_blocks")
     return scratch.materialize(sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
 
@@ -95,7 +95,7 @@ def _open_postings(postings: DataFrame, members: DataFrame) -> Stored:
     placed = postings.join(members, "doc_id").withColumn("tile", F.xxhash64("leader", "block"))
     spans_several = [F.min(name) != F.max(name) for name in ("component", "tile")]
     lists = placed.groupBy("key").agg(group_size(), (spans_several[0] & spans_several[1]).alias("is_open"))
-    marked = attach(postings, scratch.materialize(lists.where("is_open")), "key", "doc_id")
+    marked = attach(postings, lists.where("is_open"), "key", "doc_id")
     return store(marked.where("is_open").select("key", "doc_id"))
 
 
@@ -107,7 +107,7 @@ def _remaining_seats(postings: DataFrame, members: DataFrame, block_weight: int)
     members = members.select("doc_id", "leader", "weight", "component")
     heavy = members.groupBy("component").agg(group_size(), (F.sum("weight") >= block_weight).alias("is_connected"))
     members = members.join(postings.select("doc_id").distinct(), "doc_id")
-    members = attach(members, scratch.materialize(heavy.where("is_connected")), "component", "doc_id")
+    members = attach(members, heavy.where("is_connected"), "component", "doc_id")
     members = members.fillna(False, "is_connected")
     family = F.struct("is_connected", F.when(F.col("is_connected"), F.col("component")).otherwise(F.col("leader")).alias("id"))
     members = scratch.materialize(members.select("doc_id", "weight", "component", family.alias("family")))

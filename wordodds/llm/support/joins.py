@@ -55,12 +55,16 @@ def group_size() -> Column:
 def attach(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join to each row the facts of its group, without sending a large group to one task.
 
-    ``groups`` is a stored table with one row per ``key``: the group's size ``n_rows``, and the facts. A fixed number of
-    the largest groups is broadcast. Their rows pass through the shuffle join of the others salted by ``spread_by``.
+    ``groups`` has one row per ``key``: the group's size ``n_rows``, and the facts. It is stored now. A group is hot if
+    it has at least one `MAX_HOT_GROUPS`-th of the rows, which bounds their number. Hot groups are broadcast, and their
+    rows pass through the shuffle join of the others salted by ``spread_by``.
     """
+    groups, totals = scratch.materialize_with_totals(groups, total=F.sum("n_rows"), largest=F.max("n_rows"))
+    hot_rows = max((totals["total"] or 0) / MAX_HOT_GROUPS, MIN_HOT_ROWS)
     names = [name for name in groups.columns if name != key]
-    hot = groups.where(F.col("n_rows") >= MIN_HOT_ROWS).orderBy(F.desc("n_rows"), key).limit(MAX_HOT_GROUPS)
-    hot = hot.select(key, F.struct(*names).alias("_hot"))
+    if (totals["largest"] or 0) < hot_rows:
+        return rows.join(groups, key, "left").select(*rows.columns, *names)
+    hot = groups.where(F.col("n_rows") >= hot_rows).select(key, F.struct(*names).alias("_hot"))
     # Always zero, but no constant: Spark would turn that into a filter, and shuffle by the key alone.
     other = groups.select(key, F.least("n_rows", F.lit(0)).alias("_salt"), F.struct(*names).alias("_other"))
     joined = (
