@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies. Rows without words or without an id have no copies."""
+    """Keep one row, with the smallest id, of each group of copies. Rows without words or an id have no copies."""
     return minhash.drop_near_duplicates(docs)
 
 
