@@ -46,7 +46,10 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.permutations([(0, 0), (0, 1), (1, 2), (3, 3), (3, 0), (4, 2), (2, 5)]))
+@given(
+    st.lists(st.integers(0, 2), max_size=40),
+    st.permutations([(0, 0), (0, 1), (1, 2), (3, 3), (3, 0), (4, 2), (2, 5)]),
+)
 def test_the_queue_merges_like_a_search_for_the_best_pair(ids, pairs):
     merges = {pair: (rank, 3 + rank) for rank, pair in enumerate(pairs)}
     expected = list(ids)
@@ -83,7 +86,8 @@ def test_a_tokenizer_whose_words_span_spaces_gets_whole_texts(byte_tokenizer):
 
 def test_odd_rows_go_through_both_operators(spark, tokenizer, library):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (7, "twice"), (7, "twice")]
-    docs = local_table(spark, [(*row, "old", 1) for row in rows], "doc_id bigint, text string, token_ids string, decoded int")
+    schema = "doc_id bigint, text string, token_ids string, decoded int"
+    docs = local_table(spark, [(*row, "old", 1) for row in rows], schema)
     result = bpe.decode(bpe.encode(docs, tokenizer), tokenizer).drop("text")
     encoded = [(doc_id, ids_of(library, text)) for doc_id, text in rows]
     assert_rows(result, [(doc_id, ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded])

@@ -43,7 +43,8 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark, byte_tok
     size = sum(len(encoding) for encoding in Tokenizer.from_file(byte_tokenizer).encode_batch(first))
     windows = format_windows(local_table(spark, dialogue(1, 3), SCHEMA), byte_tokenizer, Budget(size, 2)).collect()
     second = "<s><<SYS>>be brief<</SYS>>[INST]q1[/INST][ANSWER]a1</s>[INST]q2[/INST][ANSWER]a2</s>"
-    assert [(row.text, row.n_tokens, row.n_context_turns) for row in windows] == [("".join(first), size, 0), (second, size, 3)]
+    expected = [("".join(first), size, 0), (second, size, 3)]
+    assert [(row.text, row.n_tokens, row.n_context_turns) for row in windows] == expected
     assert [[row.text[start:end] for start, end in row.loss_spans] for row in windows] == [["a0", "a1"], ["a2"]]
 
 
@@ -71,7 +72,7 @@ def test_odd_rows_and_control_strings_survive_the_round_trip(spark, byte_tokeniz
 
     roles = ["system", "user", "assistant", "assistant", "tool", None, "", "[TEXT]"]
     rows = [
-        (generator.choice([None, *range(20)]), generator.choice([None, *range(-3, 9)]), generator.choice(roles), tricky())
+        (*map(generator.choice, ([None, *range(20)], [None, *range(-3, 9)], roles)), tricky())
         for _ in range(400)
     ]
     rows += [*rows[:30], (50, 0, "assistant", None), (51, 2**63 - 1, "assistant", "very long " * 30_000)]

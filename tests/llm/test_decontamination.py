@@ -89,12 +89,13 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_the_job_equals_a_search_at_every_word_and_runs_no_python(spark, medium_tables):
     reports = brute_force(
-        read_rows(medium_tables, "documents", "doc_id", "text"), read_rows(medium_tables, "benchmark", "item_id", "text")
+        read_rows(medium_tables, "documents", "doc_id", "text"),
+        read_rows(medium_tables, "benchmark", "item_id", "text"),
     )
     assert any(report[-1] for report in reports)
     result = queries.measure_contamination(spark, medium_tables)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(result))
     assert_rows(
         result,
-        [(*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), flag) for *counts, ids, flag in reports],
+        [(*rest, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), flag) for *rest, ids, flag in reports],
     )

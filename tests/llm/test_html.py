@@ -19,7 +19,10 @@ PAGES = {
     "implied paragraph ends": ("<p hidden>a<p><b>b<div>c</div>d</p>e", "b\n\nc\nd\n\ne"),
     "missing head end": ("<head><title>x <b></title><meta a=b><style>p{}</style>shown", "shown"),
     "scripts and comments": ('a<script>"</p><p>no"</script><!-- <p>no --><noscript><p>no</noscript>b', "ab"),
-    "hidden": ('<div style="color:red; DISPLAY: none"><p>no</div><span hidden>no</span><template><td>no</template>a', "a"),
+    "hidden": (
+        '<div style="color:red; DISPLAY: none"><p>no</div><span hidden>no</span><template><td>no</template>a',
+        "a",
+    ),
     "visibility": ('<p style="visibility:hidden">no<b style="visibility:visible">a</b>no</p>', "a"),
     "folded": ("<details><summary>a</summary>no<p>no</details><details open>b</details><dialog>no</dialog>", "a\nb"),
     "display": ('<span style="display:block">a</span>b<div style="display:inline">c</div>', "a\nbc"),
@@ -44,7 +47,10 @@ PAGES = {
     "not markup": ("1 < 2 > 0 & <3", "1 < 2 > 0 & <3"),
 }
 
-VISIBLE_TAGS = "p div b a span ul ol li dl dd dt h1 h2 pre br table caption tbody tr td th blockquote button option".split()
+VISIBLE_TAGS = [
+    *"p div b a span ul ol li dl dd dt h1 h2 pre br".split(),
+    *"table caption tbody tr td th blockquote button option".split(),
+]
 MARKUP = st.lists(st.sampled_from([*(f"<{tag}>" for tag in VISIBLE_TAGS), *(f"</{tag}>" for tag in VISIBLE_TAGS)]))
 
 

@@ -86,7 +86,8 @@ def test_odd_rows_get_defined_answers(spark):
     words, long = made_up_words(104, 0), made_up_words(200_000, 1)
     texts = [None, None, "", " \n", "One two", "one\tTWO ", "É", "é", "a a a a a a a", "a a a a a", "a a a a"]
     texts += map(" ".join, (words, words[:79], words[26:], long, long[1000:]))
-    rows = [*enumerate(texts), (None, "one two"), (30, "x y"), (30, "x y"), (31, "p q"), (32, "p q"), (32, "r"), (33, "r")]
+    shared_ids = [(30, "x y"), (30, "x y"), (31, "p q"), (32, "p q"), (32, "r"), (33, "r")]
+    rows = [*enumerate(texts), (None, "one two"), *shared_ids]
     docs = local_table(spark, [(*row, "old", 1) for row in rows], f"{SCHEMA}, digest string, component int")
     found = near_duplicate_classes(docs).collect()
     assert_rows(found, brute_force(rows))

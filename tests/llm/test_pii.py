@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import assert_rows
 from tests.llm.inputs import read_rows
 from wordodds.llm import pii, queries
 from wordodds.llm.pii.detection import MIN_PROBABILITY, accepted_spans
@@ -67,7 +66,9 @@ def classifier(spark):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.+- (_\n1é٣", "a@b.c", "1.2.", "255", "256", "0000", "4222222222222"]), max_size=14))
+@given(
+    st.lists(st.sampled_from([*"a@.+- (_\n1é٣", "a@b.c", "1.2.", "255", "256", "0000", "4222222222222"]), max_size=14)
+)
 def test_base_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     found = [(span.kind.name, span.start, span.end) for span in candidates(pa.array(["x\n1", text])) if span.is_base]
@@ -77,7 +78,8 @@ def test_base_spans_are_those_of_the_plain_patterns(pieces):
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1 ", "-", "Aa ", "a.", "a [at] ", "1:", "AB12"])
 def test_long_repetitive_texts_take_linear_time(classifier, unit):
     text = unit * 40_000 + " | x@y.z"
-    assert accepted_spans(pa.array([text]), classifier, MIN_PROBABILITY)[0][0][:3] == ("email", len(text) - 5, len(text))
+    [spans] = accepted_spans(pa.array([text]), classifier, MIN_PROBABILITY)
+    assert spans[0][:3] == ("email", len(text) - 5, len(text))
 
 
 def test_reliabilities_are_recovered_without_any_truth():
@@ -88,7 +90,8 @@ def test_reliabilities_are_recovered_without_any_truth():
 
 
 def test_the_classifier_finds_held_out_names_on_which_no_labeler_votes():
-    known = [f"{given} {family}" for given in "Mary John Anna Paul Emma Hans".split() for family in "Lee Doe Smith".split()]
+    given_names, family_names = "Mary John Anna Paul Emma Hans".split(), "Lee Doe Smith".split()
+    known = [f"{given} {family}" for given in given_names for family in family_names]
     texts = [f"our nurse {name} arrived" for name in known] + [f"we toured Old {c}ville today" for c in "ABCDEFGHIJKL"]
     spans = candidates(pa.array(texts))
     trained = train_classifier(vote_matrix(spans), feature_matrix(spans), np.full(len(LABELERS), 0.85))
@@ -99,7 +102,8 @@ def test_the_classifier_finds_held_out_names_on_which_no_labeler_votes():
 
 def test_personal_data_is_replaced_and_the_rest_left_alone(spark, classifier):
     long = "nothing here\n" * 200_000
-    pairs = [*REDACTIONS.items(), *((text, text) for text in (*HARMLESS, None, None, "")), (long + "a@b.c", long + "[EMAIL]")]
+    untouched = [(text, text) for text in (*HARMLESS, None, None, "")]
+    pairs = [*REDACTIONS.items(), *untouched, (long + "a@b.c", long + "[EMAIL]")]
     docs = local_table(spark, [(None, text, "own") for text, _ in pairs], f"{SCHEMA}, redacted string")
     assert [tuple(row) for row in pii.redact(docs, classifier).collect()] == [(None, text, "own") for _, text in pairs]
 

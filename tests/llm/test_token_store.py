@@ -27,7 +27,8 @@ def with_starts(documents: list[tuple]) -> list[tuple]:
 
 def encoded(tokenizer: str, rows: list[tuple]) -> list[tuple]:
     library = Tokenizer.from_file(tokenizer)
-    return with_starts([(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text in rows])
+    encodings = library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    return with_starts([(doc_id, [*encoding.ids, 0]) for (doc_id, _), encoding in zip(rows, encodings)])
 
 
 def test_ids_get_the_fewest_bits():
@@ -71,7 +72,8 @@ def test_an_id_outside_the_vocabulary_is_refused(wrong):
 
 def test_ids_come_back_in_order_from_many_files(spark, tmp_path):
     rows = [(None, [5]), (-3, None), (0, []), *[(1, [7, 7])] * 20, *((n, list(range(n))) for n in range(2, 60))]
-    table = local_table(spark, [(*row, "old") for row in reversed(rows)], "doc_id int, token_ids array<int>, content string")
+    schema = "doc_id int, token_ids array<int>, content string"
+    table = local_table(spark, [(*row, "old") for row in reversed(rows)], schema)
     folder = tmp_path / "a store %20"
     with settings(spark, UNMERGED_PARTITIONS):
         token_store.write_token_ids(table, str(folder), vocab_size=60, file_tokens=200)

@@ -132,7 +132,8 @@ class Codec:
         ids, offsets = flat_lists(token_ids)
         in_range = (ids >= 0) & (ids < len(self._spellings))
         pieces = self._spellings.take(pa.array(ids, pa.int32(), mask=~in_range))
-        offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets] if pieces.null_count else offsets
+        if pieces.null_count:
+            offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]
         joined = pc.binary_join(list_array(pieces.drop_null(), offsets), b"" if self._is_byte_level else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 

@@ -9,6 +9,7 @@ Inside texts and role names, ``&`` and the first character of every control stri
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ OTHER_ROLE_MARKS = ("[ROLE]", "[TEXT]", "[/ROLE]")
 # Tokenizers turn these into special ids wherever they stand.
 SPECIAL_TOKENS = ("<|startoftext|>", "<|endoftext|>", "<unk>")
 
-CONTROL_STRINGS = (WINDOW_START, *(mark for pair in MARKS.values() for mark in pair), *OTHER_ROLE_MARKS, *SPECIAL_TOKENS)
+CONTROL_STRINGS = (WINDOW_START, *chain(*MARKS.values()), *OTHER_ROLE_MARKS, *SPECIAL_TOKENS)
 
 _REFERENCES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;"}
 _ANY_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))

@@ -138,7 +138,7 @@ def find_contamination(
     reports = (
         occurrences.join(windows.join_side, "window", "left")
         .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("span", "item_id")))
         .withColumn("n_hit", _covered_words(F.col("spans")))
     )
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))

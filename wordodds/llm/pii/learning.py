@@ -31,7 +31,7 @@ UNSUPPORTED_LABEL = 0.1
 REGULARIZATION = 4.0
 
 _TOLERANCE = 1e-6
-_MAX_ROUNDS = 100_000
+_MAX_ITERATIONS = 100_000
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -49,7 +49,7 @@ def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> np.ndarr
     reliability from its labeler's agreement with those truths, until nothing moves.
     """
     reliabilities = np.full(patterns.shape[1], PRIOR_RELIABILITY)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         truths = _sigmoid(patterns @ _log_odds(reliabilities))
         right = (counts * truths) @ (patterns > 0) + (counts * (1 - truths)) @ (patterns < 0)
         updated = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (counts @ (patterns != 0) + PRIOR_VOTES)
@@ -79,7 +79,7 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
     curvatures = by_slot(np.full(len(labels), FEATURES_PER_SPAN / 4)) + REGULARIZATION
     weights = ahead = np.zeros(FEATURE_SLOTS)
-    for done in range(_MAX_ROUNDS):
+    for done in range(_MAX_ITERATIONS):
         step = (by_slot(_sigmoid(ahead[features].sum(axis=1)) - labels) + REGULARIZATION * ahead) / curvatures
         previous, weights = weights, ahead - step
         if np.abs(step).max() < 100 * _TOLERANCE:

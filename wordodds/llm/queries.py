@@ -36,8 +36,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = Non
     )
 
 
-def pack_token_ids(spark: SparkSession, sf_dir: str, output: str | None = None, tokenizer: str | None = None) -> DataFrame:
-    """Write all documents as bit-packed token files, and report from those where each lies and a checksum of its ids."""
+def pack_token_ids(
+    spark: SparkSession, sf_dir: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as bit-packed token files, and report from those each one's place and checksum."""
     output = output or scratch.new_path(spark, "tokens")
     docs = read_input(spark, sf_dir, "documents")
     token_store.write_texts(docs, output, tokenizer or tokenizer_path(BYTE_TOKENIZER), end_id=0)
@@ -71,7 +73,8 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def measure_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report for every document how many of its words stand in benchmark passages, and of which items."""
-    reports = decontamination.find_contamination(*(read_input(spark, sf_dir, name) for name in ("documents", "benchmark")))
+    docs, benchmark = (read_input(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    reports = decontamination.find_contamination(docs, benchmark)
     return reports.select(
         "doc_id",
         "n_words",
@@ -104,7 +107,8 @@ FROM originals
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def _count_of_kind(kind: str) -> Column:

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that the links ``(node, other)`` join to a smaller one, the smallest of them.
 
     Alternates the small-star and large-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). They never add edges and need few rounds even on long chains. Minima are combined before each shuffle, all
+    (2014). They never add edges and need few steps even on long chains. Minima are combined before each shuffle, all
     joins are ones that adaptive execution splits at a hot root, and every step is stored in the shared folder.
     """
     oriented = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ancestors = parents.select(F.col("node").alias("parent"), F.col("smallest").alias("ancestor"))
         if not totals["forks"] and edges.join(ancestors, "parent", "left_semi").isEmpty():
             return parents.select("node", F.col("smallest").alias("component"))
-        shortened = edges.join(ancestors, "parent", "left").select("node", F.coalesce("ancestor", "parent").alias("parent"))
+        shortened = edges.join(ancestors, "parent", "left").selectExpr("node", "nvl(ancestor, parent) AS parent")
         edges = scratch.materialize(shortened)
         if totals["forks"]:
             edges = scratch.materialize(_small_star(edges))

@@ -31,7 +31,7 @@ def id_width(vocab_size: int) -> int:
 
 
 def _lanes(groups: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
-    """Eight ids fill ``width`` bytes. For each of the eight: the 64-bit word around it in every group, and its shift."""
+    """Eight ids fill ``width`` bytes. For each of them: the 64-bit word around it in every group, and its shift."""
     for lane in range(8):
         byte, shift = divmod(lane * width, 8)
         yield groups[:, byte : byte + 8].view("<u8")[:, 0], np.uint64(shift)

@@ -51,7 +51,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     own_key = F.xxhash64("page_id", "url").cast("string")
     rows = rows.withColumn("content", F.when(is_large, F.sha2("payload", 256)).otherwise(own_key))
 
-    repeated = rows.where(is_large).groupBy("content").agg(group_size(), F.max(F.struct("page_id", "url")).alias("last"))
+    last_page = F.max(F.struct("page_id", "url")).alias("last")
+    repeated = rows.where(is_large).groupBy("content").agg(group_size(), last_page)
     repeated = repeated.where("n_rows > 1").select("content", "n_rows", "last.page_id", "last.url")
     repeated = store(repeated.toDF("content", "n_rows", "original_id", "original_url"))
     if repeated.is_small:
