@@ -7,8 +7,9 @@
 4. Each remaining document joins the most central document of its prefix lists. These *families* are cut into blocks
    of bounded size, in which collisions are counted and links confirmed. This connects a group of near copies, however
    large, with work in proportion to its size.
-5. Lists whose members are neither all connected nor all in one block are still open. Their documents are compared
-   block against block, except for blocks of one and the same component. So no pair is lost, and none is ever a row.
+5. Lists whose members are neither all connected nor all in one block are still open. The families on them are
+   pooled into full blocks, which are compared with one another unless they belong to the same component. So no pair
+   is lost, and none is ever a row.
 """
 
 from functools import partial
@@ -28,6 +29,8 @@ from wordodds.storage import scratch
 # The expected weight of a block at most. A document weighs its shingles, and so much more for its signature.
 BLOCK_WEIGHT = 400_000
 SIGNATURE_WEIGHT = 400
+# Small families that share open lists are pooled, up to about so many blocks.
+POOL_BLOCKS = 8
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -66,12 +69,12 @@ def _leaders(postings: DataFrame) -> Stored:
     return store(met.groupBy("doc_id").agg(F.max("best")["doc_id"].alias("leader")))
 
 
-def _in_blocks(members: DataFrame, family: str, block_weight: int) -> DataFrame:
-    """Add ``n_blocks``, as many as the member's family needs, and the ``block`` that the member falls into."""
+def _in_blocks(members: DataFrame, family: str, block_weight: int, unit: str = "doc_id") -> DataFrame:
+    """Add ``n_blocks``, as many as the member's family needs, and the ``block`` into which its ``unit`` falls."""
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count(F.lit(1))).alias("n_blocks")
     large = members.groupBy(family).agg(group_size(), n_blocks).where("n_blocks > 1")
     sized = attach(members, large, family, "doc_id").drop("n_rows").fillna(1, "n_blocks")
-    return scratch.materialize(sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
+    return scratch.materialize(sized.withColumn("block", F.pmod(F.xxhash64(unit), "n_blocks")))
 
 
 def _each_block(n_blocks: str) -> Column:
@@ -91,28 +94,37 @@ def _family_seats(members: DataFrame) -> DataFrame:
 
 
 def _open_postings(postings: DataFrame, members: DataFrame) -> Stored:
-    """``(key, doc_id)`` on the lists that may still hold a link between two components."""
+    """``(key, doc_id)`` on the lists that may still hold a link between two components, and the list's first leader."""
     placed = postings.join(members, "doc_id").withColumn("tile", F.xxhash64("leader", "block"))
-    spans_several = [F.min(name) != F.max(name) for name in ("component", "tile")]
-    lists = placed.groupBy("key").agg(group_size(), (spans_several[0] & spans_several[1]).alias("is_open"))
+    is_open = (F.min("component") != F.max("component")) & (F.min("tile") != F.max("tile"))
+    lists = placed.groupBy("key").agg(group_size(), is_open.alias("is_open"), F.min("leader").alias("first_leader"))
     marked = attach(postings, lists.where("is_open"), "key", "doc_id")
-    return store(marked.where("is_open").select("key", "doc_id"))
+    return store(marked.where("is_open").select("key", "doc_id", "first_leader"))
 
 
-def _remaining_seats(postings: DataFrame, members: DataFrame, block_weight: int) -> DataFrame:
-    """One tile per pair of blocks that share an open list, which seats only the documents on such lists.
+def _regrouped(postings: DataFrame, members: DataFrame, block_weight: int) -> DataFrame:
+    """The documents on open lists, each with a new ``family``.
 
-    A component that fills a block is a family of its own, whose members need not meet one another again.
+    A component that fills a block is a family of its own, whose members need not meet one another again. The others
+    are pooled with the families that open lists connect them to, so that a long list spans few blocks.
     """
-    members = members.select("doc_id", "leader", "weight", "component")
+    neighbours = postings.join(members, "doc_id").selectExpr("leader AS node", "first_leader AS other").distinct()
+    neighbourhoods = connected_components(neighbours).toDF("leader", "neighbourhood")
     heavy = members.groupBy("component").agg(group_size(), (F.sum("weight") >= block_weight).alias("is_connected"))
-    members = members.join(postings.select("doc_id").distinct(), "doc_id")
-    members = attach(members, heavy.where("is_connected"), "component", "doc_id")
-    members = members.fillna(False, "is_connected")
-    family = F.struct("is_connected", F.when(F.col("is_connected"), F.col("component")).otherwise(F.col("leader")).alias("id"))
-    members = scratch.materialize(members.select("doc_id", "weight", "component", family.alias("family")))
-    placed = postings.join(_in_blocks(members, "family", block_weight), "doc_id")
+    listed = members.join(postings.select("doc_id").distinct(), "doc_id").join(neighbourhoods, "leader", "left")
+    listed = attach(listed, heavy.where("is_connected"), "component", "doc_id")
+    group = """struct(nvl(is_connected, false) AS is_connected,
+        if(is_connected, component, nvl(neighbourhood, leader)) AS id) AS group"""
+    grouped = scratch.materialize(listed.selectExpr("doc_id", "weight", "component", "leader", group))
+    pooled = _in_blocks(grouped, "group", POOL_BLOCKS * block_weight, unit="leader")
+    family = "struct(group.is_connected, group.id, if(group.is_connected, 0, block) AS pool) AS family"
+    return pooled.selectExpr("doc_id", "weight", "component", family)
+
 
+def _remaining_seats(postings: DataFrame, members: DataFrame, block_weight: int) -> DataFrame:
+    """One tile per pair of blocks that share an open list, which seats only the documents on such lists."""
+    members = _in_blocks(_regrouped(postings, members, block_weight), "family", block_weight)
+    placed = postings.select("key", "doc_id").join(members, "doc_id")
     present = placed.select("key", F.col("family").alias("other"), F.col("n_blocks").alias("other_blocks")).distinct()
     meetings = placed.join(scratch.materialize(present), "key").where("family != other OR NOT family.is_connected")
     meetings = meetings.drop("key").distinct().withColumn("other_block", _each_block("other_blocks"))
