@@ -81,8 +81,12 @@ def _document_shingles(docs: DataFrame, widths: list[int], window_words: int) ->
 def _anchored(window_shingles: DataFrame, document_shingles: DataFrame) -> DataFrame:
     """Each window with its rarest shingle. A window with a shingle that no document has cannot occur, and goes."""
     wanted = store(window_shingles.select("shingle").distinct())
-    counts = store(document_shingles.join(wanted.join_side, "shingle", "left_semi").groupBy("shingle").count())
-    counted = window_shingles.join(counts.join_side, "shingle", "left").fillna(0, "count")
+    if wanted.is_small:
+        counts = document_shingles.join(wanted.join_side, "shingle", "left_semi").groupBy("shingle").count()
+    else:
+        # Counted before the shuffle join, so that a frequent shingle sends one row per task.
+        counts = document_shingles.groupBy("shingle").count().join(wanted.rows, "shingle", "left_semi")
+    counted = window_shingles.join(store(counts).join_side, "shingle", "left").fillna(0, "count")
     rarest = counted.groupBy("window", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
     return rarest.where("rarest.count > 0").select(
         "window", "length", F.col("rarest.shingle").alias("anchor"), "rarest.offset"
