@@ -1,5 +1,6 @@
 """Updating a stored model, corpus and predictions."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -13,6 +14,7 @@ from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_docu
 from wordodds.queries import maintenance
 from wordodds.sources import models
 from wordodds.sources.tables import LABEL_CHANGES_SCHEMA, read_table
+from wordodds.storage.batches import KEPT_VERSIONS, BatchConflictError
 from wordodds.storage.local import local_table
 
 CURRENT_LABELS = [
@@ -24,19 +26,31 @@ CURRENT_LABELS = [
     (6, 60, "CCAT"),
     (7, None, "other"),
 ]
+STATEMENTS = {
+    maintenance.update_model_with_new_documents: maintenance.UPDATED_MODEL_SQL,
+    maintenance.rescore_after_model_update: maintenance.REFRESHED_PREDICTIONS_SQL,
+    maintenance.merge_label_changes: maintenance.CURRENT_LABELS_SQL,
+    maintenance.correct_model_for_label_changes: maintenance.CORRECTED_COUNTS_SQL,
+}
 
 
-def test_batches_add_up_to_training_at_once_despite_stops_and_repeats(spark, tmp_path, news_model, monkeypatch):
+@contextmanager
+def stopping_before_a_model_is_committed():
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(models, "_store_statistics", stop)
+        yield
+
+
+def test_batches_add_up_to_training_at_once_despite_stops_and_repeats(spark, tmp_path, news_model):
     store = ModelStore(spark, str(tmp_path))
     first, second = corpus_of(spark, samples.TRAINING[3:]), corpus_of(spark, samples.TRAINING[:3])
     assert add_documents(store, "first", first)
     before = contents(store.load())
 
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(models, "_store_statistics", stop)
+    with stopping_before_a_model_is_committed():
         add_documents(store, "second", second)
     assert contents(store.load()) == before
 
@@ -52,14 +66,62 @@ def test_a_document_that_comes_again_in_another_batch_counts_once(spark, tmp_pat
     assert contents(store.load()) == contents(news_model)
 
 
-def test_running_the_update_again_adds_only_what_the_feed_has_gained(spark, tmp_path):
+def test_documents_of_a_stopped_batch_count_when_they_come_in_a_grown_one(spark, tmp_path, news_model):
+    store = ModelStore(spark, str(tmp_path))
+    with stopping_before_a_model_is_committed():
+        add_new_documents(store, "stopped", corpus_of(spark, samples.TRAINING[:4]))
+    add_new_documents(store, "grown", corpus_of(spark, samples.TRAINING))
+    assert contents(store.load()) == contents(news_model)
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_several_deliveries_give_the_rows_of_one(spark, tmp_path, job):
+    """At first a change comes before its story and the test corpus is short. At last only a copy is added."""
     output = str(tmp_path / "output")
-    tables = odd_rows.write_tables(tmp_path, feed_docs=odd_rows.FEED_DOCS[:3])
-    maintenance.update_model_with_new_documents(spark, tables, output)
-    odd_rows.write_tables(tmp_path)
-    for _ in range(2):
-        updated = maintenance.update_model_with_new_documents(spark, tables, output)
-        assert_matches_sql(updated, maintenance.UPDATED_MODEL_SQL, tables)
+    early_changes = [odd_rows.LABEL_CHANGES[0], odd_rows.LABEL_CHANGES[7]]
+    first = {"feed_docs": odd_rows.FEED_DOCS[:3], "label_changes": early_changes, "test_lines": odd_rows.TEST_LINES[:2]}
+    job(spark, odd_rows.write_tables(tmp_path, **first), output)
+    for feed in (odd_rows.FEED_DOCS, odd_rows.FEED_DOCS + odd_rows.FEED_DOCS[:1]):
+        tables = odd_rows.write_tables(tmp_path, feed_docs=feed)
+        assert_matches_sql(job(spark, tables, output), STATEMENTS[job], tables)
+
+
+def test_a_changed_table_of_equal_size_is_applied(spark, tmp_path):
+    sizes = set()
+    for change_id, labels in ((1, "ECAT"), (2, "GCAT")):
+        tables = odd_rows.write_tables(tmp_path, label_changes=[(change_id, 1, odd_rows.after(0), labels)])
+        sizes.add((tmp_path / "label_changes.parquet").stat().st_size)
+        merged = maintenance.merge_label_changes(spark, tables, str(tmp_path / "output"))
+        assert_rows(merged.where("doc_id = 1"), [(1, change_id, labels, True)])
+    assert len(sizes) == 1
+
+
+def test_another_training_corpus_is_refused(spark, tmp_path, odd_tables):
+    add_documents(ModelStore(spark, f"{tmp_path}/model"), maintenance.FIRST_BATCH, corpus_of(spark, samples.TEST))
+    with pytest.raises(BatchConflictError, match="training corpus"):
+        maintenance.update_model_with_new_documents(spark, odd_tables, str(tmp_path))
+
+
+def test_a_change_waits_for_its_story_and_outlasts_a_stopped_correction(spark, tmp_path):
+    def changes(*rows):
+        timed = [(number, doc_id, odd_rows.after(number), labels) for number, doc_id, labels in rows]
+        return local_table(spark, timed, LABEL_CHANGES_SCHEMA)
+
+    store, corpus = ModelStore(spark, f"{tmp_path}/model"), StoredCorpus(spark, f"{tmp_path}/corpus")
+    corpus.merge_changes("early", changes((1, 1, "GCAT")))
+    add_documents(store, "feed", corpus.add("feed", corpus_of(spark, samples.TRAINING[:2])))
+    assert_rows(corpus.labels().select("doc_id", "classes_changed"), [(1, True), (2, False)])
+    assert corpus.unknown_changes().isEmpty()
+
+    with stopping_before_a_model_is_committed():
+        correct_model(store, corpus, "stopped", changes((2, 2, "MCAT")))
+    assert correct_model(store, corpus, "next", changes())
+    expected = train(documents_of(spark, [(1, "GCAT", samples.TRAINING[0][2]), (2, "MCAT", samples.TRAINING[1][2])]))
+    assert contents(store.load()) == contents(expected)
+
+    for number in range(KEPT_VERSIONS):
+        store.put(f"newer {number}", expected)
+    assert not correct_model(store, corpus, "next", changes())
 
 
 def test_a_tuned_smoothing_strength_survives_updates(spark, tmp_path, news_model):
@@ -93,7 +155,7 @@ def test_corrections_in_any_order_give_the_model_of_the_current_labels(spark, tm
 
     assert_rows(corpus.labels().select("doc_id", "change_id", "labels"), CURRENT_LABELS)
     assert_rows(corpus.unknown_changes(), odd_rows.LABEL_CHANGES[-1:])
-    assert corpus.relabelled("again").isEmpty()
+    assert_rows(corpus.labels().where("classes_changed").select("doc_id"), [(1,), (3,), (5,), (6,)])
     corrected = store.load()
     assert contents(corrected) == contents(train(tokenize(corpus.documents())))
     stored = spark.read.parquet(*corrected.table.rows.inputFiles())
@@ -101,15 +163,17 @@ def test_corrections_in_any_order_give_the_model_of_the_current_labels(spark, tm
 
 
 def test_a_refresh_upserts_by_document(spark, tmp_path, news_model):
-    stored = StoredPredictions(spark, str(tmp_path))
-    stored.refresh("old model", corpus_of(spark, samples.TEST[:3]), news_model)
-    newer = train(documents_of(spark, [(1, "GCAT", "stocks up US TOMCAT zzz")]))
-    refreshed = [stored.refresh("new model", corpus_of(spark, samples.TEST[1:4]), newer) for _ in range(2)]
-    assert refreshed == [True, False]
+    store = ModelStore(spark, f"{tmp_path}/model")
+    store.put("old", news_model)
+    store.put("new", train(documents_of(spark, [(1, "GCAT", "stocks up US TOMCAT zzz")])))
+    old, stored = StoredPredictions(spark, f"{tmp_path}/old"), StoredPredictions(spark, f"{tmp_path}/current")
+    for table in (old, stored):
+        table.refresh(corpus_of(spark, samples.TEST[:3]), store, as_of="old")
+    assert [stored.refresh(corpus_of(spark, samples.TEST[1:4]), store) for _ in range(2)] == [True, False]
     expected = [
-        (101, None, "CCAT", False),
+        (101, "CCAT", "CCAT", False),
         (102, "MCAT", "GCAT", True),
         (103, "GCAT", "GCAT", False),
         (104, None, "GCAT", False),
     ]
-    assert_rows(stored.read().drop("score"), expected)
+    assert_rows(stored.compared_with(old).drop("score"), expected)

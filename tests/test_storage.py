@@ -8,23 +8,33 @@ import pytest
 
 from tests.comparison import assert_rows
 from wordodds.storage import scratch
-from wordodds.storage.batches import AppendTable, BatchLog, VersionedTable
+from wordodds.storage.batches import (
+    AppendTable,
+    BatchConflictError,
+    BatchLog,
+    DailyTable,
+    ExpiredVersionError,
+    VersionedTable,
+    content_digest,
+)
+from wordodds.storage.local import local_table
 
 
 def on_disk(uri: str) -> Path:
     return Path(urlparse(uri).path)
 
 
-def cluster_session(checkpoint_folder: str | None) -> SimpleNamespace:
+def cluster_session(checkpoint_folder: str | None, master: str = "yarn") -> SimpleNamespace:
     """Stands in for a session on a cluster."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_folder}, sparkContext=context)
 
 
 def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
     assert scratch.shared_folder(cluster_session("hdfs:///checkpoints")) == "hdfs:///checkpoints"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster_session(None))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.shared_folder(cluster_session(None, master))
 
 
 def test_a_scope_removes_only_its_own_tables(spark):
@@ -43,7 +53,6 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert [table.append(name, spark.range(n, n + 1)) for n, name in enumerate(names)] == [True, True, False]
     reopened = AppendTable(spark, str(tmp_path), "id bigint")
     assert_rows(reopened.read(), [(0,), (1,)])
-    assert_rows(reopened.read(without="c *"), [(0,)])
     assert_rows(reopened.read_batch("c *"), [(1,)])
 
 
@@ -65,10 +74,53 @@ def test_a_writer_expires_only_versions_that_it_wrote_itself(spark, tmp_path):
         log.apply(batch, lambda folder: None)
     assert [Path(folder).exists() for folder in log.folders()] == [True, False, True, True]
     assert not log.apply("a", lambda folder: None)
+    with pytest.raises(ExpiredVersionError, match="'a'"):
+        log.version("a")
+
+
+def test_deltas_expire_only_with_the_versions_that_need_them(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), keep=2)
+    for number in range(9):
+        log.apply(str(number), lambda folder: None, as_delta=number % 4 > 0)
+    assert [Path(folder).exists() for folder in log.folders()] == [False] * 4 + [True] * 5
+    assert (log.version("7"), log.version()) == (log.folders()[4:8], log.folders()[8:])
+
+
+def test_a_known_name_with_other_content_is_refused(spark, tmp_path):
+    def digest(*rows):
+        return content_digest(local_table(spark, rows, "a string, b string"))
+
+    first, second = ("x", None), (None, "x")
+    log = BatchLog(spark, str(tmp_path))
+    assert log.apply("batch", lambda folder: None, digest(first, second))
+    assert not log.apply("batch", lambda folder: None, digest(second, first))
+    with pytest.raises(BatchConflictError):
+        log.apply("batch", lambda folder: None, digest(first, first))
+
+
+def test_only_the_wanted_days_of_finished_batches_are_opened(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "id bigint")
+    rows = spark.range(6, numPartitions=1).selectExpr("id", "int(id % 3) - 1 AS day")
+    with pytest.raises(Exception, match="stopped"):
+        table.append("first", rows.where("id < 5 OR isnull(raise_error('stopped'))"))
+    for batch in ("first", "second", "second"):
+        assert table.append(batch, rows).count() == 6
+    wanted = table.read_days([-1, 7], without="second")
+    assert_rows(wanted, [(0,), (3,)])
+    assert len(wanted.inputFiles()) == 1
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    loop, written = scratch.Iterations(spark), []
+    for _ in range(3):
+        with loop.step():
+            written.append(on_disk(scratch.materialize(spark.range(1)).inputFiles()[0]))
+    assert [file.exists() for file in written] == [False, False, True]
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
     log, other = BatchLog(spark, str(tmp_path)), BatchLog(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another writer"):
         log.apply("slow", lambda folder: other.apply("fast", lambda folder: None))
-    assert log.folders() == [other.require("fast")]
+    assert log.folders() == other.version("fast")
+    assert not log.is_applied("slow")

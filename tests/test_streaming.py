@@ -7,11 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows, samples
 from tests.comparison import assert_rows
-from tests.helpers import contents, corpus_text, documents_of, settings, write_files
-from wordodds import ModelStore, classify
+from tests.helpers import contents, corpus_text, documents_of, executed_plans, physical_plan, settings, write_files
+from wordodds import ModelStore, classify, load_model
+from wordodds.sources.tables import read_table
+from wordodds.storage import batches
 from wordodds.streaming.label_check import DelayedLabelCheck
 from wordodds.streaming.monitoring import DailyClassReport, FeedClassifier, UnseenTokens
-from wordodds.streaming.runner import STATE_STORE_SETTINGS, read_arriving_lines, read_feed, read_label_changes
+from wordodds.streaming.runner import first_deliveries, read_arriving_lines, read_feed, read_label_changes
 from wordodds.streaming.training import ContinuousTraining
 
 # The newest stories come first, and copies fall into both deliveries.
@@ -19,7 +21,7 @@ DELIVERIES = odd_rows.FEED_DOCS[6:], odd_rows.FEED_DOCS[:6]
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -57,7 +59,6 @@ def test_every_story_is_classified_once(spark, tmp_path, news_model, run_on_feed
     predictions = run_on_feed(FeedClassifier(news_model, str(tmp_path / "out")))
     stories = {(doc_id, wire, body) for doc_id, wire, *_, body in odd_rows.FEED_DOCS}
     assert_rows(predictions, classify(documents_of(spark, stories), news_model))
-    assert not any(spark.conf.get(name, None) for name in STATE_STORE_SETTINGS)
 
 
 def test_late_stories_revise_their_day(tmp_path, news_model, run_on_feed):
@@ -119,3 +120,38 @@ def test_a_running_training_stream_keeps_a_complete_model_readable(spark, tmp_pa
         query.stop()
     assert contents(job.store.load()) == contents(news_model)
     assert_rows(job.malformed.read(), [("a b.txt", "no tab")])
+
+
+@pytest.mark.usefixtures("without_whole_broadcasts")
+def test_dropping_copies_shuffles_the_bodies_once(spark, odd_tables):
+    seen = spark.range(9).toDF("doc_id")
+    plan = physical_plan(first_deliveries(read_table(spark, odd_tables, "feed_docs"), ["doc_id"], seen))
+    assert plan.count("Exchange") == 2 and "partial_first(body" in plan
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, tmp_path, news_model, monkeypatch):
+    stories = [(day, None, None, odd_rows.after(24 * day), None, f"fresh new{day}") for day in range(5)]
+    (tmp_path / "feed").mkdir()
+    for day, story in enumerate(stories):
+        odd_rows.write_table("feed_docs", [story], tmp_path / f"feed/{day}.parquet")
+    job = UnseenTokens(news_model, str(tmp_path / "out"), max_deltas=2)
+    job.start(read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)).awaitTermination()
+    written = batches.BatchLog(spark, str(tmp_path / "out/tokens")).folders()
+    assert [spark.read.parquet(f"{folder}/rows").count() for folder in written] == [2, 2, 2, 5, 2]
+    assert not (tmp_path / "out/checkpoint/state").exists()
+
+    opened, read_folders = [], batches.read_folders
+    monkeypatch.setattr(batches, "read_folders", lambda *given: opened.extend(given[-1]) or read_folders(*given))
+    odd_rows.write_table("feed_docs", stories[:1], tmp_path / "feed/late copy.parquet")
+    job.start(read_feed(spark, str(tmp_path / "feed"))).awaitTermination()
+    assert sum("day=" in folder for folder in opened) == 1 and not any("/tokens/" in folder for folder in opened)
+    assert_rows(job.read().select("token", "n"), [("fresh", 5), *((f"new{day}", 1) for day in range(5))])
+
+
+def test_a_training_stream_reads_the_model_only_to_merge_its_deltas(spark, tmp_path, news_model):
+    folder = write_files(tmp_path / "in", {f"{row[0]}.txt": corpus_text([row]) for row in samples.TRAINING})
+    job = ContinuousTraining(ModelStore(spark, str(tmp_path / "model")), max_deltas=3)
+    with executed_plans(spark) as plans:
+        job.start(read_arriving_lines(spark, folder, files_per_batch=1)).awaitTermination()
+    assert sum("FileScan parquet [token" in plan for plan in plans) == 1
+    assert contents(job.store.load()) == contents(load_model(spark, job.store.path)) == contents(news_model)

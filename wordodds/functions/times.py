@@ -11,6 +11,11 @@ def epoch_micros(name: str) -> Column:
     return F.expr(f"({name} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
+def epoch_day(name: str) -> Column:
+    """The number of the day since 1970 of the named column, a timestamp without a zone. Null counts as day 0."""
+    return F.expr(f"nvl(unix_date(date({name})), 0)")
+
+
 def micros(span: timedelta) -> int:
     """The microseconds in a span of time."""
     return span // timedelta(microseconds=1)

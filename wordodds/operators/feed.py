@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordodds.functions.labels import membership
@@ -22,7 +22,7 @@ def distinct_stories(deliveries: DataFrame) -> DataFrame:
 
 
 def apply_label_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Give every document the labels of its latest change, and keep the labels it had as ``previous_labels``.
+    """Give every document the labels of its latest change. Other columns are kept.
 
     ``current`` has ``doc_id``, ``labels``, and the ``changed_at`` and ``change_id`` of the change that set them, null
     if none did. The latest change has the greatest time and then the greatest id, so neither the order in which changes
@@ -31,8 +31,9 @@ def apply_label_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     latest = changes.groupBy("doc_id").agg(F.expr("max(struct(changed_at, change_id, label_text AS labels)) AS change"))
     return (
         current.join(latest, "doc_id", "left")
-        .selectExpr("doc_id", "greatest(struct(changed_at, change_id, labels), change) AS latest", "labels AS previous")
-        .selectExpr("doc_id", "latest.changed_at", "latest.change_id", "latest.labels", "previous AS previous_labels")
+        .withColumn("change", F.expr("greatest(struct(changed_at, change_id, labels), change)"))
+        .withColumns({name: F.col("change")[name] for name in ("changed_at", "change_id", "labels")})
+        .drop("change")
     )
 
 
@@ -43,10 +44,9 @@ def changes_to_unknown_documents(changes: DataFrame, documents: DataFrame) -> Da
     return lookup(changes, flags).where("is_unknown").select(*changes.columns)
 
 
-def with_classes_changed(relabelled: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Add ``classes_changed``: whether ``labels`` and ``previous_labels`` name different classes."""
-    differ = membership("labels", classes) != membership("previous_labels", classes)
-    return relabelled.withColumn("classes_changed", differ)
+def classes_differ(labels: str, other_labels: str, classes: Sequence[str]) -> Column:
+    """Whether two label columns name different classes."""
+    return membership(labels, classes) != membership(other_labels, classes)
 
 
 def count_corrections(relabelled: DataFrame, classes: Sequence[str]) -> DataFrame:

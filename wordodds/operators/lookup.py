@@ -120,12 +120,21 @@ def frequent_part(table: LookupTable, source: DataFrame, unnest: Unnest) -> Data
     return materialize(keys.join(table.rows.join(F.broadcast(keys), key, "left_semi"), key, "left"))
 
 
-def lookup(source: DataFrame, table: LookupTable, unnest: Unnest = lambda rows: rows) -> DataFrame:
-    """Add the table's values to each row of ``unnest(source)``; they are null where the table lacks the key."""
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def lookup(source: DataFrame, table: LookupTable, unnest: Unnest = _unchanged, is_stored: bool = False) -> DataFrame:
+    """Add the table's values to each row of ``unnest(source)``; they are null where the table lacks the key.
+
+    The rows are computed once on either route. The one for a large table reads them several times, and so stores them
+    first, unless they come straight from a table (``is_stored``).
+    """
     rows = unnest(source)
     if table.fits_broadcast():
         return rows.join(table.hinted(), table.key, "left")
-    frequent = F.broadcast(frequent_part(table, source, unnest))
+    rows = rows if is_stored else materialize(rows)
+    frequent = F.broadcast(frequent_part(table, rows, _unchanged))
     rare = rows.join(frequent, table.key, "left_anti").join(table.hinted(), table.key, "left")
     return rows.join(frequent, table.key).unionByName(rare)
 

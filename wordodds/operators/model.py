@@ -30,6 +30,10 @@ class UnusableModelError(ValueError):
     """The model has no vocabulary or a negative statistic, so it cannot score anything."""
 
 
+class NotConvergedError(RuntimeError):
+    """A fit reached its safety limit of iterations before it met its tolerance."""
+
+
 @dataclass(frozen=True)
 class Statistics:
     """Everything about a model that does not grow with the corpus: two numbers per class and two for the corpus."""
@@ -132,10 +136,14 @@ class Model:
             }
         )
 
-    def counts_plus(self, more: DataFrame) -> DataFrame:
-        """The model's count table, document mark included, with another count table added to it."""
+    def require_whole_vocabulary(self) -> None:
+        """Raise unless the table has every token that the vocabulary size counts, as adding counts needs."""
         if self.table.n_rows != self.statistics.vocab_size:
             raise ValueError("this model does not hold its whole vocabulary, so counts cannot be added to it")
+
+    def counts_plus(self, more: DataFrame) -> DataFrame:
+        """The model's count table, document mark included, with another count table added to it."""
+        self.require_whole_vocabulary()
         mark = self.table.rows.sparkSession.range(1, numPartitions=1).select(
             F.lit(DOCUMENT_MARK).alias("token"),
             F.lit(self.statistics.n_docs).alias("total"),

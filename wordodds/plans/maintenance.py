@@ -1,127 +1,161 @@
 """Keeping a stored model, corpus and predictions up to date.
 
-Every change is a named batch. A batch that is applied again changes nothing, and one that stops halfway leaves the
-previous version readable, so any of these jobs can simply be run again after a failure.
+Every change is a named batch. A batch that is applied again changes nothing, and a known name that comes with other
+rows is refused. A batch that stops halfway leaves the previous version readable. The next one need not be the same:
+each step works out what is missing from what has been committed, so the result never depends on the batching.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordodds.classes import NEWS_CLASSES
 from wordodds.operators.documents import tokenize
 from wordodds.operators.feed import (
     apply_label_changes,
     changes_to_unknown_documents,
+    classes_differ,
     count_corrections,
-    with_classes_changed,
 )
-from wordodds.operators.model import Model, count_by_class
+from wordodds.operators.model import Model, count_by_class, model_from_counts
 from wordodds.operators.scoring import classify
 from wordodds.sources.models import ModelStore
 from wordodds.sources.tables import LABEL_CHANGES_SCHEMA
-from wordodds.storage.batches import AppendTable, VersionedTable
+from wordodds.storage.batches import AppendTable, VersionedTable, content_digest
 
 BODIES_SCHEMA = "doc_id bigint, labels string, body string"
-LABELS_SCHEMA = "doc_id bigint, changed_at timestamp_ntz, change_id bigint, labels string, previous_labels string"
-PREDICTIONS_SCHEMA = "doc_id bigint, old_prediction string, prediction string, score double, changed boolean"
+LABELS_SCHEMA = "doc_id bigint, sent_labels string, changed_at timestamp_ntz, change_id bigint, labels string"
+PREDICTIONS_SCHEMA = "doc_id bigint, prediction string, score double"
+
+# What a model store notes together with its counts: the documents that it has counted, and the label changes.
+_COUNTED_IDS = "document_ids"
+_COUNTED_CHANGES = "label_changes"
 
 
 def add_documents(store: ModelStore, batch: str, corpus: DataFrame) -> bool:
     """Add labelled documents to a stored model, or start one. Earlier documents are not read again."""
-    return store.add_counts(batch, count_by_class(tokenize(corpus), store.classes))
+    content = content_digest(corpus.select("labels", "body"))
+    return store.add_counts(batch, count_by_class(tokenize(corpus), store.classes), content)
 
 
 def add_new_documents(store: ModelStore, batch: str, corpus: DataFrame) -> bool:
     """`add_documents` for a source that may deliver a document again: a ``doc_id`` counts only the first time."""
-    ids = AppendTable(store.spark, f"{store.path}/document_ids", corpus.select("doc_id").schema.toDDL())
-    new = corpus.join(ids.read(without=batch), "doc_id", "left_anti")
-    ids.append(batch, new.select("doc_id"))
-    return add_documents(store, batch, new)
+    content = content_digest(corpus.select("doc_id", "labels", "body"))
+    new = corpus.join(store.notes(_COUNTED_IDS, corpus.select("doc_id").schema.toDDL()), "doc_id", "left_anti")
+    counts = count_by_class(tokenize(new), store.classes)
+    return store.add_counts(batch, counts, content, notes={_COUNTED_IDS: new.select("doc_id")})
 
 
 class StoredCorpus:
     """A corpus whose labels editors can change.
 
     The bodies are written once. Changes are merged into a narrow table with one row per ``doc_id``, so that relabelling
-    never rewrites any text.
+    never rewrites any text. A change to an unknown document is set aside, and merged when that document arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, classes: Sequence[str] = NEWS_CLASSES):
         self.classes = classes
         self._bodies = AppendTable(spark, f"{path}/bodies", BODIES_SCHEMA)
         self._labels = VersionedTable(spark, f"{path}/labels", LABELS_SCHEMA)
-        self._unknown = AppendTable(spark, f"{path}/unknown_changes", LABEL_CHANGES_SCHEMA)
+        self._set_aside = AppendTable(spark, f"{path}/unknown_changes", LABEL_CHANGES_SCHEMA)
+
+    def as_sent(self) -> DataFrame:
+        """The corpus under its senders' labels."""
+        return self._bodies.read()
+
+    def sent_labels(self) -> DataFrame:
+        """The rows of `labels` as they are before any change."""
+        no_change = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
+        return self.as_sent().selectExpr("doc_id", "labels AS sent_labels", *no_change, "labels")
+
+    def _with_new_documents(self, labels: DataFrame) -> DataFrame:
+        new = self.sent_labels().join(labels, "doc_id", "left_anti")
+        return labels.unionByName(apply_label_changes(new, self._set_aside.read()))
 
     def add(self, batch: str, corpus: DataFrame) -> DataFrame:
-        """Store the documents whose ids are new, and return those. ``corpus`` has one row per ``doc_id``."""
-        new = corpus.select("doc_id", "labels", "body").join(self._bodies.read(), "doc_id", "left_anti")
-        self._bodies.append(batch, new)
-        added = self._bodies.read_batch(batch)
-        own_labels = added.selectExpr("doc_id", "labels", "labels AS previous_labels")
-        self._labels.update(batch, lambda current: current.unionByName(own_labels, allowMissingColumns=True))
-        return added
+        """Store the documents whose ids are new, and return those as sent. ``corpus`` has one row per ``doc_id``."""
+        corpus = corpus.select("doc_id", "labels", "body")
+        self._bodies.append(batch, corpus.join(self.as_sent(), "doc_id", "left_anti"), content_digest(corpus))
+        self._labels.update(f"documents of {batch}", self._with_new_documents)
+        return self._bodies.read_batch(batch)
 
     def merge_changes(self, batch: str, changes: DataFrame) -> bool:
         """Merge label changes into the table, and set aside those to documents that it does not hold."""
+        content = content_digest(changes)
 
-        def merge(current: DataFrame) -> DataFrame:
-            self._unknown.append(batch, changes_to_unknown_documents(changes, current))
-            return apply_label_changes(current, changes)
+        def merge(labels: DataFrame) -> DataFrame:
+            self._set_aside.append(batch, changes_to_unknown_documents(changes, self.as_sent()), content)
+            return apply_label_changes(self._with_new_documents(labels), changes)
 
-        return self._labels.update(batch, merge)
+        return self._labels.update(f"changes of {batch}", merge, content)
 
-    def labels(self, as_of: str | None = None) -> DataFrame:
-        """Every document's ``labels``, its latest ``change_id``, and whether the last merge ``classes_changed``."""
-        return with_classes_changed(self._labels.read(as_of), self.classes)
+    def labels(self) -> DataFrame:
+        """Every document's ``labels`` and latest ``change_id``, and whether its ``classes_changed`` since sent."""
+        return self._labels.read().withColumn("classes_changed", classes_differ("labels", "sent_labels", self.classes))
+
+    def with_bodies(self, rows: DataFrame) -> DataFrame:
+        """Add the ``body`` to rows that have a ``doc_id``."""
+        return rows.join(self.as_sent().drop("labels"), "doc_id")
 
     def documents(self) -> DataFrame:
         """The corpus under its current labels."""
-        return self._labels.read().select("doc_id", "labels").join(self._bodies.read().drop("labels"), "doc_id")
-
-    def relabelled(self, batch: str) -> DataFrame:
-        """The documents whose classes a batch of changes altered, with ``previous_labels`` and ``body``."""
-        return self.labels(batch).where("classes_changed").join(self._bodies.read().drop("labels"), "doc_id")
+        return self.with_bodies(self.labels().select("doc_id", "labels"))
 
     def unknown_changes(self) -> DataFrame:
-        """The changes that were set aside, each once."""
-        return self._unknown.read().distinct()
+        """The changes that still wait for their documents, each once."""
+        return changes_to_unknown_documents(self._set_aside.read().distinct(), self.as_sent())
+
+
+def _counted_labels(store: ModelStore, corpus: StoredCorpus) -> DataFrame:
+    """The labels under which the model holds each document: the sender's, until a change has been counted."""
+    return apply_label_changes(corpus.sent_labels(), store.notes(_COUNTED_CHANGES, LABEL_CHANGES_SCHEMA))
 
 
 def correct_model(store: ModelStore, corpus: StoredCorpus, batch: str, changes: DataFrame) -> bool:
-    """Merge label changes into a corpus, and move the counts of the affected documents in the model trained on it.
+    """Merge label changes into a corpus, and bring the model, which has counted its documents as sent, into line.
 
-    Only documents whose classes changed are tokenized. Changes that the corpus already holds move nothing.
+    Only the documents whose classes differ from those that the model has them in are tokenized.
     """
     corpus.merge_changes(batch, changes)
-    return store.add_counts(batch, count_corrections(corpus.relabelled(batch), store.classes))
+    counted = _counted_labels(store, corpus).selectExpr("doc_id", "labels AS previous_labels")
+    moved = corpus.labels().join(counted, "doc_id").where(classes_differ("labels", "previous_labels", store.classes))
+    causes = moved.selectExpr("change_id", "doc_id", "changed_at", "labels AS label_text")
+    corrections = count_corrections(corpus.with_bodies(moved), store.classes)
+    return store.add_counts(f"corrections of {batch}", corrections, notes={_COUNTED_CHANGES: causes})
+
+
+def model_as_sent(store: ModelStore, corpus: StoredCorpus) -> Model:
+    """The stored model with all corrections taken back: the one that the senders' labels give."""
+    back = _counted_labels(store, corpus).selectExpr("doc_id", "labels AS previous_labels", "sent_labels AS labels")
+    moved = corpus.with_bodies(back.where(classes_differ("labels", "previous_labels", store.classes)))
+    return model_from_counts(store.load().counts_plus(count_corrections(moved, store.classes)), store.classes)
 
 
 class StoredPredictions:
-    """The latest prediction for every document, beside the ``old_prediction`` that it replaced."""
+    """A table with the latest ``prediction`` and ``score`` of every document."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, PREDICTIONS_SCHEMA)
 
     def read(self) -> DataFrame:
-        """One row per ``doc_id``. ``changed`` says whether its last refresh gave it another class."""
+        """One row per ``doc_id``."""
         return self._table.read()
 
-    def refresh(self, batch: str, corpus: DataFrame, model: Model) -> bool:
-        """Classify a corpus and upsert the predictions by ``doc_id``. Rows of other documents stay as they are."""
+    def refresh(self, corpus: DataFrame, store: ModelStore, as_of: str | None = None) -> bool:
+        """Classify a corpus with a version of a model, and upsert by ``doc_id``. Other documents stay as they are.
+
+        Returns False, and does nothing, if the last refresh was with the same version and the same corpus.
+        """
+        bodies = corpus.select("doc_id", "body")
 
         def upsert(stored: DataFrame) -> DataFrame:
-            fresh = classify(tokenize(corpus.select("doc_id", "body")), model)
-            return (
-                stored.alias("stored")
-                .join(fresh.alias("fresh"), "doc_id", "full")
-                .selectExpr(
-                    "doc_id",
-                    "nvl2(fresh.prediction, stored.prediction, stored.old_prediction) AS old_prediction",
-                    "nvl(fresh.prediction, stored.prediction) AS prediction",
-                    "nvl(fresh.score, stored.score) AS score",
-                )
-                .selectExpr("*", "nvl(old_prediction <> prediction, false) AS changed")
-            )
-
-        return self._table.update(batch, upsert)
+            return stored.join(bodies, "doc_id", "left_anti").unionByName(classify(tokenize(bodies), store.load(as_of)))
+
+        return self._table.bring_to(f"{content_digest(bodies)} by {store.version_id(as_of)}", upsert)
+
+    def compared_with(self, older: "StoredPredictions") -> DataFrame:
+        """The rows beside the ``old_prediction`` of another table, and whether the class has ``changed``."""
+        old = older.read().selectExpr("doc_id", "prediction AS old_prediction")
+        paired = old.join(self.read(), "doc_id", "right")
+        return paired.withColumn("changed", F.expr("nvl(old_prediction <> prediction, false)"))

@@ -1,6 +1,7 @@
 """Jobs that bring a stored model, corpus or table of predictions up to date with the feed.
 
-Run again with the same ``output``, a job applies only what the feed and its label changes have gained since.
+Run again with the same ``output``, a job applies only what the feed and its label changes have gained since, and
+gives the same rows as a first run on the grown tables. Another training corpus is refused: it needs a new ``output``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,20 @@ from pyspark.sql import functions as F
 from wordodds.functions.times import epoch_micros
 from wordodds.operators.feed import distinct_stories
 from wordodds.operators.model import compare_counts
-from wordodds.plans.maintenance import StoredCorpus, StoredPredictions, add_documents, add_new_documents, correct_model
+from wordodds.plans.maintenance import (
+    StoredCorpus,
+    StoredPredictions,
+    add_documents,
+    add_new_documents,
+    correct_model,
+    model_as_sent,
+)
 from wordodds.queries import sql
 from wordodds.queries.inputs import Inputs, output_folder
 from wordodds.sources.models import ModelStore
+from wordodds.storage.batches import content_digest
+
+FIRST_BATCH = "training corpus"
 
 _WITH_LABELLED_STORIES = sql.model(
     "updated",
@@ -30,10 +41,10 @@ def _earlier_and_later(inputs: Inputs) -> dict[str, DataFrame]:
     """All labelled stories, as two batches that meet in the middle of the time that the feed covers."""
     received = epoch_micros("received_at")
     [middle] = inputs.table("feed_docs").agg((F.min(received) + F.max(received)) / 2).first()
-    is_earlier = received < F.lit(middle)
+    is_earlier, feed = received < F.lit(middle), inputs.version("feed_docs")
     return {
-        f"earlier part of {inputs.version('feed_docs')}": inputs.labelled_stories(is_earlier),
-        f"later part of {inputs.version('feed_docs')}": inputs.labelled_stories(~is_earlier),
+        f"earlier part of {feed}": inputs.labelled_stories(is_earlier),
+        f"later part of {feed}": inputs.labelled_stories(~is_earlier),
     }
 
 
@@ -41,11 +52,11 @@ def update_model_with_new_documents(spark: SparkSession, sf_dir: str, output: st
     """Store the model, add the feed's labelled stories to it in batches, and return the counts before and after."""
     inputs = Inputs(spark, sf_dir)
     store = ModelStore(spark, f"{output_folder(spark, output)}/model")
-    add_documents(store, "training corpus", inputs.corpus("train_lines"))
+    add_documents(store, FIRST_BATCH, inputs.corpus("train_lines"))
     for batch, stories in _earlier_and_later(inputs).items():
         add_new_documents(store, batch, stories)
     updated = store.load()
-    counts = compare_counts(store.load("training corpus"), updated).withColumnRenamed("n_after", "n")
+    counts = compare_counts(store.load(FIRST_BATCH), updated).withColumnRenamed("n_after", "n")
     return updated.with_statistics(counts.where("n > 0"))
 
 
@@ -60,14 +71,13 @@ def rescore_after_model_update(spark: SparkSession, sf_dir: str, output: str | N
     """Store the test predictions, let the model learn the labelled stories, refresh them and show which changed."""
     inputs = Inputs(spark, sf_dir)
     output = output_folder(spark, output)
-    store, predictions = ModelStore(spark, f"{output}/model"), StoredPredictions(spark, f"{output}/predictions")
-    test = inputs.corpus("test_lines")
-    add_documents(store, "training corpus", inputs.corpus("train_lines"))
-    predictions.refresh("training corpus", test, store.load("training corpus"))
-    feed = inputs.version("feed_docs")
-    add_new_documents(store, feed, inputs.labelled_stories())
-    predictions.refresh(feed, test, store.load(feed))
-    return predictions.read()
+    store, test = ModelStore(spark, f"{output}/model"), inputs.corpus("test_lines")
+    old, current = (StoredPredictions(spark, f"{output}/{name}") for name in ("old_predictions", "predictions"))
+    add_documents(store, FIRST_BATCH, inputs.corpus("train_lines"))
+    old.refresh(test, store, as_of=FIRST_BATCH)
+    add_new_documents(store, inputs.version("feed_docs"), inputs.labelled_stories())
+    current.refresh(test, store)
+    return current.compared_with(old).join(test, "doc_id", "left_semi")
 
 
 REFRESHED_PREDICTIONS_SQL = f"""
@@ -82,7 +92,7 @@ def merge_label_changes(spark: SparkSession, sf_dir: str, output: str | None = N
     inputs = Inputs(spark, sf_dir)
     corpus = StoredCorpus(spark, f"{output_folder(spark, output)}/corpus")
     corpus.add(inputs.version("feed_docs"), distinct_stories(inputs.table("feed_docs")))
-    corpus.merge_changes(inputs.version("feed_docs", "label_changes"), inputs.table("label_changes"))
+    corpus.merge_changes(inputs.version("label_changes"), inputs.table("label_changes"))
     return corpus.labels().select("doc_id", "change_id", "labels", "classes_changed")
 
 
@@ -98,10 +108,12 @@ def correct_model_for_label_changes(spark: SparkSession, sf_dir: str, output: st
     inputs = Inputs(spark, sf_dir)
     output = output_folder(spark, output)
     store, corpus = ModelStore(spark, f"{output}/model"), StoredCorpus(spark, f"{output}/corpus")
-    feed = inputs.version("feed_docs")
-    add_documents(store, feed, corpus.add(feed, distinct_stories(inputs.table("feed_docs"))))
-    correct_model(store, corpus, inputs.version("feed_docs", "label_changes"), inputs.table("label_changes"))
-    return compare_counts(store.load(feed), store.load()).where("n_before <> n_after")
+    corpus.add(inputs.version("feed_docs"), distinct_stories(inputs.table("feed_docs")))
+    # A stopped run may have stored stories that the model has not counted, so the model follows the stored corpus.
+    stories = f"stories {content_digest(corpus.as_sent().select('doc_id'))}"
+    add_new_documents(store, stories, corpus.as_sent())
+    correct_model(store, corpus, f"{inputs.version('label_changes')} to {stories}", inputs.table("label_changes"))
+    return compare_counts(model_as_sent(store, corpus), store.load()).where("n_before <> n_after")
 
 
 CORRECTED_COUNTS_SQL = f"""

@@ -7,8 +7,9 @@ A saved model is a folder of three tables:
 * ``corpus_statistics``: one row, written last, so that a model whose saving stopped halfway cannot be loaded.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import posixpath
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,19 @@ from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.functions.labels import class_names
 from wordodds.operators.lookup import LookupTable
 from wordodds.operators.model import Model, Statistics, model_from_counts
+from wordodds.sources.corpus import check_format
 from wordodds.sources.layouts import Parsed, count_line, parse_count_lines
 from wordodds.sources.text import read_lines, write_lines
 from wordodds.storage import files
-from wordodds.storage.batches import KEPT_VERSIONS, BatchLog
+from wordodds.storage.batches import KEPT_VERSIONS, BatchLog, read_folders
 from wordodds.storage.local import local_table
+from wordodds.storage.scratch import Store, materialize
 
 TERM_COUNTS_SCHEMA = "token string, total bigint, counts map<string, bigint>"
 CLASS_STATISTICS_SCHEMA = "class string, class_docs bigint, class_tokens bigint"
 # The last two columns give the size of term_counts, which decides how it is joined.
 CORPUS_STATISTICS_SCHEMA = "n_docs bigint, vocab_size bigint, smoothing double, token_rows bigint, token_bytes bigint"
+COUNTERS_SCHEMA = "counter_name string, amount bigint"
 
 
 def _read_counts(spark: SparkSession, path: str, classes: Sequence[str]) -> DataFrame:
@@ -69,11 +73,21 @@ def save_counts_as_model(counts: DataFrame, classes: Sequence[str], path: str) -
     _store_statistics(model, path)
 
 
+def _with_added(model: Model, delta_folders: Sequence[str], *counts: DataFrame, store: Store = materialize) -> Model:
+    """A model with the count tables in some folders, and any further ones, added to it."""
+    spark = model.table.rows.sparkSession
+    added = [*(_read_counts(spark, folder, model.classes) for folder in delta_folders), *counts]
+    if not added:
+        return model
+    merged = model_from_counts(model.counts_plus(reduce(DataFrame.unionByName, added)), model.classes, store)
+    return merged.with_smoothing(model.statistics.smoothing)
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a saved model, or the latest one of a `ModelStore`. The statistics are fetched; the counts stay a table."""
     if not files.Matches(spark, f"{path}/corpus_statistics/part-*"):
-        if latest := BatchLog(spark, path).find():
-            return load_model(spark, latest)
+        if folders := BatchLog(spark, path).version():
+            return _with_added(load_model(spark, folders[0]), folders[1:])
         raise FileNotFoundError(f"{path} holds no completely saved model")
     # Both small tables are fetched in one job. A row has nulls in the columns of the other table.
     both = spark.read.schema(f"{CLASS_STATISTICS_SCHEMA}, {CORPUS_STATISTICS_SCHEMA}")
@@ -96,29 +110,86 @@ class ModelStore:
         self.classes = class_list(classes)
         self._log = BatchLog(spark, path, KEPT_VERSIONS)
 
-    def load(self, as_of: str | None = None) -> Model:
-        """The latest version, or the one that the batch ``as_of`` wrote."""
-        model = load_model(self.spark, self._log.require(as_of))
+    def _version(self, as_of: str | None) -> list[str]:
+        if folders := self._log.version(as_of):
+            return folders
+        raise FileNotFoundError(f"{self.path} has no finished batch")
+
+    def _load_whole(self, folder: str) -> Model:
+        model = load_model(self.spark, folder)
         if model.classes != self.classes:
             raise ValueError(f"the model in {self.path} has the classes {model.classes}, not {self.classes}")
         return model
 
+    def version_id(self, as_of: str | None = None) -> str:
+        """A name that only the latest version has, or only the one that the batch ``as_of`` wrote."""
+        return posixpath.basename(self._version(as_of)[-1])
+
+    def load(self, as_of: str | None = None) -> Model:
+        """The latest version, or the one that the batch ``as_of`` wrote."""
+        whole, *deltas = self._version(as_of)
+        return _with_added(self._load_whole(whole), deltas)
+
     def put(self, batch: str, model: Model) -> bool:
         """Make ``model`` the latest version. Returns False, and changes nothing, if the batch was applied before."""
         return self._log.apply(batch, partial(save_model, model))
 
-    def add_counts(self, batch: str, counts: DataFrame) -> bool:
-        """Add a count table to the latest version. Returns False, and adds nothing, if the batch was applied before."""
+    def _notes_folder(self, name: str, batch_folder: str) -> str:
+        return f"{self.path}/notes/{name}/{posixpath.basename(batch_folder)}"
+
+    def notes(self, name: str, schema: str) -> DataFrame:
+        """The rows that finished batches have noted under ``name``."""
+        folders = (self._notes_folder(name, folder) for folder in self._log.folders())
+        return read_folders(self.spark, schema, [folder for folder in folders if files.exists(self.spark, folder)])
+
+    def add_counts(
+        self,
+        batch: str,
+        counts: DataFrame,
+        content: str | None = None,
+        notes: Mapping[str, DataFrame] | None = None,
+        max_deltas: int = 0,
+    ) -> bool:
+        """Add a count table to the latest version. Returns False, and adds nothing, if the batch was applied before.
+
+        ``content`` is the digest of the batch's rows. ``notes`` are tables about the batch, which never expire and are
+        committed by the same marker as the counts. Up to ``max_deltas`` batches in a row store only their own counts,
+        which `load` adds; the next one writes the whole model again.
+        """
+        stored = self._log.version()
+        as_delta = 0 < len(stored) <= max_deltas
 
         def write(folder: str) -> None:
-            if self._log.find():
-                latest = self.load()
-                model = _model_in(folder, latest.counts_plus(counts), self.classes)
-                _store_statistics(model.with_smoothing(latest.statistics.smoothing), folder)
-            else:
+            for name, rows in (notes or {}).items():
+                rows.write.parquet(self._notes_folder(name, folder))
+            store = partial(_store_counts, folder, self.classes)
+            if not stored:
                 _store_statistics(_model_in(folder, counts, self.classes), folder)
+            elif as_delta:
+                self._load_whole(stored[0]).require_whole_vocabulary()
+                store(counts)
+            else:
+                _store_statistics(_with_added(self._load_whole(stored[0]), stored[1:], counts, store=store), folder)
+
+        return self._log.apply(batch, write, content, as_delta)
+
+
+def write_counters(spark: SparkSession, counters: Mapping[str, int], path: str, file_format: str) -> None:
+    """Write a model's totals into a new folder: as a table, or as lines of a name, a tab and an amount."""
+    check_format(file_format)
+    totals = local_table(spark, counters.items(), COUNTERS_SCHEMA).coalesce(1)
+    if file_format == "text":
+        write_lines(totals, F.concat_ws("\t", "counter_name", "amount"), path)
+    else:
+        totals.write.parquet(path)
+
 
-        return self._log.apply(batch, write)
+def read_counters(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_counters` wrote, in either format."""
+    reader = spark.read.schema(COUNTERS_SCHEMA)
+    if files.Matches(spark, f"{path}/*.txt"):
+        return reader.csv(path, sep="\t", mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def write_count_lines(model: Model, path: str, num_files: int | None = None) -> None:

@@ -1,115 +1,236 @@
 """Parquet tables that change in named batches, each applied at most once.
 
-A batch writes into a new folder and then leaves a marker file. Readers follow only the markers, so a batch that stops
-halfway is invisible, and a batch whose name has a marker is skipped. A table has one writer at a time.
+A batch writes into a new folder and then leaves a numbered marker file. Readers follow only the markers, so a batch
+that stops halfway is invisible, and a batch whose name has a marker is skipped. Applying a batch never lists the
+earlier ones. A table has one writer at a time.
 """
 
+import hashlib
+import json
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Sequence
-from urllib.parse import quote
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordodds.storage import files
 from wordodds.storage.local import local_table
 
 # Versions that a writer leaves in place, so that readers who started on an older one can finish.
 KEPT_VERSIONS = 5
+# In a stream, so many batches store only their own rows before one merges them into a whole version.
+STREAM_DELTAS = 31
+
+
+class BatchConflictError(ValueError):
+    """A batch name that was applied before has come again with other rows."""
+
+
+class ExpiredVersionError(FileNotFoundError):
+    """A version was written, but has since been removed to make room for newer ones."""
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A name for what a table holds, whatever the order of its rows or the way they are stored."""
+    values = [part for name in rows.columns for part in (rows[name].isNull(), rows[name])]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38, 0)")) for seed in range(2))
+    return hashlib.sha256(repr(tuple(rows.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:32]
+
+
+@dataclass(frozen=True)
+class Marker:
+    """A finished batch. Its version of the table is the folders from that of batch number ``base`` to its own."""
+
+    number: int
+    batch: str
+    folder: str
+    base: int
+    content: str | None
 
 
 class BatchLog:
     """The finished batches of one table and the folders they wrote.
 
-    With ``keep``, each batch replaces the ones before it, and only that many of this object's own folders are kept.
+    With ``keep``, those of this object's own folders are removed that none of so many latest versions needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self._spark = spark
         self._path = path
         self._keep = keep
-        self._written: deque[files.OwnFolder] = deque()
+        self._written: deque[tuple[Marker, files.OwnFolder]] = deque()
 
-    def _markers(self, batch: str | None = None) -> Sequence[str]:
-        """Marker names, oldest first. Each is the batch's number, its folder and its name, joined by ``@``."""
-        return files.Matches(self._spark, f"{self._path}/batches/*@{'*' if batch is None else quote(batch, safe='')}")
+    def _marker_path(self, number: int) -> str:
+        return f"{self._path}/batches/{number:012d}.json"
 
-    def _folder(self, marker: str) -> str:
-        return f"{self._path}/{marker.split('@')[1]}"
+    def _name_path(self, batch: str) -> str:
+        """A folder with an empty file for each number under which this batch has been attempted."""
+        return f"{self._path}/names/{hashlib.sha256(batch.encode()).hexdigest()}"
 
-    def folders(self) -> list[str]:
-        """The folders of all finished batches, oldest first."""
-        return [self._folder(marker) for marker in self._markers()]
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self._spark, self._marker_path(number))
+
+    def _count(self) -> int:
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=self._is_free)
 
-    def find(self, batch: str | None = None) -> str | None:
-        """The folder of the named batch, or else of the last one; None if there is no such finished batch."""
-        markers = self._markers(batch)
-        return self._folder(markers[-1]) if markers else None
+    def _marker(self, number: int) -> Marker:
+        return Marker(**json.loads(files.read_text(self._spark, self._marker_path(number))))
 
-    def require(self, batch: str | None = None) -> str:
-        """`find`, for a batch that must have finished."""
-        folder = self.find(batch)
-        if folder is None:
-            raise FileNotFoundError(f"{self._path} has no finished batch" + ("" if batch is None else f" {batch!r}"))
-        return folder
+    def _folders(self, numbers: Iterable[int]) -> list[str]:
+        return [f"{self._path}/{self._marker(number).folder}" for number in numbers]
 
-    def apply(self, batch: str, write: Callable[[str], object]) -> bool:
+    def folders(self) -> list[str]:
+        """The folders of all finished batches, oldest first."""
+        return self._folders(range(self._count()))
+
+    def find(self, batch: str | None = None) -> Marker | None:
+        """The marker of the named batch, or else of the last one; None if there is no such finished batch."""
+        if batch is None:
+            return self._marker(count - 1) if (count := self._count()) else None
+        attempts = map(int, files.Matches(self._spark, f"{self._name_path(batch)}/[0-9]*"))
+        markers = (self._marker(number) for number in attempts if not self._is_free(number))
+        return next((marker for marker in markers if marker.batch == batch), None)
+
+    def version(self, batch: str | None = None) -> list[str]:
+        """The folders of the named batch's version, or of the latest: a whole table, then any deltas on top of it."""
+        marker = self.find(batch)
+        if marker is None:
+            if batch is None:
+                return []
+            raise FileNotFoundError(f"{self._path} has no finished batch {batch!r}")
+        folders = self._folders(range(marker.base, marker.number + 1))
+        if not all(files.exists(self._spark, folder) for folder in folders):
+            raise ExpiredVersionError(f"the version that batch {marker.batch!r} wrote to {self._path} has expired")
+        return folders
+
+    def is_applied(self, batch: str, content: str | None = None) -> bool:
+        """Whether the batch has finished. Raises `BatchConflictError` if it did so with another `content_digest`."""
+        marker = self.find(batch)
+        if marker and content and marker.content not in (None, content):
+            raise BatchConflictError(f"batch {batch!r} was applied to {self._path} with other rows")
+        return marker is not None
+
+    def apply(
+        self, batch: str, write: Callable[[str], object], content: str | None = None, as_delta: bool = False
+    ) -> bool:
         """Let ``write`` fill a new folder and record it as ``batch``. Returns False if the batch was applied before."""
-        if self._markers(batch):
+        if self.is_applied(batch, content):
             return False
-        number = len(self._markers())
+        last = self.find()
+        number = last.number + 1 if last else 0
         folder = files.OwnFolder(self._spark, self._path, "data")
         write(folder.path)
-        if len(self._markers()) != number:
+        marker = Marker(number, batch, folder.name, last.base if as_delta and last else number, content)
+        files.touch(self._spark, f"{self._name_path(batch)}/{number}")
+        if not self._is_free(number):
             raise RuntimeError(f"another writer changed {self._path} during batch {batch!r}; apply it again")
-        files.write_text(self._spark, f"{self._path}/batches/{number:012d}@{folder.name}@{quote(batch, safe='')}", "")
+        files.write_text(self._spark, self._marker_path(number), json.dumps(asdict(marker)))
         if self._keep:
-            self._written.append(folder)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+            self._written.append((marker, folder))
+            while len(self._written) > self._keep and self._written[0][0].number < self._written[-self._keep][0].base:
+                self._written.popleft()[1].remove()
         return True
 
 
-def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*(f"{folder}/rows" for folder in folders))
-
+def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
 
-class AppendTable:
-    """A table to which every batch adds rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
         self._spark = spark
+        self._path = path
         self._schema = schema
-        self._log = BatchLog(spark, path)
+        self._log = BatchLog(spark, path, keep)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self._spark, self._schema, [f"{folder}/rows" for folder in folders])
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows of all finished batches, or of all but the one named."""
-        skipped = None if without is None else self._log.find(without)
-        return _read(self._spark, self._schema, [folder for folder in self._log.folders() if folder != skipped])
+
+class AppendTable(_Table):
+    """A table to which every batch adds rows."""
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._read(self._log.folders())
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
-        return _read(self._spark, self._schema, [self._log.require(batch)])
+        return self._read(self._log.version(batch))
 
-    def append(self, batch: str, rows: DataFrame) -> bool:
+    def append(self, batch: str, rows: DataFrame, content: str | None = None) -> bool:
         """Add ``rows``. Returns False, and adds nothing, if the batch was applied before."""
-        return self._log.apply(batch, lambda folder: rows.write.parquet(f"{folder}/rows"))
-
-
-class VersionedTable:
+        return self._log.apply(batch, lambda folder: rows.write.parquet(f"{folder}/rows"), content)
+
+
+class DailyTable(_Table):
+    """A stream's history, divided by the integer column ``day``, of which a batch opens only the days that it needs."""
+
+    def append(self, batch: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` unless the batch was applied before, and return the rows that it added."""
+        self._log.apply(batch, lambda folder: rows.write.partitionBy("day").parquet(f"{folder}/rows"))
+        # A day lists only finished batches. A batch that stops before it is listed is replayed, and gets here again.
+        folder = self._log.find(batch).folder
+        for day in files.Matches(self._spark, f"{self._path}/{folder}/rows/day=*"):
+            files.touch(self._spark, f"{self._path}/days/{day}/{folder}")
+        return self._read([f"{self._path}/{folder}"]).drop("day")
+
+    def read_days(self, days: Iterable[int], without: str) -> DataFrame:
+        """The rows of these days, except those of the batch ``without``."""
+        skipped = self._log.find(without)
+        folders = [
+            f"{self._path}/{folder}/rows/day={day}"
+            for day in sorted(set(days))
+            for folder in files.Matches(self._spark, f"{self._path}/days/day={day}/data-*")
+            if not skipped or folder != skipped.folder
+        ]
+        return read_folders(self._spark, self._schema, folders)
+
+
+class VersionedTable(_Table):
     """A table of which every batch writes a new version."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = schema
-        self._log = BatchLog(spark, path, KEPT_VERSIONS)
+        super().__init__(spark, path, schema, KEPT_VERSIONS)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The latest version, or the one that the batch ``as_of`` wrote. Empty before the first batch."""
-        folder = self._log.find() if as_of is None else self._log.require(as_of)
-        return _read(self._spark, self._schema, [folder] if folder else [])
+        return self._read(self._log.version(as_of))
 
-    def update(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> bool:
+    def update(self, batch: str, change: Callable[[DataFrame], DataFrame], content: str | None = None) -> bool:
         """Replace the rows by ``change(rows)``. Returns False, and changes nothing, if the batch was applied before."""
-        return self._log.apply(batch, lambda folder: change(self.read()).write.parquet(f"{folder}/rows"))
+        return self._log.apply(batch, lambda folder: change(self.read()).write.parquet(f"{folder}/rows"), content)
+
+    def bring_to(self, state: str, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """`update`, unless the latest version was made for this very ``state``. An earlier state may be returned to."""
+        last = self._log.find()
+        return not (last and last.content == state) and self.update(uuid4().hex, change, state)
+
+
+class MergedTable(_Table):
+    """A table with one row per key, to which ``merge`` reduces any rows. Most batches store only their own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_deltas: int
+    ):
+        super().__init__(spark, path, schema, KEPT_VERSIONS)
+        self._merge = merge
+        self._max_deltas = max_deltas
+
+    def read(self) -> DataFrame:
+        """The merged rows of all finished batches."""
+        return self._merge(self._read(self._log.version()))
+
+    def upsert(self, batch: str, rows: DataFrame) -> bool:
+        """Merge ``rows`` into the table. Returns False, and changes nothing, if the batch was applied before."""
+        stored = self._log.version()
+        as_delta = len(stored) <= self._max_deltas
+        merged = self._merge(self._read([] if as_delta else stored).union(rows))
+        return self._log.apply(batch, lambda folder: merged.write.parquet(f"{folder}/rows"), as_delta=as_delta)

@@ -53,6 +53,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def read_range(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    """At most ``length`` bytes of a file, from ``start`` on."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -80,6 +91,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     file_system, destination = _locate(spark, target)
@@ -90,6 +107,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def finish_move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, or what an earlier move has left of it. Object stores move a folder by copying file after file."""
+    file_system, origin = _locate(spark, source)
+    if not file_system.exists(origin):
+        return
+    if not exists(spark, target):
+        rename(spark, source, target)
+    elif file_system.getFileStatus(origin).isDirectory():
+        for name in [status.getPath().getName() for status in file_system.listStatus(origin)]:
+            finish_move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif size_in_bytes(spark, source) != size_in_bytes(spark, target):
+        raise FileExistsError(f"{target} is not a whole copy of {source}")
+
+
 class OwnFolder:
     """A new folder with a random name. Only such folders are ever removed, and only by the process that made them."""
 

@@ -22,15 +22,14 @@ _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. Only a session in a single process may do without, and use the temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wordodds-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -54,17 +53,44 @@ def lasting_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends, so a long-running job does not pile up any."""
-    folder = OwnFolder(spark, _application_folder(spark).path, "scope")
+def _writing_into(folder: OwnFolder) -> Iterator[None]:
     outer = _scoped_folder.set(folder)
     try:
         yield
     finally:
         _scoped_folder.reset(outer)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends, so a long-running job does not pile up any."""
+    folder = OwnFolder(spark, _application_folder(spark).path, "scope")
+    try:
+        with _writing_into(folder):
+            yield
+    finally:
         folder.remove()
 
 
+class Iterations:
+    """Scratch space for a loop in which each step needs only the tables of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = new_path(spark, "loop")
+        self._previous: OwnFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once this block has written its tables, remove those of the previous one. The last step's tables stay."""
+        folder = OwnFolder(self._spark, self._parent, "step")
+        with _writing_into(folder):
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+
+
 def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` into a new folder and return them as read back, by ``reader`` or by their own session."""
     rows.write.parquet(path)

@@ -1,9 +1,9 @@
 """Checking live predictions against the labels that editors give soon afterwards.
 
 A story and its changes may arrive in either order and arbitrarily late. A stream-to-stream join without a watermark
-would keep every body in its state for good. Instead, each batch's predictions and changes go into narrow tables, and a
-pair is checked by the batch in which its second half arrives. A batch skips the row groups of those tables that are too
-far from it in time.
+would keep every body in its state for good. Instead, each batch's predictions and changes go into narrow tables that
+are divided by day, and a pair is checked by the batch in which its second half arrives. A batch opens only the days
+within reach of its own rows, so a late row adds a few days, and not all the time since.
 """
 
 from datetime import timedelta
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordodds.functions.labels import has_class, is_labelled
-from wordodds.functions.times import epoch_micros, micros
+from wordodds.functions.times import epoch_day, epoch_micros, micros
 from wordodds.operators.lookup import lookup, lookup_table
 from wordodds.operators.model import Model
-from wordodds.storage.batches import AppendTable
+from wordodds.storage.batches import AppendTable, DailyTable
 from wordodds.streaming.monitoring import classify_batch
-from wordodds.streaming.runner import start_without_copies
+from wordodds.streaming.runner import days_of, start_without_copies
 
 # The times are microseconds since 1970.
 PREDICTIONS_SCHEMA = "doc_id bigint, received bigint, prediction string"
@@ -38,38 +38,36 @@ class DelayedLabelCheck:
         self.model = model
         self.output = output
         self._window = micros(window)
-        self._predictions = AppendTable(spark, f"{output}/predictions", PREDICTIONS_SCHEMA)
-        self._changes = AppendTable(spark, f"{output}/changes", CHANGES_SCHEMA)
+        self._days_apart = range(-(-window // timedelta(days=1)) + 1)
+        self._predictions = DailyTable(spark, f"{output}/predictions", PREDICTIONS_SCHEMA)
+        self._changes = DailyTable(spark, f"{output}/changes", CHANGES_SCHEMA)
         self._checks = AppendTable(spark, f"{output}/checks", CHECKS_SCHEMA)
 
     def start(self, feed: DataFrame, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of stories and a stream of label changes."""
-        stories = feed.select("doc_id", epoch_micros("received_at").alias("received"), "body")
-        labelled = changes.where(is_labelled("label_text")).select(
-            "change_id", "doc_id", epoch_micros("changed_at").alias("changed"), "label_text"
+        stories = feed.selectExpr("true AS is_story", "doc_id AS id", "doc_id", "received_at AS time", "body")
+        labelled = changes.where(is_labelled("label_text")).selectExpr(
+            "false AS is_story", "change_id AS id", "doc_id", "changed_at AS time", "label_text"
         )
         events = stories.unionByName(labelled, allowMissingColumns=True)
-        return start_without_copies(events, ["doc_id", "change_id"], self.output, self.handle, interval)
+        return start_without_copies(events, ["is_story", "id"], "time", self.output, self.handle, interval)
 
     def handle(self, batch: str, events: DataFrame) -> None:
-        """Apply one batch of new events: changes, and stories, which have no ``change_id``."""
-        stories = events.where("change_id IS NULL").select("doc_id", "received", "body")
-        new_changes = events.where("change_id IS NOT NULL").drop("received", "body")
-        self._predictions.append(batch, classify_batch(stories, self.model).drop("score"))
-        self._changes.append(batch, new_changes)
+        """Apply one batch of new stories and changes."""
+        events = events.withColumns({"day": epoch_day("time"), "time": epoch_micros("time")})
+        stories = events.where("is_story").selectExpr("doc_id", "time AS received", "day", "body")
+        changes = events.where("NOT is_story").selectExpr("id change_id", "doc_id", "time changed", "label_text", "day")
+        new_predictions = self._predictions.append(batch, classify_batch(stories, self.model).drop("score"))
+        new_changes = self._changes.append(batch, changes)
 
-        spans = events.selectExpr("min(received)", "max(received)", "min(changed)", "max(changed)").first()
-        first_received, last_received, first_changed, last_changed = map(F.lit, spans)
-        earlier_predictions = (
-            self._predictions.read(without=batch)
-            .where(F.col("received").between(first_changed - self._window, last_changed))
-            .join(new_changes.select("doc_id").distinct(), "doc_id", "left_semi")
+        days_before = (day - apart for day in days_of(changes) for apart in self._days_apart)
+        days_after = (day + apart for day in days_of(stories) for apart in self._days_apart)
+        earlier_predictions = self._predictions.read_days(days_before, without=batch).join(
+            new_changes.select("doc_id").distinct(), "doc_id", "left_semi"
         )
-        earlier_changes = self._changes.read(without=batch).where(
-            F.col("changed").between(first_received, last_received + self._window)
-        )
-        predictions = _flag_new(earlier_predictions, self._predictions.read_batch(batch), "is_new_story")
-        pairs = lookup(_flag_new(earlier_changes, new_changes, "is_new_change"), lookup_table(predictions, "doc_id", 4))
+        predictions = _flag_new(earlier_predictions, new_predictions, "is_new_story")
+        in_reach = _flag_new(self._changes.read_days(days_after, without=batch), new_changes, "is_new_change")
+        pairs = lookup(in_reach, lookup_table(predictions, "doc_id", 4), is_stored=True)
         checks = pairs.where(f"(is_new_story OR is_new_change) AND changed - received BETWEEN 0 AND {self._window}")
         self._checks.append(
             batch,

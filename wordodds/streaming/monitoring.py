@@ -20,7 +20,7 @@ from wordodds.operators.lookup import lookup
 from wordodds.operators.model import Model
 from wordodds.operators.scoring import classify
 from wordodds.sources.tables import FEED_SCHEMA
-from wordodds.storage.batches import AppendTable, VersionedTable
+from wordodds.storage.batches import STREAM_DELTAS, AppendTable, MergedTable, VersionedTable
 from wordodds.streaming.runner import start_without_copies
 
 PREDICTIONS_SCHEMA = "doc_id bigint, wire string, prediction string, score double"
@@ -46,7 +46,7 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of stories."""
-        return start_without_copies(feed, ["doc_id"], self.output, self.handle, interval)
+        return start_without_copies(feed, ["doc_id"], "received_at", self.output, self.handle, interval)
 
     @abstractmethod
     def handle(self, batch: str, stories: DataFrame) -> None:
@@ -103,12 +103,17 @@ class DailyClassReport(FeedJob):
         return self._report.read().withColumn("accuracy", F.try_divide("correct", "labelled"))
 
 
+def _merge_unseen(tokens: DataFrame) -> DataFrame:
+    merged = tokens.groupBy("token").agg(F.sum("n"), F.sum("n_docs"), F.min("first_day"), F.max("last_day"))
+    return merged.toDF(*tokens.columns)
+
+
 class UnseenTokens(FeedJob):
     """The feed's tokens that the model has never seen, with how often and on which days they came."""
 
-    def __init__(self, model: Model, output: str):
+    def __init__(self, model: Model, output: str, max_deltas: int = STREAM_DELTAS):
         super().__init__(model, output)
-        self._tokens = VersionedTable(self.spark, f"{output}/tokens", UNSEEN_SCHEMA)
+        self._tokens = MergedTable(self.spark, f"{output}/tokens", UNSEEN_SCHEMA, _merge_unseen, max_deltas)
 
     def handle(self, batch: str, stories: DataFrame) -> None:
         documents = tokenize(stories.selectExpr("doc_id", "date(received_at) AS day", "body"))
@@ -119,12 +124,7 @@ class UnseenTokens(FeedJob):
             .count()
             .selectExpr("token", "count", "1L", "day", "day")
         )
-
-        def upsert(tokens: DataFrame) -> DataFrame:
-            merged = tokens.union(unseen).groupBy("token")
-            return merged.agg(F.sum("n"), F.sum("n_docs"), F.min("first_day"), F.max("last_day")).toDF(*tokens.columns)
-
-        self._tokens.update(batch, upsert)
+        self._tokens.upsert(batch, unseen)
 
     def read(self) -> DataFrame:
         return self._tokens.read()

@@ -1,33 +1,19 @@
 """Reading folders as streams and handing their micro-batches to tables that apply each batch once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from threading import RLock
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wordodds.functions.times import epoch_day
 from wordodds.sources.tables import FEED_SCHEMA, LABEL_CHANGES_SCHEMA
 from wordodds.sources.text import stored_file_name
 from wordodds.storage import scratch
-
-# The ids seen so far are kept on disk instead of on the executors' heap. A session's own choice takes precedence.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# Copies of one row are first thinned out in this many places, so that a flood of them does not reach a single task.
-COPY_SHARDS = 32
+from wordodds.storage.batches import DailyTable
 
 # Takes the name of a batch, which is the same when the batch is replayed, and its rows.
 BatchHandler = Callable[[str, DataFrame], object]
 
-# Streams may be started from several threads, and one must not take back settings that another is starting with.
-_settings_lock = RLock()
-
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -50,20 +36,6 @@ def read_arriving_lines(spark: SparkSession, path: str, files_per_batch: int | N
     return text.select(stored_file_name().alias("file_name"), "line")
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, give those settings a value that the session has not set. A stream keeps them once started."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def start(stream: DataFrame, output: str, handle: BatchHandler, interval: str | None = None) -> StreamingQuery:
     """Handle a batch every ``interval``; without one, handle whatever has arrived and then stop.
 
@@ -77,27 +49,34 @@ def start(stream: DataFrame, output: str, handle: BatchHandler, interval: str |
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", f"{output}/checkpoint")
-    with default_settings(spark, STATE_STORE_SETTINGS):
-        return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start()
+
+
+def days_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``day``, of which the calendar bounds the number."""
+    return [day for (day,) in rows.select("day").distinct().collect()]
+
+
+def first_deliveries(rows: DataFrame, key: Sequence[str], seen: DataFrame) -> DataFrame:
+    """One row for each ``key`` that is not in ``seen``. Tasks drop their own copies, and the rest is shuffled once."""
+    return rows.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
 
 
 def start_without_copies(
-    stream: DataFrame, key: Sequence[str], output: str, handle: BatchHandler, interval: str | None = None
+    stream: DataFrame, key: Sequence[str], time: str, output: str, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """`start`, handling only the first delivery of each ``key``.
+    """`start`, handling only the first delivery of each ``key``, however late it or its copies come.
 
-    A copy or a first delivery may come arbitrarily late, so there is no watermark: the state keeps every key, and
-    nothing but the keys. Each batch is stored once, so the handler may read it as often as it likes.
+    A copy has the same ``time`` as its original. So the keys are kept in a table by day, and a batch is compared only
+    with the days that it has rows of. Each batch is stored once, so the handler may read it as often as it likes.
     """
     spark = stream.sparkSession
-    first_deliveries = (
-        stream.withColumn("shard", F.spark_partition_id() % COPY_SHARDS)
-        .dropDuplicates([*key, "shard"])
-        .dropDuplicates(list(key))
-        .drop("shard")
-    )
+    seen = DailyTable(spark, f"{output}/seen", stream.select(*key).schema.toNullable().toDDL())
 
-    def handle_stored(batch: str, rows: DataFrame) -> None:
-        handle(batch, scratch.materialize(rows, reader=spark))
+    def handle_new(batch: str, rows: DataFrame) -> None:
+        dated = rows.withColumn("day", epoch_day(time))
+        new = scratch.materialize(first_deliveries(dated, key, seen.read_days(days_of(dated), batch)), reader=spark)
+        handle(batch, new.drop("day"))
+        seen.append(batch, new.select(*key, "day"))
 
-    return start(first_deliveries, output, handle_stored, interval)
+    return start(stream, output, handle_new, interval)

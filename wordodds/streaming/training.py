@@ -3,25 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wordodds.plans.maintenance import add_documents
+from wordodds.operators.documents import tokenize
+from wordodds.operators.model import count_by_class
 from wordodds.sources.layouts import parse_corpus_lines
 from wordodds.sources.models import ModelStore
-from wordodds.storage.batches import AppendTable
+from wordodds.storage.batches import STREAM_DELTAS, AppendTable
 from wordodds.streaming.runner import start
 
 
 class ContinuousTraining:
-    """Adds arriving corpus lines to a stored model. Identical lines are separate documents, so no state is kept."""
+    """Adds arriving corpus lines to a stored model. Identical lines are separate documents, so no state is kept.
 
-    def __init__(self, store: ModelStore):
+    A batch stores only its own counts. After ``max_deltas`` such batches, the next one merges them into the model.
+    """
+
+    def __init__(self, store: ModelStore, max_deltas: int = STREAM_DELTAS):
         self.store = store
+        self.max_deltas = max_deltas
         self.malformed = AppendTable(store.spark, f"{store.path}/malformed", "file_name string, line string")
 
     def handle(self, batch: str, lines: DataFrame) -> None:
         """Set a batch's malformed lines aside and add the others to the model."""
-        corpus, malformed = parse_corpus_lines(lines)
-        self.malformed.append(batch, malformed)
-        add_documents(self.store, batch, corpus)
+        parsed = parse_corpus_lines(lines)
+        self.malformed.append(batch, parsed.rejected)
+        counts = count_by_class(tokenize(parsed.valid), self.store.classes)
+        self.store.add_counts(batch, counts, max_deltas=self.max_deltas)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of lines."""
