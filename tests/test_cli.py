@@ -4,7 +4,7 @@ import pytest
 
 from tests import odd_rows, samples
 from tests.comparison import assert_rows
-from tests.helpers import contents, corpus_text, settings, write_files
+from tests.helpers import contents, corpus_text, part_files, settings, write_files, written_lines
 from wordodds import load_model
 from wordodds.cli import main
 from wordodds.streaming.label_check import DelayedLabelCheck
@@ -25,13 +25,32 @@ def test_the_single_commands_add_up_to_a_run(spark, tmp_path, command, capsys):
     command("classify @model @test.txt @classified --num-files 2")
     command("evaluate @classified/predictions @evaluated")
     assert capsys.readouterr().out.endswith(f"predictions: {samples.REPORT}\n")
-    assert spark.read.parquet(f"{tmp_path}/table/documents").count() == len(samples.TRAINING)
+    assert spark.read.parquet(f"{tmp_path}/table/status=ok").count() == len(samples.TRAINING)
+
+
+def test_every_stage_can_be_run_alone_from_the_text_files_of_the_one_before(tmp_path, command, capsys):
+    command("count @train @model --num-files 2")
+    command("score-tokens @model/counts @model/counters @test.txt @scored")
+    command("sum-token-scores @scored/token_scores @model/counters @summed")
+    command("pick-best @summed/scores @picked")
+    command("evaluate @picked/predictions @evaluated")
+    assert capsys.readouterr().out.endswith(f"{samples.REPORT}\n")
+    assert "UNIQUEWORDS\t9" in written_lines(tmp_path / "model/counters")
+
+    command("classify-by-counts @model/counts @model/counters @test.txt @direct --line-numbers")
+    assert written_lines(tmp_path / "direct/predictions")[0].startswith("<labels>CCAT<id>test.txt:1\tCCAT -5.13872")
+    command("run-stages @train @test.txt @staged 3")
+    assert capsys.readouterr().out.endswith(f"{samples.REPORT}\n")
+    assert len(part_files(tmp_path / "staged/token_scores")) == 3
 
 
 def test_ready_made_jobs_and_saved_lines(spark, tmp_path, command):
     odd_rows.write_tables(tmp_path)
     write_files(tmp_path, {"tokens/part": "<labels>GCAT<id>0\tGCAT -1\n<labels>GCAT<id>0\tCCAT -9\n"})
-    command("query save_term_counts @ @saved")
+    command("query save_term_counts @ @saved --num-files 5")
+    assert len(part_files(tmp_path / "saved/counts")) == 5
+    with pytest.raises(SystemExit, match="no number of files"):
+        command("query vocabulary_size @ @sized --num-files 5")
     command("load-counts @saved/counts @loaded")
     command("sum-token-scores @tokens @saved/counters @summed")
     command("pick-best @summed/scores @picked")

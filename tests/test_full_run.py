@@ -1,5 +1,6 @@
 """The whole run and the command line: outputs, failures and resumption."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests import samples
 from tests.comparison import assert_rows
-from tests.helpers import contents, corpus_text, part_files, write_files, written_lines
+from tests.helpers import contents, corpus_text, executed_plans, part_files, write_files, written_lines
 from wordodds import MalformedLineError, load_model, train_and_evaluate
 from wordodds.cli import main
 from wordodds.plans.full_run import Run, RunArguments
@@ -21,8 +22,8 @@ class Stopped(Exception):
 
 
 class StopsWhileScoring(Run):
-    def compute_scores(self, folder):
-        return super().compute_scores(folder).where("class = 'GCAT'")
+    def compute_scores(self, test):
+        return super().compute_scores(test).where("class = 'GCAT'")
 
     def write_scores(self, folder):
         super().write_scores(folder)
@@ -47,7 +48,7 @@ def test_a_run_writes_model_and_predictions_and_is_not_repeated(spark, tmp_path,
     assert capsys.readouterr().out == samples.REPORT + "\n"
     assert contents(load_model(spark, str(base / "model"))) == contents(news_model)
     assert len(part_files(base / "output")) == 2
-    assert written_lines(base / "output")[0].startswith("<labels>CCAT<id>test.txt:1\tCCAT -5.13872")
+    assert written_lines(base / "output")[0].startswith("<labels>CCAT<id>test.txt:0:1\tCCAT -5.13872")
 
     finished = modification_times(base)
     with pytest.raises(SystemExit, match="already finished"):
@@ -71,31 +72,45 @@ def test_a_stopped_run_resumes_from_its_finished_stages(spark, tmp_path, argumen
     assert_rows(run.evaluation(), [(3, 6, 0.5, samples.REPORT)])
 
 
-def test_a_stage_that_finished_but_was_not_moved_into_place_is_reused(spark, tmp_path, arguments, monkeypatch):
+@pytest.mark.parametrize(("stage", "n_copied"), [("predictions", 0), ("model", 2), ("evaluation", 1)])
+def test_a_finished_stage_is_reused_however_far_it_was_moved(spark, tmp_path, arguments, monkeypatch, stage, n_copied):
     run, rename = Run(spark, str(tmp_path / "base"), arguments), files.rename
 
-    def stop_before_publishing(session, source, target):
-        if target == run.folder("predictions"):
-            raise Stopped
-        rename(session, source, target)
+    def copy_some_files_and_stop(session, source, target):
+        if target != run.folder(stage):
+            return rename(session, source, target)
+        for file in sorted(Path(source).rglob("part-*"))[:n_copied]:
+            copy = target / file.relative_to(source)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(file, copy)
+        raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "rename", stop_before_publishing)
+        patch.setattr(files, "rename", copy_some_files_and_stop)
         run.execute()
-    assert run.execute() == {"model": True, "scores": True, "predictions": True, "evaluation": False}
+    reused = run.execute()
+    assert list(reused.values()) == [place <= list(reused).index(stage) for place in range(4)]
     assert_rows(run.records(), RECORDS)
 
 
+@pytest.mark.parametrize("set_aside_malformed", [False, True])
+def test_clean_corpora_are_scanned_once_and_never_copied(spark, tmp_path, arguments, set_aside_malformed):
+    with executed_plans(spark) as plans:
+        Run(spark, str(tmp_path / "base"), replace(arguments, set_aside_malformed=set_aside_malformed)).execute()
+    training, scoring, evaluating = [plan for plan in plans if "FileScan text" in plan]
+    assert "/term_counts" in training and "attempts/scores-" in scoring and "attempts/evaluation-" in evaluating
+
+
 def test_malformed_lines_fail_a_run_unless_they_may_be_set_aside(spark, tmp_path, arguments):
     write_files(tmp_path / "train", {"c.txt": "no tab\n"})
     paths = arguments.train_path, arguments.test_path
-    with pytest.raises(MalformedLineError):
+    with pytest.raises(MalformedLineError, match="c.txt.*no tab"):
         train_and_evaluate(spark, *paths, str(tmp_path / "strict"))
     assert [path.name for path in (tmp_path / "strict").iterdir()] == ["run"]
 
     evaluation = train_and_evaluate(spark, *paths, str(tmp_path / "lenient"), set_aside_malformed=True)
     assert evaluation.first().report == samples.REPORT
-    assert_rows(spark.read.parquet(str(tmp_path / "lenient/model/malformed")), [("c.txt", "no tab")])
+    assert_rows(spark.read.parquet(str(tmp_path / "lenient/model/malformed")).drop("doc_id"), [("c.txt", "no tab")])
 
 
 def test_a_folder_with_other_output_is_left_alone(spark, tmp_path, arguments):

@@ -116,6 +116,14 @@ def test_predictions_are_written_in_the_chosen_number_of_files(spark, tmp_path,
     assert_rows(written.selectExpr("bigint(doc_id)", "prediction"), samples.PREDICTIONS.items())
 
 
+def test_tables_are_written_in_the_chosen_number_of_files_too(spark, tmp_path, news_model):
+    corpus = corpus_of(spark, samples.TEST[:1])
+    tokens = stages.save_token_scores(corpus, news_model, str(tmp_path / "tokens"), num_files=16)
+    scores = stages.save_class_scores(corpus, news_model, str(tmp_path / "scores"), "parquet", num_files=16)
+    assert [len(part_files(tmp_path / name)) for name in ("tokens", "scores")] == [16, 16]
+    assert (len(tokens.collect()), len(scores.collect())) == (8, 4)
+
+
 @pytest.mark.parametrize("key", [("CCAT\tGCAT", "1"), ("CCAT", "1\n"), ("CCAT", "1<id>2")])
 def test_a_key_that_could_not_be_read_back_is_not_written(spark, tmp_path, key):
     scores = local_table(spark, [(*key, "CCAT", -1.0)], "labels string, doc_id string, class string, score double")

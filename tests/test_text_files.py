@@ -6,13 +6,15 @@ import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.helpers import settings, write_files
+from tests.helpers import executed_plans, settings, write_files
 from wordodds import MalformedLineError, read_corpus
 from wordodds.plans.ingest import ingest_corpus
-from wordodds.sources.corpus import read_document_positions
-from wordodds.sources.text import read_lines, read_numbered_lines, read_positioned_lines
+from wordodds.sources import text as text_files
+from wordodds.sources.corpus import open_corpus, read_document_positions
+from wordodds.sources.text import numbered_lines, read_lines, read_numbered_lines, read_positioned_lines
 
 MARK = "\N{BYTE ORDER MARK}"
 SPLIT_BYTES = 300
@@ -22,7 +24,7 @@ def positions(name: str, text: str) -> list[tuple]:
     """File name, line number, byte offset and text of every line."""
     rows, offset = [], 0
     for number, line in enumerate(re.findall(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+", "" if text == MARK else text), 1):
-        rows.append((name, number, offset, (line.removeprefix(MARK) if number == 1 else line).rstrip("\r\n")))
+        rows.append((name, number, offset, line.rstrip("\r\n")))
         offset += len(line.encode())
     return rows
 
@@ -51,7 +53,10 @@ def test_numbers_and_offsets_do_not_depend_on_how_files_are_split(spark, tmp_pat
     expected = [row for name, text in texts.items() for row in positions(name, text)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         numbered, positioned = read_numbered_lines(spark, folder), read_positioned_lines(spark, folder)
-    assert_rows(numbered, [(name, number, line) for name, number, _, line in expected])
+        with numbered_lines(spark, folder, flagged=F.col("line") == "next") as (uncopied, n_flagged):
+            assert_rows(uncopied, numbered)
+    assert n_flagged == 4
+    assert_rows(numbered, [(name, number, line.removeprefix(MARK)) for name, number, _, line in expected])
     assert_rows(positioned, [(name, number, at, f"{name}:{at}", line) for name, number, at, line in expected])
 
 
@@ -70,6 +75,40 @@ def test_the_parts_of_a_file_are_numbered_as_one(spark, tmp_path):
     assert_rows(read_document_positions(spark, write_files(tmp_path, parts)), expected)
 
 
+@pytest.mark.parametrize("lines_per_part", [1, 4])
+def test_a_line_keeps_its_leading_mark_wherever_a_part_begins(spark, tmp_path, lines_per_part):
+    parts = {f"file_name=a/part-{n}": f"{MARK}CCAT\tx\n" * lines_per_part for n in range(8 // lines_per_part)}
+    expected = [("a", n + 1, 10 * n, f"a:{10 * n}", f"{MARK}CCAT") for n in range(8)]
+    assert_rows(read_document_positions(spark, write_files(tmp_path, parts)), expected)
+
+
+def test_a_large_file_with_cr_endings_is_read_in_splits(spark, tmp_path, texts, monkeypatch):
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", SPLIT_BYTES)
+    monkeypatch.setattr(text_files, "PROBED_BYTES", 50)
+    old = "CCAT\tan old line\r" * 60
+    contents = {"cr a%.txt": old, "marked": MARK + old + "end", "patched": old + texts["0.txt"] + "\r\n\r\n\n" + old}
+    contents["lf"] = old.replace("\r", "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}):
+        positioned = read_positioned_lines(spark, write_files(tmp_path, contents))
+    expected = [row for name, text in contents.items() for row in positions(name, text)]
+    assert_rows(positioned.drop("position_id"), expected)
+    stored = spark.read.schema("split bigint, row bigint").parquet(*positioned.inputFiles()).where("row IS NOT NULL")
+    assert max(count for _, count in stored.groupBy("split").count().collect()) < 40
+
+
+def test_ids_without_line_numbers_are_unique_however_files_are_split(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["file_name=a/part-0", "file_name=a/part-1"], "CCAT\tsame\n" * 100))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}), open_corpus(spark, folder) as corpus:
+        assert corpus.select("doc_id").distinct().count() == 200
+
+
+@pytest.mark.parametrize("is_read", [True, False])
+def test_malformed_lines_are_set_aside_even_if_no_valid_line_is_read(spark, tmp_path, is_read):
+    with open_corpus(spark, write_files(tmp_path / "in", {"a": "no tab"}), set_aside=f"{tmp_path}/aside") as corpus:
+        assert not is_read or corpus.groupBy("labels").count().collect() == []
+    assert_rows(spark.read.parquet(f"{tmp_path}/aside").select("line"), [("no tab",)])
+
+
 def test_identical_lines_in_identical_files_get_their_own_ids(spark, tmp_path):
     folder = write_files(tmp_path, dict.fromkeys(["day=1/part", "day=2/part"], "CCAT\tsame\n" * 2))
     ids = [f"day={day}/part:{line}" for day in (1, 2) for line in (1, 2)]
@@ -90,15 +129,18 @@ def test_ingesting_sets_malformed_lines_aside(spark, tmp_path):
         ("a", 3, "malformed", None, None),
         ("a", 4, "ok", "", ""),
     ]
-    assert_rows(ingest_corpus(spark, f"{folder}/a", str(tmp_path / "out")), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "out/malformed")), [("a", 2, ""), ("a", 3, "no tab")])
+    with executed_plans(spark) as plans:
+        assert_rows(ingest_corpus(spark, f"{folder}/a", str(tmp_path / "out")), expected)
+    assert sum("FileScan text" in plan for plan in plans) == 2
+    set_aside = spark.read.parquet(str(tmp_path / "out/status=malformed"))
+    assert_rows(set_aside.select("file_name", "line_number", "line"), [("a", 2, ""), ("a", 3, "no tab")])
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         ingest_corpus(spark, folder, str(tmp_path / "out"))
 
 
 def test_strict_ingesting_names_the_malformed_line_and_writes_nothing(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"good": "CCAT\ta\n", "bad": "CCAT\ta\nno tab\n"})
-    with pytest.raises(MalformedLineError, match="'bad', 'line_number': 2"):
+    with pytest.raises(MalformedLineError, match='"bad","line_number":2'):
         ingest_corpus(spark, folder, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
     assert ingest_corpus(spark, f"{folder}/good", str(tmp_path / "out"), strict=True).count() == 1

@@ -3,17 +3,20 @@
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES
+from wordodds.operators.model import Model
 from wordodds.plans import saved_runs, stages
 from wordodds.plans.full_run import train_and_evaluate
 from wordodds.plans.ingest import ingest_corpus
 from wordodds.plans.maintenance import add_documents
+from wordodds.plans.text_run import run_through_text_files
 from wordodds.queries.catalog import ready_made_jobs
-from wordodds.sources.corpus import FILE_FORMATS, read_corpus
-from wordodds.sources.models import ModelStore, load_model
+from wordodds.sources.corpus import FILE_FORMATS, open_corpus, read_corpus
+from wordodds.sources.models import ModelStore, load_model, read_counters
 from wordodds.streaming.label_check import DelayedLabelCheck
 from wordodds.streaming.monitoring import DailyClassReport, FeedClassifier, UnseenTokens
 from wordodds.streaming.runner import read_arriving_lines, read_feed, read_label_changes
@@ -27,9 +30,10 @@ ARGUMENTS = {
     "corpus": {"help": "a corpus file or a folder of them"},
     "model": {"help": "folder of a saved model or of a model store"},
     "store": {"help": "folder of a model store, which is started if need be"},
-    "batch": {"help": "name of this batch; a name that was applied before is skipped"},
+    "batch": {"help": "name of this batch; a name that was applied before is skipped, or refused if its rows differ"},
     "saved": {"help": "folder of saved text lines, or a folder of run_name=NAME or model_name=NAME folders"},
-    "counters": {"help": "Parquet table of the model's counter_name and amount"},
+    "counts": {"help": "folder of one model's count lines"},
+    "counters": {"help": "folder of that model's counter names and amounts, as text or Parquet"},
     "feed": {"help": "folder in which Parquet files of stories arrive"},
     "changes": {"help": "folder in which Parquet files of label changes arrive"},
     "feed_job": {"choices": FEED_JOBS},
@@ -42,10 +46,12 @@ ARGUMENTS = {
     "--input-format": {"choices": FILE_FORMATS, "default": "text"},
     "--output-format": {"choices": FILE_FORMATS, "default": "text"},
     "--set-aside-malformed": {"action": "store_true", "help": "do not fail on lines without a tab"},
+    "--line-numbers": {"action": "store_true", "help": "name documents by file and line, which copies the corpus once"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that have arrived)"},
 }
 READING = ("--input-format", "--set-aside-malformed")
+TEXT_MODEL = ("counts", "counters", "--classes")
 STREAMING = ("--interval", "--files-per-batch")
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -62,9 +68,22 @@ def _takes(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _corpus(spark: SparkSession, options: Namespace, with_ids: bool) -> DataFrame:
+def _corpus(spark: SparkSession, options: Namespace) -> AbstractContextManager[DataFrame]:
     set_aside = f"{options.output}/malformed" if options.set_aside_malformed else None
-    return read_corpus(spark, options.corpus, options.input_format, set_aside, with_ids)
+    if getattr(options, "line_numbers", False):
+        return nullcontext(read_corpus(spark, options.corpus, options.input_format, set_aside))
+    return open_corpus(spark, options.corpus, options.input_format, set_aside)
+
+
+def _text_model(spark: SparkSession, options: Namespace) -> Model:
+    counters = read_counters(spark, options.counters)
+    return saved_runs.load_text_model(options.counts, counters, options.output, options.classes)
+
+
+def _classify(spark: SparkSession, options: Namespace, model: Model) -> None:
+    with _corpus(spark, options) as corpus:
+        folder = f"{options.output}/predictions"
+        stages.save_predictions(corpus, model, folder, options.output_format, options.num_files)
 
 
 @_takes("train", "test", "output", "num_files", "--classes", *READING)
@@ -82,18 +101,44 @@ def run(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+@_takes("train", "test", "output", "num_files", "--classes")
+def run_stages(spark: SparkSession, options: Namespace) -> None:
+    """Train, classify and evaluate through text files of counts, token scores, scores and predictions."""
+    run_through_text_files(spark, options.train, options.test, options.output, options.num_files, options.classes)
+
+
 @_takes("corpus", "output", "--classes", *READING)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train a model and save it."""
-    print(stages.train_and_save(_corpus(spark, options, with_ids=False), options.output, options.classes).statistics)
+    with _corpus(spark, options) as corpus:
+        print(stages.train_and_save(corpus, options.output, options.classes).statistics)
 
 
-@_takes("model", "corpus", "output", "--num-files", "--output-format", *READING)
+@_takes("corpus", "output", "--classes", "--num-files", *READING)
+def count(spark: SparkSession, options: Namespace) -> None:
+    """Train a model and save it as text: count lines in 'counts', and totals in 'counters'."""
+    with _corpus(spark, options) as corpus:
+        stages.save_term_counts(corpus, options.output, options.classes, options.num_files, counters_format="text")
+
+
+@_takes("model", "corpus", "output", "--num-files", "--output-format", "--line-numbers", *READING)
 def classify(spark: SparkSession, options: Namespace) -> None:
     """Classify a corpus with a saved model."""
-    model = load_model(spark, options.model)
-    corpus = _corpus(spark, options, with_ids=True)
-    stages.save_predictions(corpus, model, f"{options.output}/predictions", options.output_format, options.num_files)
+    _classify(spark, options, load_model(spark, options.model))
+
+
+@_takes(*TEXT_MODEL, "corpus", "output", "--num-files", "--output-format", "--line-numbers", *READING)
+def classify_by_counts(spark: SparkSession, options: Namespace) -> None:
+    """Classify a corpus with a model that was saved as text."""
+    _classify(spark, options, _text_model(spark, options))
+
+
+@_takes(*TEXT_MODEL, "corpus", "output", "--num-files", "--line-numbers", *READING)
+def score_tokens(spark: SparkSession, options: Namespace) -> None:
+    """Write a score line for every token occurrence and class to 'token_scores'."""
+    model = _text_model(spark, options)
+    with _corpus(spark, options) as corpus:
+        stages.save_token_score_lines(corpus, model, f"{options.output}/token_scores", options.num_files)
 
 
 @_takes("saved", "output", "--classes")
@@ -123,7 +168,7 @@ def load_scores(spark: SparkSession, options: Namespace) -> None:
 @_takes("saved", "counters", "output", "--classes", "--num-files")
 def sum_token_scores(spark: SparkSession, options: Namespace) -> None:
     """Add saved token scores up to document scores."""
-    counters = spark.read.parquet(options.counters)
+    counters = read_counters(spark, options.counters)
     saved_runs.finish_token_scores(options.saved, counters, options.output, options.classes, options.num_files)
 
 
@@ -164,12 +209,15 @@ def stream_label_check(spark: SparkSession, options: Namespace) -> None:
     job.start(feed, changes, options.interval).awaitTermination()
 
 
-@_takes("job", "tables", "output")
+@_takes("job", "tables", "output", "--num-files")
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job on a folder of tables, and write its rows to the table 'result'."""
     job = ready_made_jobs()[options.job]
-    own_files = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    job(spark, options.tables, **own_files).write.parquet(f"{options.output}/result")
+    accepted = inspect.signature(job).parameters
+    if options.num_files is not None and "num_files" not in accepted:
+        raise ValueError(f"{options.job} has no number of files to choose")
+    chosen = {name: getattr(options, name) for name in ("output", "num_files") if name in accepted}
+    job(spark, options.tables, **chosen).write.parquet(f"{options.output}/result")
 
 
 def _parser() -> ArgumentParser:

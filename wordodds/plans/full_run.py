@@ -14,6 +14,7 @@ stopped run can be resumed without removing anything, and a partly written outpu
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -24,12 +25,12 @@ from wordodds.operators.documents import tokenize
 from wordodds.operators.evaluation import accuracy, with_report
 from wordodds.operators.model import Model, count_by_class
 from wordodds.operators.scoring import best_class, class_scores, score
-from wordodds.sources.corpus import check_format, read_corpus
+from wordodds.sources.corpus import check_format, open_corpus
 from wordodds.sources.layouts import parse_score_lines
 from wordodds.sources.models import load_model, save_counts_as_model
 from wordodds.sources.scores import write_predictions, write_scores
 from wordodds.sources.text import check_num_files, read_lines
-from wordodds.storage import files
+from wordodds.storage import files, scratch
 
 # The stages in the order they run, each with the name of its folder.
 STAGE_FOLDERS = {"model": "model", "scores": "scores", "predictions": "output", "evaluation": "evaluation"}
@@ -70,7 +71,9 @@ class Run:
         """Run the unfinished stages in order, stopping at the first failure. Returns whether each stage was reused."""
         self._claim_base()
         writers = (self.write_model, self.write_scores, self.write_predictions, self.write_evaluation)
-        return {stage: self._finish(stage, write) for stage, write in zip(STAGE_FOLDERS, writers)}
+        reused = {stage: self._finish(stage, write) for stage, write in zip(STAGE_FOLDERS, writers)}
+        files.touch(self.spark, f"{self.base}/run/complete")
+        return reused
 
     def _claim_base(self) -> None:
         record = f"{self.base}/run/arguments.json"
@@ -81,7 +84,7 @@ class Run:
             files.write_text(self.spark, record, arguments)
         elif (recorded := files.read_text(self.spark, record)) != arguments:
             raise ValueError(f"the run in {self.base} was started with other arguments: {recorded}")
-        elif files.exists(self.spark, self.folder("evaluation")):
+        elif files.exists(self.spark, f"{self.base}/run/complete"):
             raise FileExistsError(f"the run in {self.base} has already finished")
 
     def _finish(self, stage: str, write: Callable[[str], None]) -> bool:
@@ -89,31 +92,32 @@ class Run:
         reused = files.exists(self.spark, marker)
         if not reused:
             attempt = f"{stage}-{uuid4().hex}"
-            write(f"{attempts}/{attempt}")
+            with scratch.scope(self.spark):
+                write(f"{attempts}/{attempt}")
             files.write_text(self.spark, marker, attempt)
-        # The marker comes first, so an attempt that stopped just before this move is completed by the next one.
-        finished = f"{attempts}/{files.read_text(self.spark, marker)}"
-        if files.exists(self.spark, finished):
-            files.rename(self.spark, finished, self.folder(stage))
+        # The marker comes first, so an attempt that stopped before or during this move is completed by the next one.
+        files.finish_move(self.spark, f"{attempts}/{files.read_text(self.spark, marker)}", self.folder(stage))
         return reused
 
-    def _documents(self, path: str, folder: str, with_ids: bool) -> DataFrame:
+    def _corpus(self, path: str, folder: str) -> AbstractContextManager[DataFrame]:
         set_aside = f"{folder}/malformed" if self.arguments.set_aside_malformed else None
-        return tokenize(read_corpus(self.spark, path, self.arguments.input_format, set_aside, with_ids))
+        return open_corpus(self.spark, path, self.arguments.input_format, set_aside)
 
     def write_model(self, folder: str) -> None:
         """First stage: count the training corpus."""
-        training = self._documents(self.arguments.train_path, folder, with_ids=False)
-        save_counts_as_model(count_by_class(training, self.arguments.classes), self.arguments.classes, folder)
+        classes = self.arguments.classes
+        with self._corpus(self.arguments.train_path, folder) as training:
+            save_counts_as_model(count_by_class(tokenize(training), classes), classes, folder)
 
-    def compute_scores(self, folder: str) -> DataFrame:
+    def compute_scores(self, test: DataFrame) -> DataFrame:
         """The rows that the second stage writes."""
-        scored = score(self._documents(self.arguments.test_path, folder, with_ids=True), self.model())
+        scored = score(tokenize(test), self.model())
         return class_scores(scored, self.arguments.classes).withColumn("doc_id", scored["doc_id"].cast("string"))
 
     def write_scores(self, folder: str) -> None:
         """Second stage: score the test corpus."""
-        write_scores(self.compute_scores(folder), f"{folder}/rows", "parquet")
+        with self._corpus(self.arguments.test_path, folder) as test:
+            write_scores(self.compute_scores(test), f"{folder}/rows", "parquet")
 
     def write_predictions(self, folder: str) -> None:
         """Third stage: keep each document's best class."""

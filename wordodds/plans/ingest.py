@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordodds.sources.layouts import parse_corpus_lines
-from wordodds.sources.text import read_numbered_lines
+from wordodds.sources.layouts import corpus_fields, is_corpus_line, parse_corpus_lines
+from wordodds.sources.text import numbered_lines
 
-DOCUMENTS_SCHEMA = "file_name string, line_number bigint, labels string, body string"
-MALFORMED_SCHEMA = "file_name string, line_number bigint, line string"
+LINES_SCHEMA = "file_name string, line_number bigint, labels string, body string, line string, status string"
 
 
 def ingest_corpus(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
-    """Load a text file or a folder of them into the tables ``documents`` and ``malformed`` below ``output``.
+    """Load a text file or a folder of them into the new table ``output``, and return every line with its ``status``.
 
-    Returns every line with its ``status``. If ``strict``, a malformed line fails the job before anything is written.
+    The documents go to the partition ``status=ok``, and malformed lines, whole, to ``status=malformed``. The text is
+    read once to count its lines and once to write them. If ``strict``, a malformed line fails the job in between.
     """
-    malformed = None if strict else f"{output}/malformed"
-    parse_corpus_lines(read_numbered_lines(spark, path)).accept(malformed).write.parquet(f"{output}/documents")
-    lines = spark.read.schema(DOCUMENTS_SCHEMA).parquet(f"{output}/documents").withColumn("status", F.lit("ok"))
-    if malformed:
-        set_aside = spark.read.schema(MALFORMED_SCHEMA).parquet(malformed).withColumn("status", F.lit("malformed"))
-        lines = lines.unionByName(set_aside, allowMissingColumns=True)
-    return lines.select("file_name", "line_number", "status", "labels", "body")
+    with numbered_lines(spark, path, flagged=~is_corpus_line()) as (lines, n_malformed):
+        if strict and n_malformed:
+            parse_corpus_lines(lines).accept(set_aside=None)
+        outcome = {
+            "line": F.when(~is_corpus_line(), F.col("line")),
+            "status": F.when(is_corpus_line(), "ok").otherwise("malformed"),
+        }
+        lines.withColumns(corpus_fields() | outcome).write.partitionBy("status").parquet(output)
+    written = spark.read.schema(LINES_SCHEMA).parquet(output)
+    return written.select("file_name", "line_number", "status", "labels", "body")

@@ -1,6 +1,6 @@
 """Jobs that load or finish the text files of earlier runs.
 
-Each reads a folder of text files and writes the lines it rejects to ``rejected`` below its output folder.
+Each reads a folder of text files and writes the lines it rejects, if any, to ``rejected`` below its output folder.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,10 @@ from wordodds.operators.model import Model
 from wordodds.operators.saved_models import model_from_saved, statistics_from_counters, summed_counts
 from wordodds.operators.saved_scores import run_accuracy, sum_token_scores
 from wordodds.operators.scoring import best_class
+from wordodds.sources.layouts import parse_score_lines
 from wordodds.sources.models import read_count_lines
-from wordodds.sources.scores import read_runs, read_scores, write_predictions, write_scores
+from wordodds.sources.scores import read_runs, write_predictions, write_scores
+from wordodds.sources.text import read_lines
 from wordodds.storage.scratch import materialize, write_table
 
 COUNTS_SCHEMA = "model_name string, class string, token string, n bigint"
@@ -22,22 +24,23 @@ SCORES_SCHEMA = "run_name string, file_name string, labels string, doc_id string
 
 def load_counts(spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES) -> DataFrame:
     """Load count lines into the table ``counts``, with one positive sum per model, class and token."""
-    lines = read_count_lines(spark, path, classes).accept(f"{output}/rejected")
-    summed_counts(lines).write.parquet(f"{output}/counts")
+    with read_count_lines(spark, path, classes).screened(f"{output}/rejected") as lines:
+        summed_counts(lines).write.parquet(f"{output}/counts")
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{output}/counts")
 
 
 def load_scores(spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES) -> DataFrame:
     """Load score or prediction lines into the table ``scores``, one row per valid line."""
-    read_runs(spark, path, classes).accept(f"{output}/rejected").write.parquet(f"{output}/scores")
+    with read_runs(spark, path, classes).screened(f"{output}/rejected") as scores:
+        scores.write.parquet(f"{output}/scores")
     return spark.read.schema(SCORES_SCHEMA).parquet(f"{output}/scores")
 
 
 def load_text_model(path: str, counters: DataFrame, output: str, classes: Sequence[str] = NEWS_CLASSES) -> Model:
     """Load one model from its count lines and its counters. Fails if it could not score."""
     classes = class_list(classes)
-    counts = read_count_lines(counters.sparkSession, path, classes).accept(f"{output}/rejected")
-    return model_from_saved(counts, counters, classes)
+    with read_count_lines(counters.sparkSession, path, classes).screened(f"{output}/rejected") as counts:
+        return model_from_saved(counts, counters, classes)
 
 
 def finish_token_scores(
@@ -45,8 +48,8 @@ def finish_token_scores(
 ) -> DataFrame:
     """Add saved token scores up to document scores, with the priors of ``counters``, and write them to ``scores``."""
     statistics = statistics_from_counters(counters, class_list(classes))
-    token_scores = read_scores(counters.sparkSession, path, classes, set_aside=f"{output}/rejected")
-    scores = materialize(sum_token_scores(token_scores, statistics))
+    with parse_score_lines(read_lines(counters.sparkSession, path), classes).screened(f"{output}/rejected") as lines:
+        scores = materialize(sum_token_scores(lines.drop("file_name"), statistics))
     write_scores(scores, f"{output}/scores", num_files=num_files)
     return scores
 
@@ -55,8 +58,8 @@ def pick_best_classes(
     spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES, num_files: int | None = None
 ) -> DataFrame:
     """Reduce each run's saved scores to one class per document, and write them to ``predictions``, run by run."""
-    scores = read_runs(spark, path, classes).accept(f"{output}/rejected")
-    predictions = materialize(best_class(scores.drop("file_name"), classes))
+    with read_runs(spark, path, classes).screened(f"{output}/rejected") as scores:
+        predictions = materialize(best_class(scores.drop("file_name"), classes))
     write_predictions(predictions, f"{output}/predictions", num_files=num_files)
     return predictions
 
@@ -65,8 +68,9 @@ def evaluate_predictions(
     spark: SparkSession, path: str, output: str, classes: Sequence[str] = NEWS_CLASSES
 ) -> DataFrame:
     """Write each run's accuracy to the table ``evaluation``, and print its report."""
-    predictions, rejected = read_runs(spark, path, classes)
-    runs = write_table(run_accuracy(predictions, write_table(rejected, f"{output}/rejected")), f"{output}/evaluation")
+    lines = read_runs(spark, path, classes)
+    rejected = write_table(lines.rejected, f"{output}/rejected")
+    runs = write_table(run_accuracy(lines.valid, rejected), f"{output}/evaluation")
     for run_name, report in sorted(runs.select("run_name", "report").collect()):
         print(f"{run_name}: {report or 'no valid predictions'}")
     return runs

@@ -11,9 +11,9 @@ from wordodds.operators.model import Model, count_by_class, likelihood_table, tr
 from wordodds.operators.saved_models import counters_of
 from wordodds.operators.scoring import class_scores, classify, score, token_log_likelihoods
 from wordodds.sources.layouts import parse_count_lines, parse_score_lines
-from wordodds.sources.models import load_model, save_counts_as_model, write_count_lines
+from wordodds.sources.models import load_model, save_counts_as_model, write_count_lines, write_counters
 from wordodds.sources.scores import write_scores
-from wordodds.sources.text import in_files, read_lines
+from wordodds.sources.text import read_lines, write_parquet
 from wordodds.storage.local import local_table
 from wordodds.storage.scratch import write_table
 
@@ -26,7 +26,11 @@ def train_and_save(corpus: DataFrame, path: str, classes: Sequence[str] = NEWS_C
 
 
 def save_term_counts(
-    corpus: DataFrame, output: str, classes: Sequence[str] = NEWS_CLASSES, num_files: int | None = None
+    corpus: DataFrame,
+    output: str,
+    classes: Sequence[str] = NEWS_CLASSES,
+    num_files: int | None = None,
+    counters_format: str = "parquet",
 ) -> DataFrame:
     """Write a corpus's count lines to ``counts``, and print its totals and write them to ``counters``.
 
@@ -36,8 +40,7 @@ def save_term_counts(
     model = train(tokenize(corpus), classes, allow_empty=True)
     write_count_lines(model, f"{output}/counts", num_files)
     counters = counters_of(model.statistics)
-    totals = local_table(spark, counters.items(), "counter_name string, amount bigint")
-    totals.coalesce(1).write.parquet(f"{output}/counters")
+    write_counters(spark, counters, f"{output}/counters", counters_format)
     print(" ".join(f"{name}={amount}" for name, amount in counters.items()))
     written = read_lines(spark, f"{output}/counts").withColumn("text", F.col("line"))
     return parse_count_lines(written, model.classes).valid.selectExpr("class", "token", "n", "text AS line")
@@ -45,8 +48,9 @@ def save_term_counts(
 
 def save_token_scores(corpus: DataFrame, model: Model, path: str, num_files: int | None = None) -> DataFrame:
     """Write the log-likelihood of every distinct token of every document in every class, as a table."""
-    documents = tokenize(corpus.select("doc_id", "body"))
-    return write_table(in_files(token_log_likelihoods(documents, model), num_files), path)
+    token_scores = token_log_likelihoods(tokenize(corpus.select("doc_id", "body")), model)
+    write_parquet(token_scores, path, num_files)
+    return corpus.sparkSession.read.schema(token_scores.schema).parquet(path)
 
 
 def save_token_score_lines(corpus: DataFrame, model: Model, path: str, num_files: int | None = None) -> None:

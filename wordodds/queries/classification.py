@@ -25,9 +25,9 @@ def classify_corpus(
     spark: SparkSession, sf_dir: str, output: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """Write the best class of every test document as text lines, and return them as read back."""
-    workspace = Workspace(spark, sf_dir, output)
-    path = f"{workspace.output}/predictions"
-    return stages.save_predictions(workspace.corpus("test_lines"), workspace.model(), path, num_files=num_files)
+    with Workspace(spark, sf_dir, output) as workspace:
+        path = f"{workspace.output}/predictions"
+        return stages.save_predictions(workspace.corpus("test_lines"), workspace.model(), path, num_files=num_files)
 
 
 PREDICTIONS_SQL = f"WITH {sql.CLASSIFIED} SELECT doc_id, labels, prediction, score FROM predictions"

@@ -1,5 +1,8 @@
 """The inputs that the ready-made jobs share."""
 
+from contextlib import ExitStack
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES
@@ -10,7 +13,7 @@ from wordodds.operators.model import Model, train
 from wordodds.operators.scoring import predict, score
 from wordodds.sources.layouts import Parsed, parse_corpus_lines, parse_count_lines
 from wordodds.sources.tables import read_table, spread_if_narrow, table_path
-from wordodds.storage import files
+from wordodds.storage.batches import content_digest
 from wordodds.storage.scratch import new_path
 
 
@@ -30,9 +33,9 @@ class Inputs:
         """One table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
-    def version(self, *names: str) -> str:
-        """A name for what the tables hold now. It changes when one of them grows, so it can name a batch."""
-        return ", ".join(f"{name} {files.size_in_bytes(self.spark, table_path(self.folder, name))}" for name in names)
+    def version(self, name: str) -> str:
+        """A name for what a table holds now. It changes with any of its rows, so it can name a batch."""
+        return f"{name} {content_digest(self.table(name))}"
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Rows made from the named table, spread over all cores if that table is small."""
@@ -76,11 +79,21 @@ class Inputs:
 
 
 class Workspace(Inputs):
-    """`Inputs` for a job with an output folder. Lines that a table's parser rejects are set aside there."""
+    """`Inputs` for a job with an output folder, as a ``with`` block in which the job runs.
+
+    If a table's parser has rejected any lines by the end of the block, they are set aside in that folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None):
         super().__init__(spark, folder)
         self.output = output_folder(spark, output)
+        self._open_tables = ExitStack()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._open_tables.__exit__(*error)
 
     def _accept(self, lines: Parsed, name: str) -> DataFrame:
-        return lines.accept(f"{self.output}/rejected/{name}")
+        return self._open_tables.enter_context(lines.screened(f"{self.output}/rejected/{name}"))

@@ -13,8 +13,9 @@ from wordodds.sources.tables import read_table
 
 def validate_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each saved model's count files agree with its counters, class by class."""
-    counts, rejected = parse_count_lines(read_table(spark, sf_dir, "count_lines"), NEWS_CLASSES)
-    return saved_models.check_models(counts, rejected, read_table(spark, sf_dir, "model_counters"), NEWS_CLASSES)
+    lines = parse_count_lines(read_table(spark, sf_dir, "count_lines"), NEWS_CLASSES)
+    counters = read_table(spark, sf_dir, "model_counters")
+    return saved_models.check_models(lines.valid, lines.rejected, counters, NEWS_CLASSES)
 
 
 MODEL_CHECKS_SQL = f"""
@@ -38,8 +39,8 @@ FROM checks"""
 
 def merge_saved_models(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge all saved models into one and save it, without reading their corpora again."""
-    workspace = Workspace(spark, sf_dir, output)
-    merged = saved_models.merge_models(workspace.saved_counts(), workspace.table("model_counters"), NEWS_CLASSES)
+    with Workspace(spark, sf_dir, output) as workspace:
+        merged = saved_models.merge_models(workspace.saved_counts(), workspace.table("model_counters"), NEWS_CLASSES)
     save_model(merged, f"{workspace.output}/model")
     return merged.with_statistics(merged.term_counts()).select(
         "class", "token", "n", "n_models", "class_tokens", "class_docs", "n_docs", "vocab_size"

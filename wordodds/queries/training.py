@@ -15,8 +15,9 @@ def train_model(
     spark: SparkSession, sf_dir: str, output: str | None = None, classes: Sequence[str] = NEWS_CLASSES
 ) -> DataFrame:
     """Train and save the model, and return its counts and statistics as read back."""
-    workspace = Workspace(spark, sf_dir, output)
-    return model.describe(stages.train_and_save(workspace.corpus("train_lines"), f"{workspace.output}/model", classes))
+    with Workspace(spark, sf_dir, output) as workspace:
+        saved = stages.train_and_save(workspace.corpus("train_lines"), f"{workspace.output}/model", classes)
+    return model.describe(saved)
 
 
 MODEL_SQL = f"""
@@ -29,8 +30,8 @@ def save_term_counts(
     spark: SparkSession, sf_dir: str, output: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """Write every token's count per class as text lines, with the totals beside them, and return the written lines."""
-    workspace = Workspace(spark, sf_dir, output)
-    return stages.save_term_counts(workspace.corpus("train_lines"), workspace.output, num_files=num_files)
+    with Workspace(spark, sf_dir, output) as workspace:
+        return stages.save_term_counts(workspace.corpus("train_lines"), workspace.output, num_files=num_files)
 
 
 COUNT_LINES_SQL = f"""

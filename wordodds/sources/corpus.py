@@ -1,5 +1,8 @@
 """Reading labelled corpora."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,8 @@ from wordodds.sources.tables import CORPUS_LINES_SCHEMA, spread_if_narrow
 from wordodds.sources.text import read_lines, read_numbered_lines, read_positioned_lines
 
 FILE_FORMATS = ("text", "parquet")
+# The range that monotonically_increasing_id gives each task.
+ROWS_PER_TASK = 1 << 33
 
 
 def check_format(file_format: str) -> None:
@@ -23,7 +28,7 @@ def read_corpus(
 
     A malformed line is an error unless ``set_aside`` names a new folder for such lines. In text files, a document's id
     is its file name and line number, so identical lines stay separate documents. Training needs no ids and can skip
-    the numbering with ``with_ids=False``.
+    the numbering with ``with_ids=False``. Checking and numbering cost passes of their own, which `open_corpus` spares.
     """
     check_format(file_format)
     if file_format == "parquet":
@@ -37,7 +42,27 @@ def read_corpus(
     return corpus.select("doc_id", "labels", "body") if with_ids else corpus.select("labels", "body")
 
 
+@contextmanager
+def open_corpus(
+    spark: SparkSession, path: str, file_format: str = "text", set_aside: str | None = None
+) -> Iterator[DataFrame]:
+    """`read_corpus` for a block that runs a job on the corpus. Clean input is read by that job alone, and not copied.
+
+    In text files, a document's id is its file name, the number of the task that reads it, and its place from 1 among
+    that task's lines. That is unique, and the same when a task is run again, but it depends on how files are divided.
+    """
+    check_format(file_format)
+    if file_format == "parquet":
+        lines = spark.read.schema(CORPUS_LINES_SCHEMA).parquet(path)
+    else:
+        place = F.monotonically_increasing_id() % ROWS_PER_TASK + 1
+        doc_id = F.concat_ws(":", "file_name", F.spark_partition_id(), place)
+        lines = read_lines(spark, path).withColumn("doc_id", doc_id)
+    with parse_corpus_lines(lines).screened(set_aside) as valid:
+        corpus = valid.select("doc_id", "labels", "body")
+        yield spread_if_narrow(corpus, path) if file_format == "parquet" else corpus
+
+
 def read_document_positions(spark: SparkSession, path: str) -> DataFrame:
     """Every corpus line's ``line_number``, ``byte_offset``, ``position_id`` and ``labels``, null if it is malformed."""
-    labels = corpus_fields()["labels"]
-    return read_positioned_lines(spark, path, lambda lines: lines.withColumn("labels", labels).drop("line"))
+    return read_positioned_lines(spark, path, corpus_fields()["labels"]).withColumnRenamed("line", "labels")

@@ -8,10 +8,13 @@ score line  ``<labels>``, labels, ``<id>``, document id, a tab, class, a space,
 """
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordodds.functions import ColumnOrName
@@ -23,37 +26,83 @@ ID_TAG = "<id>"
 COUNT_PATTERN = "[0-9]{1,15}"
 SCORE_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[Ee][+-]?[0-9]+)?"
 
+_COMPLAINT = "malformed line: "
+
 
 class MalformedLineError(ValueError):
     """A line does not fit its layout, and no folder was given in which to set it aside."""
 
 
-class Parsed(NamedTuple):
-    """Lines divided into the ``valid`` ones, with fields in place of ``line``, and the ``rejected`` ones, unchanged."""
+def _saw_only_valid_lines(observation: Observation) -> bool:
+    # Unlike ``Observation.get``, this does not wait for ever if no job has read the lines.
+    seen = observation._jo.getRowOrEmpty()
+    return seen.isDefined() and seen.get().size() == 1 and seen.get().get(0) == 0
+
+
+@dataclass(frozen=True)
+class Parsed:
+    """Rows with a ``line``, the condition under which it fits its layout, and the fields that it then has."""
+
+    lines: DataFrame
+    is_valid: Column
+    fields: dict[str, Column]
+
+    @property
+    def valid(self) -> DataFrame:
+        """The lines that fit, with the fields in place of ``line``."""
+        return self.lines.where(self.is_valid).withColumns(self.fields).drop("line")
 
-    valid: DataFrame
-    rejected: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines, unchanged."""
+        return self.lines.where(~self.is_valid.eqNullSafe(True))
+
+    def _complaint(self) -> Column:
+        shown = (F.substring(name, 1, 200).alias(name) if name == "line" else name for name in self.lines.columns)
+        return F.concat(F.lit(_COMPLAINT), F.to_json(F.struct(*shown)))
 
     def accept(self, set_aside: str | None) -> DataFrame:
-        """The valid rows, once the rejected ones are written to the new folder ``set_aside``.
+        """The valid rows, once a scan of its own has written the rejected ones to the new folder ``set_aside``.
 
         Without a folder this is strict: a rejected line raises `MalformedLineError`.
         """
         if set_aside is not None:
             self.rejected.write.parquet(set_aside)
-        elif example := self.rejected.withColumn("line", F.substring("line", 1, 200)).first():
-            raise MalformedLineError(f"malformed line: {example.asDict()}")
+        elif example := self.rejected.select(self._complaint()).first():
+            raise MalformedLineError(example[0])
         return self.valid
 
+    @contextmanager
+    def screened(self, set_aside: str | None = None) -> Iterator[DataFrame]:
+        """`accept` without a scan of its own, for a block whose first job on the valid rows reads them all.
 
-def _parse(lines: DataFrame, is_valid: Column, fields: dict[str, Column]) -> Parsed:
-    return Parsed(lines.where(is_valid).withColumns(fields).drop("line"), lines.where(~is_valid.eqNullSafe(True)))
+        That job also counts the rejected lines, and they are written to ``set_aside`` only if there are any. Without
+        a folder, the job fails on the first of them.
+        """
+        if set_aside is not None:
+            observation = Observation()
+            counted = self.lines.observe(observation, F.count_if(~self.is_valid.eqNullSafe(True)))
+            yield replace(self, lines=counted).valid
+            if not _saw_only_valid_lines(observation):
+                self.rejected.write.parquet(set_aside)
+            return
+        try:
+            yield replace(self, is_valid=F.when(self.is_valid, True).otherwise(F.raise_error(self._complaint()))).valid
+        except (PySparkException, Py4JJavaError) as error:
+            if complaint := re.search(rf"{_COMPLAINT}\{{.*\}}", str(error)):
+                raise MalformedLineError(complaint[0]) from error
+            raise
 
 
 def _any_of(classes: Sequence[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, classes))})"
 
 
+def is_corpus_line() -> Column:
+    """Whether ``line`` has a tab."""
+    return F.expr(r"contains(line, '\t')")
+
+
 def corpus_fields() -> dict[str, Column]:
     """The ``labels`` and ``body`` of a corpus ``line``; both null if it is null or has no tab."""
     return {
@@ -64,14 +113,14 @@ def corpus_fields() -> dict[str, Column]:
 
 def parse_corpus_lines(lines: DataFrame) -> Parsed:
     """Split corpus lines at their first tab into ``labels`` and ``body``."""
-    return _parse(lines, F.expr(r"contains(line, '\t')"), corpus_fields())
+    return Parsed(lines, is_corpus_line(), corpus_fields())
 
 
 def parse_count_lines(lines: DataFrame, classes: Sequence[str]) -> Parsed:
     """Read ``class``, ``token`` and ``n`` from lines of exactly three fields between any ASCII white space."""
     is_valid = F.col("line").rlike(rf"\A\s*+{_any_of(classes)}\s++\S++\s++{COUNT_PATTERN}\s*+\z")
     field = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
-    return _parse(
+    return Parsed(
         lines, is_valid, {"class": F.get(field, 0), "token": F.get(field, 1), "n": F.get(field, 2).try_cast("bigint")}
     )
 
@@ -93,7 +142,7 @@ def parse_score_lines(lines: DataFrame, classes: Sequence[str]) -> Parsed:
         "class": F.substring_index(verdict, " ", 1),
         "score": score,
     }
-    return _parse(lines, F.col("line").rlike(pattern) & (F.abs(score) < float("inf")), fields)
+    return Parsed(lines, F.col("line").rlike(pattern) & (F.abs(score) < float("inf")), fields)
 
 
 def score_line(class_name: ColumnOrName) -> Column:

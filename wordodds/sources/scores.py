@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.sources.corpus import check_format
 from wordodds.sources.layouts import Parsed, parse_score_lines, score_line
-from wordodds.sources.text import in_files, read_lines, write_lines
+from wordodds.sources.text import read_lines, write_lines, write_parquet
 
 SCORE_COLUMNS = ("labels", "doc_id", "class", "score")
 
@@ -21,7 +21,7 @@ def write_scores(scores: DataFrame, path: str, file_format: str = "text", num_fi
     if file_format == "text":
         write_lines(scores, score_line("class"), path, num_files, *runs)
     else:
-        in_files(scores.select(*SCORE_COLUMNS, *runs), num_files).write.partitionBy(*runs).parquet(path)
+        write_parquet(scores.select(*SCORE_COLUMNS, *runs), path, num_files, *runs)
 
 
 def write_predictions(

@@ -7,23 +7,32 @@ Large files are read in splits. To number their lines, each split is measured, t
 split its starting point, and the lines look that up. So no group of lines is larger than a split.
 """
 
-from collections.abc import Callable
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wordodds.operators.lookup import lookup, lookup_table
+from wordodds.operators.lookup import LookupTable, lookup_table, measure
+from wordodds.settings import default_settings
 from wordodds.storage import files
 from wordodds.storage.scratch import materialize
 
+BYTE_ORDER_MARK = "\ufeff"
 BYTE_ORDER_MARK_BYTES = 3
+# Of a file larger than the first size, so many bytes at either end are looked at to tell how its lines end.
+LARGE_FILE_BYTES = 16 * 1024 * 1024
+PROBED_BYTES = 1024 * 1024
 
 _EARLIER_SPLITS = "OVER (PARTITION BY file_name ORDER BY path, start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 # Where a line was read. Within a split, rows are numbered consecutively in the order of the file.
 _STAMP = (
     "_metadata.file_path AS path",
     "_metadata.file_block_start AS start",
-    "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+    "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS split",
     "monotonically_increasing_id() AS row",
 )
 
@@ -71,39 +80,95 @@ def _measure_splits(stamped: DataFrame, *also: Column) -> DataFrame:
     )
 
 
+def _stamped_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _scan(spark, path).selectExpr("file_name", "line", *_STAMP)
+
+
+def _number(stamped: DataFrame, flagged: Column) -> tuple[DataFrame, int]:
+    measured = _measure_splits(stamped, F.count_if(flagged).alias("n_flagged")).drop("file_name", "path", "start")
+    splits, totals = measure(measured, "split", width=4, n_flagged=F.expr("nvl(sum(n_flagged), 0)"))
+    line_number = """if(row - first_row BETWEEN 0 AND n_lines - 1, row + row_shift,
+        raise_error('the files have changed since their lines were counted')) AS line_number"""
+    return _with_splits(stamped, splits).selectExpr("file_name", line_number, "line"), totals["n_flagged"]
+
+
+def _with_splits(stamped: DataFrame, splits: LookupTable) -> DataFrame:
+    """The lines are shuffled only if the table of splits is too large to broadcast."""
+    return stamped.join(splits.hinted(), "split", "left")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` with each line's ``line_number``, from 1 in its file.
 
-    The lines are stored once as they are read, because a second scan might divide the files differently. They are
-    shuffled only if the table of splits is too large to broadcast.
+    The lines are stored as they are read, because a later scan might divide the files differently.
     """
-    stamped = materialize(_scan(spark, path).selectExpr("file_name", "line", *_STAMP))
-    splits = lookup_table(_measure_splits(stamped).select("split", "row_shift"), "split", width=1)
-    return lookup(stamped, splits).selectExpr("file_name", "row + row_shift AS line_number", "line")
+    return _number(materialize(_stamped_lines(spark, path)), F.lit(False))[0]
 
 
-def read_positioned_lines(
-    spark: SparkSession, path: str, extract: Callable[[DataFrame], DataFrame] = lambda lines: lines
-) -> DataFrame:
-    """`read_numbered_lines` with each line's ``byte_offset`` and a ``position_id`` made of file name and offset.
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str, flagged: Column) -> Iterator[tuple[DataFrame, int]]:
+    """`read_numbered_lines` without the copy, for use inside the block, and how many lines meet ``flagged``.
 
-    Offsets are running totals, for which each split is sorted. ``extract`` can replace ``line`` by the parts of it that
-    are needed, so that only those are shuffled.
+    The block fixes the number of cores by which Spark divides files, so that its scans agree while executors change.
     """
-    # Only LF ends a record here, so that the bytes of the other endings can still be seen and counted.
-    lines_of_record = r"""if(
-        contains(line, '\r'),
-        transform(
-            regexp_extract_all(line || '\n', '[^\r\n]*(?:\r\n|\r|\n)', 0),
-            ended -> struct(trim(TRAILING '\r\n' FROM ended) AS line, octet_length(ended) AS n_bytes)),
-        array(struct(line, octet_length(line) + 1 AS n_bytes)))"""
-    lines = (
-        _scan(spark, path, lineSep="\n")
-        .selectExpr("file_name", "_metadata", f"inline({lines_of_record})")
-        .selectExpr("file_name", "line", "n_bytes", "_metadata.file_size", *_STAMP)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        yield _number(_stamped_lines(spark, path), flagged)
+
+
+def _large_files_with_cr_endings(spark: SparkSession, path: str) -> list[str]:
+    """The large files that have a CR, but no LF, near their ends."""
+    if files.exists(spark, path) and files.size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return []
+    listed = spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES)
+    found = []
+    for address, name, size in listed.select("_metadata.file_path", "path", "length").collect():
+        ends = b"".join(files.read_range(spark, name, start, PROBED_BYTES) for start in (0, size - PROBED_BYTES))
+        if b"\r" in ends and b"\n" not in ends:
+            found.append(address)
+    return found
+
+
+def _measured_lines(spark: SparkSession, path: str, separator: str, is_chosen: Column) -> DataFrame:
+    """The lines of the chosen files with their ``n_bytes``, of which ``lead`` still belong to the line before.
+
+    Only ``separator`` ends a record here, so that the bytes of the other endings can still be seen and counted.
+    """
+    ending = F.lit(separator)
+    # Where CR ends records, the LF of a CRLF opens the next one.
+    lead = F.col("line").startswith("\n").cast("int")
+    ended_lines = F.regexp_extract_all(
+        F.concat(F.substr("line", lead + 1), ending), F.lit(r"[^\r\n]*+(?:\r\n|\r|\n)"), 0
+    )
+
+    def measured(line: Column, n_bytes: Column, own_lead: Column) -> Column:
+        return F.struct(line.alias("line"), (n_bytes + own_lead).alias("n_bytes"), own_lead.alias("lead"))
+
+    def measure_ended(ended: Column, place: Column) -> Column:
+        return measured(F.rtrim(ended, F.lit("\r\n")), F.octet_length(ended), F.when(place == 0, lead).otherwise(0))
+
+    is_one_line = ~F.col("line").contains("\r\n".replace(separator, ""))
+    whole = F.array(measured(F.col("line"), F.octet_length("line") + 1, F.lit(0)))
+    lines = F.when(is_one_line, whole).otherwise(F.transform(ended_lines, measure_ended))
+    return (
+        _scan(spark, path, lineSep=separator)
+        .where(is_chosen)
+        .select("file_name", "_metadata", F.inline_outer(lines))
+        .selectExpr("file_name", "line", "n_bytes", "lead", "_metadata.file_size", *_STAMP)
     )
-    stamped = materialize(extract(lines))
-    content = [name for name in stamped.columns if name == "line" or name not in lines.columns]
+
+
+def read_positioned_lines(spark: SparkSession, path: str, beginning: Column | None = None) -> DataFrame:
+    """Each ``line`` with its ``line_number``, its ``byte_offset`` and a ``position_id`` made of file name and offset.
+
+    Lines are exactly what stands at their offsets, so a byte order mark stays. Offsets are running totals, for which
+    each split is sorted. ``beginning`` can cut ``line`` down to the start of it that is needed, before the shuffle.
+    """
+    by_cr = _large_files_with_cr_endings(spark, path)
+    ends_with_cr = F.col("_metadata.file_path").isin(by_cr)
+    lines = _measured_lines(spark, path, "\n", ~ends_with_cr)
+    if by_cr:
+        lines = lines.union(_measured_lines(spark, path, "\r", ends_with_cr))
+    stamped = materialize(lines if beginning is None else lines.withColumn("line", beginning))
 
     # The reader hides a byte order mark, but its bytes are missing from the total: all, or one less if the file's last
     # line was counted with an ending that it does not have.
@@ -113,18 +178,19 @@ def read_positioned_lines(
         _measure_splits(stamped, F.expr("sum(n_bytes) AS n_bytes"), F.expr("max(file_size) AS file_size"))
         .withColumn("mark_bytes", F.when(has_mark, BYTE_ORDER_MARK_BYTES).otherwise(0))
         .withColumn("bytes_before", F.expr(f"sum(n_bytes + mark_bytes) {_EARLIER_SPLITS}"))
-        .select("split", "row_shift", "mark_bytes", "bytes_before")
+        .select("split", "first_row", "row_shift", "mark_bytes", "bytes_before")
     )
     within = "sum(n_bytes) OVER (PARTITION BY split ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    hidden = F.when(F.expr("mark_bytes > 0 AND row = first_row"), BYTE_ORDER_MARK).otherwise("")
     return (
-        lookup(stamped, lookup_table(splits, "split", width=3))
-        .withColumn("byte_offset", F.expr(f"nvl(bytes_before, 0) + nvl(mark_bytes + {within}, 0)"))
+        _with_splits(stamped, lookup_table(splits, "split", width=4))
+        .withColumn("byte_offset", F.expr(f"nvl(bytes_before, 0) + nvl(mark_bytes + {within}, 0) + lead"))
         .select(
             "file_name",
             F.expr("row + row_shift AS line_number"),
             "byte_offset",
             F.concat_ws(":", "file_name", "byte_offset").alias("position_id"),
-            *content,
+            F.concat(hidden, "line").alias("line"),
         )
     )
 
@@ -153,13 +219,24 @@ def write_lines(
     """Write one ``line`` per row into a new folder, or into one sub-folder per value of ``folder_column``."""
     folders = [folder_column] if folder_column else []
     in_files(rows, num_files).select(line, *folders).write.partitionBy(*folders).text(path)
-    if num_files is not None:
-        names = files.Matches(rows.sparkSession, f"{path}/{folder_column}=*") if folder_column else ["."]
-        for name in names:
-            _fill_up(rows.sparkSession, f"{path}/{name}", num_files)
+    _fill_up(rows.sparkSession, path, folder_column, num_files, "txt", b"")
+
+
+def write_parquet(rows: DataFrame, path: str, num_files: int | None = None, folder_column: str | None = None) -> None:
+    """`write_lines` for a table."""
+    folders = [folder_column] if folder_column else []
+    in_files(rows, num_files).write.partitionBy(*folders).parquet(path)
+    no_rows = io.BytesIO()
+    pq.write_table(to_arrow_schema(rows.drop(*folders).schema).empty_table(), no_rows)
+    _fill_up(rows.sparkSession, path, folder_column, num_files, "parquet", no_rows.getvalue())
 
 
-def _fill_up(spark: SparkSession, folder: str, num_files: int) -> None:
+def _fill_up(
+    spark: SparkSession, path: str, folder_column: str | None, num_files: int | None, suffix: str, content: bytes
+) -> None:
     """Spark writes no file for a partition without rows, so add empty ones up to the chosen number."""
-    for number in range(len(files.Matches(spark, f"{folder}/part-*")), num_files):
-        files.write_text(spark, f"{folder}/part-empty-{number:05d}.txt", "")
+    if num_files is None:
+        return
+    for name in files.Matches(spark, f"{path}/{folder_column}=*") if folder_column else ["."]:
+        for number in range(len(files.Matches(spark, f"{path}/{name}/part-*")), num_files):
+            files.write_bytes(spark, f"{path}/{name}/part-empty-{number:05d}.{suffix}", content)
