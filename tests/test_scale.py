@@ -1,6 +1,7 @@
 """What keeps the jobs working on large and skewed data: join routes, bounded groups and the shape of the plans."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -10,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import physical_plan, settings
+from tests.helpers import executed_plans, physical_plan, settings
 from wordodds import classify, score
 from wordodds.operators.documents import occurrences, term_frequencies, tokenize
+from wordodds.operators.inspection import explain_predictions
 from wordodds.operators.lookup import (
     BROADCAST_LIMIT_SETTING,
     frequent_part,
@@ -24,6 +26,8 @@ from wordodds.operators.lookup import (
 )
 from wordodds.operators.model import count_by_class
 from wordodds.operators.ordering import descending_totals, top_per_group
+from wordodds.operators.scoring import token_log_likelihoods
+from wordodds.operators.validation import leave_one_out
 from wordodds.queries import classification
 from wordodds.sources import tables
 from wordodds.sources.layouts import parse_corpus_lines
@@ -132,6 +136,24 @@ def test_a_large_model_is_not_broadcast_whole_and_still_tokenizes_once(spark, do
     assert [plan.count(step) for step in ("array_remove(", "BroadcastHashJoin", "SortMergeJoin")] == [1, 1, 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        pytest.param(lambda corpus, model: token_log_likelihoods(tokenize(corpus), model), 1, id="token scores"),
+        pytest.param(lambda corpus, model: explain_predictions(corpus, model, 3), 1, id="explanations"),
+        pytest.param(lambda corpus, model: leave_one_out(corpus, model.classes), 2, id="training and leaving one out"),
+    ],
+)
+def test_jobs_on_single_tokens_tokenize_once_and_shuffle_no_body(spark, small_tables, news_model, job, passes):
+    corpus = parse_corpus_lines(tables.read_table(spark, small_tables, "test_lines")).valid.drop("file_name")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}), executed_plans(spark) as plans:
+        rows = job(corpus, news_model).collect()
+    assert_rows(rows, job(corpus, news_model))
+    reading_text = [plan for plan in plans if re.search(r"FileScan.*line#", plan)]
+    assert [plan.count("array_remove(") for plan in reading_text] == [1] * passes
+    assert "Exchange" not in reading_text[-1]
+
+
 def test_term_frequencies_need_no_shuffle(documents):
     plan = physical_plan(term_frequencies(documents))
     assert [plan.count(step) for step in ("array_remove(", "Exchange")] == [1, 0]

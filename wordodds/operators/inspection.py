@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordodds.functions.arrays import elementwise
 from wordodds.functions.labels import class_names, class_position
 from wordodds.functions.scores import MARGIN_DECIMALS, SCORE_DECIMALS, lead, ranking
 from wordodds.operators.counting import IS_MARK, IS_TOKEN, marked_occurrences
@@ -12,7 +13,8 @@ from wordodds.operators.documents import distinct_tokens, tokenize
 from wordodds.operators.lookup import LookupTable, lookup
 from wordodds.operators.model import Model, per_class, train
 from wordodds.operators.ordering import first_rows, top_per_group
-from wordodds.operators.scoring import lookup_counts, score
+from wordodds.operators.scoring import lookup_counts
+from wordodds.storage.scratch import materialize
 
 
 def _strongest_first(value: str) -> list[Column]:
@@ -75,16 +77,19 @@ def closest_calls(scored: DataFrame, classes: Sequence[str], k: int) -> DataFram
 
 def explain_predictions(corpus: DataFrame, model: Model, k: int) -> DataFrame:
     """For each document, the ``k`` tokens with the greatest ``contribution`` to its margin over the runner-up."""
-    bodies = corpus.select("doc_id", "body")
-    calls = with_runner_up(score(tokenize(bodies), model), model.classes).select("doc_id", "prediction", "runner_up")
-    documents = tokenize(bodies.join(calls, "doc_id")).withColumns(
-        {"first": class_position("prediction", model.classes), "second": class_position("runner_up", model.classes)}
-    )
-    contributions = (
-        lookup_counts(documents, model)
-        .withColumn("logliks", model.statistics.log_likelihoods())
-        .withColumn("contribution", F.expr("tf * (logliks[first] - logliks[second])"))
+    model.statistics.require_usable()
+    terms = materialize(lookup_counts(tokenize(corpus.select("doc_id", "body")), model))
+    terms = terms.withColumn("logliks", model.statistics.log_likelihoods())
+    scores = elementwise("{prior} + sum(tf * logliks[{i}])", len(model.classes), prior=model.statistics.log_priors())
+    calls = with_runner_up(terms.groupBy("doc_id").agg(scores.alias("scores")), model.classes).select(
+        "doc_id",
+        "prediction",
+        "runner_up",
+        class_position("prediction", model.classes).alias("first"),
+        class_position("runner_up", model.classes).alias("second"),
     )
+    contribution = F.expr("tf * (logliks[first] - logliks[second])")
+    contributions = terms.join(calls, "doc_id").withColumn("contribution", contribution)
     strongest = first_rows(contributions, ["doc_id"], _strongest_first("contribution"), k)
     return strongest.select("doc_id", "place", "prediction", "runner_up", "token", "contribution")
 

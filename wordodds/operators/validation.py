@@ -81,16 +81,10 @@ def leave_one_out(corpus: DataFrame, classes: Sequence[str]) -> DataFrame:
     """
     classes = class_list(classes)
     width = len(classes)
-    corpus = corpus.select("doc_id", "labels", "body")
-    only_holder = F.expr("if(min(doc_id) = max(doc_id), min(doc_id), NULL) AS doc_id")
-    model = model_from_counts(count_by_class(tokenize(corpus), classes, also=[only_holder]), classes)
+    documents = tokenize(corpus.select("doc_id", "labels", "body"))
+    model = model_from_counts(count_by_class(documents, classes), classes)
     whole = model.statistics
-    own_tokens = model.table.rows.where("doc_id IS NOT NULL").groupBy("doc_id").count()
-    documents = tokenize(
-        corpus.join(own_tokens, "doc_id", "left")
-        .selectExpr("doc_id", "labels", f"double({whole.vocab_size} - nvl(count, 0)) AS vocab_size", "body")
-        .where("vocab_size > 0")
-    )
+    others_vocabulary = f"double({whole.vocab_size} - count_if(total = tf) OVER (PARTITION BY doc_id))"
     member = membership("labels", classes)
     sums = elementwise("sum(tf * log1p((counts[{i}] - member[{i}] * tf) * vocab_size))", width)
     scores = elementwise(
@@ -103,7 +97,9 @@ def leave_one_out(corpus: DataFrame, classes: Sequence[str]) -> DataFrame:
         n_docs=[whole.n_docs] * width,
     )
     scored = (
-        lookup(documents.withColumn("member", member), model.table.select("counts", width=width), term_frequencies)
+        lookup(documents.withColumn("member", member), model.table, term_frequencies)
+        .withColumn("vocab_size", F.expr(others_vocabulary))
+        .where("vocab_size > 0")
         .groupBy("doc_id", "labels", "vocab_size")
         .agg(F.sum("tf").alias("n_tokens"), sums.alias("sums"))
         .withColumn("member", member)
