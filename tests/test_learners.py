@@ -15,8 +15,10 @@ from tests.helpers import documents_of
 from wordodds import NEWS_CLASSES, UnusableModelError
 from wordodds.operators.calibration import fit_temperature
 from wordodds.operators.logistic import train_logistic
+from wordodds.operators.model import NotConvergedError
 from wordodds.operators.soft_labels import cluster_classless
 from wordodds.queries import evaluation, selection, variants
+from wordodds.queries.inputs import Inputs
 
 
 @pytest.fixture(params=["small_tables", "odd_tables"])
@@ -98,6 +100,35 @@ def test_logistic_regression_with_classes_that_no_document_has(spark):
         train_logistic(test, NEWS_CLASSES)
 
 
+def test_logistic_regression_has_a_feature_per_token_and_runs_to_its_tolerance(spark, small_tables):
+    documents = Inputs(spark, small_tables).training()
+    labelled = [each for each in corpora(small_tables)[0] if any(name in each.labels for name in NEWS_CLASSES)]
+    model, stricter = (train_logistic(documents, NEWS_CLASSES, [4.0], tolerance) for tolerance in (1e-4, 1e-7))
+    assert model.stages.stages[-1].numFeatures == len({token for each in labelled for token in each.tokens})
+    assert model.iterations < stricter.iterations
+    found, exact = (
+        dict(each.classify(documents).select("doc_id", "probability").collect()) for each in (model, stricter)
+    )
+    assert found == pytest.approx(exact, abs=0.01)
+    with pytest.raises(NotConvergedError):
+        train_logistic(documents, NEWS_CLASSES, [4.0], max_iterations=3)
+
+
+@pytest.mark.usefixtures("without_whole_broadcasts")
+def test_logistic_regression_refuses_a_vocabulary_that_cannot_be_broadcast(spark):
+    with pytest.raises(UnusableModelError, match="2 tokens exceed"):
+        train_logistic(documents_of(spark, [(1, "CCAT", "profit rose")]), NEWS_CLASSES)
+
+
+def test_the_clustering_job_places_every_classless_document_and_never_stops_unsettled(spark, medium_tables):
+    training = corpora(medium_tables)[0]
+    classless = [each for each in training if each.tokens and not any(name in each.labels for name in NEWS_CLASSES)]
+    rows = variants.cluster_classless_documents(spark, medium_tables).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(each.doc_id for each in classless)
+    with pytest.raises(NotConvergedError):
+        cluster_classless(Inputs(spark, medium_tables).training(), NEWS_CLASSES, max_iterations=1)
+
+
 def test_clusters_recover_planted_topics(spark):
     draw = random.Random(0)
 

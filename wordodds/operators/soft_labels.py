@@ -1,6 +1,7 @@
 """Learning from documents that have no class, by giving each a weight per class and refining it (EM).
 
 Every iteration ends in a written table, so plans stay short and a lost executor costs at most one iteration's work.
+The tables of an iteration are removed once the next one has written its own.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,17 @@ from wordodds.functions.labels import classes_of, is_labelled
 from wordodds.functions.scores import SCORE_DECIMALS, best_position, softmax
 from wordodds.operators.counting import Tally, add_up, count_tokens, tally
 from wordodds.operators.documents import distinct_tokens, occurrences
-from wordodds.operators.lookup import lookup
-from wordodds.operators.model import Model, model_from_counts, train
+from wordodds.operators.lookup import lookup, measure
+from wordodds.operators.model import Model, NotConvergedError, model_from_counts, train
 from wordodds.operators.ordering import top_per_group
 from wordodds.operators.scoring import score
-from wordodds.storage.scratch import materialize, materialize_with_totals
+from wordodds.storage.scratch import Iterations, materialize
 
 # Added to every token's count in every cluster.
 CLUSTER_PSEUDO_COUNT = 0.3
+# All documents move at once, so two that attract each other could swap clusters for ever. After so many iterations,
+# each step therefore goes only half of the way.
+FULL_STEPS = 6
 
 
 def _soft_counts(unlabelled: DataFrame, model: Model) -> DataFrame:
@@ -48,19 +52,21 @@ def train_with_unlabelled(documents: DataFrame, classes: Sequence[str], iteratio
     own_tokens = occurrences(unlabelled.select("tokens")).distinct()
     needed = tally(start.table.rows.join(own_tokens, "token", "left_semi"), width)
     soft_counts = _soft_counts(unlabelled, Model(needed.table, start.statistics))
+    loop = Iterations(documents.sparkSession)
     for _ in range(iterations - 1):
-        summed = tally(add_up(needed.table.rows.unionByName(soft_counts), width), width)
-        statistics = replace(
-            start.statistics,
-            class_docs=np.add(start.statistics.class_docs, summed.group_docs),
-            class_tokens=np.subtract(start.statistics.class_tokens, needed.group_tokens) + summed.group_tokens,
-        )
-        soft_counts = _soft_counts(unlabelled, Model(summed.table, statistics))
+        with loop.step():
+            summed = tally(add_up(needed.table.rows.unionByName(soft_counts), width), width)
+            statistics = replace(
+                start.statistics,
+                class_docs=np.add(start.statistics.class_docs, summed.group_docs),
+                class_tokens=np.subtract(start.statistics.class_tokens, needed.group_tokens) + summed.group_tokens,
+            )
+            soft_counts = _soft_counts(unlabelled, Model(summed.table, statistics))
     return model_from_counts(start.counts_plus(soft_counts), start.classes)
 
 
-def _reassign(members: DataFrame, mixture: Tally, n_clusters: int) -> DataFrame:
-    """Each document's new ``belief``, under the mixture of all the other documents.
+def _reassign(members: DataFrame, mixture: Tally, n_clusters: int, step: float) -> DataFrame:
+    """Each document's ``belief``, moved a ``step`` of the way to what the mixture of all the other documents says.
 
     Leaving the document out matters: otherwise its own rare tokens hold it in whichever cluster it started in.
     """
@@ -81,7 +87,12 @@ def _reassign(members: DataFrame, mixture: Tally, n_clusters: int) -> DataFrame:
             elementwise(f"first({own})", n_clusters).alias("belief"),
         )
         .withColumn("scores", scores)
-        .select("doc_id", softmax("scores").alias("belief"))
+        .select("doc_id", "belief", softmax("scores").alias("target"))
+        .select(
+            "doc_id",
+            (best_position("belief") != best_position("target")).alias("wants_to_move"),
+            elementwise(f"{1 - step!r}D * {own} + {step!r}D * target[{{i}}]", n_clusters).alias("belief"),
+        )
     )
 
 
@@ -99,7 +110,7 @@ def cluster_classless(
     documents: DataFrame,
     classes: Sequence[str],
     n_clusters: int = 6,
-    max_iterations: int = 8,
+    max_iterations: int = 300,
     tolerance: float = 0.02,
     n_top_tokens: int = 10,
     seed: int = 0,
@@ -108,32 +119,36 @@ def cluster_classless(
 
     Gives each such document with tokens its most likely ``cluster`` and that cluster's ``probability``, size
     (``cluster_docs``) and ``top_tokens``. A token counts once per document, so that bursts of one word do not decide.
-    The fit ends early once at most ``tolerance`` of the documents change cluster.
+    The fit ends once at most ``tolerance`` of the documents fit another cluster better than their own. If
+    ``max_iterations`` come first, it raises `NotConvergedError`.
     """
     classless = distinct_tokens(documents.where(F.size(classes_of("labels", classes)) == 0))
-    members = materialize(
-        classless.withColumn("cluster", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n_clusters).cast("int")).select(
-            "doc_id", "tokens", "cluster", elementwise("double(cluster = {i})", n_clusters).alias("belief")
-        )
-    ).where("size(tokens) > 0")
+    texts = materialize(classless.select("doc_id", "tokens")).where("size(tokens) > 0")
+    members = texts.withColumn("cluster", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n_clusters))
+    members = members.withColumn("belief", elementwise("double(cluster = {i})", n_clusters))
     mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
-    sizes = [round(docs) for docs in mixture.group_docs]
-    for _ in range(max_iterations):
-        members, totals = materialize_with_totals(
-            members.selectExpr("doc_id", "tokens", "cluster AS previous")
-            .join(_reassign(members, mixture, n_clusters), "doc_id")
-            .withColumn("cluster", best_position("belief")),
-            moved=F.expr("count_if(cluster <> previous)"),
-            sizes=elementwise("count_if(cluster = {i})", n_clusters),
-        )
-        mixture, sizes = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters), totals["sizes"]
+    loop = Iterations(documents.sparkSession)
+    for iteration in range(max_iterations):
+        with loop.step():
+            moved = _reassign(members, mixture, n_clusters, step=1.0 if iteration < FULL_STEPS else 0.5)
+            beliefs, totals = measure(
+                moved.withColumn("cluster", best_position("belief")),
+                "doc_id",
+                n_clusters + 2,
+                moved=F.count_if("wants_to_move"),
+                sizes=elementwise("count_if(cluster = {i})", n_clusters),
+            )
+            members = texts.join(beliefs.hinted(), "doc_id")
+            mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
         if totals["moved"] <= tolerance * mixture.n_docs:
             break
+    else:
+        raise NotConvergedError(f"over {tolerance:.1%} of the documents still move after {max_iterations} iterations")
     top_tokens = F.lit(_describe_clusters(mixture, n_clusters, n_top_tokens)).cast("array<array<string>>")
-    return members.select(
+    return beliefs.rows.select(
         "doc_id",
         "cluster",
         F.get("belief", "cluster").alias("probability"),
-        F.get(numbers(sizes), "cluster").alias("cluster_docs"),
+        F.get(numbers(totals["sizes"]), "cluster").alias("cluster_docs"),
         F.get(top_tokens, "cluster").alias("top_tokens"),
     )
