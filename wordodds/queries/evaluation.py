@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordodds.classes import NEWS_CLASSES
-from wordodds.operators import calibration, evaluation
+from wordodds.operators import calibration, evaluation, shares
+from wordodds.operators.documents import tokenize
+from wordodds.operators.feed import distinct_stories
+from wordodds.operators.scoring import classify
 from wordodds.queries import sql
 from wordodds.queries.inputs import Inputs
 
@@ -129,3 +132,27 @@ def fit_score_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bootstrap_f1_intervals(spark: SparkSession, sf_dir: str, resamples: int = 500) -> DataFrame:
     """Each class's F1 with a 95% confidence interval from resampling the test documents."""
     return evaluation.bootstrap_f1(Inputs(spark, sf_dir).predictions(), NEWS_CLASSES, resamples)
+
+
+def estimate_class_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each class's daily share of the feed, without its labels: predicted shares corrected for the measured errors."""
+    inputs = Inputs(spark, sf_dir)
+    model = inputs.model()
+    feed = distinct_stories(inputs.table("feed_docs").selectExpr("doc_id", "date(received_at) AS received_day", "body"))
+    rates = shares.error_rates(classify(inputs.test(), model), NEWS_CLASSES)
+    return shares.adjusted_shares(classify(tokenize(feed), model), "received_day", rates, NEWS_CLASSES)
+
+
+CLASS_SHARES_SQL = f"""
+WITH {sql.CLASSIFIED}, {sql.STORIES}, {sql.scores("story_scores", "SELECT 0 AS member, * FROM stories")},
+rates AS (
+    SELECT class, avg((prediction = class)::INT) FILTER (contains(labels, class)) AS hit_rate,
+        avg((prediction = class)::INT) FILTER (NOT contains(labels, class)) AS false_rate
+    FROM classes LEFT JOIN (FROM predictions WHERE regexp_matches(labels, '[CEGM]CAT')) ON true GROUP BY class),
+days AS (
+    SELECT received_at::DATE AS received_day, classes.class, count(*) AS n_docs,
+        count(*) FILTER (story_scores.class = classes.class) AS predicted
+    FROM story_scores JOIN stories USING (doc_id), classes WHERE place = 1 GROUP BY ALL)
+SELECT days.*, hit_rate, false_rate, CASE WHEN hit_rate > false_rate
+    THEN greatest(0, least(1, (predicted / n_docs - false_rate) / (hit_rate - false_rate))) END AS estimated_share
+FROM days JOIN rates USING (class)"""
