@@ -155,8 +155,7 @@ def format_windows(
     turns = conversations.select(*numbers, text_or_empty("role"), text_or_empty("text"))
     turns = _in_segments(turns.toDF("conv_id", "turn", "role", "text"), budget.history_turns, segment_turns)
     opening, closing = turn_marks(F.col("role"))
-    marked = F.concat(opening, escape(F.col("text")), closing)
-    turns = turns.repartition("conv_id", "segment").withColumn("marked", marked)
+    turns = turns.withColumn("marked", F.concat(opening, escape(F.col("text")), closing))
     turns = with_computed(turns, F.col("marked"), count_tokens, "n_tokens bigint")
 
     in_order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "text")
