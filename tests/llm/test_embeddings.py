@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.llm.inputs import read_rows, smallest_reachable
 from wordodds.llm import queries
-from wordodds.llm.embeddings import near_duplicate_vectors
+from wordodds.llm.embeddings import join, near_duplicate_vectors
 from wordodds.llm.embeddings.codes import Quantizer
 from wordodds.llm.embeddings.tiles import Search
 from wordodds.storage.local import local_table
@@ -60,11 +60,30 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
         chain.append(at_cosine(chain[-1], 0.91, random))
     crowd = at_cosine(np.tile(scattered[1], (130, 1)), 0.95, random)
     borderline = [at_cosine(scattered[10:40], 0.900001, random), at_cosine(scattered[40:70], 0.899999, random)]
-    vectors = np.vstack([scattered, chain, crowd, crowd[:5], np.tile(crowd[0], (70, 1)), 8 * scattered[2:4], *borderline])
+    copies = [crowd[:5], np.tile(crowd[0], (70, 1)), 8 * scattered[2:4]]
+    vectors = np.vstack([scattered, chain, crowd, *copies, *borderline])
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors.tolist()))
     assert_rows(near_duplicate_vectors(local_table(spark, rows, SCHEMA), block_size=100), brute_force(rows))
 
 
+def test_crowds_that_touch_are_counted_exactly_and_not_compared_within(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    centre = unit(random.standard_normal(32))
+    around = [(centre, 0.995, 600), (at_cosine(centre, 0.88, random), 0.99, 150), (centre, 0.96, 20), (centre, 0.9, 20)]
+    vectors = np.vstack([at_cosine(np.tile(middle, (count, 1)), cosine, random) for middle, cosine, count in around])
+    rows = list(enumerate(np.vstack([vectors, vectors[:10], random.standard_normal((100, 32))]).tolist()))
+
+    seats_per_posting, map_groups = [], join.map_groups
+
+    def measured(seats, *arguments):
+        seats_per_posting.append(seats.selectExpr("count(*) / count(DISTINCT digest, table)").first()[0])
+        return map_groups(seats, *arguments)
+
+    monkeypatch.setattr(join, "map_groups", measured)
+    assert_rows(near_duplicate_vectors(local_table(spark, rows, SCHEMA), block_size=100), brute_force(rows))
+    assert max(seats_per_posting) < 3
+
+
 def test_odd_rows_get_defined_answers(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [

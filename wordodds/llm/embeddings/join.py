@@ -5,9 +5,11 @@
 3. The remaining vectors go to their buckets in full, where the pairs that the bounds leave open are computed exactly.
 
 A large bucket is cut into blocks, and each pair of blocks is a tile of its own. A tile returns at most one row per
-vector, never pairs. Counting the links within a group of distinct near copies still takes a comparison per pair.
+vector, never pairs. A large, tight group of near copies is a crowd (see `Search`), whose inner links are counted
+without comparing, at a cost in proportion to its size. A sample finds the crowds; it saves work but never loses a link.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -22,31 +24,58 @@ from wordodds.storage import scratch
 
 BLOCK_SIZE = 1024
 MISS_PROBABILITY = 1e-4
+# The most vectors that are collected to look for crowds, and the fewest of them that suggest one.
+CROWD_SAMPLE = 2048
+MIN_SAMPLED_MEMBERS = 3
 
 _DIGEST = "digest struct<high: bigint, low: bigint>"
 
 
+def _with_crowds(search: Search, rows: DataFrame, n_rows: int, block_size: int) -> Search:
+    """Give the search a centre for each group of near copies that seems to fill a block."""
+    one_in = max(math.ceil(n_rows / CROWD_SAMPLE), 1)
+    sample = rows.where(F.pmod(F.xxhash64("vec_id", "digest"), one_in) == 0).select("embedding").limit(CROWD_SAMPLE)
+    return search.with_centres(sample.toArrow()[0].combine_chunks(), max(block_size / one_in, MIN_SAMPLED_MEMBERS))
+
+
+def _large_buckets(postings: DataFrame, block_size: int) -> DataFrame:
+    """For each bucket beyond one block: its ``main_crowd``, the blocks that this needs, and those for all the rest."""
+    largest_crowd = F.max(F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd"))).alias("main")
+    buckets = postings.groupBy("bucket", "crowd").count().groupBy("bucket")
+    in_crowd = F.coalesce("main.count", F.lit(0))
+    return (
+        buckets.agg(F.sum("count").alias("n_rows"), largest_crowd)
+        .where(F.col("n_rows") > block_size)
+        .select(
+            "bucket",
+            "n_rows",
+            F.col("main.crowd").alias("main_crowd"),
+            F.ceil(in_crowd / block_size).alias("crowd_blocks"),
+            F.ceil((F.col("n_rows") - in_crowd) / block_size).alias("rest_blocks"),
+        )
+    )
+
+
 def _compare_in_tiles(
     coded: DataFrame, carried: list[str], compare: Callable[[pa.Table], Columns], schema: str, block_size: int
 ) -> DataFrame:
+    carried = ["digest", "code", "factors", "crowd", *carried]
     postings = coded.select("*", F.posexplode("buckets").alias("table", "cell"))
-    postings = postings.select(
-        F.struct("dimensions", "table", "cell").alias("bucket"), "digest", "code", "factors", *carried
-    )
-    large = postings.groupBy("bucket").agg(group_size()).where(F.col("n_rows") > block_size)
-    n_blocks = F.coalesce(F.ceil(F.col("n_rows") / block_size), F.lit(1))
+    postings = postings.select(F.struct("dimensions", "table", "cell").alias("bucket"), *carried)
+    # The crowd's blocks have negative numbers, and meet only those of the rest.
+    own = "if(crowd = main_crowd, -1 - pmod(digest.low, crowd_blocks), pmod(digest.low, rest_blocks))"
+    others = "sequence(if(own < 0, 0, -crowd_blocks), rest_blocks - 1)"
     seats = (
-        attach(postings, large, "bucket", "digest")
-        .withColumn("own", F.pmod("digest.low", n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        attach(postings, _large_buckets(postings, block_size), "bucket", "digest")
+        .fillna({"crowd_blocks": 0, "rest_blocks": 1})
+        .where("rest_blocks > 0")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr(others)))
         .select(
             "bucket.*",
             F.least("own", "other").alias("first_block"),
             F.greatest("own", "other").alias("second_block"),
             F.when(F.col("own") != F.col("other"), (F.col("own") < F.col("other")).cast("int")).alias("side"),
-            "digest",
-            "code",
-            "factors",
             *carried,
         )
     )
@@ -61,8 +90,12 @@ def _tile_links(coded: DataFrame, search: Search, block_size: int) -> DataFrame:
     return scratch.materialize(_compare_in_tiles(suspects, carried, search.confirm, schema, block_size))
 
 
-def _linked_groups(coded: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_groups(coded: DataFrame, tile_links: DataFrame) -> DataFrame:
     """For each distinct vector that has copies or links: the ``n_links`` and ``component`` of each of its rows."""
+    members = coded.where("crowd IS NOT NULL").select("digest", "node", "copies", "crowd")
+    crowds = members.groupBy("crowd").agg(group_size(), F.sum("copies").alias("size"), F.min("node").alias("other"))
+    within = attach(members, crowds, "crowd", "digest").selectExpr("digest", "size - copies n_links", "node", "other")
+    links = tile_links.unionByName(within)
     counts = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
     groups = coded.join(counts, "digest", "left").fillna(0, "n_links").where("copies > 1 OR n_links > 0")
     return groups.join(connected_components(links), "node", "left").select(
@@ -99,7 +132,9 @@ def near_duplicate_vectors(
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), embedding, F.when(F.col("vec_id").isNotNull(), digest).alias("digest")
     ).toDF("vec_id", "embedding", "digest")
-    search = Search.sized_for(rows.count(), threshold, max(block_size // 2, 1), miss_probability, seed)
+    n_rows = rows.count()
+    search = Search.sized_for(n_rows, threshold, max(block_size // 2, 1), miss_probability, seed)
+    search = _with_crowds(search, rows, n_rows, block_size)
 
     result = scratch.new_path(vectors.sparkSession, "classes")
     with scratch.scope(vectors.sparkSession):

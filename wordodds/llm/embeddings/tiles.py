@@ -1,7 +1,9 @@
 """The work inside a task: coding a slice of vectors, and comparing those of one bounded tile."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from wordodds.llm.support.arrays import flat_bytes, flat_lists
 from wordodds.llm.support.components import local_components
 from wordodds.llm.support.tasks import Columns
 
-CODED_SCHEMA = "code binary, factors array<float>, buckets array<bigint>"
+CODED_SCHEMA = "code binary, factors array<float>, buckets array<bigint>, crowd int"
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -20,6 +22,19 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector: the rows that have a usable one, and those vectors scaled to unit length."""
+    values, offsets = flat_lists(embeddings)
+    lengths = np.diff(offsets)
+    for dimensions in np.unique(lengths[lengths > 0]).tolist():
+        rows = np.flatnonzero(lengths == dimensions)
+        vectors = values[offsets[rows, None] + np.arange(dimensions)]
+        is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        if is_usable.any():
+            vectors = _rescaled(vectors[is_usable])
+            yield rows[is_usable], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(tile: pa.Table, column: str) -> np.ndarray:
     values = tile[column].combine_chunks()
     return (flat_lists if pa.types.is_list(values.type) else flat_bytes)(values)[0].reshape(len(tile), -1)
@@ -27,21 +42,47 @@ def _matrix(tile: pa.Table, column: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Search:
-    """Vectors meet in a bucket of one of several ``tables``, each of which cuts the space by random ``planes``."""
+    """Vectors meet in a bucket of one of several ``tables``, each of which cuts the space by random ``planes``.
+
+    The vectors within half the threshold's angle of one of the ``centres`` are a *crowd*. By the triangle inequality
+    they are all linked, so they are never compared with one another.
+    """
 
     threshold: float
     planes: int
     tables: int
     seed: int
+    centres: tuple[np.ndarray, ...] = ()
 
     @classmethod
-    def sized_for(cls, n_vectors: int, threshold: float, bucket_size: int, miss_probability: float, seed: int):
+    def sized_for(cls, n_vectors: int, threshold: float, bucket_size: int, miss_probability: float, seed: int) -> Self:
         """Enough planes for buckets of the wanted mean size, and enough tables to bound the misses at any size."""
         planes = max(math.ceil(math.log2(max(n_vectors, 1) / bucket_size)), 0)
         together = (1 - math.acos(threshold) / math.pi) ** planes
         tables = 1 if together == 1 else math.ceil(math.log(miss_probability) / math.log1p(-together))
         return cls(threshold, planes, tables, seed)
 
+    def with_centres(self, sample: pa.Array, min_members: float) -> Self:
+        """Put a centre into every group of at least ``min_members`` linked vectors of a sample, the largest first."""
+        centres = []
+        for _, units in _unit_vectors(sample):
+            linked = units @ units.T >= self.threshold
+            sizes = linked.sum(axis=1)
+            while sizes.max() >= min_members:
+                members = np.flatnonzero(linked[sizes.argmax()])
+                total = units[members].sum(axis=0)
+                centres.append(total / np.linalg.norm(total))
+                sizes -= linked[:, members].sum(axis=1)
+                linked[:, members] = False
+        return replace(self, centres=tuple(centres))
+
+    def _crowds(self, units: np.ndarray) -> list[int | None]:
+        numbers = [number for number, centre in enumerate(self.centres) if len(centre) == units.shape[1]]
+        centres = np.reshape([self.centres[number] for number in numbers], (-1, units.shape[1]))
+        rounding = 1e-9
+        is_inside = units @ centres.T >= math.cos(math.acos(self.threshold) / 2) + rounding
+        return [numbers[inside.argmax()] if inside.any() else None for inside in is_inside]
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each vector and table, the sides of the table's planes on which it lies, as one number."""
         random = np.random.default_rng([self.seed, units.shape[1], self.planes, self.tables])
@@ -50,21 +91,12 @@ class Search:
 
     def encode(self, embeddings: pa.Array) -> Columns:
         """The columns of `CODED_SCHEMA`; null for a vector that is null, empty, zero or not finite."""
-        values, offsets = flat_lists(embeddings)
-        lengths = np.diff(offsets)
-        codes, factors, buckets = ([None] * len(embeddings) for _ in range(3))
-        for dimensions in np.unique(lengths[lengths > 0]).tolist():
-            rows = np.flatnonzero(lengths == dimensions)
-            vectors = values[offsets[rows, None] + np.arange(dimensions)]
-            is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-            if not is_usable.any():
-                continue
-            vectors = _rescaled(vectors[is_usable])
-            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            coded = zip(rows[is_usable], *quantizer(dimensions, self.seed).encode(units), self.buckets(units))
-            for row, code, own_factors, own_buckets in coded:
-                codes[row], factors[row], buckets[row] = code.tobytes(), own_factors, own_buckets
-        return codes, factors, buckets
+        coded = [(None,) * 4] * len(embeddings)
+        for rows, units in _unit_vectors(embeddings):
+            codes, factors = quantizer(units.shape[1], self.seed).encode(units)
+            for row, values in zip(rows, zip(map(bytes, codes), factors, self.buckets(units), self._crowds(units))):
+                coded[row] = values
+        return list(zip(*coded))
 
     def _undecided_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs, across the tile's two sides if it has two, whose upper confidence bound reaches the threshold."""
@@ -76,7 +108,10 @@ class Search:
         coder, factors = quantizer(tile["dimensions"][0].as_py(), self.seed), _matrix(tile, "factors")
         estimates = coder.estimates(_matrix(tile, "code"), factors, rows, columns)
         weakest = factors.min(axis=1)
-        near = np.nonzero(estimates >= self.threshold - coder.margins(weakest.min(), weakest.min(), self.threshold))
+        # A vector in no crowd has NaN here, which differs from everything.
+        crowds = tile["crowd"].to_numpy()
+        widest_margin = coder.margins(weakest.min(), weakest.min(), self.threshold)
+        near = np.nonzero((estimates >= self.threshold - widest_margin) & (crowds[rows, None] != crowds[columns]))
         left, right = rows[near[0]], columns[near[1]]
         undecided = estimates[near] + coder.margins(weakest[left], weakest[right], self.threshold) >= self.threshold
         if is_one_block:
