@@ -91,7 +91,7 @@ def test_odd_rows_get_defined_answers(spark):
         (None, [1.0, 0.0]),
         (1, [1e300, 0.0]),
         (2, [1e-300, 0.0]),
-        (3, [1.0, 0.0, 0.0]),
+        (3, [1.0]),
         (4, [0.0, 1.0]),
         (4, [0.0, 1.0]),
         (5, [9.0, 3.0, 3.0, 1.0]),

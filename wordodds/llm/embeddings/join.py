@@ -128,7 +128,8 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be in (0, 1], and miss_probability in (0, 1)")
     is_single = dict(vectors.select("embedding").dtypes) == {"embedding": "array<float>"}
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    digest = F.struct(F.xxhash64(embedding).alias("high"), F.xxhash64(F.lit(1), embedding).alias("low"))
+    # A hash skips null components, so the length has to tell such a vector from a shorter one.
+    digest = F.struct(*(F.xxhash64(F.lit(half), F.size(embedding), embedding).alias(half) for half in ("high", "low")))
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), embedding, F.when(F.col("vec_id").isNotNull(), digest).alias("digest")
     ).toDF("vec_id", "embedding", "digest")
