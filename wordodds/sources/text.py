@@ -9,7 +9,9 @@ split its starting point, and the lines look that up. So no group of lines is la
 
 import io
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import compress
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +26,9 @@ from wordodds.storage.scratch import materialize
 BYTE_ORDER_MARK = "\ufeff"
 BYTE_ORDER_MARK_BYTES = 3
 # Of a file larger than the first size, so many bytes at either end are looked at to tell how its lines end.
-LARGE_FILE_BYTES = 16 * 1024 * 1024
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 PROBED_BYTES = 1024 * 1024
+PROBING_THREADS = 32
 
 _EARLIER_SPLITS = "OVER (PARTITION BY file_name ORDER BY path, start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 # Where a line was read. Within a split, rows are numbered consecutively in the order of the file.
@@ -115,17 +118,23 @@ def numbered_lines(spark: SparkSession, path: str, flagged: Column) -> Iterator[
         yield _number(_stamped_lines(spark, path), flagged)
 
 
+def _has_cr_endings(spark: SparkSession, name: str, size: int) -> bool:
+    """Whether a file has CRs, but no LF, near both its ends. For most files a glance at the start tells."""
+    if b"\n" in files.read_range(spark, name, 0, PROBED_BYTES // 256):
+        return False
+    ends = (files.read_range(spark, name, start, PROBED_BYTES) for start in (0, size - PROBED_BYTES))
+    return all(b"\r" in end and b"\n" not in end for end in ends)
+
+
 def _large_files_with_cr_endings(spark: SparkSession, path: str) -> list[str]:
-    """The large files that have a CR, but no LF, near their ends."""
+    """The files that would be too large as one record. Finding them costs about as much as listing the folder."""
     if files.exists(spark, path) and files.size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
         return []
     listed = spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES)
-    found = []
-    for address, name, size in listed.select("_metadata.file_path", "path", "length").collect():
-        ends = b"".join(files.read_range(spark, name, start, PROBED_BYTES) for start in (0, size - PROBED_BYTES))
-        if b"\r" in ends and b"\n" not in ends:
-            found.append(address)
-    return found
+    large = listed.select("_metadata.file_path", "path", "length").collect()
+    with ThreadPoolExecutor(PROBING_THREADS) as pool:
+        answers = pool.map(lambda file: _has_cr_endings(spark, file.path, file.length), large)
+    return [file.file_path for file in compress(large, answers)]
 
 
 def _measured_lines(spark: SparkSession, path: str, separator: str, is_chosen: Column) -> DataFrame:
