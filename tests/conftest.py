@@ -1,6 +1,9 @@
 """Fixtures: one local session, the generated tables, and small tables of awkward rows."""
 
 import os
+import random
+import threading
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +11,10 @@ from pyspark.sql import SparkSession
 from tests import odd_rows, samples
 from tests.helpers import NO_WHOLE_BROADCASTS, corpus_of, settings
 from wordodds import tokenize, train
+from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
+
+# Few enough for every job to get through in the end.
+LOSSES_PER_JOB = 2
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +67,25 @@ def without_whole_broadcasts(spark):
 @pytest.fixture(scope="session")
 def news_model(spark):
     return train(tokenize(corpus_of(spark, samples.TRAINING)))
+
+
+@pytest.fixture
+def losses(spark) -> Iterator[list[int]]:
+    """Makes the scheduler forget all shuffle output while jobs are running, and lists the jobs that this hit."""
+    tracker, context = spark.sparkContext.statusTracker(), spark._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    hit, done, draw = [], threading.Event(), random.Random(0)
+
+    def lose_outputs() -> None:
+        while not done.wait(draw.uniform(0.02, 0.2)):
+            jobs = tracker.getActiveJobsIds()
+            if jobs and all(hit.count(job) < LOSSES_PER_JOB for job in jobs):
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+                hit.extend(jobs)
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield hit
+    done.set()
+    saboteur.join()

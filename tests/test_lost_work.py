@@ -1,43 +1,11 @@
 """Jobs give the same results when finished shuffle output disappears, as it does when an executor is lost."""
 
-import random
-import threading
-from collections.abc import Iterator
-
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import settings
-from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordodds.queries import classification, inspection
 from wordodds.sources.text import in_files
 
-# Few enough for every job to get through in the end.
-LOSSES_PER_JOB = 2
-
-
-@pytest.fixture
-def losses(spark) -> Iterator[list[int]]:
-    """Makes the scheduler forget all shuffle output while jobs are running, and lists the jobs that this hit."""
-    tracker, context = spark.sparkContext.statusTracker(), spark._jsc.sc()
-    host = context.env().blockManager().blockManagerId().host()
-    hit, done, draw = [], threading.Event(), random.Random(0)
-
-    def lose_outputs() -> None:
-        while not done.wait(draw.uniform(0.02, 0.2)):
-            jobs = tracker.getActiveJobsIds()
-            if jobs and all(hit.count(job) < LOSSES_PER_JOB for job in jobs):
-                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
-                hit.extend(jobs)
-
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield hit
-    done.set()
-    saboteur.join()
-
 
 def test_written_predictions_are_whole(spark, small_tables, losses):
     predictions = classification.classify_corpus(spark, small_tables, num_files=20)
