@@ -68,8 +68,9 @@ def test_a_tie_goes_to_the_first_name(prototypes):
 
 def test_filtering_drops_what_is_no_known_language_and_fills_in_labels(spark, prototypes):
     rows = [(1, "in the garden", None), (2, "in the garden", "de"), (3, "1 2 3", "en"), (4, None, "en")]
-    docs = local_table(spark, [*rows, (5, "天気が良くて子供たちは庭で遊んでいます", "en")], SCHEMA).withColumn("score", F.lit("own"))
-    expected = [(1, "in the garden", "en", "own"), (2, "in the garden", "de", "own")]
+    docs = local_table(spark, [*rows, (5, "天気が良くて子供たちは庭で遊んでいます", "en"), (6, "Quiz.", "en")], SCHEMA)
+    docs = docs.withColumn("score", F.lit("own"))
+    expected = [(1, "in the garden", "en", "own"), (2, "in the garden", "de", "own"), (6, "Quiz.", "en", "own")]
     assert_rows(language.keep_identified(docs, prototypes), expected)
 
 

@@ -190,13 +190,14 @@ def identify(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> Dat
     )
 
 
-def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.05) -> DataFrame:
+def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.05, min_chars: int = 16) -> DataFrame:
     """Drop the documents without letters, and those that resemble no learned language. The columns stay as they are.
 
-    A missing ``lang`` is filled in. If no language was learned, every document with a letter stays.
+    A text of fewer than ``min_chars`` has too few trigrams to resemble anything much, so its score is not held against
+    it. A missing ``lang`` is filled in. If no language was learned, every document with a letter stays.
     """
     judged = identify(docs.select(F.struct("*").alias("doc"), "text"), prototypes).where("has_letter")
     if prototypes.languages:
         filled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
-        judged = judged.where(F.col("score") >= min_score).withColumn("doc", filled)
+        judged = judged.where((F.col("score") >= min_score) | (F.length("text") < min_chars)).withColumn("doc", filled)
     return judged.select("doc.*")
