@@ -22,6 +22,7 @@ REDACTIONS = {
     "pay 4111 1111 1111 1111 or call +1 (555) 555-0100": "pay [CARD] or call [PHONE]",
     "both +4222222222222 at once": "both [PHONE] at once",
     "please call (555) 555-0100 today": "please call [LOCAL_PHONE] today",
+    "into account 12345678901234": "into account [ACCOUNT_NUMBER]",
     "her ssn is 123-45-6789": "her ssn is [NATIONAL_ID]",
     "to DE89 3704 0044 0532 0130 00 by friday": "to [IBAN] by friday",
     "ask jo [at] example [dot] org": "ask [SPELLED_EMAIL]",
@@ -36,6 +37,7 @@ HARMLESS = [
     "Licensed under the GNU General Public License, version 3.",
     "see commit 0123456789abcdef0123456789abcdef01234567 of 2020-01-02",
     "order 1234567890123456 has 999.1.2.3 parts at 12:30",
+    "we counted 4111111111111112 grains",
     "The Quick Fox met the United Nations. Mark Down the date.",
 ]
 

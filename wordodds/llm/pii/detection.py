@@ -79,11 +79,16 @@ def find_personal_data(
 
 
 def redact(
-    docs: DataFrame, classifier: SpanClassifier, text: str = "text", min_probability: float = MIN_PROBABILITY
+    docs: DataFrame,
+    classifier: SpanClassifier,
+    text: str = "text",
+    length: str | None = None,
+    min_probability: float = MIN_PROBABILITY,
 ) -> DataFrame:
     """Replace each span of `find_personal_data` by its kind, as in ``[EMAIL]``. The columns stay as they are.
 
-    Spans that overlap share the placeholder of the first. A text without spans, or a null one, is not touched.
+    Spans that overlap share the placeholder of the first. A row whose text is null or has no spans is not touched. In
+    the others, the column that ``length`` names, if any, gets the new text's length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -93,4 +98,7 @@ def redact(
 
     rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("original"))
     rows = with_computed(rows, text_or_empty("original"), rewrite, "redacted string")
-    return rows.select(F.col("doc").withField(text, F.coalesce("redacted", "original")).alias("doc")).select("doc.*")
+    changed = F.col("doc").withField(text, F.col("redacted"))
+    if length:
+        changed = changed.withField(length, F.length("redacted").cast("bigint"))
+    return rows.select(F.when(F.col("redacted").isNull(), F.col("doc")).otherwise(changed).alias("doc")).select("doc.*")

@@ -17,7 +17,6 @@ Finder = Callable[[str], Iterator[tuple[int, int]]]
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGIT_GROUPS = r"[0-9](?:[ -]?[0-9])++"
-_CARD_LAYOUT = r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}"
 _CAPITALIZED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 _TITLE = r"(?:Dr|Mr|Mrs|Ms|Prof)\."
 
@@ -109,7 +108,7 @@ BASE_KINDS = (
     Kind(
         "card",
         _matches(_DIGIT_GROUPS, lambda value: _has_card_length(value) and _passes_luhn(value)),
-        _CARD_LAYOUT,
+        r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}",
         _passes_luhn,
         gazetteers.CARD_ISSUERS,
         cues_before=_CARD_CUES,
@@ -132,11 +131,10 @@ JUDGED_KINDS = (
         beginnings=gazetteers.BANK_COUNTRIES,
         cues_before=words("account bank compte cuenta iban konto"),
     ),
+    # A long number that fails the checksum is no card, however it is written. Only its context can speak for it.
     Kind(
         "account_number",
         _matches(_DIGIT_GROUPS, lambda value: _has_card_length(value) and not _passes_luhn(value)),
-        _CARD_LAYOUT,
-        _passes_luhn,
         cues_before=_CARD_CUES,
     ),
     Kind(
