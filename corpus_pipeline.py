@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all the rows that it
 is given. All but the last return the columns that they were given, extra ones included. An empty table stays empty.
+
+Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date. All rows stay, and null texts too."""
-    redacted = pii.redact(docs, pii.learn_span_classifier(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by placeholders, and update ``n_chars`` there. Other rows, null texts too, stay."""
+    return pii.redact(docs, pii.learn_span_classifier(docs), length="n_chars")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.scope(spark):
             docs = scratch.write_table(stage(spark, docs, sf_dir), result)
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(SparkSession.builder.getOrCreate(), tables).write.parquet(output)
