@@ -100,7 +100,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(local_table(spark, go + stay, f"{SCHEMA}, kept string")), stay)
 
 
-def test_the_job_equals_all_pairs(spark, small_tables):
+def test_the_job_equals_all_pairs_even_if_work_is_lost(spark, small_tables, losses):
     expected = brute_force(read_rows(small_tables, "documents", "doc_id", "text"))
     assert not all(kept for *_, kept in expected)
     assert_rows(queries.group_near_duplicates(spark, small_tables), expected)
+    assert losses

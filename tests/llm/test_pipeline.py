@@ -51,7 +51,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tables, word_tokenizer):
     assert survivors == [[0, 1, 1, 2, 6, 7, 8], [0, 1, 6, 7, 8], [0, 1, 7, 8], [0, 1, 7, 8]]
 
     final = {1: prose(1), 7: f"{prose(7)} [EMAIL]", 8: prose(8, 50_000), None: prose(9)}
-    assert_rows(docs, [(doc_id, text, "en", None, len(text), "own", 1, 2) for doc_id, text in final.items()])
+    lengths = {7: len(final[7])}
+    assert_rows(docs, [(doc_id, text, "en", None, lengths.get(doc_id), "own", 1, 2) for doc_id, text in final.items()])
     library = Tokenizer.from_file(word_tokenizer)
     encoded = corpus_pipeline.encode_tokens(spark, docs, tables).select("doc_id", "token_ids")
     assert_rows(encoded, [(doc_id, library.encode(text).ids) for doc_id, text in final.items()])

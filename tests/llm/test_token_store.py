@@ -95,7 +95,8 @@ def test_texts_come_back_as_the_library_encodes_them(spark, tmp_path, byte_token
     assert_rows(token_store.read_token_store(spark, str(tmp_path / "store")), encoded(byte_tokenizer, rows))
 
 
-def test_the_job_reports_places_and_checksums(spark, small_tables, byte_tokenizer):
+def test_the_job_reports_places_and_checksums_even_if_work_is_lost(spark, small_tables, byte_tokenizer, losses):
     documents = encoded(byte_tokenizer, sorted(read_rows(small_tables, "documents", "doc_id", "text")))
     expected = [(*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in documents]
     assert_rows(queries.pack_token_ids(spark, small_tables), expected)
+    assert losses

@@ -57,7 +57,9 @@ def _prefix_postings(representatives: DataFrame, min_matches: int) -> DataFrame:
     shared = attach(postings, lengths, "key", "doc_id").where("n_rows IS NOT NULL")
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "key")
     all_keys = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = shared.withColumns({"place": F.row_number().over(longest_first), "centrality": F.sum("n_rows").over(all_keys)})
+    ranked = shared.withColumns(
+        {"place": F.row_number().over(longest_first), "centrality": F.sum("n_rows").over(all_keys)}
+    )
     return scratch.materialize(ranked.where(F.col("place") >= min_matches).select("key", "doc_id", "centrality"))
 
 
@@ -183,7 +185,8 @@ def near_duplicate_classes(
         signed = _sign(texts, similarity)
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = _copies(linkable)
-        representatives = linkable.join(copies.join_side.withColumnRenamed("node", "doc_id"), ["doc_id", "digest"], "left_anti")
+        copy_rows = copies.join_side.withColumnRenamed("node", "doc_id")
+        representatives = linkable.join(copy_rows, ["doc_id", "digest"], "left_anti")
         links = _near_links(texts, representatives, similarity, block_weight).union(copies.rows.select("node", "other"))
         classes = _with_component(signed.select("doc_id", "n_shingles"), connected_components(links))
         kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
