@@ -18,6 +18,10 @@ from wordodds.storage import files, scratch
 # Bytes of text, or list elements, that a task works on at a time. One larger value is still handled whole.
 SLICE_SIZE = 1 << 21
 
+# Unless the session has its own limit, Spark sends rows to Python in batches of so many bytes instead of 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6_000_000
+
 # One Arrow array, NumPy array or list for each column of a result.
 Columns = Sequence[Iterable]
 
@@ -48,6 +52,12 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_or_empty(column: str) -> Column:
     """A text column as tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -89,7 +99,7 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     Only ``source`` leaves the JVM. Existing columns with the new names are replaced, and all others are kept.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -97,6 +107,8 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
         for values in batches:
             for bounds in slice_bounds(values):
                 yield _record_batch(compute(values[bounds]), fields).to_struct_array()
+        # The worker outlives the task, and may idle beside a busy JVM.
+        pa.default_memory_pool().release_unused()
 
     # Unnesting one struct names all its fields at once, and keeps later filters from running the function again.
     replaced = {name.lower() for name in fields.names}
@@ -108,14 +120,14 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_record_batch(columns, fields) for columns in compute(batches)), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into any number of rows. A group is held in memory, so the caller must bound its size."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:

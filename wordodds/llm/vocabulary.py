@@ -3,12 +3,13 @@
 import json
 import os
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,9 +19,11 @@ from wordodds.storage import files
 
 MAX_DEFINITION_BYTES = 64 << 20
 
-# A task remembers the ids of at most so many chunks, each of at most so many characters.
-REMEMBERED_CHUNKS = 600_000
+# A task remembers the ids of at most so many chunks, each of at most so many bytes. That is about 30 MB.
+REMEMBERED_CHUNKS = 900_000
 LONGEST_REMEMBERED_CHUNK = 48
+# New chunks become Python objects only so many at a time.
+CHUNKS_PER_CALL = 1024
 
 # The split pattern of vocabularies with word ends. It drops white space, so no token spans any.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -83,10 +86,10 @@ class TextEncoder:
     With a tokenizer whose tokens might span such a cut, each whole text is one chunk.
     """
 
-    def __init__(self, definition: dict, encode_chunks: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, definition: dict, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._may_cut = may_cut_texts(definition)
         self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = flat_bytes(texts)
@@ -96,24 +99,34 @@ class TextEncoder:
             is_cut[_cuts(data)] = True
         offsets = np.flatnonzero(is_cut)
         chunks = binary_array(data, offsets).dictionary_encode()
-        encoded = self._encoded(chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         return list_array(ids.view(np.int32), id_offsets[np.searchsorted(offsets, text_offsets)] // 4)
 
-    def _encoded(self, chunks: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        missing = [position for position, ids in enumerate(encoded) if ids is None]
-        id_lists = self._encode_chunks([chunks[position] for position in missing])
-        packed = np.fromiter(chain.from_iterable(id_lists), np.int32).tobytes()
-        ends = (4 * offsets_of([len(ids) for ids in id_lists])).tolist()
-        for position, start, end in zip(missing, ends, ends[1:]):
-            encoded[position] = packed[start:end]
-            if len(chunks[position]) <= LONGEST_REMEMBERED_CHUNK:
-                self._known[chunks[position]] = encoded[position]
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks, as the bytes of 32-bit integers."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        recalled = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), recalled)
+        new = chunks.take(missing)
+        parts = (new[first : first + CHUNKS_PER_CALL] for first in range(0, len(new), CHUNKS_PER_CALL))
+        encoded = pa.chunked_array(map(self._encode, parts), pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, encoded])
+        self._remember(pa.table({"chunk": new, "ids": encoded}))
+        return ids.take(np.argsort(np.concatenate((recalled, missing))))
+
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        id_lists = list(self._encode_chunks(chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()))
+        ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
+        return binary_array(ids.view(np.uint8), 4 * offsets_of(list(map(len, id_lists))))
+
+    def _remember(self, entries: pa.Table) -> None:
         if len(self._known) > REMEMBERED_CHUNKS:
             # Frequent words turn up early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS * 2 // 3))
-        return encoded
+            self._known = self._known[: REMEMBERED_CHUNKS * 2 // 3]
+        short = entries.filter(pc.less_equal(pc.binary_length(entries["chunk"]), LONGEST_REMEMBERED_CHUNK))
+        self._known = pa.concat_tables([self._known, short])
+        if self._known["chunk"].num_chunks > 256:
+            self._known = self._known.combine_chunks()
 
 
 @lru_cache(maxsize=1)
@@ -125,11 +138,7 @@ def library_encoder(definition: str) -> TextEncoder:
     # A task has one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for first in range(0, len(chunks), 1024)
-            for encoding in tokenizer.encode_batch_fast(chunks[first : first + 1024], add_special_tokens=False)
-        ]
+    def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
+        return (encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
 
     return TextEncoder(json.loads(definition), encode_chunks)
