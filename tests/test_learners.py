@@ -120,11 +120,14 @@ def test_logistic_regression_refuses_a_vocabulary_that_cannot_be_broadcast(spark
         train_logistic(documents_of(spark, [(1, "CCAT", "profit rose")]), NEWS_CLASSES)
 
 
-def test_the_clustering_job_places_every_classless_document_and_never_stops_unsettled(spark, medium_tables):
-    training = corpora(medium_tables)[0]
+def test_the_clustering_job_settles_and_places_every_classless_document(spark, large_tables):
+    training = read_documents(large_tables, "train_lines")
     classless = [each for each in training if each.tokens and not any(name in each.labels for name in NEWS_CLASSES)]
-    rows = variants.cluster_classless_documents(spark, medium_tables).collect()
+    rows = variants.cluster_classless_documents(spark, large_tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(each.doc_id for each in classless)
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark, medium_tables):
     with pytest.raises(NotConvergedError):
         cluster_classless(Inputs(spark, medium_tables).training(), NEWS_CLASSES, max_iterations=1)
 
