@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from wordodds.sources.tables import table_path
 
@@ -45,3 +46,10 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
             joined = groups[left] | groups[right]
             groups.update(dict.fromkeys(joined, joined))
     return {node: min(group) for node, group in groups.items()}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All the shuffle output that the session has written so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -2,12 +2,14 @@
 
 import gzip
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.helpers import NO_WHOLE_BROADCASTS, settings
+from tests.llm.inputs import made_up_words, shuffled_bytes
 from wordodds.llm import queries, warc, warc_records
 from wordodds.storage.local import local_table
 
@@ -52,6 +54,19 @@ def test_selected_pages_come_back_whole_even_if_their_response_is_not_selected(s
     assert_rows(warc.read_pages(selected, str(archive)), expected)
 
 
+def test_a_much_revisited_payload_is_fetched_by_many_tasks_and_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "STRETCH_BYTES", 50_000)
+    monkeypatch.setattr(warc, "TASK_BYTES", 200_000)
+    pages = [(n, None, " ".join(made_up_words(1000, n if n % 3 else 0))) for n in range(300)]
+    folder = str(tmp_path / "archive")
+    warc.write_archive(local_table(spark, pages, SCHEMA), folder)
+    before = shuffled_bytes(spark)
+    read = warc.read_pages(warc.read_index(spark, folder), folder).selectExpr("*", "spark_partition_id()").collect()
+    assert_rows([row[:-1] for row in read], pages)
+    assert max(Counter(row[-1] for row in read).values()) < 75
+    assert shuffled_bytes(spark) - before < sum(len(html) for *_, html in pages) / 10
+
+
 def test_the_files_can_be_read_in_sequence_without_the_index(archive):
     heads = []
     for file in archive.glob("*.warc.gz"):
@@ -70,6 +85,7 @@ def test_neighbouring_ranges_share_a_request():
     ranges = [(0, 10), (10, 10), (10, 10), (24, 6), (40, 10), (50, 200), (250, 1)]
     groups = [ranges[:4], [(40, 10)], [(50, 200)], [(250, 1)]]
     assert list(warc.coalesce_ranges(ranges, max_gap=5, max_request=100)) == groups
+    assert [len(group) for group in warc.coalesce_ranges([(7, 10)] * 25, max_request=100)] == [10, 10, 5]
 
 
 def test_a_payload_that_contradicts_its_digest_is_refused():

@@ -7,20 +7,21 @@ neighbouring ones fetched in one request.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordodds.llm import warc_records
+from wordodds.llm.support.arrays import bounded_runs, offsets_of
 from wordodds.llm.support.joins import attach, group_size, store
 from wordodds.llm.support.output import TaskFile, new_folder, open_input
-from wordodds.llm.support.tasks import Columns, each_row, map_partitions
+from wordodds.llm.support.tasks import SLICE_SIZE, Columns, each_row, map_partitions
 from wordodds.llm.warc_records import RECORD_SCHEMA, RESPONSE, REVISIT, Record, target_uri
-from wordodds.storage import files
+from wordodds.storage import files, scratch
 
 MIN_REVISIT_BYTES = 1000
 # A task starts another file after so many bytes or records.
@@ -113,20 +114,48 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
 
 
-def coalesce_ranges(
-    ranges: Iterable[tuple[int, int]], max_gap: int = MAX_GAP_BYTES, max_request: int = MAX_REQUEST_BYTES
-) -> Iterator[list[tuple[int, int]]]:
-    """Gather sorted ``(offset, length)`` ranges into the groups that are fetched with one request each."""
-    group: list[tuple[int, int]] = []
-    for offset, length in ranges:
-        if group and (offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_request):
+def coalesce_ranges[Range: Sequence](
+    ranges: Iterable[Range], max_gap: int = MAX_GAP_BYTES, max_request: int = MAX_REQUEST_BYTES
+) -> Iterator[list[Range]]:
+    """Gather sorted ranges ``(offset, length, ...)`` into the groups that are fetched with one request each.
+
+    A repeated range counts towards ``max_request`` each time, so that it cannot make a group grow without bound.
+    """
+    group, end, size = [], 0, 0
+    for entry in ranges:
+        offset, length = entry[:2]
+        gap = max(offset - end, 0)
+        if group and (gap > max_gap or size + gap + length > max_request):
             yield group
             group = []
-        group.append((offset, length))
+        size = size + gap + length if group else length
+        end = offset + length
+        group.append(entry)
     if group:
         yield group
 
 
+def _requests(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[list[tuple[Record, tuple]]]:
+    """For sorted rows ``(file, offset, length, ...)``: the records of each request, with the rest of their rows."""
+    for name, entries in groupby(each_row(batches, "file"), key=lambda entry: entry[0]):
+        with open_input(f"{folder}/{name}") as file:
+            for group in coalesce_ranges(entry[1:] for entry in entries):
+                start = group[0][0]
+                data = file.read_at(sum(group[-1][:2]) - start, start)
+                records = {
+                    offset: warc_records.parse(data[offset - start : offset - start + length])
+                    for offset, length in {entry[:2] for entry in group}
+                }
+                yield [(records[entry[0]], entry[2:]) for entry in group]
+
+
+def _in_reading_order(ranges: DataFrame, n_bytes: int, *salt: Column) -> DataFrame:
+    """Spark would size the tasks by the index rows, which are tiny beside the ``n_bytes`` that they stand for."""
+    n_tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    return ranges.repartition(n_tasks, "file", stretch, *salt).sortWithinPartitions("file", "offset")
+
+
 def read_records(selected: DataFrame, path: str) -> DataFrame:
     """Fetch the record of each ``selected`` index row, as `RECORD_SCHEMA`. Every value comes from the archive's files.
 
@@ -136,26 +165,37 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
     folder = files.qualified(spark, path)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for name, entries in groupby(each_row(batches, "file"), key=lambda entry: entry[0]):
-            with open_input(f"{folder}/{name}") as file:
-                for group in coalesce_ranges(entry[1:] for entry in entries):
-                    start = group[0][0]
-                    data = file.read_at(sum(group[-1]) - start, start)
-                    members = (data[offset - start : offset - start + length] for offset, length in group)
-                    yield list(zip(*map(warc_records.parse, members)))
-
-    # Spark would size the tasks by the index rows, which are tiny beside the records that they stand for.
-    n_tasks = max(spark.sparkContext.defaultParallelism, files.size_in_bytes(spark, folder) // TASK_BYTES)
-    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    ranges = selected.select("file", "offset", "length").repartition(n_tasks, "file", stretch)
-    return map_partitions(ranges.sortWithinPartitions("file", "offset"), fetch, RECORD_SCHEMA)
+        return (list(zip(*(record for record, _ in request))) for request in _requests(batches, folder))
+
+    ranges = _in_reading_order(selected.select("file", "offset", "length"), files.size_in_bytes(spark, folder))
+    return map_partitions(ranges, fetch, RECORD_SCHEMA)
 
 
 def read_pages(selected: DataFrame, path: str) -> DataFrame:
-    """``(page_id, url, html)`` for each ``selected`` index row. A revisit gets the payload of its response."""
+    """``(page_id, url, html)`` for each ``selected`` index row. A revisit gets the payload of its response.
+
+    Revisits are resolved in the index, so no payload is shuffled. Those of a much revisited response are divided among
+    many tasks, each of which fetches it for itself.
+    """
+    spark = selected.sparkSession
+    folder = files.qualified(spark, path)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for request in _requests(batches, folder):
+            sizes = offsets_of([record.payload_bytes for record, _ in request])
+            for first, stop in bounded_runs(sizes, SLICE_SIZE):
+                yield list(zip(*((*page, record.payload) for record, page in request[first:stop])))
+
     holder = F.struct(F.coalesce("refers_to", "page_id").alias("page_id"), "payload_digest").alias("holder")
     wanted = selected.select("page_id", "url", holder)
-    responses = read_index(selected.sparkSession, path).where(F.col("record_type") == RESPONSE)
-    needed = responses.withColumn("holder", holder).join(wanted.select("holder").distinct(), "holder", "left_semi")
-    payloads = read_records(needed.dropDuplicates(["holder"]), path).select(holder, "payload")
-    return wanted.join(payloads, "holder").select("page_id", "url", F.col("payload").cast("string").alias("html"))
+    responses = read_index(spark, path).where(F.col("record_type") == RESPONSE)
+    places = responses.groupBy(holder).agg(F.min(F.struct("file", "offset", "length", "payload_bytes")).alias("place"))
+    demand = wanted.groupBy("holder").agg(group_size()).join(places, "holder").select("holder", "n_rows", "place.*")
+    demand, totals = scratch.materialize_with_totals(demand, size=F.sum(F.col("n_rows") * F.col("length")))
+
+    n_shares = F.floor((F.col("n_rows") - 1) * F.col("payload_bytes") / STRETCH_BYTES) + 1
+    share = F.pmod(F.xxhash64("page_id", "url"), n_shares)
+    ranges = _in_reading_order(attach(wanted, demand, "holder", "page_id"), totals["size"] or 0, share)
+    ranges = ranges.select("file", "offset", "length", "page_id", "url")
+    pages = map_partitions(ranges, fetch, "page_id bigint, url string, html binary")
+    return pages.withColumn("html", F.col("html").cast("string"))
