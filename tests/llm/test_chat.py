@@ -9,9 +9,10 @@ from tokenizers import Tokenizer
 
 from tests.comparison import assert_rows
 from tests.helpers import settings
-from tests.llm.inputs import UNMERGED_PARTITIONS, read_rows
+from tests.llm.inputs import UNMERGED_PARTITIONS, made_up_words, read_rows, shuffled_bytes
 from wordodds.llm.chat import Budget, audit_windows, format_windows
 from wordodds.llm.chat.template import CONTROL_STRINGS, parse_window
+from wordodds.storage import scratch
 from wordodds.storage.local import local_table
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -82,6 +83,25 @@ def test_odd_rows_and_control_strings_survive_the_round_trip(spark, byte_tokeniz
     assert_rows(windows.where("conv_id = 51").select("over_budget"), [(True,)])
 
 
+def test_only_the_ends_of_a_conversation_are_marked_and_any_order_is_audited_alike(spark, byte_tokenizer):
+    rows = [*dialogue(1, 30), *dialogue(2, 8), *dialogue(None, 1), (None, None, "user", "x"), (3, None, "user", "y")]
+    windows = scratch.materialize(format_windows(local_table(spark, rows, SCHEMA), byte_tokenizer, Budget(70), 25))
+    in_order = windows.orderBy(windows["segment"].asc_nulls_last(), "window").collect()
+    for conv_id in (1, 2, 3, None):
+        marks = [(row.is_first, row.is_last) for row in in_order if row.conv_id == conv_id]
+        assert marks == [(place == 0, place == len(marks) - 1) for place in range(len(marks))]
+    for arranged in (windows, windows.repartition(3, "text"), windows.orderBy("conv_id", "window", ascending=False)):
+        assert_rows(audit_windows(arranged).drop("formatted_chars", "n_windows"), expected_audit(rows))
+
+
+def test_conversations_that_lie_together_are_audited_without_shuffling_their_text(spark, byte_tokenizer):
+    rows = [(n // 4, n % 4, "assistant", " ".join(made_up_words(200, n))) for n in range(80)]
+    windows = scratch.materialize(format_windows(local_table(spark, rows, SCHEMA), byte_tokenizer))
+    before = shuffled_bytes(spark)
+    assert_rows(audit_windows(windows).drop("formatted_chars", "n_windows"), expected_audit(rows))
+    assert 0 < shuffled_bytes(spark) - before < sum(len(row[-1]) for row in rows) / 10
+
+
 def test_an_empty_table_gives_no_windows(spark, byte_tokenizer):
     assert audit_windows(format_windows(local_table(spark, [], SCHEMA), byte_tokenizer)).collect() == []
 

@@ -2,50 +2,92 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, islice
+from itertools import batched, chain, groupby, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordodds.llm.chat.template import parse_window, unescape
-from wordodds.llm.support.tasks import Columns, each_row, map_partitions
+from wordodds.llm.support.tasks import Columns, each_row, map_partitions, sliced
 
-AUDIT_SCHEMA = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_windows bigint"
+_AUDIT = (
+    "audit struct<n_turns: bigint, turns_sha256: binary, loss_chars: bigint, loss_sha256: binary, "
+    "formatted_chars: bigint, n_windows: bigint>"
 )
+_PIECE_SCHEMA = (
+    "conv_id bigint, segment bigint, window int, text string, n_context_turns int, "
+    f"loss_spans array<struct<start: int, end: int>>, is_first boolean, is_last boolean, {_AUDIT}"
+)
+
+
+class _Piece(NamedTuple):
+    """One window, or the finished ``audit`` of a whole conversation."""
 
+    conv_id: int | None
+    segment: int | None = None
+    window: int | None = None
+    text: str = ""
+    n_context_turns: int | None = None
+    loss_spans: list[dict[str, int]] | None = None
+    is_first: bool = True
+    is_last: bool = True
+    audit: dict | None = None
 
-def _audit(windows: Iterable[tuple]) -> tuple:
+
+def _audit(windows: Iterable[_Piece]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_windows = 0
-    for _, text, n_context_turns, loss_spans in windows:
-        for turn in islice(parse_window(text), n_context_turns, None):
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    for window in windows:
+        for turn in islice(parse_window(window.text), window.n_context_turns, None):
             turns.update(f"{turn.role}\n{turn.text}\n".encode())
-            n_turns += 1
-        for span in loss_spans:
-            target = unescape(text[span["start"] : span["end"]])
+            counts["n_turns"] += 1
+        for span in window.loss_spans:
+            target = unescape(window.text[span["start"] : span["end"]])
             loss.update(target.encode())
-            loss_chars += len(target)
-        formatted_chars += len(text)
-        n_windows += 1
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+            counts["loss_chars"] += len(target)
+        counts["formatted_chars"] += len(window.text)
+        counts["n_windows"] += 1
+    return counts | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
+
+
+def _is_whole(run: list[_Piece]) -> bool:
+    return run[0].is_first and run[-1].is_last and all(piece.window == number for number, piece in enumerate(run))
 
 
-def _audit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    conversations = groupby(each_row(batches, "text"), key=lambda window: window[0])
-    audits = ((conv_id, *_audit(windows)) for conv_id, windows in conversations)
+def _audit_whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Replace the windows of each conversation that lies complete and in order in one slice by its audit."""
+    for batch in sliced(batches, "text"):
+        windows, pieces = (_Piece(*row) for row in each_row([batch], "text")), []
+        for (conv_id, _), run in groupby(windows, key=lambda window: (window.conv_id, window.segment)):
+            run = list(run)
+            pieces += [_Piece(conv_id, audit=_audit(run))] if _is_whole(run) else run
+        yield list(zip(*pieces))
+
+
+def _finished_audits(pieces: Iterable[_Piece]) -> Iterator[tuple[int | None, dict]]:
+    for (conv_id, is_finished), group in groupby(pieces, key=lambda piece: (piece.conv_id, bool(piece.audit))):
+        for audit in (piece.audit for piece in group) if is_finished else [_audit(group)]:
+            yield conv_id, audit
+
+
+def _audit_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    audits = _finished_audits(map(_Piece._make, each_row(batches, "text")))
     return (list(zip(*rows)) for rows in batched(audits, 4096))
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
-    """One row of `AUDIT_SCHEMA` per conversation, from the output of `format_windows` alone.
+    """One row per conversation, from the output of `format_windows` alone, whose rows may lie in any order.
+
+    ``n_turns`` and ``turns_sha256`` cover the role and the text of each turn that is not a repeat, each followed by a
+    line break. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. ``formatted_chars`` and
+    ``n_windows`` cover everything.
 
-    ``turns_sha256`` covers the role and the text of each turn that is not a repeat, each followed by a line break.
-    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A digest has to see its input in
-    order, so a conversation's windows stream through one task, which holds one slice of them at a time.
+    A conversation whose windows lie together is audited where it is, and its text is not shuffled. A digest has to see
+    its input in order, so the windows of any other stream through one task, which holds one slice of them at a time.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "window")
-    read = ordered.select("conv_id", "text", "n_context_turns", "loss_spans")
-    return map_partitions(read, _audit_partition, AUDIT_SCHEMA)
+    pieces = map_partitions(windows.select(*_Piece._fields[:-1]), _audit_whole_runs, _PIECE_SCHEMA)
+    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "window")
+    audits = map_partitions(ordered, _audit_the_rest, f"conv_id bigint, {_AUDIT}").select("conv_id", "audit.*")
+    return audits.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})

@@ -5,12 +5,12 @@ conversation's system turn and a few preceding turns. Context is never under the
 a target exactly once.
 
 A conversation is handled in segments of consecutive turn numbers, each of which gets the context that it needs from
-the ones before. So a very long conversation is spread over many tasks, and a task holds one window at a time.
+the ones before. So a very long conversation is spread over many tasks, and a task holds few windows at a time.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordodds.llm.chat.template import MARKS, SYSTEM_ROLE, TARGET_ROLE, WINDOW_START, escape, turn_marks
+from wordodds.llm.support.joins import store
 from wordodds.llm.support.tasks import Columns, each_row, map_partitions, text_or_empty, with_computed
 from wordodds.llm.vocabulary import broadcast_definition, library_encoder
 
@@ -25,7 +26,7 @@ SEGMENT_TURNS = 4096
 
 WINDOW_SCHEMA = (
     "conv_id bigint, segment bigint, window int, text string, n_tokens bigint, n_context_turns int, "
-    "loss_spans array<struct<start: int, end: int>>, over_budget boolean"
+    "loss_spans array<struct<start: int, end: int>>, over_budget boolean, is_first boolean, is_last boolean"
 )
 
 
@@ -47,6 +48,8 @@ class _Turn(NamedTuple):
     role: str
     marked: str
     is_carried: bool
+    in_first_segment: bool
+    in_last_segment: bool
     # The segment's tokens before this turn, and up to its end.
     start: int
     end: int
@@ -93,7 +96,8 @@ def _windows(turns: Iterable[_Turn], budget: Budget, start_tokens: int) -> Itera
     """The rows of `WINDOW_SCHEMA`, for turns that come segment by segment and in order."""
     opening, closing = MARKS[TARGET_ROLE]
     for segment, own_turns in groupby(turns, key=lambda turn: (turn.conv_id, turn.segment)):
-        for number, span in enumerate(_spans(own_turns, budget.max_tokens - start_tokens, budget.history_turns)):
+        spans = _spans(own_turns, budget.max_tokens - start_tokens, budget.history_turns)
+        for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
             shown = [span.system, *span.turns] if span.system else span.turns
             n_context = span.n_history + (span.system is not None)
             loss_spans, position = [], len(WINDOW_START)
@@ -103,28 +107,37 @@ def _windows(turns: Iterable[_Turn], budget: Budget, start_tokens: int) -> Itera
                 position += len(turn.marked)
             text = WINDOW_START + "".join(turn.marked for turn in shown)
             n_tokens = start_tokens + span.tokens_through(shown[-1])
-            yield *segment, number, text, n_tokens, n_context, loss_spans, n_tokens > budget.max_tokens
+            ends = shown[-1].in_first_segment and number == 0, shown[-1].in_last_segment and following is None
+            yield *segment, number, text, n_tokens, n_context, loss_spans, n_tokens > budget.max_tokens, *ends
+
+
+def _divided_segments(turns: DataFrame) -> DataFrame:
+    """A row per segment of the conversations that have several: where it stands, and the first system turn, if any."""
+    place = F.struct(F.col("segment").isNull().alias("is_unnumbered"), "segment")
+    is_system = (F.col("role") == SYSTEM_ROLE) & F.col("turn").isNotNull()
+    owner = F.struct("conv_id").alias("owner")
+    segments = turns.select(owner, "segment").distinct()
+    ends = segments.groupBy("owner").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    systems = turns.where(is_system).groupBy(owner).agg(F.min(F.struct("turn", "text", "segment")).alias("system"))
+    return (
+        segments.join(ends.join(systems, "owner", "left"), "owner")
+        .withColumns({"in_first_segment": place == F.col("first"), "in_last_segment": place == F.col("last")})
+        .withColumn("system", F.expr("if(segment IS NULL OR segment > system.segment, system, NULL)"))
+        .select("owner.conv_id", "segment", "in_first_segment", "in_last_segment", "system.turn", "system.text")
+    )
 
 
 def _in_segments(turns: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
-    """Add ``segment``, and copies marked ``is_carried`` of the turns that later segments need as context."""
-    segment = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns}")
-    own = turns.withColumns({"segment": segment, "is_carried": F.lit(False)})
+    """Add ``segment`` and its place, and copies marked ``is_carried`` of the turns that later ones need as context."""
+    own = turns.withColumn("segment", F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns}"))
+    divided = store(_divided_segments(own))
+    system = divided.rows.where("turn IS NOT NULL").withColumn("role", F.lit(SYSTEM_ROLE)).select(own.columns)
     history = own.where(F.pmod("turn", F.lit(segment_turns)) >= segment_turns - history_turns)
-    first_system = (
-        own.where((F.col("role") == SYSTEM_ROLE) & F.col("turn").isNotNull())
-        .groupBy(F.col("conv_id").alias("owner"))
-        .agg(F.min(F.struct("turn", "role", "text", "segment")).alias("system"))
-    )
-    is_later = F.col("segment").isNull() | (F.col("segment") > F.col("system.segment"))
-    system = (
-        own.select("conv_id", "segment")
-        .distinct()
-        .join(first_system, F.col("conv_id").eqNullSafe(F.col("owner")) & is_later)
-        .select("conv_id", "system.turn", "system.role", "system.text", "segment")
-    )
-    carried = system.unionByName(history.withColumn("segment", F.col("segment") + 1).drop("is_carried")).distinct()
-    return own.unionByName(carried.withColumn("is_carried", F.lit(True)))
+    carried = system.union(history.withColumn("segment", F.col("segment") + 1)).distinct()
+    shown = own.withColumn("is_carried", F.lit(False)).union(carried.withColumn("is_carried", F.lit(True)))
+
+    key, ends = F.struct("conv_id", "segment").alias("key"), ["in_first_segment", "in_last_segment"]
+    return shown.select("*", key).join(divided.join_side.select(key, *ends), "key", "left").fillna(True, ends)
 
 
 def format_windows(
@@ -132,9 +145,10 @@ def format_windows(
 ) -> DataFrame:
     """Format turns ``(conv_id, turn, role, text)`` as the windows of `WINDOW_SCHEMA`.
 
-    A conversation's windows are in the order of ``segment`` (null last) and ``window``. ``loss_spans`` are the code
-    points of ``text`` that hold new assistant texts, and the first ``n_context_turns`` turns are repeats. Tokens are
-    counted turn by turn, marks included, with the ``tokenizer.json`` file at ``tokenizer``.
+    A conversation's windows are in the order of ``segment`` (null last) and ``window``, from the one that ``is_first``
+    to the one that ``is_last``. ``loss_spans`` are the code points of ``text`` that hold new assistant texts, and the
+    first ``n_context_turns`` turns are repeats. Tokens are counted turn by turn, marks included, with the
+    ``tokenizer.json`` file at ``tokenizer``.
 
     No turn is cut or dropped: one that does not fit beside the system turn gets a window that is ``over_budget``. A
     null text or role is empty. Turns with equal numbers are ordered by role and text, repeated rows are separate
