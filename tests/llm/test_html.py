@@ -26,6 +26,29 @@ PAGES = {
     "visibility": ('<p style="visibility:hidden">no<b style="visibility:visible">a</b>no</p>', "a"),
     "folded": ("<details><summary>a</summary>no<p>no</details><details open>b</details><dialog>no</dialog>", "a\nb"),
     "display": ('<span style="display:block">a</span>b<div style="display:inline">c</div>', "a\nbc"),
+    "style sheet": (
+        '<p class="x ad">no<p id=top>no<p class=x>a<style>/* p{display:none} */ .ad.x, #top { DISPLAY: none }</style>',
+        "a",
+    ),
+    "cascade": (
+        "<style>#a{display:block} b.x{display:none} .x{display:block} .y{display:none!important} i{display:none}"
+        'i{display:inline}</style><b class=x>no</b><b class=x id=a>a</b><b class=x style="display:inline">b</b>'
+        '<b class=y style="display:inline">no</b><i>c</i>',
+        "a\nbc",
+    ),
+    "sheets that do not apply": (
+        '<style media="print">p{display:none}</style><noscript><style>p{display:none}</style></noscript>'
+        "<!-- <style>p{display:none}</style> --><style>@import 'x'; i{display:none} @media print{p{display:none}"
+        "i{display:block}} @media screen{b{visibility:hidden}}</style><p>a<i>no</i><b>no</b>",
+        "a",
+    ),
+    "rules in doubt keep text": (
+        "<style>nav p, p:empty, p[x]{display:none} .tab,.wide,.no{display:none} main>.tab.on{display:block}"
+        "@media (min-width:9em){.wide{display:block} p{display:none}}</style>"
+        '<p>a<p class=tab>no<p class="tab on">b<p class=wide>c<p class=no>no',
+        "a\n\nb\n\nc",
+    ),
+    "layout from a sheet": ("<style>b{display:block} .c{white-space:pre}</style>a<b class=c>b  c</b>", "a\nb  c"),
     "preformatted": ("<pre>\n a  b\n\n\tc</pre>d", " a  b\n\n\tc\n\nd"),
     "nested lists": (
         "x<ul><li>a<br>b<ol start=9><li>c<li>d<li value=3>e<li>f</ol><li hidden>no<li>g</ul>y",
@@ -72,6 +95,11 @@ def test_very_deep_nesting_keeps_its_text_and_its_secrets(opening):
     assert re.findall("[a-z]+", render_page(opening * 20_000 + "a <i hidden>no</i> b")) == ["a", "b"]
 
 
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "(", " ", ";", ".a", "<style ", "b{display:block}", "@media{"])
+def test_a_huge_broken_style_sheet_does_no_harm(piece):
+    assert render_page(f"<style>{piece * 50_000}{{display:block}}</style>" + "<i>a</i>" * 1000) == "a" * 1000
+
+
 def test_padding_stays_in_proportion():
     assert len(render_page("<table><tr><td>" + "x" * 50_000 + "<td>y" + "<tr><td>a<td>b" * 1000)) < 150_000
     assert render_page("<table><tr><td colspan=999999999>a" + "<td>b" * 500).split() == ["a"] + ["b"] * 500

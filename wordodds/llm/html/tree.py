@@ -1,7 +1,7 @@
 """Building the tree of what a page shows: omitted tags are implied, and hidden elements are left out.
 
-Visibility follows tag names, the ``hidden`` and ``open`` attributes and inline styles. Style sheets and scripts are
-not evaluated.
+Visibility follows tag names, the ``hidden`` and ``open`` attributes, and the page's own styles (see `styles`).
+Scripts are not run.
 """
 
 import re
@@ -11,17 +11,17 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 from wordodds.llm.html import tags
+from wordodds.llm.html.styles import HIDING_VALUES, Cascade
 
 # The content of elements that are nested deeper than this is kept, but becomes part of their ancestor at this depth.
 MAX_DEPTH = 100
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]+)\s*:\s*([a-z-]+)")
 _LONG_CHARACTER_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 @dataclass(slots=True)
 class Element:
-    """An element with its attributes, the keyword values of its inline style, and its content in order."""
+    """An element with its attributes, the keyword values of its style, and its content in order."""
 
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
@@ -51,8 +51,9 @@ def _is_displayed(element: Element, parent: _Open) -> bool:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, cascade: Cascade):
         super().__init__()
+        self._cascade = cascade
         self.root = Element("body")
         self._stack = [_Open(self.root, self.root.children, True)]
         # For each tag that is open, its places in the stack. So no search depends on how deeply a page is nested.
@@ -86,7 +87,8 @@ class _TreeBuilder(HTMLParser):
                 content = parent.content
         if element.tag not in tags.VOID:
             visibility = element.style.get("visibility")
-            shows_text = visibility == "visible" or (parent.shows_text and visibility not in ("collapse", "hidden"))
+            is_invisible = visibility in HIDING_VALUES["visibility"]
+            shows_text = visibility == "visible" or (parent.shows_text and not is_invisible)
             self._places[element.tag].append(len(self._stack))
             self._stack.append(_Open(element, content, shows_text))
 
@@ -124,8 +126,7 @@ class _TreeBuilder(HTMLParser):
         self._imply_end_tags(tag)
         # Of a repeated attribute, the first counts.
         attributes = dict(reversed(attrs))
-        style = dict(_DECLARATION.findall(attributes["style"].lower())) if attributes.get("style") else {}
-        self._open(Element(tag, attributes, style))
+        self._open(Element(tag, attributes, self._cascade.style_of(tag, attributes)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -163,7 +164,7 @@ def visible_tree(html: str) -> Element:
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     # Python refuses to convert a number of thousands of digits. Eight of them already exceed every code point.
     html = _LONG_CHARACTER_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], html)
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(Cascade(html))
     builder.feed(html)
     builder.close()
     return builder.root
