@@ -9,9 +9,10 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.helpers import NO_WHOLE_BROADCASTS, physical_plan, settings
-from tests.llm.inputs import made_up_words, read_rows
-from wordodds.llm import queries
+from tests.llm.inputs import made_up_words, read_rows, shuffled_bytes
+from wordodds.llm import decontamination, queries
 from wordodds.llm.decontamination import drop_contaminated, find_contamination
+from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordodds.storage.local import local_table
 
 DOCS, ITEMS = "doc_id bigint, text string", "item_id bigint, text string"
@@ -76,6 +77,26 @@ def test_odd_rows_equal_a_search_at_every_word(spark, route):
         assert_rows(found.select(REPORTED), brute_force(docs, items))
 
 
+def test_the_matches_of_a_hot_anchor_are_all_found_in_their_shares(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MATCHES_PER_SHARE", 10)
+    items = [(1, " ".join(made_up_words(15, 0)))]
+    docs = [(n, " ".join(made_up_words(n % 7, n + 1) + [items[0][1]] * (n % 3))) for n in range(300)]
+    with settings(spark, NO_WHOLE_BROADCASTS):
+        found = find_contamination(local_table(spark, docs, DOCS), local_table(spark, items, ITEMS))
+        assert_rows(found.select(REPORTED), brute_force(docs, items))
+
+
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark):
+    docs = [(n, " ".join(made_up_words(1000, n))) for n in range(200)]
+    items = [(n, " ".join(made_up_words(60, n))) for n in range(20)]
+    with settings(spark, NO_WHOLE_BROADCASTS | {BROADCAST_LIMIT_SETTING: "15000"}):
+        before = shuffled_bytes(spark)
+        found = find_contamination(local_table(spark, docs, DOCS), local_table(spark, items, ITEMS))
+        assert physical_plan(found).count("SortMergeJoin") == 2
+        assert_rows(found.select(REPORTED), brute_force(docs, items))
+    assert shuffled_bytes(spark) - before < sum(len(text) for _, text in docs) / 4
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     clean = [(1, "fine", "x"), (1, "fine", "x"), (2, "fine", "x"), (None, "fine", "x"), (3, None, "x")]
     docs = local_table(spark, [*clean, (2, "the answer", "x"), (None, "The answer!", "x")], f"{DOCS}, text_hash string")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from tests.llm.inputs import UNMERGED_PARTITIONS, smallest_reachable
 from wordodds.llm.support.arrays import bounded_runs, offsets_of
 from wordodds.llm.support.components import connected_components, local_components
 from wordodds.llm.support.joins import attach, group_size, store
+from wordodds.llm.support.sieve import with_verdict
 from wordodds.llm.support.tasks import text_or_empty, with_computed
+from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordodds.storage.local import local_table
 
 
@@ -53,6 +56,15 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(spark.range(10).join(table.join_side, "id"))
 
 
+@pytest.mark.parametrize(("limit", "most_strangers"), [(1 << 20, 10), (24_000, 1500), (1, 100_000)])
+def test_the_sieve_keeps_every_key_and_as_few_strangers_as_its_size_allows(spark, limit, most_strangers):
+    rows = spark.range(105_000).withColumn("key", F.xxhash64("id"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        passed = with_verdict(rows, store(rows.where("id < 5000")), "key", "passes").where("passes")
+        known, strangers = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert known == 5000 and strangers <= most_strangers
+
+
 def test_computed_columns_replace_their_namesakes_and_are_computed_once(spark):
     rows = local_table(spark, [("abc", "old", 1), (None, "old", 2)], "text string, N string, `a.b` int")
     measured = with_computed(rows, text_or_empty("text"), lambda texts: [pc.utf8_length(texts)], "n bigint")

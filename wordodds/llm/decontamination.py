@@ -5,21 +5,26 @@ a window contains all of its shingles. So with the shingles ordered by their rar
 of a window is its first one, the *anchor*, and only anchors are joined. A match tells where the window would have to
 start; if the document is long enough on both sides, the words there are compared with the window's.
 
-The corpus is read twice, to count and to match. While the benchmark's tables are within the broadcast limit, only the
-matches and one row per document are shuffled. Beyond it, the same joins run as shuffle joins.
+The corpus is read twice, to count and to match. Both times a Bloom filter of bounded size discards the shingles that
+the benchmark lacks. So even if the benchmark's tables are too large to broadcast, only the proposed matches and one row
+per document are shuffled. The counts tell which anchors are hot, and the matches of those are salted.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordodds.llm.support.joins import store
+from wordodds.llm.support.joins import attach, store
+from wordodds.llm.support.sieve import with_verdict
+from wordodds.storage import scratch
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 MIN_HIT_PERCENT = 5
+# The matches of one anchor are verified in shares of about this size.
+MATCHES_PER_SHARE = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -43,70 +48,96 @@ def _shingle_width() -> Column:
     return F.least("length", F.lit(SHINGLE_WORDS))
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).where("length > 0")
-    starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
-    window = F.array_join(F.slice("words", "start", "length"), " ")
-    return starts.select("item_id", "length", window.alias("window")).distinct()
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
 
-def _window_shingles(windows: DataFrame) -> DataFrame:
-    distinct = windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
-    positions = distinct.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("length") - _shingle_width())))
-    return positions.select("window", "length", F.col("position").alias("offset"), _shingle(_shingle_width()))
+def _item_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """A row per shingle of each distinct item, with the ``window`` that starts at its ``position``, if any does."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = items.withColumns({"text_hash": _text_hash(F.col("text")), "words": words_of(F.col("text"))})
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).where("length > 0")
+    positions = items.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - _shingle_width())))
+    starts_window = F.col("position") + F.col("length") <= F.size("words")
+    window = F.when(starts_window, F.array_join(F.slice("words", F.col("position") + 1, "length"), " ")).alias("window")
+    return positions.select("item_id", "text_hash", "position", "length", window, _shingle(_shingle_width()))
 
 
-def _text_hash(text: Column) -> Column:
-    return F.xxhash64(text.cast("string"))
+def _closes_document() -> Column:
+    return F.col("position") == F.col("n_words")
 
 
 def _document_shingles(docs: DataFrame, widths: list[int], window_words: int) -> DataFrame:
-    """A row per word and shingle width, with the words within a window's reach. A text without words has one too."""
+    """A row per word and shingle width, with the words within a window's reach.
+
+    One more position closes each document, so that it is reported even without a match. That row has a shingle of the
+    document's own, which is no hot key.
+    """
     split = docs.select("doc_id", _text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("words"))
-    positions = split.select("*", F.posexplode_outer("words").alias("position", "word"))
+    positions = split.withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("words"))))
     positions = positions.withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
+    shingle = F.when(_closes_document(), F.xxhash64("doc_id", "text_hash")).otherwise(_shingle(F.col("width")))
     context_start = F.greatest(F.col("position") - (window_words - 1), F.lit(0))
-    return positions.select(
+    return positions.withColumn("n_words", F.size("words").cast("bigint")).select(
         "doc_id",
         "text_hash",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.coalesce("position", F.lit(0)).alias("position"),
-        _shingle(F.col("width")),
+        "n_words",
+        "position",
+        shingle.alias("shingle"),
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, 2 * window_words - 1).alias("context"),
     )
 
 
-def _anchored(window_shingles: DataFrame, document_shingles: DataFrame) -> DataFrame:
-    """Each window with its rarest shingle. A window with a shingle that no document has cannot occur, and goes."""
-    wanted = store(window_shingles.select("shingle").distinct())
-    if wanted.is_small:
-        counts = document_shingles.join(wanted.join_side, "shingle", "left_semi").groupBy("shingle").count()
-    else:
-        # Counted before the shuffle join, so that a frequent shingle sends one row per task.
-        counts = document_shingles.groupBy("shingle").count().join(wanted.rows, "shingle", "left_semi")
-    counted = window_shingles.join(store(counts).join_side, "shingle", "left").fillna(0, "count")
-    rarest = counted.groupBy("window", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
-    return rarest.where("rarest.count > 0").select(
-        "window", "length", F.col("rarest.shingle").alias("anchor"), "rarest.offset"
-    )
+def _anchored(item_shingles: DataFrame, document_shingles: DataFrame, window_words: int) -> DataFrame:
+    """Each item's windows with their rarest ``shingle``, which stands at ``offset`` and occurs ``n_rows`` times.
 
-
-def _occurrences(document_shingles: DataFrame, anchored: DataFrame) -> DataFrame:
-    """Every occurrence of a window, and at least one row for every document, with a null window if need be."""
-    windows = store(anchored)
-    anchors = store(windows.rows.select(F.col("anchor").alias("shingle"), F.lit(True).alias("is_anchor")).distinct())
-    opens_document = F.col("position") == 0
-    candidates = document_shingles.join(anchors.join_side, "shingle", "left").where(F.col("is_anchor") | opens_document)
+    A window with a shingle that no document has cannot occur, and goes.
+    """
+    wanted = store(item_shingles.select("shingle").distinct())
+    sieved = with_verdict(document_shingles.select("shingle"), wanted, "shingle", "is_wanted").where("is_wanted")
+    counts = sieved.groupBy("shingle").count().join(wanted.join_side, "shingle", "left_semi")
+    counted = item_shingles.join(store(counts).join_side, "shingle", "left").fillna(0, "count")
+    in_order = Window.partitionBy("item_id", "text_hash").orderBy("position")
+    within_window = in_order.rowsBetween(Window.currentRow, max(window_words - SHINGLE_WORDS, 0))
+    windows = counted.withColumn("rarest", F.min(F.struct("count", "shingle", "position")).over(within_window))
+    anchor = ["rarest.shingle", "rarest.position - position AS offset", "rarest.count AS n_rows"]
+    possible = windows.where("window IS NOT NULL AND rarest.count > 0")
+    return possible.selectExpr("item_id", "window", "length", *anchor).distinct()
+
+
+def _proposals(document_shingles: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The ``passage`` at each ``start`` where an anchor places a window that fits. Closing rows stay, without one.
+
+    However many windows share an anchor, they place it in only so many ways as a window has offsets and lengths.
+    """
+    ways = anchored.groupBy("shingle", "n_rows").agg(F.collect_set(F.struct("offset", "length")).alias("ways"))
+    anchors = store(ways.select("shingle", "n_rows", "ways.offset", "ways.length"))
+    sieved = with_verdict(document_shingles, anchors, "shingle", "may_anchor")
+    sieved = sieved.where(F.col("may_anchor") | _closes_document())
+    if anchors.is_small:
+        matched = sieved.join(anchors.join_side, "shingle", "left")
+    else:
+        matched = attach(sieved, anchors.rows, "shingle", "doc_id")
+    placed = matched.select(*document_shingles.columns, "n_rows", F.inline_outer(F.arrays_zip("offset", "length")))
 
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    found = F.when(fits, F.array_join(F.slice("context", start - F.col("context_start") + 1, "length"), " "))
-    matches = (F.col("shingle") == F.col("anchor")) & (found == F.col("window"))
-    verified = candidates.join(windows.join_side, matches, "left").where(F.col("window").isNotNull() | opens_document)
-    span = F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
-    return verified.select("doc_id", "text_hash", "n_words", "window", span.alias("span"))
+    passage = F.when(fits, F.array_join(F.slice("context", start - F.col("context_start") + 1, "length"), " "))
+    proposed = placed.where(fits | _closes_document()).withColumns({"start": start, "passage": passage})
+    return proposed.select("doc_id", "text_hash", "n_words", "shingle", "n_rows", "start", "passage")
+
+
+def _verified(proposals: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The ``span`` and ``item_id`` of each passage that is a window of its anchor. Closing rows stay, with nulls."""
+    n_shares = F.ceil(F.col("n_rows") / MATCHES_PER_SHARE)
+    each_share = F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("share")
+    windows = store(anchored.select("shingle", F.col("window").alias("passage"), each_share, "length", "item_id"))
+    shared_out = proposals.withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), n_shares))
+    compared = shared_out.join(windows.join_side, ["shingle", "passage", "share"], "left")
+    is_equal = F.col("length").isNotNull()
+    span = F.when(is_equal, F.struct("start", (F.col("start") + F.col("length")).alias("end")))
+    return compared.where(is_equal | F.col("passage").isNull()).withColumn("span", span)
 
 
 def _covered_words(sorted_spans: Column) -> Column:
@@ -135,12 +166,12 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows = store(_item_windows(benchmark, window_words))
-    widths = sorted(width for (width,) in windows.rows.select(_shingle_width()).distinct().collect())
+    items = scratch.materialize(_item_shingles(benchmark, window_words))
+    widths = sorted(width for (width,) in items.select(_shingle_width()).distinct().collect())
     shingles = _document_shingles(docs, widths or [SHINGLE_WORDS], window_words)
-    occurrences = _occurrences(shingles, _anchored(_window_shingles(windows.rows), shingles))
+    anchored = scratch.materialize(_anchored(items, shingles, window_words))
     reports = (
-        occurrences.join(windows.join_side, "window", "left")
+        _verified(_proposals(shingles, anchored), anchored)
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("span", "item_id")))
         .withColumn("n_hit", _covered_words(F.col("spans")))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from wordodds.operators.lookup import broadcast_limit
 from wordodds.storage import scratch
@@ -37,12 +37,19 @@ class Stored:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
+def row_bytes(n_fields: int) -> int:
+    """What a broadcast row of so many fixed-width fields takes."""
+    return _ROW_BYTES + _FIELD_BYTES * n_fields
+
+
 def store(rows: DataFrame) -> Stored:
-    """Write rows of plain (not nested) columns to the shared scratch folder, and measure them on the way."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
+    """Write rows to the shared scratch folder, and measure them on the way. Only arrays of numbers may be nested."""
+    size = F.lit(row_bytes(len(rows.columns))).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
     stored, totals = scratch.materialize_with_totals(rows, count=F.count(F.lit(1)), size=F.sum(size))
     return Stored(stored, totals["count"], totals["size"] or 0)
 
