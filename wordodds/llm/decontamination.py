@@ -19,7 +19,8 @@ from wordodds.llm.support.joins import attach, store
 from wordodds.llm.support.sieve import with_verdict
 from wordodds.storage import scratch
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The commonest range stands first, because the ranges are tried in order for every character of the corpus.
+WORD_PATTERN = r"[a-z0-9\x80-\x{10FFFF}]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 MIN_HIT_PERCENT = 5
