@@ -9,11 +9,11 @@ from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.operators.documents import tokenize
 from wordodds.operators.model import Model, count_by_class, likelihood_table, train
 from wordodds.operators.saved_models import counters_of
-from wordodds.operators.scoring import class_scores, classify, score, token_log_likelihoods
-from wordodds.sources.layouts import parse_count_lines, parse_score_lines
+from wordodds.operators.scoring import class_scores, classify, lookup_counts, score, token_log_likelihoods
+from wordodds.sources.layouts import class_score_lines, parse_count_lines, parse_score_lines, score_key
 from wordodds.sources.models import load_model, save_counts_as_model, write_count_lines, write_counters
 from wordodds.sources.scores import write_scores
-from wordodds.sources.text import read_lines, write_parquet
+from wordodds.sources.text import read_lines, write_lines, write_parquet
 from wordodds.storage.local import local_table
 from wordodds.storage.scratch import write_table
 
@@ -54,10 +54,16 @@ def save_token_scores(corpus: DataFrame, model: Model, path: str, num_files: int
 
 
 def save_token_score_lines(corpus: DataFrame, model: Model, path: str, num_files: int | None = None) -> None:
-    """Write one score line per token occurrence and class, which `saved_runs.finish_token_scores` can add up."""
-    documents = tokenize(corpus.select("doc_id", "labels", "body"))
-    each_occurrence = F.expr("explode(array_repeat(loglik, int(tf)))")
-    write_scores(token_log_likelihoods(documents, model).withColumn("score", each_occurrence), path, "text", num_files)
+    """Write one score line per token occurrence and class, which `saved_runs.finish_token_scores` can add up.
+
+    The lines are dozens of times the size of the corpus. So the files are compressed, and only the tasks that write
+    them make the lines, from one row per document and distinct token.
+    """
+    model.statistics.require_usable()
+    counted = lookup_counts(tokenize(corpus.select("doc_id", "labels", "body")), model)
+    rows = counted.select(score_key().alias("key"), F.col("tf").cast("int"), "counts")
+    lines = class_score_lines("key", model.classes, model.statistics.log_likelihoods())
+    write_lines(rows, F.explode(F.array_repeat(lines, "tf")), path, num_files, by=["key"], compressed=True)
 
 
 def _write_and_read(scores: DataFrame, model: Model, path: str, file_format: str, num_files: int | None) -> DataFrame:

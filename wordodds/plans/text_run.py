@@ -6,7 +6,8 @@ Below the base folder::
     token_scores/   a line per token and class     scores/        a line per document and class
     predictions/    a line per document            malformed/     corpus lines without a tab, if there are any
 
-The token scores are many times the size of the corpus. Where they are not wanted, `full_run` is far cheaper.
+The token scores are many times the size of the corpus, so their files are compressed with gzip, and the ids that all
+their lines repeat are short. Where they are not wanted, `full_run` is far cheaper.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ from wordodds.operators.saved_scores import sum_token_scores
 from wordodds.operators.scoring import best_class
 from wordodds.plans import saved_runs, stages
 from wordodds.sources.corpus import open_corpus
-from wordodds.sources.layouts import Parsed, parse_count_lines, parse_score_lines
+from wordodds.sources.layouts import Parsed, fold_score_lines, parse_count_lines, parse_score_lines
 from wordodds.sources.models import read_counters
 from wordodds.sources.scores import write_predictions, write_scores
 from wordodds.sources.text import read_lines
@@ -36,6 +37,10 @@ def _score_lines(spark: SparkSession, folder: str, classes: Sequence[str]) -> Pa
     return parse_score_lines(read_lines(spark, folder).select("line"), classes)
 
 
+def _folded_score_lines(spark: SparkSession, folder: str, classes: Sequence[str]) -> Parsed:
+    return parse_score_lines(fold_score_lines(read_lines(spark, folder)), classes)
+
+
 def run_through_text_files(
     spark: SparkSession,
     train_path: str,
@@ -51,8 +56,11 @@ def run_through_text_files(
             stages.save_term_counts(training, base, classes, num_files, counters_format="text")
         model = saved_runs.load_text_model(f"{base}/counts", read_counters(spark, f"{base}/counters"), base, classes)
         with open_corpus(spark, test_path, set_aside=f"{base}/malformed/test") as test:
-            stages.save_token_score_lines(test, model, f"{base}/token_scores", num_files)
-    with _score_lines(spark, f"{base}/token_scores", classes).screened() as token_scores:
+            # The task and the place in it are unique without the file's name.
+            numbered = test.withColumn("doc_id", F.substring_index("doc_id", ":", -2))
+            stages.save_token_score_lines(numbered, model, f"{base}/token_scores", num_files)
+    with _folded_score_lines(spark, f"{base}/token_scores", classes).screened() as folded:
+        token_scores = folded.withColumn("score", F.col("score_sum"))
         write_scores(sum_token_scores(token_scores, model.statistics), f"{base}/scores", num_files=num_files)
     with _score_lines(spark, f"{base}/scores", classes).screened() as scores:
         write_predictions(best_class(scores, classes), f"{base}/predictions", num_files=num_files)
@@ -68,18 +76,20 @@ def summarize_stages(spark: SparkSession, base: str, classes: Sequence[str] = NE
     and, except for the counts, ``n_matching``: the lines whose labels contain the class.
     """
     counts = parse_count_lines(read_lines(spark, f"{base}/counts"), classes).valid
-    tables = [counts.selectExpr("'counts' AS stage", "class", "token AS key", "double(n) AS value", "false AS matches")]
+    fields = ("class", "token AS key", "1L AS n_lines", "double(n) AS value", "false AS matches")
+    tables = [counts.selectExpr("'counts' AS stage", *fields)]
     for stage in SCORE_STAGES:
-        lines = _score_lines(spark, f"{base}/{stage}", classes).valid
-        tables.append(lines.select(F.lit(stage), "class", "doc_id", "score", has_class("labels", "class")))
+        lines = _folded_score_lines(spark, f"{base}/{stage}", classes).valid
+        matches = has_class("labels", "class")
+        tables.append(lines.select(F.lit(stage), "class", "doc_id", "n_lines", "score_sum", matches))
     totals = (
         reduce(DataFrame.union, tables)
         .groupBy("stage", "class")
         .agg(
-            F.count("*").alias("n_lines"),
+            F.sum("n_lines").alias("n_lines"),
             F.count_distinct("key").alias("n_keys"),
             F.sum("value").alias("value_sum"),
-            F.count_if("matches").alias("n_matching"),
+            F.expr("sum(if(matches, n_lines, 0)) AS n_matching"),
         )
     )
     n_files = {stage: len(files.Matches(spark, f"{base}/{stage}/part-*")) for stage in ("counts", *SCORE_STAGES)}

@@ -12,6 +12,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
@@ -145,12 +147,53 @@ def parse_score_lines(lines: DataFrame, classes: Sequence[str]) -> Parsed:
     return Parsed(lines, F.col("line").rlike(pattern) & (F.abs(score) < float("inf")), fields)
 
 
-def score_line(class_name: ColumnOrName) -> Column:
-    """The score line of a row with ``labels``, ``doc_id`` and ``score``. Reading it back loses no digit.
+def fold_score_lines(lines: DataFrame) -> DataFrame:
+    """Reduce lines that differ only in their score to one such ``line``, with their ``n_lines`` and ``score_sum``.
+
+    That line fits the layout exactly if they all do, so `parse_score_lines` need check a document's key only once.
+    """
+
+    # Arrow checks and reads the numbers faster than the JVM, and leaves that free to decompress the files.
+    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = pc.split_pattern(batch["line"], " ", max_splits=1, reverse=True)
+            number = pieces.values.take(pc.subtract(pieces.offsets[1:], 1))
+            score = pc.if_else(pc.match_substring_regex(number, rf"\A{SCORE_PATTERN}\z"), number, None).cast("double")
+            is_scored = pc.and_(pc.is_finite(score), pc.equal(pieces.value_lengths(), 2)).fill_null(False)
+            head = pc.if_else(is_scored, pc.list_element(pieces, 0), batch["line"])
+            scores = pa.table({"head": head, "is_scored": is_scored, "score": pc.if_else(is_scored, score, None)})
+            totals = [("score", "max"), ("score", "sum"), ([], "count_all")]
+            yield from scores.group_by(["head", "is_scored"], use_threads=False).aggregate(totals).to_batches()
+
+    return (
+        lines.select(F.col("line").cast("binary"))
+        .mapInArrow(fold_batches, "head binary, is_scored boolean, score_max double, score_sum double, count_all long")
+        .groupBy("head", "is_scored")
+        .agg(F.expr("max(score_max) AS top"), F.expr("sum(count_all) AS n_lines"), F.expr("sum(score_sum) AS total"))
+        .selectExpr("concat_ws(' ', string(head), top) AS line", "n_lines", "total AS score_sum")
+    )
+
+
+def score_key() -> Column:
+    """What the score lines of a row with ``labels`` and ``doc_id`` have before their tab.
 
     A key that could not be read back fails the job: one with a tab or line ending, or with the id tag in its id.
     """
     key = F.concat_ws("", F.lit(LABELS_TAG), "labels", F.lit(ID_TAG), "doc_id")
     is_unreadable = key.rlike(r"[\t\n\r]") | F.col("doc_id").cast("string").contains(ID_TAG)
     refusal = F.raise_error(F.concat(F.lit("a score line cannot hold the key "), key))
-    return F.when(is_unreadable, refusal).otherwise(F.concat_ws("\t", key, F.concat_ws(" ", class_name, "score")))
+    return F.when(is_unreadable, refusal).otherwise(key)
+
+
+def _score_line(key: ColumnOrName, class_name: ColumnOrName, score: ColumnOrName) -> Column:
+    return F.concat_ws("\t", key, F.concat_ws(" ", class_name, score))
+
+
+def score_line(class_name: ColumnOrName) -> Column:
+    """The score line of a row with ``labels``, ``doc_id`` and ``score``. Reading it back loses no digit."""
+    return _score_line(score_key(), class_name, "score")
+
+
+def class_score_lines(key: ColumnOrName, classes: Sequence[str], scores: Column) -> Column:
+    """The score lines of all classes as one text, from a `score_key` and an array with one score per class."""
+    return F.concat_ws("\n", *(_score_line(key, F.lit(name), scores[i]) for i, name in enumerate(classes)))

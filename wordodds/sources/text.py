@@ -7,8 +7,9 @@ Large files are read in splits. To number their lines, each split is measured, t
 split its starting point, and the lines look that up. So no group of lines is larger than a split.
 """
 
+import gzip
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import compress
@@ -29,6 +30,8 @@ BYTE_ORDER_MARK_BYTES = 3
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 PROBED_BYTES = 1024 * 1024
 PROBING_THREADS = 32
+# Options of the text writer. Higher levels take much longer and save little.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 _EARLIER_SPLITS = "OVER (PARTITION BY file_name ORDER BY path, start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 # Where a line was read. Within a split, rows are numbered consecutively in the order of the file.
@@ -210,25 +213,38 @@ def check_num_files(num_files: int | None) -> None:
         raise ValueError(f"the number of files must be at least 1, not {num_files}")
 
 
-def in_files(rows: DataFrame, num_files: int | None) -> DataFrame:
+def in_files(rows: DataFrame, num_files: int | None, by: Sequence[str] = ()) -> DataFrame:
     """Spread rows over ``num_files`` partitions. Without a number, every task writes its own file.
 
     A row's partition follows from its exact columns alone. A sum of doubles may differ in its last digit when it is
     computed again after a failure, and a row that then changed partition could be written twice or not at all.
+    ``by`` names fewer columns, so that the rows that agree in them stay together.
     """
     check_num_files(num_files)
     if num_files is None:
         return rows
-    return rows.repartition(num_files, *(name for name, kind in rows.dtypes if kind != "double"))
+    return rows.repartition(num_files, *(by or [name for name, kind in rows.dtypes if kind != "double"]))
 
 
 def write_lines(
-    rows: DataFrame, line: Column, path: str, num_files: int | None = None, folder_column: str | None = None
+    rows: DataFrame,
+    line: Column,
+    path: str,
+    num_files: int | None = None,
+    folder_column: str | None = None,
+    *,
+    by: Sequence[str] = (),
+    compressed: bool = False,
 ) -> None:
-    """Write one ``line`` per row into a new folder, or into one sub-folder per value of ``folder_column``."""
+    """Write each row's ``line`` into a new folder, or into one sub-folder per value of ``folder_column``.
+
+    The lines are made after `in_files` has spread the rows. ``compressed`` files are gzip, which `read_lines` reads
+    too, though with only one task per file.
+    """
     folders = [folder_column] if folder_column else []
-    in_files(rows, num_files).select(line, *folders).write.partitionBy(*folders).text(path)
-    _fill_up(rows.sparkSession, path, folder_column, num_files, "txt", b"")
+    options, suffix, empty = (GZIP, "txt.gz", gzip.compress(b"")) if compressed else ({}, "txt", b"")
+    in_files(rows, num_files, by).select(line, *folders).write.options(**options).partitionBy(*folders).text(path)
+    _fill_up(rows.sparkSession, path, folder_column, num_files, suffix, empty)
 
 
 def write_parquet(rows: DataFrame, path: str, num_files: int | None = None, folder_column: str | None = None) -> None:
