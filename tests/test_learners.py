@@ -11,10 +11,11 @@ import pytest
 from tests import brute_force
 from tests.brute_force import PlainModel, read_documents
 from tests.comparison import assert_rows
-from tests.helpers import documents_of
+from tests.helpers import documents_of, executed_plans, settings
 from wordodds import NEWS_CLASSES, UnusableModelError
 from wordodds.operators.calibration import fit_temperature
 from wordodds.operators.logistic import train_logistic
+from wordodds.operators.lookup import BROADCAST_LIMIT_SETTING
 from wordodds.operators.model import NotConvergedError
 from wordodds.operators.soft_labels import cluster_classless
 from wordodds.queries import evaluation, selection, variants
@@ -151,3 +152,16 @@ def test_clusters_recover_planted_topics(spark):
 def test_clustering_almost_nothing(spark, classless):
     clusters = cluster_classless(documents_of(spark, [(1, "CCAT", "profit"), *classless]), NEWS_CLASSES)
     assert clusters.count() == len(classless)
+
+
+def test_clustering_broadcasts_only_frequent_tokens_and_finds_the_same_clusters(spark):
+    draw = random.Random(0)
+    bodies = (" ".join(f"topic{i % 2}_{int(draw.paretovariate(0.5))}" for _ in range(20)) for i in range(100))
+    documents = documents_of(spark, [(i, "", body) for i, body in enumerate(bodies)])
+    expected = cluster_classless(documents, NEWS_CLASSES, n_clusters=2)
+    # All counts and all probabilities are within this limit, but not within one iteration's share of it.
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}), executed_plans(spark) as plans:
+        found = cluster_classless(documents, NEWS_CLASSES, n_clusters=2)
+    assert_rows(found, expected)
+    joins = {step.partition("#")[0] for plan in plans for step in plan.splitlines() if "Join" in step}
+    assert joins == {"BroadcastHashJoin [token", "SortMergeJoin [token", "SortMergeJoin [doc_id"}

@@ -134,8 +134,13 @@ def lookup(source: DataFrame, table: LookupTable, unnest: Unnest = _unchanged, i
     if table.fits_broadcast():
         return rows.join(table.hinted(), table.key, "left")
     rows = rows if is_stored else materialize(rows)
-    frequent = F.broadcast(frequent_part(table, rows, _unchanged))
-    rare = rows.join(frequent, table.key, "left_anti").join(table.hinted(), table.key, "left")
+    return split_lookup(rows, table, frequent_part(table, rows, _unchanged))
+
+
+def split_lookup(rows: DataFrame, table: LookupTable, frequent: DataFrame) -> DataFrame:
+    """Add the table's values to ``rows``: by broadcast from its ``frequent`` part, and by a shuffle for other keys."""
+    frequent = F.broadcast(frequent)
+    rare = rows.join(frequent, table.key, "left_anti").join(table.rows.hint("merge"), table.key, "left")
     return rows.join(frequent, table.key).unionByName(rare)
 
 

@@ -4,7 +4,8 @@ Every iteration ends in a written table, so plans stay short and a lost executor
 The tables of an iteration are removed once the next one has written its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -16,17 +17,19 @@ from wordodds.functions.labels import classes_of, is_labelled
 from wordodds.functions.scores import SCORE_DECIMALS, best_position, softmax
 from wordodds.operators.counting import Tally, add_up, count_tokens, tally
 from wordodds.operators.documents import distinct_tokens, occurrences
-from wordodds.operators.lookup import lookup, measure
+from wordodds.operators.lookup import LookupTable, broadcast_limit, split_lookup
 from wordodds.operators.model import Model, NotConvergedError, model_from_counts, train
 from wordodds.operators.ordering import top_per_group
 from wordodds.operators.scoring import score
-from wordodds.storage.scratch import Iterations, materialize
+from wordodds.storage.scratch import Iterations, materialize, materialize_with_totals
 
 # Added to every token's count in every cluster.
 CLUSTER_PSEUDO_COUNT = 0.3
 # All documents move at once, so two that attract each other could swap clusters for ever. After so many iterations,
 # each step therefore goes only half of the way.
 FULL_STEPS = 6
+# The broadcasts of all iterations add up, so each may use only this share of the broadcast limit.
+ITERATION_BROADCAST_SHARE = 1 / 16
 
 
 def _soft_counts(unlabelled: DataFrame, model: Model) -> DataFrame:
@@ -65,7 +68,37 @@ def train_with_unlabelled(documents: DataFrame, classes: Sequence[str], iteratio
     return model_from_counts(start.counts_plus(soft_counts), start.classes)
 
 
-def _reassign(members: DataFrame, mixture: Tally, n_clusters: int, step: float) -> DataFrame:
+def _rare_total(table: LookupTable) -> int:
+    """The ``total`` above which all tokens of a count table fit into one iteration's broadcast; 0 if every one does."""
+    room = ITERATION_BROADCAST_SHARE * broadcast_limit(table.rows.sparkSession)
+    # N occurrences give fewer than sqrt(2 N) different totals.
+    sizes = table.rows.groupBy("total").agg(F.sum(F.expr("2L * octet_length(token)") + table.value_bytes)).collect()
+    for total, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            return total
+    return 0
+
+
+def _with_counts(rows: DataFrame, table: LookupTable, rare_total: int) -> DataFrame:
+    """Add each ``token``'s counts. Those of tokens with a total of at most ``rare_total`` are not broadcast."""
+    if not rare_total:
+        return rows.join(F.broadcast(table.rows), "token", "left")
+    return split_lookup(rows, table, table.rows.where(F.col("total") > rare_total))
+
+
+@contextmanager
+def _cached_by_id(texts: DataFrame) -> Iterator[DataFrame]:
+    """A stored table, partitioned and sorted by ``doc_id`` once, so that joins on it shuffle only their other side."""
+    n_partitions = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    cached = texts.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _reassign(members: DataFrame, mixture: Tally, rare_total: int, n_clusters: int, step: float) -> DataFrame:
     """Each document's ``belief``, moved a ``step`` of the way to what the mixture of all the other documents says.
 
     Leaving the document out matters: otherwise its own rare tokens hold it in whichever cluster it started in.
@@ -79,7 +112,7 @@ def _reassign(members: DataFrame, mixture: Tally, n_clusters: int, step: float)
         tokens=mixture.group_tokens,
     )
     return (
-        lookup(members.select("doc_id", "belief", "tokens"), mixture.table, occurrences)
+        _with_counts(occurrences(members.select("doc_id", "belief", "tokens")), mixture.table, rare_total)
         .groupBy("doc_id")
         .agg(
             F.expr("count(*) AS n_tokens"),
@@ -121,31 +154,35 @@ def cluster_classless(
     (``cluster_docs``) and ``top_tokens``. A token counts once per document, so that bursts of one word do not decide.
     The fit ends once at most ``tolerance`` of the documents fit another cluster better than their own. If
     ``max_iterations`` come first, it raises `NotConvergedError`.
+
+    An iteration broadcasts only the counts of the most frequent tokens, within a fixed size. The other counts and the
+    documents' probabilities grow with the corpus, and stay on the executors.
     """
     classless = distinct_tokens(documents.where(F.size(classes_of("labels", classes)) == 0))
-    texts = materialize(classless.select("doc_id", "tokens")).where("size(tokens) > 0")
-    members = texts.withColumn("cluster", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n_clusters))
-    members = members.withColumn("belief", elementwise("double(cluster = {i})", n_clusters))
-    mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
-    loop = Iterations(documents.sparkSession)
-    for iteration in range(max_iterations):
-        with loop.step():
-            moved = _reassign(members, mixture, n_clusters, step=1.0 if iteration < FULL_STEPS else 0.5)
-            beliefs, totals = measure(
-                moved.withColumn("cluster", best_position("belief")),
-                "doc_id",
-                n_clusters + 2,
-                moved=F.count_if("wants_to_move"),
-                sizes=elementwise("count_if(cluster = {i})", n_clusters),
+    with _cached_by_id(materialize(classless.select("doc_id", "tokens")).where("size(tokens) > 0")) as texts:
+        members = texts.withColumn("cluster", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n_clusters))
+        members = members.withColumn("belief", elementwise("double(cluster = {i})", n_clusters))
+        mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
+        rare_total = _rare_total(mixture.table)
+        loop = Iterations(documents.sparkSession)
+        for iteration in range(max_iterations):
+            with loop.step():
+                moved = _reassign(members, mixture, rare_total, n_clusters, step=1.0 if iteration < FULL_STEPS else 0.5)
+                beliefs, totals = materialize_with_totals(
+                    moved.withColumn("cluster", best_position("belief")),
+                    moved=F.count_if("wants_to_move"),
+                    sizes=elementwise("count_if(cluster = {i})", n_clusters),
+                )
+                members = texts.join(beliefs.hint("merge"), "doc_id")
+                mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
+            if totals["moved"] <= tolerance * mixture.n_docs:
+                break
+        else:
+            raise NotConvergedError(
+                f"over {tolerance:.1%} of the documents still move after {max_iterations} iterations"
             )
-            members = texts.join(beliefs.hinted(), "doc_id")
-            mixture = tally(count_tokens(members, F.col("belief"), n_clusters), n_clusters)
-        if totals["moved"] <= tolerance * mixture.n_docs:
-            break
-    else:
-        raise NotConvergedError(f"over {tolerance:.1%} of the documents still move after {max_iterations} iterations")
     top_tokens = F.lit(_describe_clusters(mixture, n_clusters, n_top_tokens)).cast("array<array<string>>")
-    return beliefs.rows.select(
+    return beliefs.select(
         "doc_id",
         "cluster",
         F.get("belief", "cluster").alias("probability"),
