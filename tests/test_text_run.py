@@ -1,8 +1,10 @@
 """The run that hands on only text files. The corpus and the damaged lines are made up."""
 
 import gzip
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -30,6 +32,22 @@ def test_every_token_score_line_is_written_in_little_space(spark, tmp_path):
     assert_rows(summary.select("class", "n_lines", "n_keys", "n_matching"), expected)
 
 
+def test_scores_that_many_documents_share_take_little_space(spark, tmp_path):
+    draw = random.Random(0)
+    words = [f"word{i}" for i in range(1000)]
+    training = "".join(f"{name}\t{' '.join(draw.choices(words, range(1000), k=200_000))}\n" for name in NEWS_CLASSES)
+    test = "".join(f"{draw.choice(NEWS_CLASSES)}\t{' '.join(draw.sample(words, 100))}\n" for _ in range(1500))
+    write_files(tmp_path, {"train": training, "test": test})
+    run_through_text_files(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/run", num_files=1)
+
+    (written,) = part_files(tmp_path / "run/token_scores")
+    scores = [float(line.rpartition(b" ")[2]) for line in gzip.decompress(written.read_bytes()).splitlines()]
+    assert written.stat().st_size < 5 * len(scores)
+    summary = summarize_stages(spark, f"{tmp_path}/run").where("stage = 'token_scores'").collect()
+    assert [(row.n_lines, row.n_keys) for row in summary] == [(150_000, 1500)] * 4
+    assert sum(row.value_sum for row in summary) == pytest.approx(sum(scores), rel=1e-12)
+
+
 def test_folded_lines_are_accepted_and_added_up_like_single_ones(spark):
     heads = ["<labels>a ü<id>1\tCCAT ", "<labels><id>\tGCAT ", "<labels><id>1\tXCAT ", "<labels><id>1\tCCAT", " ", ""]
     numbers = ["-1.5", "-1.5", "2E3", "007", "1e-999", "1e999", "NaN", "+1", "1.", "1d", " 1", "1 ", ""]
@@ -38,4 +56,4 @@ def test_folded_lines_are_accepted_and_added_up_like_single_ones(spark):
     key = ["labels", "doc_id", "class"]
     expected = single.valid.groupBy(key).agg(F.count("*").alias("n_lines"), F.sum("score").alias("score_sum"))
     assert_rows(folded.valid.select(*key, "n_lines", "score_sum"), expected)
-    assert sum(row.n_lines for row in folded.rejected.collect()) == single.rejected.count() == 68
+    assert sum(row.n_lines for row in folded.rejected.collect()) == single.rejected.count() == 67

@@ -57,11 +57,15 @@ def save_token_score_lines(corpus: DataFrame, model: Model, path: str, num_files
     """Write one score line per token occurrence and class, which `saved_runs.finish_token_scores` can add up.
 
     The lines are dozens of times the size of the corpus. So the files are compressed, and only the tasks that write
-    them make the lines, from one row per document and distinct token.
+    them make the lines, from one row per document and distinct token. The digits of a score compress only where they
+    repeat, so every task that looks tokens up puts its rows with equal scores next to each other.
     """
     model.statistics.require_usable()
     counted = lookup_counts(tokenize(corpus.select("doc_id", "labels", "body")), model)
-    rows = counted.select(score_key().alias("key"), F.col("tf").cast("int"), "counts")
+    # A single number sorts much faster than an array and a text.
+    likeness = F.shiftleft(F.xxhash64("counts"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("labels"), 32))
+    ordered = counted.drop("token").sortWithinPartitions(likeness)
+    rows = ordered.select(score_key().alias("key"), F.col("tf").cast("int"), "counts")
     lines = class_score_lines("key", model.classes, model.statistics.log_likelihoods())
     write_lines(rows, F.explode(F.array_repeat(lines, "tf")), path, num_files, by=["key"], compressed=True)
 

@@ -13,15 +13,17 @@ their lines repeat are short. Where they are not wanted, `full_run` is far cheap
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordodds.classes import NEWS_CLASSES, class_list
 from wordodds.functions.labels import has_class
 from wordodds.operators.evaluation import accuracy, with_report
+from wordodds.operators.model import Statistics
 from wordodds.operators.saved_scores import sum_token_scores
 from wordodds.operators.scoring import best_class
 from wordodds.plans import saved_runs, stages
+from wordodds.settings import default_settings
 from wordodds.sources.corpus import open_corpus
 from wordodds.sources.layouts import Parsed, fold_score_lines, parse_count_lines, parse_score_lines
 from wordodds.sources.models import read_counters
@@ -31,6 +33,8 @@ from wordodds.storage import files, scratch
 from wordodds.storage.local import local_table
 
 SCORE_STAGES = ("token_scores", "scores", "predictions")
+# No stage reads another's shuffle files, which would otherwise stay until the next garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _score_lines(spark: SparkSession, folder: str, classes: Sequence[str]) -> Parsed:
@@ -41,16 +45,10 @@ def _folded_score_lines(spark: SparkSession, folder: str, classes: Sequence[str]
     return parse_score_lines(fold_score_lines(read_lines(spark, folder)), classes)
 
 
-def run_through_text_files(
-    spark: SparkSession,
-    train_path: str,
-    test_path: str,
-    base: str,
-    num_files: int | None = None,
-    classes: Sequence[str] = NEWS_CLASSES,
-) -> None:
-    """Run the stages one after the other, each from what the ones before it have written, and print the report."""
-    classes = class_list(classes)
+def _score_tokens(
+    spark: SparkSession, train_path: str, test_path: str, base: str, num_files: int | None, classes: Sequence[str]
+) -> Statistics:
+    """The stages that read the corpora. Gives the statistics as read back from the counters."""
     with scratch.scope(spark):
         with open_corpus(spark, train_path, set_aside=f"{base}/malformed/train") as training:
             stages.save_term_counts(training, base, classes, num_files, counters_format="text")
@@ -59,13 +57,34 @@ def run_through_text_files(
             # The task and the place in it are unique without the file's name.
             numbered = test.withColumn("doc_id", F.substring_index("doc_id", ":", -2))
             stages.save_token_score_lines(numbered, model, f"{base}/token_scores", num_files)
+    return model.statistics
+
+
+def _score_documents(spark: SparkSession, base: str, num_files: int | None, statistics: Statistics) -> Row:
+    """The stages that follow the token scores. Gives the evaluation."""
+    classes = statistics.classes
     with _folded_score_lines(spark, f"{base}/token_scores", classes).screened() as folded:
         token_scores = folded.withColumn("score", F.col("score_sum"))
-        write_scores(sum_token_scores(token_scores, model.statistics), f"{base}/scores", num_files=num_files)
+        write_scores(sum_token_scores(token_scores, statistics), f"{base}/scores", num_files=num_files)
     with _score_lines(spark, f"{base}/scores", classes).screened() as scores:
         write_predictions(best_class(scores, classes), f"{base}/predictions", num_files=num_files)
     with _score_lines(spark, f"{base}/predictions", classes).screened() as predictions:
-        evaluation = with_report(accuracy(predictions.withColumnRenamed("class", "prediction"))).first()
+        return with_report(accuracy(predictions.withColumnRenamed("class", "prediction"))).first()
+
+
+def run_through_text_files(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    base: str,
+    num_files: int | None = None,
+    classes: Sequence[str] = NEWS_CLASSES,
+) -> None:
+    """Run the stages one after the other, each from what the ones before it have written, and print the report."""
+    classes = class_list(classes)
+    with default_settings(spark, PROMPT_CLEANUP):
+        statistics = _score_tokens(spark, train_path, test_path, base, num_files, classes)
+        evaluation = _score_documents(spark, base, num_files, statistics)
     print(evaluation.report or "No test document could be scored.")
 
 
