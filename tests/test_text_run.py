@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_rows
-from tests.helpers import corpus_text, part_files, write_files
+from tests.helpers import corpus_text, executed_plans, part_files, write_files
 from wordodds import NEWS_CLASSES
 from wordodds.plans.text_run import run_through_text_files, summarize_stages
 from wordodds.sources.layouts import fold_score_lines, parse_score_lines
 from wordodds.storage.local import local_table
+from wordodds.storage.scratch import scope
 
 
 def test_every_token_score_line_is_written_in_little_space(spark, tmp_path):
@@ -48,6 +49,32 @@ def test_scores_that_many_documents_share_take_little_space(spark, tmp_path):
     assert sum(row.value_sum for row in summary) == pytest.approx(sum(scores), rel=1e-12)
 
 
+def test_a_run_and_its_summary_read_the_token_scores_once(spark, tmp_path):
+    write_files(tmp_path, {"train": corpus_text(samples.TRAINING), "test": corpus_text(samples.TEST)})
+    with executed_plans(spark) as plans, scope(spark):
+        sums = run_through_text_files(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/run")
+    summary = summarize_stages(spark, f"{tmp_path}/run", token_sums=sums)
+
+    assert sum(plan.count("MapInArrow") for plan in plans) == 1
+    folders = {name.split("/")[-2] for name in summary.inputFiles() if f"{tmp_path}/run/" in name}
+    assert folders == {"counts", "scores", "predictions"}
+    counted = summary.where("stage = 'token_scores'").select("class", "n_lines", "n_keys", "n_matching")
+    assert_rows(counted, [("CCAT", 11, 6, 3), ("ECAT", 11, 6, 2), ("GCAT", 11, 6, 5), ("MCAT", 11, 6, 2)])
+
+
+@pytest.mark.parametrize(
+    "test",
+    [
+        pytest.param("CCAT\tprofit up up\n" * 2 + "\tno labels\nno tab\n\nMCAT\t\nGCAT<id> ü\tvote\n", id="odd lines"),
+        pytest.param("MCAT\t???\n", id="no tokens"),
+    ],
+)
+def test_a_summary_from_the_token_sums_equals_one_from_the_files(spark, tmp_path, test):
+    write_files(tmp_path, {"train": corpus_text(samples.TRAINING), "test/a": test, "test/b": test})
+    sums = run_through_text_files(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/run", num_files=3)
+    assert_rows(summarize_stages(spark, f"{tmp_path}/run", token_sums=sums), summarize_stages(spark, f"{tmp_path}/run"))
+
+
 def test_folded_lines_are_accepted_and_added_up_like_single_ones(spark):
     heads = ["<labels>a ü<id>1\tCCAT ", "<labels><id>\tGCAT ", "<labels><id>1\tXCAT ", "<labels><id>1\tCCAT", " ", ""]
     numbers = ["-1.5", "-1.5", "2E3", "007", "1e-999", "1e999", "NaN", "+1", "1.", "1d", " 1", "1 ", ""]

Read the token scores once in run_stages_through_text_files

Symptom: The token score files, by far the largest of the run, were decompressed and parsed twice: for the document scores and again for the summary.
Evidence: On 0.08 GB of input, two stages each read the same 24,942,372 lines, in 18 and 20 task seconds, out of 54,356,624 rows read in all.
Fix: The run stores what it reads back as one row per document and class and returns that table; the score stage and summarize_stages both use it.
Effect: at 1 GB of input CPU 2419 -> 1700 s, shuffle 2.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.57 GB, longest task 90 -> 78 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 10072 -> 7378 s, shuffle 12.21 -> 11.44 GB, spill 3.25 -> 3.32 GB, read 31.41 -> 27.50 GB, longest task 546 -> 537 s, peak JVM execution memory of a task 1210 -> 1074 MB; with hot keys, at 1 GB of input CPU 2213 -> 1745 s, shuffle 2.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.57 GB, longest task 92 -> 84 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -60,12 +60,17 @@ def _score_tokens(
     return model.statistics
 
 
-def _score_documents(spark: SparkSession, base: str, num_files: int | None, statistics: Statistics) -> Row:
-    """The stages that follow the token scores. Gives the evaluation."""
-    classes = statistics.classes
+def _read_token_sums(spark: SparkSession, base: str, classes: Sequence[str]) -> DataFrame:
+    """The written token scores, read once and stored as ``n_lines`` and ``score_sum`` per document and class."""
     with _folded_score_lines(spark, f"{base}/token_scores", classes).screened() as folded:
-        token_scores = folded.withColumn("score", F.col("score_sum"))
-        write_scores(sum_token_scores(token_scores, statistics), f"{base}/scores", num_files=num_files)
+        return scratch.write_table(folded.drop("score"), scratch.lasting_path(spark, "token_sums"))
+
+
+def _score_documents(token_sums: DataFrame, base: str, num_files: int | None, statistics: Statistics) -> Row:
+    """The stages that follow the token scores. Gives the evaluation."""
+    spark, classes = token_sums.sparkSession, statistics.classes
+    token_scores = token_sums.withColumnRenamed("score_sum", "score")
+    write_scores(sum_token_scores(token_scores, statistics), f"{base}/scores", num_files=num_files)
     with _score_lines(spark, f"{base}/scores", classes).screened() as scores:
         write_predictions(best_class(scores, classes), f"{base}/predictions", num_files=num_files)
     with _score_lines(spark, f"{base}/predictions", classes).screened() as predictions:
@@ -79,26 +84,36 @@ def run_through_text_files(
     base: str,
     num_files: int | None = None,
     classes: Sequence[str] = NEWS_CLASSES,
-) -> None:
-    """Run the stages one after the other, each from what the ones before it have written, and print the report."""
+) -> DataFrame:
+    """Run the stages one after the other, each from what the ones before it have written, and print the report.
+
+    Gives the token scores as read back and added up per document and class, which `summarize_stages` can reuse. That
+    table lasts until the application ends.
+    """
     classes = class_list(classes)
     with default_settings(spark, PROMPT_CLEANUP):
         statistics = _score_tokens(spark, train_path, test_path, base, num_files, classes)
-        evaluation = _score_documents(spark, base, num_files, statistics)
+        token_sums = _read_token_sums(spark, base, classes)
+        evaluation = _score_documents(token_sums, base, num_files, statistics)
     print(evaluation.report or "No test document could be scored.")
+    return token_sums
 
 
-def summarize_stages(spark: SparkSession, base: str, classes: Sequence[str] = NEWS_CLASSES) -> DataFrame:
+def summarize_stages(
+    spark: SparkSession, base: str, classes: Sequence[str] = NEWS_CLASSES, token_sums: DataFrame | None = None
+) -> DataFrame:
     """What each ``stage`` has written for each ``class``, as read back.
 
     Gives ``n_files``, ``n_lines``, the distinct tokens or documents ``n_keys``, the ``value_sum`` of the lines' numbers
-    and, except for the counts, ``n_matching``: the lines whose labels contain the class.
+    and, except for the counts, ``n_matching``: the lines whose labels contain the class. With the ``token_sums`` that
+    the run returned, the token scores, which are most of all lines, are not read a second time.
     """
     counts = parse_count_lines(read_lines(spark, f"{base}/counts"), classes).valid
     fields = ("class", "token AS key", "1L AS n_lines", "double(n) AS value", "false AS matches")
     tables = [counts.selectExpr("'counts' AS stage", *fields)]
     for stage in SCORE_STAGES:
-        lines = _folded_score_lines(spark, f"{base}/{stage}", classes).valid
+        is_read = stage == "token_scores" and token_sums is not None
+        lines = token_sums if is_read else _folded_score_lines(spark, f"{base}/{stage}", classes).valid
         matches = has_class("labels", "class")
         tables.append(lines.select(F.lit(stage), "class", "doc_id", "n_lines", "score_sum", matches))
     totals = (
